@@ -1,0 +1,42 @@
+"""Fine-tuning a pretrained sub-word encoder on the tracker's labels.
+
+An encoder is a folder with a `tokenizer.json` and an `embeddings.npy` that has one row per sub-word, such as the input
+layer of a pretrained language model or static embeddings distilled from one.
+"""
+
+from __future__ import annotations
+
+import io
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from dealsift.jobs.training import LearningTask, TrainedClassifier, train_classifier
+from dealsift.models.mini_batch import TrainingSettings
+from dealsift.models.networks import SubwordConvolution
+from dealsift.models.onnx_model import TOKENIZER_FILE
+from dealsift.sources import storage
+
+EMBEDDINGS_FILE = "embeddings.npy"
+FINE_TUNING_SETTINGS = TrainingSettings(learning_rate=0.2, batch_size=8, weight_decay=0.0001, warmup_steps=10)
+
+
+def save_encoder(spark: SparkSession, folder: str, tokenizer_json: str, embeddings: np.ndarray) -> None:
+    """Write a tokenizer and its embeddings as an encoder folder."""
+    content = io.BytesIO()
+    np.save(content, embeddings)
+    storage.write_bytes(spark, f"{folder}/{EMBEDDINGS_FILE}", content.getvalue())
+    storage.write_bytes(spark, f"{folder}/{TOKENIZER_FILE}", tokenizer_json.encode())
+
+
+def fine_tune(
+    examples: DataFrame, encoder: str, output: str, settings: TrainingSettings = FINE_TUNING_SETTINGS
+) -> TrainedClassifier:
+    """Train the encoder together with a new classifier on top, as `train_classifier` trains and saves any network."""
+    spark = examples.sparkSession
+    embeddings = np.load(io.BytesIO(storage.read_bytes(spark, f"{encoder}/{EMBEDDINGS_FILE}"))).astype(np.float32)
+    network = SubwordConvolution(storage.read_bytes(spark, f"{encoder}/{TOKENIZER_FILE}").decode(), *embeddings.shape)
+    # A common scale lets one learning rate suit embeddings from any source.
+    start = np.pad(embeddings / (embeddings.std() or 1), [(0, 1), (0, 0)])
+    task = LearningTask("subword-deal-labels", network=network, pretrained={"embeddings": start})
+    return train_classifier(examples, output, task, settings)

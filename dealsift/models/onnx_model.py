@@ -1,0 +1,87 @@
+"""A transformer that was fine-tuned elsewhere and exported to ONNX, scored across the cluster.
+
+It needs the optional packages `onnxruntime` and `tokenizers` on the executors.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import Any, ClassVar
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
+
+from dealsift.functions.arrow import batch_function, to_lists
+from dealsift.functions.sql import quoted
+from dealsift.functions.text import MAX_TOKENS
+from dealsift.functions.tokens import subword_numbers
+from dealsift.sources import storage
+from dealsift.taxonomy import LABELS
+
+GRAPH_FILE = "model.onnx"
+TOKENIZER_FILE = "tokenizer.json"
+
+_TEXTS_PER_RUN = 16
+
+
+@dataclass(frozen=True)
+class OnnxModel:
+    """The graph takes input_ids, perhaps with attention_mask and token_type_ids, and its first output is the logits."""
+
+    kind: ClassVar[str] = "onnx"
+
+    name: str
+    labels: tuple[str, ...]
+    files: Broadcast
+    path: str
+    max_tokens: int = MAX_TOKENS
+
+    @classmethod
+    def from_export(cls, spark: SparkSession, folder: str, labels: Sequence[str] = LABELS) -> OnnxModel:
+        """Load a folder with model.onnx and tokenizer.json; `labels` names the outputs in order."""
+        return cls.read(spark, folder, "exported-transformer", tuple(labels), {"max_tokens": MAX_TOKENS})
+
+    def with_logits(self, frame: DataFrame, text: str) -> DataFrame:
+        """Add `logits`. Each task loads the graph once and runs texts of similar length together, with little padding."""
+        files, label_count, max_tokens = self.files, len(self.labels), self.max_tokens
+
+        def transformer_logits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            import onnxruntime
+
+            options = onnxruntime.SessionOptions()
+            options.intra_op_num_threads = 1
+            session = onnxruntime.InferenceSession(files.value[GRAPH_FILE], options)
+            for texts in batches:
+                numbers = subword_numbers(texts, files.value[TOKENIZER_FILE].decode(), max_tokens)
+                by_length = np.argsort([len(text) for text in numbers])
+                logits = np.empty((len(numbers), label_count))
+                for first in range(0, len(numbers), _TEXTS_PER_RUN):
+                    rows = by_length[first : first + _TEXTS_PER_RUN]
+                    inputs = _padded([numbers[row] for row in rows])
+                    logits[rows] = session.run(None, {port.name: inputs[port.name] for port in session.get_inputs()})[0]
+                yield to_lists(logits)
+
+        return frame.withColumn("logits", batch_function(transformer_logits, "array<double>")(quoted(text)))
+
+    def write(self, spark: SparkSession, folder: str) -> dict[str, Any]:
+        """Write the graph and the tokenizer, and return the text settings."""
+        for name, content in self.files.value.items():
+            storage.write_bytes(spark, f"{folder}/{name}", content)
+        return {"max_tokens": self.max_tokens}
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, name: str, labels: tuple[str, ...], settings: dict) -> OnnxModel:
+        """The opposite of `write`. Reading refuses files that are too large to broadcast."""
+        contents = {file: storage.read_bytes(spark, f"{folder}/{file}") for file in (GRAPH_FILE, TOKENIZER_FILE)}
+        return cls(name, labels, spark.sparkContext.broadcast(contents), folder, settings["max_tokens"])
+
+
+def _padded(texts: list[list[int]]) -> dict[str, np.ndarray]:
+    sizes = np.array([len(text) for text in texts])
+    mask = np.arange(max(sizes.max(), 1)) < sizes[:, None]
+    numbers = np.zeros(mask.shape, np.int64)
+    numbers[mask] = [number for text in texts for number in text]
+    return {"input_ids": numbers, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(numbers)}

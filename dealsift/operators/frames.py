@@ -1,0 +1,82 @@
+"""General DataFrame steps that several operators share."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from dealsift.functions.sql import quoted, struct
+
+
+class MissingColumnsError(ValueError):
+    """An input lacks columns that the job cannot do without."""
+
+
+def has_columns(frame: DataFrame, names: Iterable[str]) -> bool:
+    """Whether all the columns exist, ignoring case as Spark does."""
+    return {name.lower() for name in names} <= {name.lower() for name in frame.columns}
+
+
+def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
+    """Fail, listing what is available, unless all the columns exist."""
+    absent = [name for name in names if not has_columns(frame, [name])]
+    if absent:
+        raise MissingColumnsError(f"The input lacks the columns {absent}. Available columns: {frame.columns}")
+
+
+def with_expressions(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Add or replace columns, given as {name: SQL expression}, in one projection."""
+    return frame.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+
+
+def evaluate_once(frame: DataFrame, **expressions: str) -> DataFrame:
+    """Add costly columns so that each is computed once per row.
+
+    Catalyst copies a plain projection into later filters and into array lambdas, where it would run once per
+    element. It leaves the output of a generator alone.
+    """
+    return frame.selectExpr("*", f"inline(array({struct(expressions)}))")
+
+
+def aggregate(frame: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    """Group by the key columns and compute {name: SQL aggregate}."""
+    return frame.groupBy(*keys).agg(*(F.expr(f"{value} AS {quoted(name)}") for name, value in aggregates.items()))
+
+
+def with_overall(report: DataFrame, **aggregates: str) -> DataFrame:
+    """Add aggregates over all rows to each row. Only for reports whose size does not grow with the data."""
+    return aggregate(report, [], _rows="collect_list(struct(*))", **aggregates).selectExpr("inline(_rows)", *aggregates)
+
+
+def fetch_if_small(frame: DataFrame, max_rows: int, max_bytes: int = 64 << 20) -> pa.Table | None:
+    """All rows as an Arrow table, or None if they exceed either bound. At most `max_rows` + 1 are fetched."""
+    table = frame.limit(max_rows + 1).toArrow()
+    return table if table.num_rows <= max_rows and table.nbytes <= max_bytes else None
+
+
+def report_frame(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
+    """A few rows worked out in Python, as a DataFrame. Keys beyond the schema are ignored."""
+    columns = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(columns)), columns)
+
+
+def join_with_hot_keys(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join on a key of which one value may hold a large share of `rows`.
+
+    Adaptive execution splits a hot partition only if both sides come straight from a shuffle and nothing later relies
+    on the join's partitioning. Next to an aggregation on the same key, neither holds. A null-safe comparison gives
+    the join a partitioning of its own, so the split always applies. Null keys still match nothing.
+    """
+    other = lookup.where(f"{quoted(key)} IS NOT NULL").withColumnRenamed(key, "_lookup_key")
+    return rows.join(other, F.expr(f"{quoted(key)} <=> _lookup_key"), how).drop("_lookup_key")
+
+
+def latest_per_key(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Per key, the row that is greatest by the `order` columns, null being least. Hot keys shrink before the shuffle."""
+    columns, ranking = (", ".join(map(quoted, names)) for names in (frame.columns, order))
+    return aggregate(frame, [key], _winner=f"max_by(struct({columns}), struct({ranking}))").select("_winner.*")
