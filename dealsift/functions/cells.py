@@ -56,7 +56,7 @@ def comparable(cell: str) -> str:
 
 def is_ticked(cell: str) -> str:
     """Whether a tick box is set; false for null."""
-    return f"({is_in(cell, TICK_MARKS)} IS TRUE)"
+    return f"({is_in(f'string({cell})', TICK_MARKS)} IS TRUE)"
 
 
 def ticked_names(ticks: Mapping[str, str]) -> str:

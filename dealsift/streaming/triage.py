@@ -78,13 +78,13 @@ def start_reply_matching(
     A batch stores its new articles, its earliest match per article, and all replies whose article has not come yet.
     This state lies in a table because a join between streams would keep all replies to one article in one task.
     """
-    texts = triage.article_texts(articles, "received_at")
+    spark, texts = articles.sparkSession, triage.article_texts(articles, "received_at")
     arrivals = texts.where(f"NOT {triage.is_too_short('article_text')}").drop("article_text")
     replies = calls.where("stage = 'evaluation' AND error_text IS NULL")
     events = arrivals.unionByName(
         replies.selectExpr("article_id", "struct(called_at, call_id) AS answer"), allowMissingColumns=True
     )
-    state = AppendTable(articles.sparkSession, output, events.schema)
+    state = AppendTable(spark, output, events.schema)
 
     def store(batch: DataFrame, number: int) -> None:
         with staged(spark, batch, "batch") as arrived:
