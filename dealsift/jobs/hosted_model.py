@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from dealsift.functions.keywords import KeywordRules
+from dealsift.functions.sql import quoted
 from dealsift.functions.verdicts import says_relevant
 from dealsift.jobs.triage import write_triage
 from dealsift.operators import model_calls, triage
@@ -79,16 +81,21 @@ def triage_with_model(
 ) -> DataFrame:
     """Have the model judge every usable article and summarise the relevant ones; store and return the results.
 
-    Copies of an article cost no further calls, and a failed call turns only its own article into an 'Error' row.
+    Replies are stored per template and text. So copies and reprints cost no further calls, the rows need no key, and
+    a changed template is asked anew. A failed call turns only the rows with its own text into 'Error' rows.
     """
     templates = {**DEFAULT_TEMPLATES, **(templates or {})}
 
     def ask(stage: str, texts: DataFrame, name: str) -> DataFrame:
         prompts = texts.selectExpr("article_id", f"{model_calls.prompt(templates[stage], 'article_text')} AS prompt")
-        return ask_once(prompts, model, f"{output}/{stage}_replies").toDF("article_id", f"{name}_text", f"{name}_error")
+        folder = f"{output}/replies/{stage}-{hashlib.sha256(templates[stage].encode()).hexdigest()[:12]}"
+        return ask_once(prompts, model, folder).toDF("article_id", f"{name}_text", f"{name}_error")
 
-    usable = triage.usable_articles(articles)
+    first, text, *others = map(quoted, [*triage.article_columns(articles), *articles.columns[2:]])
+    by_text = articles.selectExpr(f"sha2(string({text}), 256) AS _text_key", text, first, *others)
+    usable = triage.usable_articles(by_text)
     verdicts = ask("evaluation", usable, "verdict")
     relevant = usable.join(verdicts.where(says_relevant("verdict_text")).select("article_id"), "article_id")
     answers = verdicts.join(ask("summary", relevant, "summary"), "article_id", "left")
-    return write_triage(triage.triage_rows(articles, answers, rules), output)
+    results = triage.triage_rows(by_text, answers, rules)
+    return write_triage(results.selectExpr(first, f"* EXCEPT (_text_key, {first})"), output)

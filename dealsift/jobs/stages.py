@@ -29,7 +29,9 @@ class StageResult(NamedTuple):
     row_count: int
 
 
-def prepare_and_train(spark: SparkSession, tracker_path: str, folder: str, regenerate: bool = False) -> list[StageResult]:
+def prepare_and_train(
+    spark: SparkSession, tracker_path: str, folder: str, regenerate: bool = False
+) -> list[StageResult]:
     """Run both stages in `folder`. `regenerate` writes the training file anew, but never retrains a saved model."""
     return [prepare_stage(spark, tracker_path, folder, regenerate), model_stage(spark, folder)]
 
@@ -57,4 +59,5 @@ def model_stage(spark: SparkSession, folder: str) -> StageResult:
     else:
         prepared = preparation.load_training_file(spark, f"{folder}/training_data", verify=True)
         training.train_classifier(training_examples(prepared), output)
-    return StageResult("model", "reused" if reused else "built", store.load_card(spark, output)["training"]["train_rows"])
+    train_rows = store.load_card(spark, output)["training"]["train_rows"]
+    return StageResult("model", "reused" if reused else "built", train_rows)

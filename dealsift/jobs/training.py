@@ -131,7 +131,7 @@ def select_candidate(
 
 
 def fit_token_model(examples: DataFrame, output: str, penalty: float = 0.01) -> DataFrame:
-    """Fit a regularised model per label on all examples until it converges, save it, and return each label's minimum."""
+    """Fit a regularised model per label on all examples until it converges, save it, and return the minima."""
     fit = full_batch.fit_logistic(examples, LABELS, penalty)
     rows = [
         {"label": label, "example_count": fit.example_count, "positives": positives, "objective": objective}

@@ -45,7 +45,7 @@ class OnnxModel:
         return cls.read(spark, folder, "exported-transformer", tuple(labels), {"max_tokens": MAX_TOKENS})
 
     def with_logits(self, frame: DataFrame, text: str) -> DataFrame:
-        """Add `logits`. Each task loads the graph once and runs texts of similar length together, with little padding."""
+        """Add `logits`. Each task loads the graph once and runs texts of similar length together."""
         files, label_count, max_tokens = self.files, len(self.labels), self.max_tokens
 
         def transformer_logits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -65,11 +65,9 @@ def load_model(spark: SparkSession, path: str) -> LabelModel:
 
 
 def registered_models(spark: SparkSession, data_dir: str, newest: int | None = None) -> dict[int, TokenModel]:
-    """The models of a data folder by model_id, highest first: all of them, or the `newest` few. There must be one."""
+    """The models of a data folder by model_id, highest first: all of them, or the `newest` few."""
     rows = load_table(spark, data_dir, "saved_models").orderBy(F.desc("model_id"))
     rows = rows.take(newest or MAX_REGISTERED_MODELS + 1)
-    if not rows:
-        raise ModelNotFoundError(f"There is no saved model in {data_dir}; train one first")
     if len(rows) > MAX_REGISTERED_MODELS:
         raise ValueError(f"There are more than {MAX_REGISTERED_MODELS} saved models; ask for the newest few")
     weights = load_table(spark, data_dir, "model_weights")
@@ -87,5 +85,7 @@ def registered_models(spark: SparkSession, data_dir: str, newest: int | None = N
 
 def current_model(spark: SparkSession, data_dir: str) -> TokenModel:
     """The model of a data folder with the highest model_id."""
-    (model,) = registered_models(spark, data_dir, newest=1).values()
-    return model
+    models = registered_models(spark, data_dir, newest=1)
+    if not models:
+        raise ModelNotFoundError(f"There is no saved model in {data_dir}; train one first")
+    return models[max(models)]

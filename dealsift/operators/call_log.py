@@ -149,7 +149,8 @@ def frequent_wordings(calls: DataFrame, min_percent: int = 1) -> DataFrame:
     )
     counts = aggregate(wordings.distinct(), ["verdict_field", "wording"], count_estimate="count(*)")
     both_totals = aggregate(counts, ["verdict_field"], total="sum(count_estimate)")
-    return counts.join(F.broadcast(both_totals), "verdict_field").where(f"100 * count_estimate >= {min_percent} * total")
+    with_totals = counts.join(F.broadcast(both_totals), "verdict_field")
+    return with_totals.where(f"100 * count_estimate >= {min_percent} * total")
 
 
 def _successful(calls: DataFrame, stage: str) -> DataFrame:

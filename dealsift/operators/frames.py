@@ -77,6 +77,6 @@ def join_with_hot_keys(rows: DataFrame, lookup: DataFrame, key: str, how: str =
 
 
 def latest_per_key(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Per key, the row that is greatest by the `order` columns, null being least. Hot keys shrink before the shuffle."""
+    """Per key, the greatest row by the `order` columns, null being least. Hot keys shrink before the shuffle."""
     columns, ranking = (", ".join(map(quoted, names)) for names in (frame.columns, order))
     return aggregate(frame, [key], _winner=f"max_by(struct({columns}), struct({ranking}))").select("_winner.*")

@@ -12,11 +12,19 @@ from dealsift.functions.numeric import sigmoid
 from dealsift.functions.sql import array, literal
 from dealsift.models.token_model import TokenModel, side_by_side
 from dealsift.operators import metrics
-from dealsift.operators.frames import aggregate, with_overall
+from dealsift.operators.frames import aggregate, report_frame, with_overall
 from dealsift.operators.predictions import label_rows, label_tallies, predict
 from dealsift.operators.tracker_reports import label_distribution
 from dealsift.taxonomy import LABELS
 
+CHANGE_IMPACT_SCHEMA = (
+    "label string, both_count bigint, gained bigint, lost bigint, neither_count bigint, mean_abs_change double"
+)
+_COMPARISON_SCHEMA = (
+    "model_id bigint, example_count bigint, macro_precision double, macro_recall double, macro_f1 double, "
+    "exact_match_accuracy double, is_best boolean"
+)
+
 
 def confidence_quantiles(
     scored: DataFrame, labels: Sequence[str], percents: Sequence[int] = (5, 25, 50, 75, 95), accuracy: int = 1000
@@ -65,7 +73,9 @@ def change_impact(descriptions: DataFrame, current: TokenModel, previous: TokenM
 
 
 def compare_models(examples: DataFrame, models: Mapping[int, TokenModel], labels: Sequence[str] = LABELS) -> DataFrame:
-    """The macro metrics of every model, by model_id, on the same examples, and which is best. The texts are read once."""
+    """The macro metrics of every model on the same examples, and which is best. The texts are read once."""
+    if not models:
+        return report_frame(examples.sparkSession, [], _COMPARISON_SCHEMA)
     size = len(labels)
     per_model = array(
         f"named_struct('model_id', {model_id}L, 'logits', slice(logits, {place * size + 1}, {size}))"

@@ -65,12 +65,18 @@ def label_rows(
     ).selectExpr("*", f"int(confidence > {literal(float(threshold))}) AS predicted")
 
 
+def label_columns(labels: Sequence[str]) -> dict[str, str]:
+    """The two columns of each label in the wide form, as {name: expression}."""
+    columns = {}
+    for place, label in enumerate(labels):
+        columns[_wide_name(label, "predicted")] = f"predicted[{place}]"
+        columns[_wide_name(label, "confidence")] = f"confidences[{place}]"
+    return columns
+
+
 def wide_columns(predictions: DataFrame, labels: Sequence[str]) -> DataFrame:
     """The wide form: the input columns, a decision and a confidence column per label, then the row summary."""
-    pairs = {}
-    for place, label in enumerate(labels):
-        pairs[_wide_name(label, "predicted")] = f"predicted[{place}]"
-        pairs[_wide_name(label, "confidence")] = f"confidences[{place}]"
+    pairs = label_columns(labels)
     added = {"logits", "confidences", "predicted", *ROW_SUMMARY_COLUMNS, *pairs}
     return predictions.selectExpr(
         *(quoted(name) for name in predictions.columns if name not in added),

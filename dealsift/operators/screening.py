@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from dealsift.functions.keywords import KeywordRules
-from dealsift.functions.sql import literal
+from dealsift.functions.sql import literal, quoted
 from dealsift.functions.verdicts import NOT_APPLICABLE
 from dealsift.operators import triage
 from dealsift.operators.summaries import with_extractive_summary
@@ -28,10 +28,10 @@ def keyword_verdicts(articles: DataFrame, rules: KeywordRules) -> DataFrame:
 
 
 def triage_by_keywords(articles: DataFrame, rules: KeywordRules) -> DataFrame:
-    """One row per article with all its columns and the six triage results."""
-    key, _ = triage.article_columns(articles)
-    once = articles.dropDuplicates([key])
-    judged = _screened(once.withColumn("_whole_text", once[1].cast("string")), "_whole_text", rules).selectExpr(
+    """Every input row with all its columns and the six triage results. No shuffle is needed."""
+    _, text = triage.article_columns(articles)
+    whole = articles.selectExpr("*", f"string({quoted(text)}) AS _whole_text")
+    judged = _screened(whole, "_whole_text", rules).selectExpr(
         "* EXCEPT (_whole_text, _found, _failed_step)",
         "_failed_step <=> 0 AS _too_short",
         "if(_failed_step IS NULL, _whole_text, '') AS _relevant_text",

@@ -35,8 +35,9 @@ def as_tracker(frame: DataFrame) -> DataFrame:
 
 def prepare_ticks(tracker: DataFrame) -> DataFrame:
     """Turn the 12 tick columns into 0 or 1 and add each group's list of ticked headings. All must exist."""
-    require_columns(tracker, taxonomy.TICK_COLUMNS.values())
-    binary = with_expressions(tracker, {tick: f"int({cells.is_ticked(tick)})" for tick in taxonomy.TICK_COLUMNS.values()})
+    columns = taxonomy.TICK_COLUMNS.values()
+    require_columns(tracker, columns)
+    binary = with_expressions(tracker, {column: f"int({cells.is_ticked(column)})" for column in columns})
     lists = {taxonomy.LABEL_COLUMNS[label]: cells.ticked_names(ticks) for label, ticks in taxonomy.TICK_GROUPS.items()}
     return with_expressions(binary, lists)
 

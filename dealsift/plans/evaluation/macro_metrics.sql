@@ -1,6 +1,8 @@
 WITH matches AS (
     SELECT run_id, epoch, count(*) AS example_count, avg(all_right::INTEGER) AS exact_match_accuracy
-    FROM (SELECT run_id, epoch, entry_id, bool_and((logit > 0) = is_true) AS all_right FROM validation_cells GROUP BY ALL)
+    FROM (
+        SELECT run_id, epoch, entry_id, bool_and((logit > 0) = is_true) AS all_right FROM validation_cells GROUP BY ALL
+    )
     GROUP BY ALL
 )
 SELECT

@@ -14,7 +14,10 @@ WITH decided AS (
     FROM decided
     GROUP BY run_id, epoch, threshold_pct, label
 ), per_example AS (
-    SELECT run_id, epoch, threshold_pct, bool_and(predicted = is_true) AS all_right, count(*) FILTER (predicted) AS found
+    SELECT
+        run_id, epoch, threshold_pct,
+        bool_and(predicted = is_true) AS all_right,
+        count(*) FILTER (predicted) AS found
     FROM decided
     GROUP BY run_id, epoch, threshold_pct, entry_id
 ), matches AS (

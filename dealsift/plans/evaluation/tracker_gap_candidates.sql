@@ -1,4 +1,7 @@
-SELECT label, row_number() OVER (PARTITION BY label ORDER BY logit DESC, entry_id)::INTEGER AS gap_rank, entry_id, confidence
+SELECT
+    label,
+    row_number() OVER (PARTITION BY label ORDER BY logit DESC, entry_id)::INTEGER AS gap_rank,
+    entry_id, confidence
 FROM example_logits
 JOIN example_labels USING (entry_id, label)
 JOIN tracker USING (entry_id)

@@ -12,12 +12,13 @@ from dealsift.functions.sql import literal
 from dealsift.jobs import prediction
 from dealsift.models.store import current_model, registered_models
 from dealsift.operators import monitoring, predictions, uploads
-from dealsift.operators.frames import aggregate
+from dealsift.operators.frames import aggregate, report_frame
 from dealsift.operators.predictions import DEFAULT_THRESHOLD, ROW_SUMMARY_COLUMNS, predict
 from dealsift.operators.triage import triage_articles
 from dealsift.plans.inputs import load_answers, load_examples
 from dealsift.sources.storage import work_folder, write_table
 from dealsift.sources.tables import load_as_stored, load_rules, load_table
+from dealsift.taxonomy import LABELS
 
 _HEADLINE_COLUMNS = ("total_predicted_labels", "predicted_labels_summary", "max_confidence")
 
@@ -26,7 +27,7 @@ def predict_descriptions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the new descriptions, store predictions, statistics and run information, and return the wide form."""
     model, descriptions = current_model(spark, data_dir), load_as_stored(spark, data_dir, "new_descriptions")
     stored = prediction.predict_descriptions(descriptions, model, work_folder(spark, "predictions"))
-    return stored.drop(*(name for name in descriptions.columns if name not in ("row_id", "description")))
+    return stored.selectExpr("row_id", "description", *predictions.label_columns(LABELS), *ROW_SUMMARY_COLUMNS)
 
 
 def predict_uploads_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,8 @@ def prediction_run_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_preview(spark: SparkSession, data_dir: str, rows: int = 3) -> DataFrame:
     """The first predictions of a run, with shortened text. Only these rows are scored."""
-    first = load_table(spark, data_dir, "new_descriptions").where(is_filled("description")).orderBy("row_id").limit(rows)
+    described = load_table(spark, data_dir, "new_descriptions").where(is_filled("description"))
+    first = described.orderBy("row_id").limit(rows)
     return predictions.preview(predict(first, current_model(spark, data_dir)), "row_id")
 
 
@@ -108,10 +110,11 @@ def classify_article_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What changes per label between the previous saved model and the current one; no rows if there is only one."""
+    """What changes per label between the previous saved model and the current one; no rows without two."""
     models = list(registered_models(spark, data_dir, newest=2).values())
-    impact = monitoring.change_impact(load_table(spark, data_dir, "new_descriptions"), models[0], models[-1])
-    return impact if len(models) == 2 else impact.where("false")
+    if len(models) < 2:
+        return report_frame(spark, [], monitoring.CHANGE_IMPACT_SCHEMA)
+    return monitoring.change_impact(load_table(spark, data_dir, "new_descriptions"), *models)
 
 
 def monthly_label_shift(spark: SparkSession, data_dir: str) -> DataFrame:

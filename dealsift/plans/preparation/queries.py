@@ -74,11 +74,12 @@ def label_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def description_clean_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the tracker and of the new descriptions that cleaning keeps and drops, by cause."""
-    from_tracker, from_submissions = (
-        tracker_reports.description_classes(load_table(spark, data_dir, name)).selectExpr(f"'{name}' AS source_table", "*")
-        for name in ("tracker", "new_descriptions")
-    )
-    return from_tracker.union(from_submissions)
+
+    def classes(table: str) -> DataFrame:
+        counts = tracker_reports.description_classes(load_table(spark, data_dir, table))
+        return counts.selectExpr(f"'{table}' AS source_table", "*")
+
+    return classes("tracker").union(classes("new_descriptions"))
 
 
 def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ def train_reload_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, save and load the classifier, label the new descriptions, and confirm that saving changed nothing."""
     folder = work_folder(spark, "reloaded-classifier")
     trained = training.train_classifier(load_examples(spark, data_dir), f"{folder}/model").model
-    before = predict(load_table(spark, data_dir, "new_descriptions"), trained).withColumnRenamed("confidences", "before")
+    descriptions = load_table(spark, data_dir, "new_descriptions")
+    before = predict(descriptions, trained).withColumnRenamed("confidences", "before")
     labelled = predict(before, store.load_model(spark, f"{folder}/model")).selectExpr(
         "row_id",
         "confidences",

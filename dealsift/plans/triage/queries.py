@@ -25,7 +25,7 @@ def triage_articles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def offline_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triage every article by keywords and its own sentences, for when no hosted model is at hand."""
     articles = load_as_stored(spark, data_dir, "articles")
-    results = screening.triage_by_keywords(articles, load_rules(spark, data_dir))
+    results = screening.triage_by_keywords(articles.dropDuplicates(articles.columns[:1]), load_rules(spark, data_dir))
     return _result_columns(triage_jobs.write_triage(results, work_folder(spark, "offline-triage")))
 
 

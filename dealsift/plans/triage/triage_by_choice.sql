@@ -15,7 +15,8 @@ WITH cases AS (
     LEFT JOIN chosen_calls s ON s.article_id = a.article_id AND s.choice = a.choice AND s.stage = 'summary'
 ), decided AS (
     SELECT choice, article_id, CASE
-        WHEN too_short THEN ['N', 'N/A', 'N/A', 'Content too short or empty', 'Error: Content too short or empty', 'N/A']
+        WHEN too_short
+            THEN ['N', 'N/A', 'N/A', 'Content too short or empty', 'Error: Content too short or empty', 'N/A']
         WHEN failure IS NOT NULL THEN ['Error', 'Error', 'Error', failure, failure, 'Error']
         WHEN relevant = 'Y' THEN ['Y', topic_category, news_category, reason, coalesce(reply_text, ''), tech_mentions]
         ELSE ['N', 'N/A', 'N/A', reason, 'Not relevant for summarization', 'N/A']

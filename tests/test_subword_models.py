@@ -1,0 +1,116 @@
+"""The sub-word network and exported transformers. The tokenizer, graph and deals are made up for the tests."""
+
+from random import Random
+
+import numpy as np
+import pyarrow as pa
+import pytest
+from tokenizers import Tokenizer, models, pre_tokenizers
+
+from dealsift.jobs.fine_tuning import fine_tune, save_encoder
+from dealsift.models import store
+from dealsift.models.networks import HashedLinear, SubwordConvolution
+from dealsift.models.onnx_model import GRAPH_FILE, TOKENIZER_FILE, OnnxModel
+from dealsift.sources.versions import Versions
+from tests.helpers import frame_of, in_order, macro_f1, texts_frame
+
+FACTS = [f"fact{letter}" for letter in "abcdefghijklmnopqr"]
+PIECES = ["[UNK]", "##s", "filler", *FACTS]
+
+
+@pytest.fixture(scope="module")
+def tokenizer_json():
+    tokenizer = Tokenizer(models.WordPiece({piece: number for number, piece in enumerate(PIECES)}, unk_token="[UNK]"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    return tokenizer.to_str()
+
+
+@pytest.mark.parametrize("architecture", ["linear", "convolution"])
+def test_gradients_match_finite_differences(tokenizer_json, architecture):
+    network = HashedLinear(8) if architecture == "linear" else SubwordConvolution(tokenizer_json, len(PIECES), 3, 4)
+    random = np.random.default_rng(0)
+    parameters = {name: random.normal(size=zero.shape) for name, zero in network.initial_parameters(np.zeros(2)).items()}
+    inputs = network.encode(pa.array(["factas filler factb", "", None, "filler " * 6, "what factc"]))
+    truth = random.integers(0, 2, (5, 2))
+
+    def loss(name, change):
+        logits = network.logits({**parameters, name: parameters[name] + change}, inputs)
+        return (np.logaddexp(0, logits) - truth * logits).sum()
+
+    gradients = network.gradients(parameters, inputs, truth)
+    assert gradients.keys() == parameters.keys()
+    for name, (rows, gradient) in gradients.items():
+        change = 1e-6 * random.normal(size=parameters[name].shape)
+        assert (gradient * change[rows]).sum() == pytest.approx((loss(name, change) - loss(name, -change)) / 2, rel=1e-4)
+
+
+def test_fine_tuning_learns_moves_the_embeddings_and_survives_saving(spark, tokenizer_json, tmp_path):
+    random, rows = Random(0), []
+    for entry_id in range(1500):
+        stated = random.sample(FACTS, random.randint(0, 8))
+        text = " filler ".join(fact + random.choice(["", "s"]) for fact in stated)
+        rows.append((entry_id, text, [int(fact in stated) for fact in FACTS]))
+    examples = frame_of(spark, "entry_id bigint, description string, truth array<int>", rows)
+    embeddings = np.random.default_rng(0).normal(size=(len(PIECES), 16))
+    save_encoder(spark, f"{tmp_path}/encoder", tokenizer_json, embeddings)
+
+    trained = fine_tune(examples, f"{tmp_path}/encoder", f"{tmp_path}/model")
+    held_out = trained.predictions().where("split = 'validation'").collect()
+    assert macro_f1([row.predicted for row in held_out], [row.truth for row in held_out]) > 0.9
+    assert not np.allclose(trained.model.parameters["embeddings"][:-1], embeddings / embeddings.std(), atol=0.05)
+
+    texts = texts_frame(spark, [None, "factas", "fillers " * 256, "fillers " * 256 + "facta"])
+    logits = in_order(store.load_model(spark, f"{tmp_path}/model").with_logits(texts, "text"), "logits")
+    assert logits == in_order(trained.model.with_logits(texts, "text"), "logits")
+    assert logits[2] == logits[3]
+
+
+def protobuf(*fields):
+    """A protocol buffer message from (field number, number or text or bytes) pairs."""
+
+    def varint(number):
+        return bytes([number]) if number < 128 else bytes([number % 128 + 128]) + varint(number // 128)
+
+    message = b""
+    for number, value in fields:
+        if isinstance(value, int):
+            message += varint(8 * number) + varint(value)
+        else:
+            content = value.encode() if isinstance(value, str) else value
+            message += varint(8 * number + 2) + varint(len(content)) + content
+    return message
+
+
+def summing_graph(weights):
+    """An ONNX graph whose logits are the sum of the weights of the unmasked sub-words."""
+    float32, int64 = 1, 7
+
+    def node(operation, inputs, output, *attributes):
+        return 1, protobuf(*((1, name) for name in inputs), (2, output), (4, operation), *attributes)
+
+    def port(name, element):
+        return protobuf((1, name), (2, protobuf((1, protobuf((1, element))))))
+
+    graph = protobuf(
+        node("Gather", ["weights", "input_ids"], "found"),
+        node("Cast", ["attention_mask"], "mask", (5, protobuf((1, "to"), (3, float32), (20, 2)))),
+        node("Einsum", ["mask", "found"], "logits", (5, protobuf((1, "equation"), (4, "bt,btl->bl"), (20, 3)))),
+        (2, "summing"),
+        (5, protobuf(*((1, size) for size in weights.shape), (2, float32), (8, "weights"), (9, weights.tobytes()))),
+        (11, port("input_ids", int64)),
+        (11, port("attention_mask", int64)),
+        (12, port("logits", float32)),
+    )
+    return protobuf((1, 8), (7, graph), (8, protobuf((2, 17))))
+
+
+def test_an_exported_graph_scores_the_first_512_subwords(spark, tokenizer_json, tmp_path):
+    count_and_total = np.column_stack([np.ones(len(PIECES)), np.arange(len(PIECES))]).astype(np.float32)
+    (tmp_path / GRAPH_FILE).write_bytes(summing_graph(count_and_total))
+    (tmp_path / TOKENIZER_FILE).write_text(tokenizer_json)
+    store.save_model(OnnxModel.from_export(spark, str(tmp_path), ["count", "total"]), Versions(spark, str(tmp_path)))
+
+    sizes = [*range(40, 0, -1), 300]
+    texts = texts_frame(spark, [None, "? facta", *("fillers " * size for size in sizes)]).coalesce(1)
+    expected = [[0, 0], [2, 3], *([2 * min(size, 256), 3 * min(size, 256)] for size in sizes)]
+    assert in_order(store.load_model(spark, str(tmp_path)).with_logits(texts, "text"), "logits") == expected
