@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -46,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master, if it is not given to spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[[SparkSession, argparse.Namespace], None]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added
@@ -62,6 +62,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--templates", help="a prompt template table; without it the built-in prompts apply")
     sub.add_argument("--pause", type=float, default=model_calls.DEFAULT_PAUSE_SECONDS, help="seconds after each call")
     sub.add_argument("--callers", type=int, help="how many tasks call the model side by side")
+    sub.add_argument("--instalments", type=int, default=1, help="in how many parts the replies are fetched and stored")
+    sub.add_argument("--retry-failures", action="store_true", help="ask again where an earlier run's call failed")
 
     sub = command("prepare", _prepare)
     sub.add_argument("tracker", help="a .csv or .parquet tracker, or .xlsx workbooks")
@@ -105,7 +107,8 @@ def _triage(spark: SparkSession, options: argparse.Namespace) -> None:
         rules = KeywordRules.from_table(files.read_file(spark, options.rules))
 
     if options.responder:
-        model = hosted_model.HostedModel(pkgutil.resolve_name(options.responder), options.pause, options.callers)
+        pace = options.pause, options.callers, options.instalments, options.retry_failures
+        model = hosted_model.HostedModel(pkgutil.resolve_name(options.responder), *pace)
         templates = options.templates and model_calls.templates_by_stage(files.read_file(spark, options.templates))
         hosted_model.triage_with_model(articles, model, rules, options.output, templates)
     elif options.replies:

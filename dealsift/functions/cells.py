@@ -46,7 +46,7 @@ def missing_as_null(cell: str) -> str:
 
 def is_filled(cell: str) -> str:
     """The opposite of blank: neither missing nor only white space."""
-    return f"(NOT {is_missing(cell)} AND {has_content(cell)})"
+    return f"((NOT {is_in(cell, MISSING_MARKERS)} AND {has_content(cell)}) IS TRUE)"
 
 
 def comparable(cell: str) -> str:

@@ -26,7 +26,8 @@ def strip(text: str) -> str:
 
 def single_spaced(text: str) -> str:
     """The text's words joined by single spaces."""
-    return f"trim(regexp_replace({text}, {literal(f'{SPACE}+')}, ' '))"
+    irregular_gap = f"{SPACE}(?:{SPACE}++|(?<! ))"
+    return f"trim(regexp_replace({text}, {literal(irregular_gap)}, ' '))"
 
 
 def word_count(text: str) -> str:

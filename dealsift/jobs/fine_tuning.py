@@ -15,6 +15,7 @@ from dealsift.jobs.training import LearningTask, TrainedClassifier, train_classi
 from dealsift.models.mini_batch import TrainingSettings
 from dealsift.models.networks import SubwordConvolution
 from dealsift.models.onnx_model import TOKENIZER_FILE
+from dealsift.operators.frames import on_all_cores
 from dealsift.sources import storage
 
 EMBEDDINGS_FILE = "embeddings.npy"
@@ -39,4 +40,4 @@ def fine_tune(
     # A common scale lets one learning rate suit embeddings from any source.
     start = np.pad(embeddings / (embeddings.std() or 1), [(0, 1), (0, 0)])
     task = LearningTask("subword-deal-labels", network=network, pretrained={"embeddings": start})
-    return train_classifier(examples, output, task, settings)
+    return train_classifier(on_all_cores(examples), output, task, settings)

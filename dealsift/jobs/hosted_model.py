@@ -14,7 +14,7 @@ from dealsift.functions.verdicts import says_relevant
 from dealsift.jobs.triage import write_triage
 from dealsift.operators import model_calls, triage
 from dealsift.operators.summaries import MAX_SUMMARY_WORDS
-from dealsift.sources.versions import AppendTable
+from dealsift.sources.versions import UpsertTable
 from dealsift.taxonomy import NEWS_CATEGORIES, TOPICS
 
 DEFAULT_TEMPLATES = {
@@ -50,25 +50,31 @@ class HostedModel:
     """A responder and the pace at which it may be called.
 
     `callers` tasks call it side by side (by default one per core), and each pauses after every successful call. So
-    the service gets at most callers / pause_seconds successful calls a second.
+    the service gets at most callers / pause_seconds successful calls a second. The prompts are sent in `instalments`
+    that are stored one by one, which limits the calls that a crash can waste. With `retry_failures`, prompts whose
+    stored call failed are sent again.
     """
 
     responder: model_calls.Responder
     pause_seconds: float = model_calls.DEFAULT_PAUSE_SECONDS
     callers: int | None = None
+    instalments: int = 1
+    retry_failures: bool = False
 
 
 def ask_once(prompts: DataFrame, model: HostedModel, output: str) -> DataFrame:
-    """Send the prompts (article_id, prompt) that have no stored reply yet, store the replies and return them all.
+    """Send the prompts (one per article_id) that have no stored reply yet, store the replies and return them all.
 
     Nothing that is done with the result calls the model again, and neither does a second run.
     """
-    spark = prompts.sparkSession
-    replies = AppendTable(spark, output)
+    callers = model.callers or prompts.sparkSession.sparkContext.defaultParallelism
+    replies = UpsertTable(prompts.sparkSession, output, "article_id")
     if replies.parts.folders:
-        prompts = prompts.join(replies.read(), "article_id", "left_anti")
-    dealt = prompts.repartition(model.callers or spark.sparkContext.defaultParallelism, "article_id")
-    replies.append(model_calls.call_model(dealt, model.responder, model.pause_seconds))
+        settled = replies.read().where("error_text IS NULL") if model.retry_failures else replies.read()
+        prompts = prompts.join(settled, "article_id", "left_anti")
+    for instalment in _instalments(prompts, model.instalments):
+        dealt = instalment.repartition(callers, "article_id")
+        replies.upsert(model_calls.call_model(dealt, model.responder, model.pause_seconds))
     return replies.read()
 
 
@@ -99,3 +105,10 @@ def triage_with_model(
     answers = verdicts.join(ask("summary", relevant, "summary"), "article_id", "left")
     results = triage.triage_rows(by_text, answers, rules)
     return write_triage(results.selectExpr(first, f"* EXCEPT (_text_key, {first})"), output)
+
+
+def _instalments(prompts: DataFrame, count: int) -> list[DataFrame]:
+    """All prompts in parts of about equal size."""
+    if count <= 1:
+        return [prompts]
+    return [prompts.where(f"pmod(xxhash64(article_id), {count}) = {part}") for part in range(count)]

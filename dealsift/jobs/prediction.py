@@ -34,7 +34,7 @@ def predict_descriptions(
     The texts are scored once. The other two tables are derived from the stored confidences.
     """
     spark, run_time, run = descriptions.sparkSession, datetime.now(), Observation()
-    wide = predictions.wide_columns(predictions.predict(descriptions, model, threshold), model.labels).observe(
+    wide = predictions.predict_wide(descriptions, model, threshold).observe(
         run,
         F.expr("count(*) AS processed"),
         F.expr("bround(avg(total_predicted_labels), 1) AS mean_labels"),
@@ -60,7 +60,7 @@ def predict_uploads(
     An unusable file stops nothing. The table Files has the status and the columns found for every file.
     """
     spark, run_time, checks = files.sparkSession, datetime.now(), Observation()
-    wide = predictions.wide_columns(predictions.predict(uploads.file_records(files), model, threshold), model.labels)
+    wide = predictions.predict_wide(uploads.file_records(files), model, threshold)
     statuses = uploads.check_files(files).observe(checks, F.expr("count_if(status != 'ok') AS refused"))
     with Versions(spark, output or default_output(run_time)).new() as folder:
         stored, checked = _write_reports({"Predictions": wide, "Files": statuses}, folder)

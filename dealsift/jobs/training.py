@@ -8,8 +8,9 @@ from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from dealsift.functions.sql import array, literal
 from dealsift.jobs.concurrency import together
 from dealsift.models import full_batch, store
 from dealsift.models.base import LabelModel
@@ -61,6 +62,14 @@ class TrainedClassifier:
         """Every example with the model's logits, confidences and decisions."""
         return with_decisions(self.model.with_logits(self.examples, self.task.text), self.model.labels)
 
+    def likeliest_label(self) -> str:
+        """For labels that exclude each other: SQL for the one with the highest logit among those seen in training."""
+        seen = (
+            f"if({positives} > 0, named_struct('logit', logits[{place}], 'label', {literal(label)}), NULL)"
+            for place, (label, positives) in enumerate(zip(self.model.labels, self.positives, strict=True))
+        )
+        return f"array_max({array(seen)}).label"
+
 
 DEAL_LABELS = LearningTask()
 DEFAULT_SETTINGS = TrainingSettings()
@@ -87,7 +96,20 @@ def train_classifier(
             last_other = epoch.number - 1 if best is epoch else epoch.number
             checkpoints.keep_only(earlier + best.number, earlier + last_other)
     model = store.save_model(best.model, Versions(spark, output), {**record, "best_epoch": best.number})
-    return TrainedClassifier(task, model, split.rows, data.positives)
+    return TrainedClassifier(task, model, split.rows, data.positives["train"])
+
+
+def training_history(spark: SparkSession, output: str) -> DataFrame:
+    """The validation metrics in the card of a trained classifier, with one row per epoch and label."""
+    record = store.load_card(spark, output)["training"]
+    rows = [
+        {**epoch, **line, "is_best": epoch["epoch"] == record["best_epoch"]}
+        for epoch in record["epochs"]
+        for line in epoch["labels"]
+    ]
+    schema = """epoch int, label string, label_precision double, label_recall double, label_f1 double,
+        macro_precision double, macro_recall double, macro_f1 double, exact_match_accuracy double, is_best boolean"""
+    return report_frame(spark, rows, schema)
 
 
 def select_candidate(
@@ -183,10 +205,10 @@ def continue_training(
 
 
 def _training_record(data: TrainingSet, split: Split, settings: TrainingSettings) -> dict[str, Any]:
-    positives = dict(zip(data.labels, data.positives, strict=True))
-    log.info("Positives among the %d training rows: %s", split.train_rows, positives)
+    positives = {name: dict(zip(data.labels, counts, strict=True)) for name, counts in data.positives.items()}
+    log.info("Positive examples per label: %s", positives)
     sizes = {"train_rows": split.train_rows, "validation_rows": split.validation_rows}
-    return {**sizes, "train_positives": positives, "settings": asdict(settings), "epochs": []}
+    return {**sizes, "positives": positives, "settings": asdict(settings), "epochs": []}
 
 
 def _epoch_record(epoch: Epoch) -> dict[str, Any]:

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from dealsift.functions.keywords import KeywordRules
 from dealsift.operators import tracker, triage
-from dealsift.operators.frames import join_with_hot_keys
+from dealsift.operators.frames import aggregate
 from dealsift.operators.triage_reports import result_counts
 from dealsift.sources.storage import scratch_folder, staged, write_counted_table, write_table
 from dealsift.sources.versions import AppendTable, UpsertTable, Versions
 
 log = logging.getLogger(__name__)
 
+MAX_BROADCAST_IDS = 1_000_000
+
 
 def write_triage(results: DataFrame, output: str) -> DataFrame:
     """Store triaged articles as the table `results` and their breakdowns as `counts`; return the stored results."""
@@ -37,16 +39,16 @@ def resume_triage(articles: DataFrame, answers: DataFrame, rules: KeywordRules,
     table = AppendTable(articles.sparkSession, output)
     run_no = table.parts.last_number + 1
 
-    def store(selected: DataFrame, their_answers: DataFrame) -> None:
-        results = triage.triage_articles(selected, their_answers, rules)
+    def store(results: DataFrame) -> None:
         table.append(results.selectExpr("article_id", f"{run_no} AS run_no", *triage.RESULT_COLUMNS))
 
     if run_no == 1:
-        store(articles, answers)
+        store(triage.triage_articles(articles, answers, rules))
     else:
-        ids = triage.article_texts(articles).select("article_id").distinct()
-        unfinished = join_with_hot_keys(ids, table.read().select("article_id"), "article_id", "left_anti")
-        _for_selected(unfinished, articles, answers, store)
+        arrived = triage.article_texts(articles).selectExpr("article_id", "false AS is_stored")
+        both = arrived.union(table.read().selectExpr("article_id", "true"))
+        unfinished = aggregate(both, ["article_id"], is_stored="max(is_stored)").where("NOT is_stored")
+        _triage_selected(unfinished.select("article_id"), articles, answers, rules, store)
     return table.read()
 
 
@@ -61,11 +63,10 @@ def retry_failures(articles: DataFrame, answers: DataFrame, rules: KeywordRules,
     """Triage the stored 'Error' rows again with newer answers, replace just those and return the table."""
     table = UpsertTable(articles.sparkSession, output, "article_id")
 
-    def store(selected: DataFrame, their_answers: DataFrame) -> None:
-        results = triage.triage_articles(selected, their_answers, rules)
+    def store(results: DataFrame) -> None:
         table.upsert(results.selectExpr("article_id", "true AS retried", *triage.RESULT_COLUMNS))
 
-    _for_selected(table.read().where("relevant = 'Error'").select("article_id"), articles, answers, store)
+    _triage_selected(table.read().where("relevant = 'Error'").select("article_id"), articles, answers, rules, store)
     return table.read()
 
 
@@ -77,17 +78,22 @@ def merge_into_tracker(entries: DataFrame, articles: DataFrame, answers: DataFra
         return write_table(tracker.merge_summaries(entries, stories), f"{folder}/tracker.parquet")
 
 
-def _for_selected(
-    ids: DataFrame, articles: DataFrame, answers: DataFrame, action: Callable[[DataFrame, DataFrame], None]
+def _triage_selected(
+    ids: DataFrame, articles: DataFrame, answers: DataFrame, rules: KeywordRules, store: Callable[[DataFrame], None]
 ) -> None:
-    """Run the action on the articles and answers with the given ids, unless there are none.
+    """Triage the articles with the given ids and store the results, unless there are none.
 
-    The ids are stored first. Spark then knows their true size and, if they are few, filters both large tables
-    where they are read instead of shuffling them.
+    A few ids are broadcast, so that other articles and answers are dropped as they are read. With many, they are
+    joined only after the texts have been reduced to their findings.
     """
     with scratch_folder(ids.sparkSession, "selected-articles") as folder:
         selected, count = write_counted_table(ids, folder)
         log.info("%d articles to triage", count)
-        if count:
-            texts = join_with_hot_keys(triage.article_texts(articles), selected, "article_id", "left_semi")
-            action(texts, answers.join(selected, "article_id", "left_semi"))
+        if count > MAX_BROADCAST_IDS:
+            store(triage.decide(triage.article_findings(articles, rules).join(selected, "article_id"), answers))
+        elif count:
+            texts, their_answers = (
+                table.join(F.broadcast(selected), "article_id", "left_semi")
+                for table in (triage.article_texts(articles), answers)
+            )
+            store(triage.triage_articles(texts, their_answers, rules))

@@ -18,15 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from dealsift.functions.arrow import batch_function, to_matrix
+from dealsift.functions.numeric import vector_sum
 from dealsift.functions.sql import quoted
 from dealsift.models.base import prior_logits
 from dealsift.models.network_model import NetworkModel
 from dealsift.models.networks import Network, Parameters
 from dealsift.models.partition_sums import sum_over_partitions
 from dealsift.operators import metrics
-from dealsift.operators.frames import with_overall
+from dealsift.operators.frames import aggregate, with_overall
 from dealsift.operators.splitting import SEED, Split
-from dealsift.operators.tracker_reports import positive_counts
 
 # AdaGrad starts from this sum of squared gradients, which keeps the first steps on rare tokens small.
 _INITIAL_SQUARES = 0.01
@@ -54,18 +54,18 @@ class TrainingSettings:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded examples (split, inputs, truth) in cached shards, with the positives per label in the training rows."""
+    """Encoded examples (split, inputs, truth) in cached shards, with the positives per split and label."""
 
     network: Network
     labels: tuple[str, ...]
     shards: DataFrame
     shard_count: int
     train_rows: int
-    positives: list[int]
+    positives: dict[str, list[int]]
 
     def untrained_model(self, name: str, pretrained: Parameters) -> NetworkModel:
         """A model that knows of the labels only how common they are. It starts from any `pretrained` parameters."""
-        parameters = self.network.initial_parameters(prior_logits(self.positives, self.train_rows))
+        parameters = self.network.initial_parameters(prior_logits(self.positives["train"], self.train_rows))
         return NetworkModel(name, self.labels, self.network, {**parameters, **pretrained})
 
 
@@ -95,8 +95,9 @@ def training_set(split: Split, key: str, text: str, labels: Sequence[str], netwo
     dealt = encoded.selectExpr(f"xxhash64('shard', {quoted(key)}) AS draw", "split", "inputs", "truth")
     shards = dealt.repartition(shard_count, "draw").sortWithinPartitions("split", "draw").drop("draw").persist()
     try:
-        positives, train_rows = positive_counts(shards.where("split = 'train'"), len(labels))
-        yield TrainingSet(network, tuple(labels), shards, shard_count, train_rows, positives)
+        positives = {"train": [0] * len(labels), "validation": [0] * len(labels)}
+        positives.update(aggregate(shards, ["split"], positives=vector_sum("truth", len(labels))).take(len(positives)))
+        yield TrainingSet(network, tuple(labels), shards, shard_count, split.train_rows, positives)
     finally:
         shards.unpersist()
 

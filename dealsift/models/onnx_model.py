@@ -18,6 +18,7 @@ from dealsift.functions.arrow import batch_function, to_lists
 from dealsift.functions.sql import quoted
 from dealsift.functions.text import MAX_TOKENS
 from dealsift.functions.tokens import subword_numbers
+from dealsift.operators.frames import on_all_cores
 from dealsift.sources import storage
 from dealsift.taxonomy import LABELS
 
@@ -64,7 +65,8 @@ class OnnxModel:
                     logits[rows] = session.run(None, {port.name: inputs[port.name] for port in session.get_inputs()})[0]
                 yield to_lists(logits)
 
-        return frame.withColumn("logits", batch_function(transformer_logits, "array<double>")(quoted(text)))
+        scorer = batch_function(transformer_logits, "array<double>")
+        return on_all_cores(frame).withColumn("logits", scorer(quoted(text)))
 
     def write(self, spark: SparkSession, folder: str) -> dict[str, Any]:
         """Write the graph and the tokenizer, and return the text settings."""

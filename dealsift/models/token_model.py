@@ -18,7 +18,7 @@ from dealsift.functions.numeric import vector_sum
 from dealsift.functions.sql import array, literal, quoted
 from dealsift.functions.tokens import summed_weights, token_numbers, without_repeats
 from dealsift.models.base import MAX_BROADCAST_WEIGHTS
-from dealsift.operators.frames import aggregate, fetch_if_small, join_with_hot_keys, with_expressions
+from dealsift.operators.frames import aggregate, fetch_if_small, salted_join, with_expressions
 
 WEIGHTS_SCHEMA = "token string, weights array<double>"
 
@@ -96,12 +96,12 @@ class TokenModel:
         texts = keyed.selectExpr("_text_key", f"{text} AS text").dropDuplicates(["_text_key"])
         tokens = texts.selectExpr("_text_key", f"explode({self.counted_tokens('text')}) AS token")
         sums = aggregate(
-            join_with_hot_keys(tokens, self.weights, "token"),
+            salted_join(tokens, self.weights, "token", spread_by="_text_key"),
             ["_text_key"],
             _sums=vector_sum("weights", len(self.labels)),
         )
         logits = array(f"{literal(bias)} + coalesce(_sums[{place}], 0D)" for place, bias in enumerate(self.biases))
-        scored = with_expressions(join_with_hot_keys(keyed, sums, "_text_key", "left"), {"logits": logits})
+        scored = with_expressions(salted_join(keyed, sums, "_text_key", "left"), {"logits": logits})
         return scored.drop("_text_key", "_sums")
 
 

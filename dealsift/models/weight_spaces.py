@@ -25,7 +25,7 @@ from dealsift.functions.tokens import summed_weights
 from dealsift.models.base import confidences
 from dealsift.models.partition_sums import sum_over_partitions
 from dealsift.models.token_model import WEIGHTS_SCHEMA
-from dealsift.operators.frames import aggregate, fetch_if_small, join_with_hot_keys
+from dealsift.operators.frames import aggregate, fetch_if_small, salted_join
 from dealsift.sources.storage import shared_folder
 
 Scales = Sequence[np.ndarray | float]
@@ -43,7 +43,7 @@ class LossAndGradient(NamedTuple):
 
 
 class MatrixSpace:
-    """Vectors are matrices with a row per token of the vocabulary."""
+    """Vectors are matrices with a row per token of the vocabulary, stored label by label."""
 
     def __init__(self, examples: DataFrame, example_count: int, label_count: int, vocabulary: pa.Array) -> None:
         self._spark, self._count, self._labels = examples.sparkSession, example_count, label_count
@@ -69,7 +69,7 @@ class MatrixSpace:
         tokens, labels = weights.shape
 
         def partial_sums(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            sums = np.zeros((tokens + 2, labels))
+            sums = np.zeros((tokens + 2, labels), order="F")
             for batch in batches:
                 lists, truth = batch["tokens"], to_matrix(batch["truth"], labels)
                 logits = biases + summed_weights(lists, shared.value)
@@ -79,13 +79,13 @@ class MatrixSpace:
                     sums[:tokens, label] += np.bincount(rows, errors[:, label].repeat(sizes), tokens)
                 sums[-2] += errors.sum(axis=0)
                 sums[-1] += (np.logaddexp(0, logits) - truth * logits).sum(axis=0)
-            return sums.ravel()
+            return sums.ravel(order="F")
 
         try:
             total = sum_over_partitions(self.cached, self._tasks, (tokens + 2) * labels, partial_sums)
         finally:
             shared.destroy()
-        means = total.reshape(-1, labels) / self._count
+        means = total.reshape(-1, labels, order="F") / self._count
         return LossAndGradient(loss=means[-1], weights=means[:tokens], biases=means[-2])
 
     def combine(self, vectors: Sequence[np.ndarray], scales: Scales) -> np.ndarray:
@@ -104,21 +104,20 @@ class MatrixSpace:
 
 
 class TableSpace:
-    """Vectors are tables of token and weights, in which an absent token means zeros.
+    """Vectors are tables of token and weights. A gradient leaves out the tokens that no example has.
 
     Each result is checkpointed in the shared folder, so plans stay short and a lost executor costs one step at most.
     """
 
-    def __init__(self, examples: DataFrame, example_count: int, label_count: int, vocabulary: DataFrame) -> None:
+    def __init__(self, examples: DataFrame, example_count: int, label_count: int) -> None:
         self._count, self._labels = example_count, label_count
         self._truth = examples.select("entry_id", "truth").checkpoint()
-        occurrences = examples.selectExpr("entry_id", "explode(tokens) AS token")
-        self.cached = join_with_hot_keys(occurrences, vocabulary.select("token"), "token", "left_semi").persist()
+        self.cached = examples.selectExpr("entry_id", "explode(tokens) AS token").persist()
 
     def loss_and_gradient(self, weights: DataFrame, biases: np.ndarray) -> LossAndGradient:
         """One pass over all examples."""
         places = range(self._labels)
-        weighted = join_with_hot_keys(self.cached, weights, "token")
+        weighted = salted_join(self.cached, weights, "token", spread_by="entry_id")
         sums = aggregate(weighted, ["entry_id"], sums=vector_sum("weights", self._labels))
         logits = array(f"{literal(biases[at])} + coalesce(sums[{at}], 0D)" for at in places)
         scored = self._truth.join(sums, "entry_id", "left").selectExpr("entry_id", "truth", f"{logits} AS logits")
@@ -131,7 +130,8 @@ class TableSpace:
         share = literal(1 / self._count)
         mean_errors, mean_losses = (vector_sum(name, self._labels, share) for name in ("errors", "losses"))
         totals = aggregate(outcomes, [], errors=mean_errors, losses=mean_losses).first()
-        gradient = aggregate(self.cached.join(outcomes, "entry_id"), ["token"], weights=mean_errors).checkpoint()
+        per_token = aggregate(self.cached.join(outcomes, "entry_id"), ["token"], weights=mean_errors)
+        gradient = per_token.join(weights, "token", "left_semi").checkpoint()
         return LossAndGradient(np.array(totals.losses), gradient, np.array(totals.errors))
 
     def combine(self, vectors: Sequence[DataFrame], scales: Scales) -> DataFrame:
@@ -175,12 +175,12 @@ def weight_space(
     """The space that suits the vocabulary of a table of token and weights, and that table as a vector in it."""
     table = fetch_if_small(weights, max_broadcast_weights // label_count)
     if table is not None:
-        vector = to_matrix(table["weights"].combine_chunks(), label_count)
+        vector = np.asfortranarray(to_matrix(table["weights"].combine_chunks(), label_count))
         space = MatrixSpace(examples, example_count, label_count, table["token"].combine_chunks())
     else:
         shared_folder(examples.sparkSession)
         vector = weights.checkpoint()
-        space = TableSpace(examples, example_count, label_count, vector)
+        space = TableSpace(examples, example_count, label_count)
     try:
         yield space, vector
     finally:

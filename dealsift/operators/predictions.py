@@ -74,12 +74,16 @@ def label_columns(labels: Sequence[str]) -> dict[str, str]:
     return columns
 
 
-def wide_columns(predictions: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """The wide form: the input columns, a decision and a confidence column per label, then the row summary."""
-    pairs = label_columns(labels)
-    added = {"logits", "confidences", "predicted", *ROW_SUMMARY_COLUMNS, *pairs}
-    return predictions.selectExpr(
-        *(quoted(name) for name in predictions.columns if name not in added),
+def predict_wide(frame: DataFrame, model: LabelModel, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """`predict` in the wide form: all input columns, a decision and a confidence per label, then the row summary.
+
+    Result columns of an earlier run in the input are replaced.
+    """
+    pairs = label_columns(model.labels)
+    inputs = [name for name in frame.columns if name not in {*pairs, *ROW_SUMMARY_COLUMNS}]
+    set_aside = {name: f"_input_{name}" for name in inputs if name.lower() in ("logits", "confidences", "predicted")}
+    return predict(frame.withColumnsRenamed(set_aside), model, threshold).selectExpr(
+        *(f"{quoted(set_aside.get(name, name))} AS {quoted(name)}" for name in inputs),
         *(f"{value} AS {quoted(name)}" for name, value in pairs.items()),
         *ROW_SUMMARY_COLUMNS,
     )

@@ -46,15 +46,16 @@ def triage_by_keywords(articles: DataFrame, rules: KeywordRules) -> DataFrame:
            END AS _reason""",
         "string(NULL) AS _failure",
     )
-    tagged = judged.withColumn("_technologies", rules.categories("tech", "_relevant_text"))
-    summarised = with_extractive_summary(tagged, "_relevant_text", rules)
+    summarised = with_extractive_summary(judged, "_relevant_text", rules)
     return triage.with_results(
         summarised.selectExpr("* EXCEPT (_relevant_text, _extract)", "_extract.summary AS _summary")
     )
 
 
 def _screened(articles: DataFrame, text: str, rules: KeywordRules) -> DataFrame:
-    found = articles.withColumn("_found", rules.first_categories(["topic", "news", "exclude"], text))
+    """Add `_found`, `_failed_step` and `_technologies`; the last is computed only if it is used."""
+    steps = rules.first_categories(["topic", "news", "exclude"], text)
+    found = articles.withColumns({"_found": steps, "_technologies": rules.categories("tech", text)})
     return found.selectExpr(
         "*",
         f"""CASE WHEN {triage.is_too_short(text)} THEN 0

@@ -18,7 +18,7 @@ log = logging.getLogger(__name__)
 VALIDATION_SHARE = 0.2
 SEED = 42
 
-_BITS_PER_PASS = 13
+_BITS_PER_PASS = 8
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ def _nth_lowest(draws: DataFrame, histogram: dict[str, np.ndarray], rank: int) -
 
 
 def _histogram(draws: DataFrame, low: int, high: int) -> dict[str, np.ndarray]:
-    """Size, lowest and highest draw of at most 2**13 + 1 equal buckets between two values, in rising order."""
+    """Size, lowest and highest draw of at most 257 equal buckets between two values, in rising order."""
     shift = max((high - low).bit_length() - _BITS_PER_PASS, 0)
     inside = draws.where(f"draw BETWEEN {low}L AND {high}L").selectExpr("draw", f"shiftright(draw, {shift}) AS bucket")
     table = aggregate(inside, ["bucket"], rows="count(*)", low="min(draw)", high="max(draw)").toArrow().sort_by("low")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,16 +21,18 @@ _LOWEST_EXPONENT = -1075
 def sweep_thresholds(
     scored: DataFrame, keys: Sequence[str], label_count: int, percents: Sequence[int] = range(5, 100, 5)
 ) -> DataFrame:
-    """The macro metrics and the mean number of predicted labels at each threshold.
+    """The macro metrics and the mean number of predicted labels at each threshold, in whole percent below 100.
 
     The examples are not repeated per threshold. Each confidence is reduced to the number of thresholds that it
     exceeds, and these levels are counted. An example is wholly right from the level of its strongest absent label up
     to that of its weakest present one; this span is counted along with its first label.
     """
     percents = sorted(percents)
+    thresholds_below = literal([bisect_left(percents, percent) for percent in range(102)])
 
     def level(confidence: str) -> str:
-        return " + ".join(f"int({confidence} > {literal(percent / 100)})" for percent in percents)
+        nearest_percent = f"int(100 * {confidence} + 0.5D)"
+        return f"{thresholds_below}[{nearest_percent} + int({confidence} > {nearest_percent} / 100D)]"
 
     def logits_where(truth: int) -> str:
         return array(f"if(truth[{place}] = {truth}, logits[{place}], NULL)" for place in range(label_count))
@@ -37,7 +40,7 @@ def sweep_thresholds(
     spans = scored.selectExpr(
         "*",
         f"coalesce({sigmoid(f'array_max({logits_where(0)})')}, 0D) AS strongest_absent",
-        f"coalesce({sigmoid(f'array_min({logits_where(1)})')}, double('infinity')) AS weakest_present",
+        f"coalesce({sigmoid(f'array_min({logits_where(1)})')}, 1D) AS weakest_present",
     ).selectExpr("*", f"{level('strongest_absent')} AS right_from", f"{level('weakest_present')} AS right_until")
     cells = label_cells(spans, *keys, "right_from", "right_until").selectExpr("*", f"{sigmoid('logit')} AS confidence")
     levels = cells.selectExpr(
@@ -73,10 +76,10 @@ def best_cuts(scored: DataFrame, keys: Sequence[str], labels: Sequence[str]) ->
     before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     band = f"coalesce(int(signum(logit) * ceil({_BANDS_PER_DOUBLING} * (log2(abs(logit)) - {_LOWEST_EXPONENT}))), 0)"
 
-    cuts = aggregate(
-        label_cells(scored, *keys), [*group, "logit"], positives="count_if(is_true)", examples="count(*)"
-    ).selectExpr("*", f"{band} AS band")
-    bands = aggregate(cuts, [*group, "band"], positives="sum(positives)", examples="sum(examples)").selectExpr(
+    cells = label_cells(scored, *keys)
+    counts = {"positives": "count_if(is_true)", "examples": "count(*)"}
+    cuts = aggregate(cells, [*group, "logit"], **counts).selectExpr("*", f"{band} AS band")
+    bands = aggregate(cells.selectExpr("*", f"{band} AS band"), [*group, "band"], **counts).selectExpr(
         *group,
         "band",
         f"coalesce(sum(positives) OVER (PARTITION BY {partition} ORDER BY band DESC {before}), 0) AS positives_above",

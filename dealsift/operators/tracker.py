@@ -9,13 +9,7 @@ from pyspark.sql import DataFrame
 from dealsift import taxonomy
 from dealsift.functions import cells
 from dealsift.functions.sql import array, quoted
-from dealsift.operators.frames import (
-    has_columns,
-    join_with_hot_keys,
-    latest_per_key,
-    require_columns,
-    with_expressions,
-)
+from dealsift.operators.frames import has_columns, latest_per_key, require_columns, salted_join, with_expressions
 from dealsift.operators.triage import triage_articles
 
 log = logging.getLogger(__name__)
@@ -74,7 +68,7 @@ def merge_summaries(tracker: DataFrame, candidates: DataFrame) -> DataFrame:
     fillable = f"source_url IS NOT NULL AND NOT {cells.is_filled('description')}"
     kept = entries.where(f"NOT ({fillable})").selectExpr("*", "'kept' AS action")
     offered = with_expressions(
-        join_with_hot_keys(entries.where(fillable), candidates, "source_url", "left"),
+        salted_join(entries.where(fillable), candidates, "source_url", "left", spread_by="entry_id"),
         {"description": "coalesce(summary, description)", "action": "if(summary IS NULL, 'kept', 'filled')"},
     ).drop("summary")
     inserted = candidates.join(entries.select("source_url").distinct(), "source_url", "left_anti").selectExpr(

@@ -12,7 +12,7 @@ from dealsift.functions.dates import period_start
 from dealsift.functions.keywords import KeywordRules
 from dealsift.functions.numeric import ratio_or_zero, rounded_ratio, vector_sum
 from dealsift.functions.sql import array, literal, struct
-from dealsift.operators.frames import aggregate
+from dealsift.operators.frames import aggregate, evaluate_once
 
 
 def label_distribution(examples: DataFrame, labels: Sequence[str] = taxonomy.LABELS) -> DataFrame:
@@ -33,6 +33,18 @@ def positive_counts(examples: DataFrame, label_count: int) -> tuple[list[int], i
     return positives, total
 
 
+def split_balance(examples: DataFrame, labels: Sequence[str] = taxonomy.LABELS) -> DataFrame:
+    """Per `split` and label, the examples, the positive ones and their share."""
+    counts = aggregate(examples, ["split"], example_count="count(*)", sums=vector_sum("truth", len(labels)))
+    return counts.selectExpr("split", "example_count", "posexplode(sums) AS (place, positives)").selectExpr(
+        "split",
+        f"{literal(labels)}[place] AS label",
+        "example_count",
+        "positives",
+        "positives / example_count AS positive_rate",
+    )
+
+
 def label_pairs(examples: DataFrame, labels: Sequence[str] = taxonomy.LABELS) -> DataFrame:
     """For every two labels, the examples with both and with either.
 
@@ -40,7 +52,8 @@ def label_pairs(examples: DataFrame, labels: Sequence[str] = taxonomy.LABELS) ->
     """
     size = len(labels)
     every_label = examples.sparkSession.sql(f"SELECT array_repeat(1, {size}) AS truth, 0L AS examples")
-    combinations = aggregate(examples, ["truth"], examples="count(*)").unionByName(every_label)
+    counted = aggregate(evaluate_once(examples, combination="truth"), ["combination"], examples="count(*)")
+    combinations = every_label.union(counted)
     rows = aggregate(
         combinations.selectExpr("*", "posexplode(truth) AS (a, has_a)"),
         ["a"],

@@ -14,7 +14,7 @@ from dealsift.functions.keywords import KeywordRules
 from dealsift.functions.sql import literal, quoted
 from dealsift.functions.verdicts import NOT_APPLICABLE
 from dealsift.operators.call_log import NO_REPLY, standing_verdicts, with_verdict
-from dealsift.operators.frames import MissingColumnsError, join_with_hot_keys, with_expressions
+from dealsift.operators.frames import MissingColumnsError, aggregate, salted_join, with_expressions
 
 RESULT_COLUMNS = ("relevant", "topic_category", "news_category", "reason", "summary", "tech_mentions")
 
@@ -65,24 +65,34 @@ def technology_tags(articles: DataFrame, rules: KeywordRules) -> DataFrame:
     return tagged.selectExpr("article_id", f"{tag_list('technologies')} AS tech_mentions").distinct()
 
 
-def triage_rows(articles: DataFrame, answers: DataFrame, rules: KeywordRules | None = None) -> DataFrame:
-    """Every input row, copies too, with all its columns and the results. Without rules there is no tech_mentions."""
+def triage_rows(articles: DataFrame, answers: DataFrame, rules: KeywordRules) -> DataFrame:
+    """Every input row, copies too, with all its columns and the results."""
     key, text = article_columns(articles)
-    judged = join_with_hot_keys(
-        inspect_texts(articles, text, rules), judgements(answers).withColumnRenamed("article_id", key), key, "left"
-    )
+    by_key = judgements(answers).withColumnRenamed("article_id", key)
+    judged = salted_join(inspect_texts(articles, text, rules), by_key, key, "left")
     return with_results(judged).drop("_too_short", "_technologies")
 
 
 def triage_articles(
     articles: DataFrame, answers: DataFrame, rules: KeywordRules | None = None, carried: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per article: article_id, the `carried` expressions, the findings of `inspect_texts` and the results.
+    """One row per article: the columns of `article_findings` and the results. Without rules, no tech_mentions."""
+    return decide(article_findings(articles, rules, carried), answers)
+
+
+def article_findings(articles: DataFrame, rules: KeywordRules | None, carried: Sequence[str] = ()) -> DataFrame:
+    """Per article its id, its number of `copies`, the `carried` expressions and the findings of `inspect_texts`.
 
     Texts are reduced to those findings where they are read, so they never enter a shuffle.
     """
-    findings = inspect_texts(article_texts(articles, *carried), "article_text", rules).drop("article_text")
-    return with_results(findings.dropDuplicates(["article_id"]).join(judgements(answers), "article_id", "left"))
+    inspected = inspect_texts(article_texts(articles, *carried), "article_text", rules)
+    kept = {name: f"first({quoted(name)})" for name in inspected.columns[2:]}
+    return aggregate(inspected, ["article_id"], copies="count(*)", **kept)
+
+
+def decide(findings: DataFrame, answers: DataFrame) -> DataFrame:
+    """Add the results to findings that have one row per article."""
+    return with_results(findings.join(judgements(answers), "article_id", "left"))
 
 
 def inspect_texts(articles: DataFrame, text: str, rules: KeywordRules | None) -> DataFrame:

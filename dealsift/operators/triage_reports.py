@@ -14,18 +14,18 @@ from dealsift.operators.frames import aggregate, with_overall
 STORY_TIME = "coalesce(published_at, received_at)"
 
 
-def relevance_counts(results: DataFrame) -> DataFrame:
-    """How many result rows say Y, N and Error."""
-    return aggregate(results, ["relevant"], article_count="count(*)")
+def relevance_counts(results: DataFrame, copies: str = "1") -> DataFrame:
+    """How many rows say Y, N and Error. `copies` is the number of rows that each result stands for."""
+    return aggregate(results, ["relevant"], article_count=f"sum({copies})")
 
 
-def result_counts(results: DataFrame) -> DataFrame:
+def result_counts(results: DataFrame, copies: str = "1") -> DataFrame:
     """All rows counted per `relevant` value, and the relevant ones per topic, news category and whole tag list."""
     breakdowns = ["relevant", "topic_category", "news_category", "tech_mentions"]
-    marked = results.selectExpr("relevant = 'Y' AS is_relevant", *breakdowns)
-    values = marked.unpivot("is_relevant", breakdowns, "breakdown", "category")
+    marked = results.selectExpr("relevant = 'Y' AS is_relevant", f"{copies} AS copies", *breakdowns)
+    values = marked.unpivot(["is_relevant", "copies"], breakdowns, "breakdown", "category")
     counted = values.where("is_relevant OR breakdown = 'relevant'")
-    return aggregate(counted, ["breakdown", "category"], article_count="count(*)")
+    return aggregate(counted, ["breakdown", "category"], article_count="sum(copies)")
 
 
 def outlet_yield(articles: DataFrame, answers: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def keyword_model_agreement(articles: DataFrame, answers: DataFrame, rules: Keyw
     by_rules = by_rules.selectExpr(
         "article_id", "relevant AS rule_relevant", "topic_category AS rule_topic", "false AS _too_short"
     )
-    both = triage.with_results(by_rules.join(triage.judgements(answers), "article_id", "left"))
+    both = triage.decide(by_rules, answers)
     cells = aggregate(
         both.withColumnsRenamed({"relevant": "model_relevant", "topic_category": "model_topic"}),
         ["rule_relevant", "rule_topic", "model_relevant", "model_topic"],

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from dealsift import taxonomy
 from dealsift.functions import cells
 from dealsift.functions.sql import array, literal
-from dealsift.operators.frames import aggregate, evaluate_once, join_with_hot_keys
+from dealsift.operators.frames import aggregate, evaluate_once, salted_join
 from dealsift.operators.tracker import prepare_ticks
 
 _KNOWN_HEADINGS = list(taxonomy.COLUMN_OF_HEADING)
@@ -91,7 +91,7 @@ def prepared_rows(sheet_rows: DataFrame, area: SheetRange = TRACKER_RANGE) -> Da
         place -> named_struct(
             'column_no', place + {area.first_column}, 'heading', get(headings, place), 'cell', cells[place])))"""
     columns = [f"{_cell(heading)} AS {column}" for heading, column in taxonomy.COLUMN_OF_HEADING.items()]
-    rows = _join_data_rows(sheet_rows, layouts, area)
+    rows = _with_known_cells(_join_data_rows(sheet_rows, layouts, area))
     keys = ["xxhash64(workbook_id, row_no) AS entry_id", "workbook_id", "row_no"]
     return prepare_ticks(rows.selectExpr(*keys, *columns, f"{other_cells} AS other_cells"))
 
@@ -107,6 +107,7 @@ def lenient_examples(sheet_rows: DataFrame, area: SheetRange = TRACKER_RANGE) ->
     ]
     layouts = _with_places(_headers(sheet_rows, area).where(_HAS_DESCRIPTION))
     rows = _join_data_rows(sheet_rows, layouts.selectExpr("workbook_id", "places", *complete_groups), area)
+    rows = _with_known_cells(rows)
 
     truth = []
     for label, column in taxonomy.LABEL_COLUMNS.items():
@@ -133,11 +134,16 @@ def _with_places(headers: DataFrame) -> DataFrame:
 
 def _join_data_rows(sheet_rows: DataFrame, layouts: DataFrame, area: SheetRange) -> DataFrame:
     rows = sheet_rows.where(area.is_data).selectExpr("workbook_id", "row_no", f"{area.cells} AS cells")
-    return join_with_hot_keys(rows, layouts, "workbook_id")
+    return salted_join(rows, layouts, "workbook_id", spread_by="row_no")
+
+
+def _with_known_cells(rows: DataFrame) -> DataFrame:
+    """Add `known`: the cells under the known headings, in the same order for every workbook."""
+    return evaluate_once(rows, known="transform(places, place -> get(cells, place))")
 
 
 def _cell(heading: str) -> str:
-    return f"get(cells, places[{_KNOWN_HEADINGS.index(heading)}])"
+    return f"get(known, {_KNOWN_HEADINGS.index(heading)})"
 
 
 def _absent(headings: Iterable[str]) -> str:

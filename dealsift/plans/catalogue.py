@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +15,15 @@ AREAS = ("triage", "call_log", "preparation", "training", "evaluation", "predict
 
 
 def named_queries() -> dict[str, Query]:
-    """The public functions of (spark, data_dir) in each area's `queries` module."""
-    modules = [import_module(f"{__package__}.{area}.queries") for area in AREAS]
+    """The queries of all areas."""
+    modules = (import_module(f"{__package__}.{area}.queries") for area in AREAS)
+    return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module of queries defines."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

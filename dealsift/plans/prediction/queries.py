@@ -38,7 +38,10 @@ def predict_uploads_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_with_saved_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that the saved model finds in each tracker description. Nothing is trained."""
+    """The labels that the saved model finds in each tracker description. Nothing is trained.
+
+    For one text or a list of texts in place of the tracker, see `dealsift.jobs.prediction.predict_texts`.
+    """
     model = current_model(spark, data_dir)
     cells = predictions.label_rows(predict(load_table(spark, data_dir, "tracker"), model), model.labels, ["entry_id"])
     return cells.where("logit > 0").selectExpr("entry_id", "label", "bround(confidence, 3) AS confidence")

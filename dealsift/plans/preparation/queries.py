@@ -87,6 +87,11 @@ def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_rows(load_examples(spark, data_dir), "entry_id").rows.select("entry_id", "split")
 
 
+def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of both sets and each label's rate in them. The split is not stratified, so rare labels may be thin."""
+    return tracker_reports.split_balance(split_rows(load_examples(spark, data_dir), "entry_id").rows)
+
+
 def tokenize_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens that the description models see of each example, and which texts are longer than that."""
     return tracker_reports.model_tokens(load_examples(spark, data_dir))

@@ -13,7 +13,7 @@ from dealsift.operators.predictions import predict
 from dealsift.operators.tracker import tick_examples, training_examples
 from dealsift.operators.triage import judged_texts
 from dealsift.plans.inputs import load_examples
-from dealsift.sources.storage import work_folder, write_table
+from dealsift.sources.storage import staged, work_folder, write_table
 from dealsift.sources.tables import load_as_stored, load_table
 from dealsift.taxonomy import TICKS, TOPICS
 
@@ -32,6 +32,13 @@ def train_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained.predictions().select("entry_id", *OUTCOME_COLUMNS)
 
 
+def training_epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the 18-label classifier, and return the validation metrics that were recorded per epoch and label."""
+    output = work_folder(spark, "classifier")
+    training.train_classifier(load_examples(spark, data_dir), output)
+    return training.training_history(spark, output)
+
+
 def learn_tracker_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a model that proposes the 12 ticks from a description; return its predictions per example."""
     examples = tick_examples(load_table(spark, data_dir, "tracker"))
@@ -74,10 +81,13 @@ def learn_article_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn relevance from the hosted model's verdicts, and judge all usable articles, also those it failed on."""
     truth = "if(relevant IN ('Y', 'N'), array(int(relevant = 'Y')), NULL) AS truth"
     examples = _judged_articles(spark, data_dir).selectExpr("article_id", "article_text", truth)
-    trained = training.train_classifier(examples, work_folder(spark, "relevance-model"), ARTICLE_RELEVANCE)
-    return trained.predictions().selectExpr(
-        "article_id", "split", "truth[0] AS truth", "confidences[0] AS confidence", "predicted[0] AS predicted"
-    )
+    folder = work_folder(spark, "article-relevance")
+    with staged(spark, examples, "examples") as stored:
+        trained = training.train_classifier(stored, f"{folder}/model", ARTICLE_RELEVANCE)
+        judged = trained.predictions().selectExpr(
+            "article_id", "split", "truth[0] AS truth", "confidences[0] AS confidence", "predicted[0] AS predicted"
+        )
+        return write_table(judged, f"{folder}/Predictions.parquet")
 
 
 def learn_article_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,17 +95,16 @@ def learn_article_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     one_hot = array(f"int(topic_category = {literal(topic)})" for topic in TOPICS)
     relevant = _judged_articles(spark, data_dir).where("relevant = 'Y'")
     examples = relevant.selectExpr("*", f"if({is_in('topic_category', TOPICS)}, {one_hot}, NULL) AS truth")
-    trained = training.train_classifier(examples, work_folder(spark, "topic-model"), ARTICLE_TOPICS)
-    seen_topics = array(
-        f"if({positives} > 0, named_struct('logit', logits[{place}], 'topic', {literal(TOPICS[place])}), NULL)"
-        for place, positives in enumerate(trained.positives)
-    )
-    return trained.predictions().selectExpr(
-        "article_id",
-        "split",
-        "if(truth IS NULL, NULL, topic_category) AS truth",
-        f"array_max({seen_topics}).topic AS predicted_topic",
-    )
+    folder = work_folder(spark, "article-topics")
+    with staged(spark, examples, "examples") as stored:
+        trained = training.train_classifier(stored, f"{folder}/model", ARTICLE_TOPICS)
+        assigned = trained.predictions().selectExpr(
+            "article_id",
+            "split",
+            "if(truth IS NULL, NULL, topic_category) AS truth",
+            f"{trained.likeliest_label()} AS predicted_topic",
+        )
+        return write_table(assigned, f"{folder}/Predictions.parquet")
 
 
 def _judged_articles(spark: SparkSession, data_dir: str) -> DataFrame:

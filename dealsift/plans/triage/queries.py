@@ -100,15 +100,15 @@ def extractive_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relevance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many article rows are relevant, not relevant or failed."""
-    results = triage.triage_rows(load_table(spark, data_dir, "articles"), load_answers(spark, data_dir))
-    return triage_reports.relevance_counts(results)
+    results = triage.triage_articles(load_table(spark, data_dir, "articles"), load_answers(spark, data_dir))
+    return triage_reports.relevance_counts(results, "copies")
 
 
 def relevant_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relevant article rows per topic, per news category and per list of technology tags."""
     articles, rules = load_table(spark, data_dir, "articles"), load_rules(spark, data_dir)
-    results = triage.triage_rows(articles, load_answers(spark, data_dir), rules)
-    return triage_reports.result_counts(results).where("breakdown != 'relevant'")
+    results = triage.triage_articles(articles, load_answers(spark, data_dir), rules)
+    return triage_reports.result_counts(results, "copies").where("breakdown != 'relevant'")
 
 
 def rule_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealsift.operators.frames import file_count
 from dealsift.sources import storage
 from dealsift.sources.tables import SCHEMAS, load_table, table_path
 
@@ -26,7 +27,7 @@ def replayed(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -
     A table with enough files is streamed where it lies. Otherwise a scratch copy is first cut into files.
     """
     path, rows = table_path(data_dir, table), load_table(spark, data_dir, table)
-    files = len(rows.inputFiles())
+    files = file_count(rows)
     if files >= batches:
         yield read_feed(spark, path, table, files // batches)
         return

@@ -122,6 +122,8 @@ class SnapshotTable(_StoredTable):
 class UpsertTable(_StoredTable):
     """A table with one current row per key: the greatest by the `order` columns, then the one stored last.
 
+    Without `order`, a batch may hold each key only once.
+
     An upsert writes only its own rows, so its cost does not grow with the table; reading picks the winners. After
     `compact_every` upserts they are written out together, which keeps the number of parts to read small.
     """
@@ -131,7 +133,7 @@ class UpsertTable(_StoredTable):
     ) -> None:
         super().__init__(spark, f"{root}/changes")
         self._compacted = Versions(spark, f"{root}/compacted")
-        self._key, self._order, self._compact_every = key, [*order, "_part_no"], compact_every
+        self._key, self._order, self._compact_every = key, order, compact_every
 
     def upsert(self, frame: DataFrame) -> None:
         """Apply a batch of rows. Applying the same batch again changes nothing."""
@@ -150,4 +152,10 @@ class UpsertTable(_StoredTable):
     def _winners(self) -> DataFrame:
         base = [self._compacted.latest] if self._compacted.latest else []
         changes = [path for number, path in self.parts.folders.items() if number > self._compacted.last_number]
-        return latest_per_key(self._read(base + changes), self._key, self._order)
+        first, later = (base + changes)[:1], (base + changes)[1:]
+        if self._order:
+            return latest_per_key(self._read(first + later), self._key, [*self._order, "_part_no"])
+        if not later:
+            return self._read(first)
+        unchanged = self._read(first).join(self._read(later), self._key, "left_anti")
+        return unchanged.unionByName(latest_per_key(self._read(later), self._key, ["_part_no"]))

@@ -9,7 +9,7 @@ from dealsift.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, period_
 from dealsift.functions.keywords import KeywordRules
 from dealsift.operators import triage
 from dealsift.operators.call_log import standing_verdicts
-from dealsift.operators.frames import aggregate, join_with_hot_keys
+from dealsift.operators.frames import aggregate, salted_join
 from dealsift.operators.triage_reports import STORY_TIME
 from dealsift.sources.storage import staged, work_folder, write_table
 from dealsift.sources.versions import AppendTable, SnapshotTable
@@ -75,37 +75,37 @@ def start_reply_matching(
 ) -> StreamingQuery:
     """Match usable articles with their successful evaluations within `due_seconds`; read it with `reply_delays`.
 
-    A batch stores its new articles, its earliest match per article, and all replies whose article has not come yet.
-    This state lies in a table because a join between streams would keep all replies to one article in one task.
+    The stream's state remembers when each article came, and passes that on whenever the article or a reply to it
+    arrives. Replies that still lack their article wait in the last stored part instead, because a join between
+    streams would keep all replies to one article in a single task.
     """
     spark, texts = articles.sparkSession, triage.article_texts(articles, "received_at")
     arrivals = texts.where(f"NOT {triage.is_too_short('article_text')}").drop("article_text")
-    replies = calls.where("stage = 'evaluation' AND error_text IS NULL")
-    events = arrivals.unionByName(
-        replies.selectExpr("article_id", "struct(called_at, call_id) AS answer"), allowMissingColumns=True
+    replies = calls.where("stage = 'evaluation' AND error_text IS NULL").selectExpr(
+        "article_id", "timestamp(NULL) AS received_at", "struct(called_at, call_id) AS answer"
     )
-    state = AppendTable(spark, output, events.schema)
+    mentioned = aggregate(arrivals.union(replies.drop("answer")), ["article_id"], received_at="max(received_at)")
+    events = replies.unionByName(mentioned.where("received_at IS NOT NULL"), allowMissingColumns=True)
+    matches = AppendTable(spark, output, events.schema)
 
     def store(batch: DataFrame, number: int) -> None:
         with staged(spark, batch, "batch") as arrived:
-            waiting = state.read_last_part().union(arrived).where("received_at IS NULL").drop("received_at")
-            known = state.read().union(arrived).where("received_at IS NOT NULL").drop("answer").distinct()
-            awaited = known.join(waiting.select("article_id").distinct(), "article_id", "left_semi")
-            paired = join_with_hot_keys(waiting, awaited, "article_id", "left").where(
+            known = arrived.where("received_at IS NOT NULL")
+            waiting = matches.read_last_part().union(arrived).where("received_at IS NULL").drop("received_at")
+            paired = salted_join(waiting, known.drop("answer"), "article_id", "left").where(
                 f"received_at IS NULL OR {_WAIT_MICROS} BETWEEN 0 AND {due_seconds * MICROS_PER_SECOND}"
             )
-            rows = paired.unionByName(arrived.where("received_at IS NOT NULL"))
-            apart = rows.selectExpr("*", "if(received_at IS NULL, answer.call_id, NULL) AS waiting_call")
-            earliest = aggregate(apart, ["article_id", "received_at", "waiting_call"], answer="min(answer)")
-            state.append(earliest.drop("waiting_call"), number)
+            rows = paired.unionByName(known).selectExpr("*", "if(received_at IS NULL, answer.call_id, NULL) AS waits")
+            earliest = aggregate(rows, ["article_id", "received_at", "waits"], answer="min(answer)")
+            matches.append(earliest.drop("waits"), number)
 
-    return start_batches(events, state.parts, store, every=every)
+    return start_batches(events, matches.parts, store, "update", every)
 
 
 def reply_delays(spark: SparkSession, output: str) -> DataFrame:
     """Per article so far, its earliest answer in time and the whole seconds it took; `overdue` if it has none."""
-    state = AppendTable(spark, output).read().where("received_at IS NOT NULL")
-    return aggregate(state, ["article_id", "received_at"], answer="min(answer)").selectExpr(
+    matches = AppendTable(spark, output).read().where("received_at IS NOT NULL")
+    return aggregate(matches, ["article_id", "received_at"], answer="min(answer)").selectExpr(
         "article_id",
         "answer.call_id",
         f"{_WAIT_MICROS} DIV {MICROS_PER_SECOND} AS wait_seconds",

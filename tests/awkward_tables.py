@@ -20,9 +20,9 @@ SETTINGS = ("keyword_rules", "prompt_templates", "saved_models", "model_weights"
 SPACES = [" "] * 12 + ["  ", "\n", "\r\n", "\r", "\t", "\xa0", "\x85", "\x1c", "\N{EM SPACE}", "\N{LINE SEPARATOR}", ""]
 WORDS = [
     *("private network", "PRIVATE NETWORKS", "fixed wireless", "FWA", "slice", "deployed", "R&D", "3.8 GHz", "3x8 GHz"),
-    *("(advert)", "AI", "edge AI", "j'ai", "AI_x", "5AI", "éai", "x²AI", "IoT", "sensor", "sensors", "Über", "über-net"),
-    *("done.", "Really?!", "so...", "$1", "${spark.app.name}", "{content}", "\\", "\\n", '"', '""', ",", "'", "%s", "📶"),
-    *("N/A", "試験", "straße", "\N{ZERO WIDTH SPACE}", "plant", "port", "the", "and"),
+    *("(advert)", "AI", "edge AI", "j'ai", "AI_x", "5AI", "éai", "x²AI", "IoT", "sensor", "sensors", "Über"),
+    *("über-net", "done.", "Really?!", "so...", "$1", "${spark.app.name}", "{content}", "\\", "\\n", '"', '""', ","),
+    *("'", "%s", "📶", "N/A", "試験", "straße", "\N{ZERO WIDTH SPACE}", "plant", "port", "the", "and"),
 ]
 BLANKS = [None, "", " ", "\xa0", "\t\n", "NA", "N/A", "null", "None"]
 CELLS = [*BLANKS, " N/A", "-", "0.0", "\N{ZERO WIDTH SPACE}", "Acme", " ACME\xa0", "acme", "Öko", "öko", 'a "b", c']
@@ -35,6 +35,7 @@ VERDICT_LINES = [
     *("News Category: R&D", "News Category: r&d\xa0", "News Category: Test/Trials", "News Category: "),
     *("Reason: a\x85b", "Reason:", "Reason:  plain \r", "No Reason: here", "Reason: No reason provided"),
 ]
+CSV_HEADERS = ["Description", "a,Description,a,Description,", '"Description","x,y",b', "description,b", ""]
 CSV_PIECES = [",", ",", "\n", "\r\n", "\r", '"', '""', '"a,\r\nb"', '"x""y"z', "AI port", "NA", " ", "\\", "0001"]
 
 # Moments around the turn of a day, week, month and quarter in UTC.
@@ -47,7 +48,7 @@ def prose(random: Random, most_words: int = 25) -> str:
 
 
 def csv_body(random: Random) -> str:
-    header = random.choice(["Description", "a,Description,a,Description,", '"Description","x,y",b', "description,b", ""])
+    header = random.choice(CSV_HEADERS)
     start = random.choice(["", "", "\N{ZERO WIDTH NO-BREAK SPACE}", "\r\n"])
     return start + header + "\n" + "".join(random.choices(CSV_PIECES, k=random.randint(0, 12)))
 
@@ -106,8 +107,8 @@ def _news(random: Random) -> dict[str, list[dict]]:
     calls = []
     for call_id in range(900):
         verdict = random.choice(["\n", "\n", "\r\n", " "]).join(random.choices(VERDICT_LINES, k=random.randint(2, 7)))
-        summary = random.choice([prose(random), prose(random, 130), "**SUMMARY: x", " summary:\n", random.choice(BLANKS)])
-        stage, reply = random.choice([("evaluation", verdict), ("summary", summary)])
+        summaries = [prose(random), prose(random, 130), "**SUMMARY: x", " summary:\n", random.choice(BLANKS)]
+        stage, reply = random.choice([("evaluation", verdict), ("summary", random.choice(summaries))])
         calls.append(
             {
                 "call_id": call_id,
@@ -120,7 +121,13 @@ def _news(random: Random) -> dict[str, list[dict]]:
             }
         )
     keywords = {
-        "tech": [("AI/ML", "AI"), ("edge computing", "edge AI"), ("IoT", "sensor"), ("IoT", "IoT"), ("o'dd, $", "über")],
+        "tech": [
+            ("AI/ML", "AI"),
+            ("edge computing", "edge AI"),
+            ("IoT", "sensor"),
+            ("IoT", "IoT"),
+            ("o'dd, $", "über"),
+        ],
         "topic": [("private", "private network"), ("fixed", "FWA"), ("private", "slice"), ("fixed", "fixed wireless")],
         "news": [("research", "R&D"), ("spectrum", "3.8 GHz"), ("rollout", "deployed")],
         "exclude": [("promotion", "(advert)")],
@@ -153,7 +160,8 @@ def _tracker(random: Random) -> dict[str, list[dict]]:
     ]
     outputs = []
     for run_id, epoch, entry_id in ((r, e, i) for r in (1, 2) for e in range(1, 2 * r) for i in range(60, 120)):
-        logits = random.choices([0.0, -0.0, 0.5, -0.5, 800.0, -800.0, 0.01, *(random.gauss(0, 2) for _ in range(7))], k=18)
+        values = [0.0, -0.0, 0.5, -0.5, 800.0, -800.0, 0.01, *(random.gauss(0, 2) for _ in range(7))]
+        logits = random.choices(values, k=18)
         broken = [None, logits[1:], [*logits, 0.0], *([*logits[1:], value] for value in (None, math.nan, -math.inf))]
         chosen = random.choice([logits] * 30 + broken)
         outputs.append({"entry_id": entry_id, "run_id": run_id, "epoch": epoch, "logits": chosen})

@@ -57,7 +57,8 @@ def test_shortened_text(spark):
 
 def test_ratios_are_rounded_half_even_exactly(spark):
     pairs = [(100 * part, whole) for whole in (3, 800, 4000, 8 * 10**12) for part in range(40)] + [(10**12, 8 * 10**12)]
-    frame = frame_of(spark, "id int, part bigint, whole bigint", [(at, *pair) for at, pair in enumerate([*pairs, (0, 0)])])
+    rows = [(at, *pair) for at, pair in enumerate([*pairs, (0, 0)])]
+    frame = frame_of(spark, "id int, part bigint, whole bigint", rows)
     expected = [float(round(Fraction(*pair), 2)) for pair in pairs]
     assert in_order(frame, rounded_ratio("part", "whole", 2)) == [*expected, None]
 

@@ -11,7 +11,7 @@ from dealsift.jobs import prediction
 from dealsift.models import store
 from dealsift.models.base import ModelNotFoundError
 from dealsift.operators.frames import MissingColumnsError
-from dealsift.operators.predictions import predict
+from dealsift.operators.predictions import predict, predict_wide
 from dealsift.plans.definitions import definition, with_definitions
 from dealsift.plans.prediction import queries
 from dealsift.plans.streams.queries import stream_predictions
@@ -64,6 +64,12 @@ def test_a_run_stores_three_tables_that_agree(spark, model, descriptions, awkwar
     assert re.fullmatch(r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", info.where("line_no = 9").first().setting)
 
 
+def test_input_columns_survive_whatever_they_are_called(model, descriptions):
+    wide = predict_wide(descriptions.selectExpr("description", "'by hand' AS Predicted", "1 AS `a.b`"), model)
+    assert wide.first()[1:3] == ("by hand", 1)
+    assert predict_wide(wide, model).columns == wide.columns
+
+
 def test_the_default_output_is_named_after_the_time():
     assert prediction.default_output(datetime(2025, 3, 4, 5, 6, 7)) == "predictions_20250304_050607"
 

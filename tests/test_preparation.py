@@ -12,7 +12,7 @@ from dealsift.jobs import preparation
 from dealsift.operators import splitting
 from dealsift.operators.frames import MissingColumnsError
 from dealsift.operators.tracker import as_tracker, training_examples
-from dealsift.plans.preparation.queries import train_validation_split
+from dealsift.plans.preparation.queries import presence_labels, split_sizes, train_validation_split
 from dealsift.sources.tables import SCHEMAS, load_table
 from dealsift.sources.versions import Versions, read_output
 from tests.comparing import assert_same_rows
@@ -111,3 +111,13 @@ def test_the_split_does_not_follow_the_ids(spark, data_dir):
     assert sum(is_validation) == math.ceil(len(is_validation) / 5)
     for quarter in np.array_split(is_validation, 4):
         assert abs(quarter.mean() - 0.2) <= 4 / math.sqrt(len(is_validation))
+
+
+def test_split_sizes_count_the_examples_of_each_set(spark, awkward_dir):
+    sets, examples = dict(train_validation_split(spark, awkward_dir).collect()), presence_labels(spark, awkward_dir)
+    expected = []
+    for name in ("train", "validation"):
+        truth = [row.truth for row in examples.collect() if sets[row.entry_id] == name]
+        for label, positives in zip(taxonomy.LABELS, np.sum(truth, axis=0).tolist(), strict=True):
+            expected.append((name, label, len(truth), positives, positives / len(truth)))
+    assert_same_rows(split_sizes(spark, awkward_dir).collect(), expected)

@@ -29,7 +29,8 @@ def tokenizer_json():
 def test_gradients_match_finite_differences(tokenizer_json, architecture):
     network = HashedLinear(8) if architecture == "linear" else SubwordConvolution(tokenizer_json, len(PIECES), 3, 4)
     random = np.random.default_rng(0)
-    parameters = {name: random.normal(size=zero.shape) for name, zero in network.initial_parameters(np.zeros(2)).items()}
+    untrained = network.initial_parameters(np.zeros(2))
+    parameters = {name: random.normal(size=values.shape) for name, values in untrained.items()}
     inputs = network.encode(pa.array(["factas filler factb", "", None, "filler " * 6, "what factc"]))
     truth = random.integers(0, 2, (5, 2))
 
@@ -41,7 +42,8 @@ def test_gradients_match_finite_differences(tokenizer_json, architecture):
     assert gradients.keys() == parameters.keys()
     for name, (rows, gradient) in gradients.items():
         change = 1e-6 * random.normal(size=parameters[name].shape)
-        assert (gradient * change[rows]).sum() == pytest.approx((loss(name, change) - loss(name, -change)) / 2, rel=1e-4)
+        measured = (loss(name, change) - loss(name, -change)) / 2
+        assert (gradient * change[rows]).sum() == pytest.approx(measured, rel=1e-4)
 
 
 def test_fine_tuning_learns_moves_the_embeddings_and_survives_saving(spark, tokenizer_json, tmp_path):

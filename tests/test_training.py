@@ -67,10 +67,19 @@ def test_the_best_epoch_is_saved_with_its_record(spark, awkward_dir, tmp_path):
     assert [line["label"] for line in card["training"]["epochs"][0]["labels"]] == card["labels"] == list(LABELS)
     assert card["tick_groups"] == {group: list(ticks) for group, ticks in TICK_GROUPS.items()}
 
-    assert {(row.predicted[LABELS.index("Vendor")], row.predicted[LABELS.index("Activity")]) for row in rows} == {(0, 1)}
+    never, always = LABELS.index("Vendor"), LABELS.index("Activity")
+    assert {(row.predicted[never], row.predicted[always]) for row in rows} == {(0, 1)}
     assert len({(row.description, *row.confidences) for row in rows}) == len({row.description for row in rows})
 
 
+def test_the_recorded_metrics_are_consistent(spark, small_dir):
+    rows = queries.training_epoch_metrics(spark, small_dir).collect()
+    assert sorted(row[:2] for row in rows) == sorted((epoch, label) for epoch in (1, 2, 3) for label in LABELS)
+    scores = {epoch: np.mean([row.label_f1 for row in rows if row.epoch == epoch]) for epoch in (1, 2, 3)}
+    assert [row.macro_f1 for row in rows] == pytest.approx([scores[row.epoch] for row in rows])
+    assert {row.epoch for row in rows if row.is_best} == {max(scores, key=scores.get)}
+
+
 def test_training_does_not_depend_on_the_layout_of_the_input(spark, data_dir, tmp_path):
     examples, settings = load_examples(spark, data_dir), TrainingSettings(epochs=1)
     first, second = (

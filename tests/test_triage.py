@@ -49,7 +49,9 @@ def test_verdicts_that_stray_from_the_form(spark):
         "relevance: Y": ("N", "N/A", "N/A", NO_REASON),
         "Relevance: ? Relevance:\n\nYes": ("Y", "N/A", "N/A", NO_REASON),
         "Relevance: Y\nTopic Category:\nNews Category: rollout\nReason:": ("Y", "N/A", "rollout", ""),
-        "Relevance: Y\r\nTopic Category: fixed wireless\r\nReason: a b\r\nX": ("Y", "fixed wireless access", "N/A", "a b"),
+        "Relevance: Y\r\nTopic Category: fixed wireless\r\nReason: a b\r\nX": (
+            ("Y", "fixed wireless access", "N/A", "a b")
+        ),
         "Relevance: Y\nReason: \xa0a\x85b\xa0\nNews Category: ": ("Y", "N/A", "", "a\x85b"),
         "": ("N", "N/A", "N/A", NO_REASON),
         None: ("N", "N/A", "N/A", NO_REASON),
@@ -85,7 +87,7 @@ def test_the_first_fitting_case_decides(spark):
 
 def test_articles_need_two_columns(spark):
     with pytest.raises(MissingColumnsError):
-        triage.triage_rows(spark.range(1), answers_of(spark, []))
+        triage.triage_rows(spark.range(1), answers_of(spark, []), RULES)
 
 
 def test_stored_results_keep_the_input_columns_and_come_with_counts(spark, tmp_path):
@@ -115,7 +117,9 @@ def test_resuming_skips_stored_results_but_not_half_written_ones(spark, tmp_path
     assert Versions(spark, output).last_number == 2
 
 
-def test_retrying_replaces_only_failures_and_can_be_repeated(spark, tmp_path):
+@pytest.mark.parametrize("max_broadcast_ids", [100, 0])
+def test_retrying_replaces_only_failures_and_can_be_repeated(spark, tmp_path, monkeypatch, max_broadcast_ids):
+    monkeypatch.setattr(jobs, "MAX_BROADCAST_IDS", max_broadcast_ids)
     articles = texts_frame(spark, ["a long enough story"] * 3)
     jobs.store_first_pass(articles, answers_of(spark, [(0, "evaluation", "Relevance: N", None)]), RULES, str(tmp_path))
     later = answers_of(spark, [(at, stage, YES, None) for at in (0, 1) for stage in model_calls.STAGES])
@@ -142,7 +146,7 @@ def test_a_stage_without_a_template_gets_no_prompts(spark, awkward_dir):
     assert model_calls.article_prompts(articles, calls, {}).isEmpty()
 
 
-def test_hosted_triage_isolates_failures_and_never_asks_twice(spark, tmp_path):
+def test_hosted_triage_isolates_failures_and_asks_again_only_on_request(spark, tmp_path):
     calls = spark.sparkContext.accumulator(0)
 
     def responder(prompt):
@@ -160,10 +164,12 @@ def test_hosted_triage_isolates_failures_and_never_asks_twice(spark, tmp_path):
         ("N", "N/A", "N/A", "dull", "Not relevant for summarization", "N/A"),
         accepted("half an emoji ?", "IoT"),
     ]
-    for _ in range(2):
-        results = triage_with_model(articles.union(articles), HostedModel(responder, 0), RULES, str(tmp_path), templates)
+    for options, calls_so_far in [({"instalments": 2}, 6), ({}, 6), ({"retry_failures": True}, 8)]:
+        model = HostedModel(responder, pause_seconds=0, **options)
+        results = triage_with_model(articles.union(articles), model, RULES, str(tmp_path), templates)
+        assert results.columns == ["id", "text", *triage.RESULT_COLUMNS]
         assert_same_rows(results.select(*triage.RESULT_COLUMNS).collect(), expected * 2)
-        assert calls.value == 6
+        assert calls.value == calls_so_far
 
 
 def test_calls_are_paced(spark, tmp_path):
