@@ -20,7 +20,8 @@ def token_numbers(texts: pa.Array, number: Callable[[pa.Array], pa.Array], limit
     """Per text, the numbers of its first `limit` tokens (None for all); `number` maps tokens to int32 values."""
     words = pc.ascii_split_whitespace(texts.fill_null(""))
     coded = words.flatten().dictionary_encode()
-    pieces = pa.array([_TOKEN.findall(word.lower()) for word in coded.dictionary.to_pylist()], pa.list_(pa.string()))
+    distinct_words = coded.dictionary.to_numpy(zero_copy_only=False)
+    pieces = pa.array([_TOKEN.findall(word.lower()) for word in distinct_words], pa.list_(pa.string()))
     per_word = pa.ListArray.from_arrays(pieces.offsets, number(pieces.values)).take(coded.indices)
     per_text = pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
     return per_text if limit is None else pc.list_slice(per_text, 0, limit)

@@ -62,7 +62,8 @@ class HashedLinear:
         return {"weights": (touched, present.T @ errors), "biases": (slice(None), errors.sum(axis=0))}
 
     def _buckets_of(self, tokens: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(token.encode()) % self.buckets for token in tokens.to_pylist()], pa.int32())
+        encoded = tokens.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        return pa.array([zlib.crc32(token) % self.buckets for token in encoded], pa.int32())
 
 
 @dataclass(frozen=True)

@@ -43,7 +43,8 @@ def evaluate_once(frame: DataFrame, **expressions: str) -> DataFrame:
     """Add costly columns so that each is computed once per row.
 
     Catalyst copies a plain projection into later filters and into array lambdas, where it would run once per
-    element. It leaves the output of a generator alone.
+    element. It may also merge projections into a method too long for the JVM to compile. The output of a generator
+    it leaves alone.
     """
     return frame.selectExpr("*", f"inline(array({struct(expressions)}))")
 

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from dealsift.functions.numeric import ratio_or_zero
-from dealsift.functions.sql import literal
-from dealsift.operators.frames import aggregate
+from dealsift.functions.sql import array, literal
+from dealsift.operators.frames import aggregate, evaluate_once
 
 _LABEL_METRICS = {
     "precision": ratio_or_zero("tp", "tp + fp"),
@@ -32,10 +32,16 @@ COMPARED_DECIMALS = 9
 
 
 def usable_outputs(eval_logits: DataFrame, examples: DataFrame, label_count: int) -> DataFrame:
-    """run_id, epoch, logits and truth of each recorded output that has an example and one finite logit per label."""
+    """run_id, epoch, logits and truth of each recorded output that has an example and one finite logit per label.
+
+    The truth of up to 63 labels crosses the join as the bits of one number, a fraction of the array's size.
+    """
     finite = eval_logits.where(f"size(logits) = {label_count} AND forall(logits, x -> abs(x) < float('infinity'))")
     once = finite.dropDuplicates(["entry_id", "run_id", "epoch"])
-    return once.join(examples.select("entry_id", "truth"), "entry_id").drop("entry_id")
+    packed = " | ".join(f"shiftleft(bigint(flags[{place}]), {place})" for place in range(label_count))
+    unpacked = array(f"int(getbit(bits, {place}))" for place in range(label_count))
+    truth = evaluate_once(examples, flags="truth").selectExpr("entry_id", f"{packed} AS bits")
+    return once.join(truth, "entry_id").selectExpr("run_id", "epoch", "logits", f"{unpacked} AS truth")
 
 
 def label_cells(scored: DataFrame, *carried: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from dealsift.functions.numeric import ratio_or_zero, sigmoid
 from dealsift.functions.sql import array, literal
-from dealsift.operators.frames import aggregate
+from dealsift.operators.frames import aggregate, evaluate_once
 from dealsift.operators.metrics import MACRO_METRICS, label_cells
 
 # Logits are grouped into this many bands per doubling. That bounds both the bands of a label (under 36,000) and the
@@ -37,10 +37,10 @@ def sweep_thresholds(
     def logits_where(truth: int) -> str:
         return array(f"if(truth[{place}] = {truth}, logits[{place}], NULL)" for place in range(label_count))
 
-    spans = scored.selectExpr(
-        "*",
-        f"coalesce({sigmoid(f'array_max({logits_where(0)})')}, 0D) AS strongest_absent",
-        f"coalesce({sigmoid(f'array_min({logits_where(1)})')}, 1D) AS weakest_present",
+    spans = evaluate_once(
+        scored,
+        strongest_absent=f"coalesce({sigmoid(f'array_max({logits_where(0)})')}, 0D)",
+        weakest_present=f"coalesce({sigmoid(f'array_min({logits_where(1)})')}, 1D)",
     ).selectExpr("*", f"{level('strongest_absent')} AS right_from", f"{level('weakest_present')} AS right_until")
     cells = label_cells(spans, *keys, "right_from", "right_until").selectExpr("*", f"{sigmoid('logit')} AS confidence")
     levels = cells.selectExpr(

@@ -68,6 +68,14 @@ def test_texts_go_to_python_once(spark, small_dir, name):
     assert physical_plan(QUERIES[name](spark, small_dir)).count("ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize(
+    "name", ["load_workbooks_lenient", "label_cooccurrence", "label_distribution", "label_metrics", "threshold_sweep"]
+)
+def test_wide_expressions_stay_short_enough_for_the_jit_compiler(spark, small_dir, capsys, name):
+    QUERIES[name](spark, small_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(QUERIES["tracker_gap_candidates"](spark, small_dir)))
 
