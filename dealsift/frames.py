@@ -1,4 +1,4 @@
-"""General DataFrame steps that several operators share."""
+"""General DataFrame steps that the whole library shares."""
 
 from __future__ import annotations
 
@@ -12,11 +12,6 @@ from pyspark.sql.types import StructType
 
 from dealsift.functions.sql import quoted, struct
 
-# The commonest keys of a join are salted. Any other key then holds less than 1 / _MAX_HOT_KEYS of the rows.
-_MAX_HOT_KEYS = 10_000
-_ROWS_PER_SALT = 1_000
-_MAX_SALTS = 100_000
-
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that the job cannot do without."""
@@ -77,35 +72,11 @@ def file_count(frame: DataFrame) -> int:
 
 
 def on_all_cores(frame: DataFrame) -> DataFrame:
-    """Ahead of very costly work per row: spread an input of only a few files over the cluster."""
+    """Ahead of costly work per row: spread an input of only a few files over the cluster."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame.repartition(cores) if 0 < file_count(frame) < cores else frame
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", spread_by: str = "spark_partition_id()"
-) -> DataFrame:
-    """An inner, left or semi join on a key of which one value may hold a large share of `rows`.
-
-    A pass over the key column finds the commonest keys. Their rows are dealt over several salts by a hash of
-    `spread_by`, and only their lookup rows are repeated. Equal rows can be told apart by nothing but the partition
-    they came from, which is the default; like a column, it stays the same when a task is run again.
-    """
-    column = quoted(key)
-    counted = aggregate(rows, [column], _salts=f"int(least(ceil(count(*) / {_ROWS_PER_SALT}), {_MAX_SALTS}))")
-    hot = F.broadcast(counted.where("_salts > 1").orderBy(F.desc("_salts"), column).limit(_MAX_HOT_KEYS))
-    dealt = rows.join(hot, key, "left").selectExpr(
-        *map(quoted, rows.columns),
-        f"pmod(hash({spread_by}), if({column} IS NULL, {_MAX_SALTS}, coalesce(_salts, 1))) AS _salt",
-    )
-    repeated = lookup.join(hot, key, "left").selectExpr(
-        "* EXCEPT (_salts)", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
-    )
-    joined = dealt.join(repeated, [key, "_salt"], how)
-    added = (name for name in joined.columns if name not in dealt.columns)
-    return joined.selectExpr(*map(quoted, [*rows.columns, *added]))
-
-
 def latest_per_key(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Per key, the greatest row by the `order` columns, null being least. Hot keys shrink before the shuffle."""
     columns, ranking = (", ".join(map(quoted, names)) for names in (frame.columns, order))

@@ -11,11 +11,11 @@ import io
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from dealsift.frames import on_all_cores
 from dealsift.jobs.training import LearningTask, TrainedClassifier, train_classifier
 from dealsift.models.mini_batch import TrainingSettings
 from dealsift.models.networks import SubwordConvolution
 from dealsift.models.onnx_model import TOKENIZER_FILE
-from dealsift.operators.frames import on_all_cores
 from dealsift.sources import storage
 
 EMBEDDINGS_FILE = "embeddings.npy"

@@ -73,8 +73,7 @@ def ask_once(prompts: DataFrame, model: HostedModel, output: str) -> DataFrame:
         settled = replies.read().where("error_text IS NULL") if model.retry_failures else replies.read()
         prompts = prompts.join(settled, "article_id", "left_anti")
     for instalment in _instalments(prompts, model.instalments):
-        dealt = instalment.repartition(callers, "article_id")
-        replies.upsert(model_calls.call_model(dealt, model.responder, model.pause_seconds))
+        replies.upsert(model_calls.call_model(instalment.repartition(callers), model.responder, model.pause_seconds))
     return replies.read()
 
 
@@ -97,6 +96,7 @@ def triage_with_model(
         folder = f"{output}/replies/{stage}-{hashlib.sha256(templates[stage].encode()).hexdigest()[:12]}"
         return ask_once(prompts, model, folder).toDF("article_id", f"{name}_text", f"{name}_error")
 
+    # The triage operators take the first column as the key, so the text's hash is put there.
     first, text, *others = map(quoted, [*triage.article_columns(articles), *articles.columns[2:]])
     by_text = articles.selectExpr(f"sha2(string({text}), 256) AS _text_key", text, first, *others)
     usable = triage.usable_articles(by_text)

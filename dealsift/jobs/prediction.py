@@ -10,10 +10,10 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from dealsift.frames import aggregate, report_frame
 from dealsift.jobs.concurrency import together
 from dealsift.models.base import LabelModel
 from dealsift.operators import predictions, uploads
-from dealsift.operators.frames import aggregate, report_frame
 from dealsift.operators.predictions import DEFAULT_THRESHOLD, ROW_SUMMARY_COLUMNS
 from dealsift.sources.storage import write_table
 from dealsift.sources.versions import UpsertTable, Versions

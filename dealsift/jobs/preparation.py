@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dealsift.frames import MissingColumnsError, require_columns
 from dealsift.functions.sql import literal, quoted
 from dealsift.jobs.concurrency import together
 from dealsift.operators import workbooks
-from dealsift.operators.frames import MissingColumnsError, require_columns
 from dealsift.operators.tracker import as_tracker, prepare_ticks
 from dealsift.sources import files, storage
 from dealsift.sources.excel import read_sheet_rows

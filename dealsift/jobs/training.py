@@ -10,6 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealsift.frames import report_frame
 from dealsift.functions.sql import array, literal
 from dealsift.jobs.concurrency import together
 from dealsift.models import full_batch, store
@@ -17,7 +18,6 @@ from dealsift.models.base import LabelModel
 from dealsift.models.mini_batch import Epoch, TrainingSet, TrainingSettings, train_epochs, training_set
 from dealsift.models.networks import HashedLinear, Network, Parameters
 from dealsift.models.token_model import TokenModel
-from dealsift.operators.frames import report_frame
 from dealsift.operators.predictions import with_decisions
 from dealsift.operators.splitting import Split, split_rows
 from dealsift.sources.versions import Versions

@@ -8,9 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from dealsift.frames import aggregate
 from dealsift.functions.keywords import KeywordRules
 from dealsift.operators import tracker, triage
-from dealsift.operators.frames import aggregate
 from dealsift.operators.triage_reports import result_counts
 from dealsift.sources.storage import scratch_folder, staged, write_counted_table, write_table
 from dealsift.sources.versions import AppendTable, UpsertTable, Versions

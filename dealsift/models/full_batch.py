@@ -9,12 +9,12 @@ from typing import Any, NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
+from dealsift.frames import aggregate
 from dealsift.functions.sql import literal
 from dealsift.models import lbfgs
 from dealsift.models.base import MAX_BROADCAST_WEIGHTS, prior_logits
 from dealsift.models.token_model import WEIGHTS_SCHEMA, TokenModel
 from dealsift.models.weight_spaces import Scales, WeightSpace, weight_space
-from dealsift.operators.frames import aggregate
 from dealsift.operators.tracker_reports import positive_counts
 
 

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from dealsift.frames import aggregate, with_overall
 from dealsift.functions.arrow import batch_function, to_matrix
 from dealsift.functions.numeric import vector_sum
 from dealsift.functions.sql import quoted
@@ -25,7 +26,6 @@ from dealsift.models.network_model import NetworkModel
 from dealsift.models.networks import Network, Parameters
 from dealsift.models.partition_sums import sum_over_partitions
 from dealsift.operators import metrics
-from dealsift.operators.frames import aggregate, with_overall
 from dealsift.operators.splitting import SEED, Split
 
 # AdaGrad starts from this sum of squared gradients, which keeps the first steps on rare tokens small.

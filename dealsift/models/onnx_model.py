@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
+from dealsift.frames import on_all_cores
 from dealsift.functions.arrow import batch_function, to_lists
 from dealsift.functions.sql import quoted
 from dealsift.functions.text import MAX_TOKENS
 from dealsift.functions.tokens import subword_numbers
-from dealsift.operators.frames import on_all_cores
 from dealsift.sources import storage
 from dealsift.taxonomy import LABELS
 

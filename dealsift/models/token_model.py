@@ -12,13 +12,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from dealsift.frames import aggregate, fetch_if_small, with_expressions
 from dealsift.functions import text as text_functions
 from dealsift.functions.arrow import batch_function, to_lists, to_matrix
 from dealsift.functions.numeric import vector_sum
 from dealsift.functions.sql import array, literal, quoted
 from dealsift.functions.tokens import summed_weights, token_numbers, without_repeats
 from dealsift.models.base import MAX_BROADCAST_WEIGHTS
-from dealsift.operators.frames import aggregate, fetch_if_small, salted_join, with_expressions
+from dealsift.operators.salting import salted_join
 
 WEIGHTS_SCHEMA = "token string, weights array<double>"
 

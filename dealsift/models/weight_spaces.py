@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from dealsift.frames import aggregate, fetch_if_small
 from dealsift.functions.arrow import batch_function, to_lists, to_matrix
 from dealsift.functions.numeric import sigmoid, vector_sum
 from dealsift.functions.sql import array, literal
@@ -25,7 +26,7 @@ from dealsift.functions.tokens import summed_weights
 from dealsift.models.base import confidences
 from dealsift.models.partition_sums import sum_over_partitions
 from dealsift.models.token_model import WEIGHTS_SCHEMA
-from dealsift.operators.frames import aggregate, fetch_if_small, salted_join
+from dealsift.operators.salting import salted_join
 from dealsift.sources.storage import shared_folder
 
 Scales = Sequence[np.ndarray | float]

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealsift.frames import aggregate, evaluate_once, with_expressions
 from dealsift.functions import text, verdicts
 from dealsift.functions.dates import MICROS_PER_SECOND
 from dealsift.functions.sql import array, is_in, literal, struct
-from dealsift.operators.frames import aggregate, evaluate_once, with_expressions
 from dealsift.taxonomy import NEWS_CATEGORIES
 
 NO_REPLY = "no reply"

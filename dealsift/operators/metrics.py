@@ -10,9 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from dealsift.frames import aggregate, evaluate_once
 from dealsift.functions.numeric import ratio_or_zero
 from dealsift.functions.sql import array, literal
-from dealsift.operators.frames import aggregate, evaluate_once
 
 _LABEL_METRICS = {
     "precision": ratio_or_zero("tp", "tp + fp"),

@@ -7,12 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealsift.frames import aggregate, report_frame, with_overall
 from dealsift.functions.dates import period_start
 from dealsift.functions.numeric import sigmoid
 from dealsift.functions.sql import array, literal
 from dealsift.models.token_model import TokenModel, side_by_side
 from dealsift.operators import metrics
-from dealsift.operators.frames import aggregate, report_frame, with_overall
 from dealsift.operators.predictions import label_rows, label_tallies, predict
 from dealsift.operators.tracker_reports import label_distribution
 from dealsift.taxonomy import LABELS

@@ -7,12 +7,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from dealsift.frames import aggregate, require_columns, with_expressions
 from dealsift.functions.cells import is_filled
 from dealsift.functions.numeric import rounded_ratio, sigmoid
 from dealsift.functions.sql import array, literal, quoted, struct
 from dealsift.functions.text import shortened
 from dealsift.models.base import LabelModel
-from dealsift.operators.frames import aggregate, require_columns, with_expressions
 from dealsift.taxonomy import COLUMN_OF_HEADING
 
 DEFAULT_THRESHOLD = 0.5

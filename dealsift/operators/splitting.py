@@ -10,8 +10,8 @@ from fractions import Fraction
 import numpy as np
 from pyspark.sql import DataFrame
 
+from dealsift.frames import aggregate
 from dealsift.functions.sql import quoted
-from dealsift.operators.frames import aggregate
 
 log = logging.getLogger(__name__)
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from dealsift.frames import evaluate_once
 from dealsift.functions.keywords import KeywordRules
 from dealsift.functions.text import single_spaced
-from dealsift.operators.frames import evaluate_once
 
 MAX_SUMMARY_WORDS = 100
 

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from dealsift.frames import aggregate, evaluate_once
 from dealsift.functions.numeric import ratio_or_zero, sigmoid
-from dealsift.functions.sql import array, literal
-from dealsift.operators.frames import aggregate, evaluate_once
+from dealsift.functions.sql import literal
 from dealsift.operators.metrics import MACRO_METRICS, label_cells
 
 # Logits are grouped into this many bands per doubling. That bounds both the bands of a label (under 36,000) and the
@@ -18,9 +18,7 @@ _BANDS_PER_DOUBLING = 64
 _LOWEST_EXPONENT = -1075
 
 
-def sweep_thresholds(
-    scored: DataFrame, keys: Sequence[str], label_count: int, percents: Sequence[int] = range(5, 100, 5)
-) -> DataFrame:
+def sweep_thresholds(scored: DataFrame, keys: Sequence[str], percents: Sequence[int] = range(5, 100, 5)) -> DataFrame:
     """The macro metrics and the mean number of predicted labels at each threshold, in whole percent below 100.
 
     The examples are not repeated per threshold. Each confidence is reduced to the number of thresholds that it
@@ -35,7 +33,7 @@ def sweep_thresholds(
         return f"{thresholds_below}[{nearest_percent} + int({confidence} > {nearest_percent} / 100D)]"
 
     def logits_where(truth: int) -> str:
-        return array(f"if(truth[{place}] = {truth}, logits[{place}], NULL)" for place in range(label_count))
+        return f"filter(logits, (value, at) -> truth[at] = {truth})"
 
     spans = evaluate_once(
         scored,

@@ -7,9 +7,10 @@ import logging
 from pyspark.sql import DataFrame
 
 from dealsift import taxonomy
+from dealsift.frames import has_columns, latest_per_key, require_columns, with_expressions
 from dealsift.functions import cells
 from dealsift.functions.sql import array, quoted
-from dealsift.operators.frames import has_columns, latest_per_key, require_columns, salted_join, with_expressions
+from dealsift.operators.salting import salted_join
 from dealsift.operators.triage import triage_articles
 
 log = logging.getLogger(__name__)

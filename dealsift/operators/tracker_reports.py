@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from dealsift import taxonomy
+from dealsift.frames import aggregate, evaluate_once
 from dealsift.functions import cells, text
 from dealsift.functions.dates import period_start
 from dealsift.functions.keywords import KeywordRules
 from dealsift.functions.numeric import ratio_or_zero, rounded_ratio, vector_sum
 from dealsift.functions.sql import array, literal, struct
-from dealsift.operators.frames import aggregate, evaluate_once
 
 
 def label_distribution(examples: DataFrame, labels: Sequence[str] = taxonomy.LABELS) -> DataFrame:

@@ -10,11 +10,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from dealsift.frames import MissingColumnsError, aggregate, with_expressions
 from dealsift.functions.keywords import KeywordRules
 from dealsift.functions.sql import literal, quoted
 from dealsift.functions.verdicts import NOT_APPLICABLE
 from dealsift.operators.call_log import NO_REPLY, standing_verdicts, with_verdict
-from dealsift.operators.frames import MissingColumnsError, aggregate, salted_join, with_expressions
+from dealsift.operators.salting import salted_join
 
 RESULT_COLUMNS = ("relevant", "topic_category", "news_category", "reason", "summary", "tech_mentions")
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from dealsift.frames import aggregate, with_overall
 from dealsift.functions.dates import period_start
 from dealsift.functions.keywords import KeywordRules
 from dealsift.functions.sql import literal
 from dealsift.operators import screening, triage
-from dealsift.operators.frames import aggregate, with_overall
 
 # A story belongs to the time of its publication, however late it arrives.
 STORY_TIME = "coalesce(published_at, received_at)"

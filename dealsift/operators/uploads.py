@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from dealsift.frames import evaluate_once, on_all_cores
 from dealsift.functions import csv_text
 from dealsift.functions.cells import missing_as_null
 from dealsift.functions.sql import literal
-from dealsift.operators.frames import evaluate_once
 from dealsift.taxonomy import DESCRIPTION_HEADING
 
 # The name endings that prediction accepts. The body of a workbook is its first sheet as CSV.
@@ -51,7 +51,7 @@ def file_records(files: DataFrame) -> DataFrame:
 
 def _with_status(files: DataFrame) -> DataFrame:
     accepted = " OR ".join(f"endswith(file_name, {literal(ending)})" for ending in ACCEPTED_ENDINGS)
-    texts = evaluate_once(files, text=csv_text.without_byte_order_mark("body"))
+    texts = evaluate_once(on_all_cores(files), text=csv_text.without_byte_order_mark("body"))
     return evaluate_once(
         evaluate_once(texts, headings=csv_text.fields(csv_text.first_record("text"))),
         status=f"""CASE WHEN NOT ({accepted}) THEN 'unsupported'

@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from dealsift import taxonomy
+from dealsift.frames import aggregate, evaluate_once
 from dealsift.functions import cells
 from dealsift.functions.sql import array, literal
-from dealsift.operators.frames import aggregate, evaluate_once, salted_join
+from dealsift.operators.salting import salted_join
 from dealsift.operators.tracker import prepare_ticks
 
 _KNOWN_HEADINGS = list(taxonomy.COLUMN_OF_HEADING)

@@ -33,7 +33,7 @@ def best_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The macro metrics at thresholds from 5 to 95 percent, for choosing one."""
-    return thresholds.sweep_thresholds(_validation_outputs(spark, data_dir), _CHECKPOINT, len(LABELS))
+    return thresholds.sweep_thresholds(_validation_outputs(spark, data_dir), _CHECKPOINT)
 
 
 def best_label_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealsift.frames import aggregate, report_frame
 from dealsift.functions.cells import is_filled
 from dealsift.functions.sql import literal
 from dealsift.jobs import prediction
 from dealsift.models.store import current_model, registered_models
 from dealsift.operators import monitoring, predictions, uploads
-from dealsift.operators.frames import aggregate, report_frame
 from dealsift.operators.predictions import DEFAULT_THRESHOLD, ROW_SUMMARY_COLUMNS, predict
 from dealsift.operators.triage import triage_articles
 from dealsift.plans.inputs import load_answers, load_examples

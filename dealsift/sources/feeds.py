@@ -8,16 +8,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealsift.operators.frames import file_count
+from dealsift.frames import file_count
 from dealsift.sources import storage
 from dealsift.sources.tables import SCHEMAS, load_table, table_path
 
 _BYTES_PER_STAGED_FILE = 8 << 20
 
+# By default Spark skips a file whose modification time is a week behind the newest, as that of a late one may be.
+_ANY_AGE = "36500d"
+
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The files that arrive in a folder, as a stream with the declared schema of one of the input tables."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(SCHEMAS[table]).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return reader.parquet(folder)
 
 
 @contextmanager

@@ -15,6 +15,7 @@ from dealsift.sources.excel import read_first_sheet
 _CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from dealsift.operators.frames import latest_per_key
+from dealsift.frames import latest_per_key
 from dealsift.sources import storage
 
 COMPLETE_MARKER = "_COMPLETE"

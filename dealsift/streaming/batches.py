@@ -8,8 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from dealsift.frames import aggregate
 from dealsift.functions.sql import quoted
-from dealsift.operators.frames import aggregate
 from dealsift.sources.versions import SnapshotTable, Versions
 
 # State has an entry per article and never expires, so it is kept on disk rather than on the heap.

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from dealsift.frames import aggregate
 from dealsift.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, period_start
 from dealsift.functions.keywords import KeywordRules
 from dealsift.operators import triage
 from dealsift.operators.call_log import standing_verdicts
-from dealsift.operators.frames import aggregate, salted_join
+from dealsift.operators.salting import salted_join
 from dealsift.operators.triage_reports import STORY_TIME
 from dealsift.sources.storage import staged, work_folder, write_table
 from dealsift.sources.versions import AppendTable, SnapshotTable

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from dealsift.operators.frames import report_frame
+from dealsift.frames import report_frame
 
 
 def frame_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:

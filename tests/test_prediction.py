@@ -7,10 +7,10 @@ from datetime import datetime
 import numpy as np
 import pytest
 
+from dealsift.frames import MissingColumnsError
 from dealsift.jobs import prediction
 from dealsift.models import store
 from dealsift.models.base import ModelNotFoundError
-from dealsift.operators.frames import MissingColumnsError
 from dealsift.operators.predictions import predict, predict_wide
 from dealsift.plans.definitions import definition, with_definitions
 from dealsift.plans.prediction import queries

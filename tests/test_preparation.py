@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 
 from dealsift import taxonomy
+from dealsift.frames import MissingColumnsError
 from dealsift.jobs import preparation
 from dealsift.operators import splitting
-from dealsift.operators.frames import MissingColumnsError
 from dealsift.operators.tracker import as_tracker, training_examples
 from dealsift.plans.preparation.queries import presence_labels, split_sizes, train_validation_split
 from dealsift.sources.tables import SCHEMAS, load_table

@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from dealsift.operators.frames import salted_join
+from dealsift.operators.salting import salted_join
 from dealsift.plans.catalogue import named_queries
+from dealsift.sources.tables import load_table, table_path
 from tests.comparing import assert_same_rows
 from tests.helpers import physical_plan, session_settings
 
@@ -34,7 +35,6 @@ def shuffled_columns(frame, capsys):
         ("label_scores", 0),
         ("prediction_records", 0),
         ("train_validation_split", 0),
-        ("validate_upload_files", 0),
         ("parse_verdicts", 1),
         ("summary_format_audit", 1),
         ("tag_technologies", 1),
@@ -88,3 +88,12 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_hot_and_null_keys(spark, h
     assert_same_rows(joined.collect(), rows.join(lookup, "key", how).collect())
     sizes = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 4
+
+
+@pytest.mark.parametrize("many_files", [False, True])
+def test_uploads_are_shuffled_for_checking_only_if_they_lie_in_few_files(spark, data_dir, tmp_path, capsys, many_files):
+    cores, uploads = spark.sparkContext.defaultParallelism, load_table(spark, data_dir, "upload_files")
+    copies = uploads.selectExpr("*", f"explode(sequence(1, {cores})) AS copy").coalesce(1)
+    copies.write.parquet(table_path(str(tmp_path), "upload_files"), partitionBy="copy" if many_files else None)
+    shuffles = shuffled_columns(QUERIES["validate_upload_files"](spark, str(tmp_path)), capsys)
+    assert len(shuffles) == (0 if many_files or cores == 1 else 1)

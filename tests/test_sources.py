@@ -19,7 +19,7 @@ from tests.helpers import frame_of
 
 def test_csv_gives_every_text_back(spark, tmp_path):
     random, moment = Random(0), datetime(2024, 2, 29, 1, 2, 3, 456789, timezone.utc)
-    pieces = ['"', '"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "a", "📶", "\x85", "N/A", "'"]
+    pieces = ['"', '"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "a", "📶", "\x85", "N/A", "'", "\0"]
     rows = [
         (*("".join(random.choices(pieces, k=random.randint(1, 6))) for _ in range(2)), number, moment)
         for number in range(3000)

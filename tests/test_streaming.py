@@ -1,5 +1,8 @@
 """Streams that are stopped at the worst moments and started again end with the same results as the batch jobs."""
 
+import os
+import time
+from datetime import timedelta
 from itertools import count
 from pathlib import Path
 
@@ -18,7 +21,7 @@ from tests.comparing import assert_matches_sql
 
 @pytest.fixture
 def interrupted(spark, tmp_path):
-    """Runs a streaming job on three deliveries of its tables, with a simulated crash after the first two."""
+    """Runs a streaming job on three ever later deliveries, with a simulated crash after each of the first two."""
     tables, output = awkward_tables.build(), tmp_path / "output"
 
     def forget_last_commit():
@@ -31,7 +34,9 @@ def interrupted(spark, tmp_path):
         for delivery in range(3):
             for name in names:
                 (tmp_path / name).mkdir(exist_ok=True)
-                awkward_tables.write_rows(tmp_path / name / f"{delivery}.parquet", name, tables[name][delivery::3])
+                file, age = tmp_path / name / f"{delivery}.parquet", timedelta(days=30 * delivery).total_seconds()
+                awkward_tables.write_rows(file, name, tables[name][delivery::3])
+                os.utime(file, (time.time() - age,) * 2)
             start(*(read_feed(spark, str(tmp_path / name), name) for name in names), str(output)).awaitTermination()
             if delivery < 2:
                 forget_last_commit()

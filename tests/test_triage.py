@@ -4,13 +4,14 @@ import time
 from datetime import datetime, timezone
 
 import pytest
+from pyspark import TaskContext
 
+from dealsift.frames import MissingColumnsError
 from dealsift.functions.keywords import KeywordRules
 from dealsift.jobs import triage as jobs
 from dealsift.jobs.hosted_model import HostedModel, ask_once, triage_with_model
 from dealsift.operators import model_calls, triage
 from dealsift.operators.call_log import standing_answers, with_verdict
-from dealsift.operators.frames import MissingColumnsError
 from dealsift.plans.inputs import load_answers
 from dealsift.sources.tables import SCHEMAS, load_table
 from dealsift.sources.versions import Versions, read_output
@@ -178,3 +179,9 @@ def test_calls_are_paced(spark, tmp_path):
     first, second, third = sorted(float(row.reply_text) for row in ask_once(prompts, model, str(tmp_path)).collect())
     assert min(second - first, third - second) >= 0.2
     assert HostedModel(str).pause_seconds == 1
+
+
+def test_all_callers_get_work_however_few_the_prompts(spark, tmp_path):
+    prompts = triage.usable_articles(texts_frame(spark, ["a long enough story"] * 40)).toDF("article_id", "prompt")
+    model = HostedModel(lambda _: str(TaskContext.get().partitionId()), pause_seconds=0, callers=8)
+    assert len({row.reply_text for row in ask_once(prompts, model, str(tmp_path)).collect()}) == 8
