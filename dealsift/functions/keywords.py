@@ -2,7 +2,7 @@
 
 A keyword matches where it occurs literally, ignoring case, with no letter, number or underscore directly before or
 after it. The patterns run on Arrow batches, whose regular expressions are automata that read each byte once. The
-backtracking engine behind `rlike` takes ten times as long on the same keyword lists.
+backtracking engine behind `rlike` takes several times as long on the same keyword lists.
 """
 
 from __future__ import annotations

@@ -1,11 +1,12 @@
 """Tokens of a batch of texts as numbers, for the models that score inside Arrow tasks.
 
 The tokens are those of `dealsift.functions.text.tokens`. Here each distinct word of a batch is analysed only once,
-which makes scoring three times as fast as extracting, exploding and joining every token.
+which makes scoring twice as fast as extracting, exploding and joining every token.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable
 
@@ -31,10 +32,11 @@ def subword_numbers(texts: pa.Array, tokenizer_json: str, limit: int) -> list[li
     """Per text, its first `limit` sub-words by a pretrained tokenizer. Needs the optional `tokenizers` package."""
     from tokenizers import Tokenizer
 
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.enable_truncation(limit)
     tokenizer.no_padding()
-    return [tokenizer.encode(text or "").ids for text in texts.to_pylist()]
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts.fill_null("").to_pylist())]
 
 
 def without_repeats(lists: pa.Array) -> pa.Array:

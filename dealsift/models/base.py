@@ -7,8 +7,8 @@ from typing import Any, ClassVar, Protocol
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-# Up to this many numbers (20 MB as doubles), a model is sent whole to every executor.
-MAX_BROADCAST_WEIGHTS = 2_500_000
+# Up to this many numbers (40 MB as doubles), a model is sent whole to every executor.
+MAX_BROADCAST_WEIGHTS = 5_000_000
 
 # The logit of a label that never varied in training: its confidence is 0 or 1 to 17 decimals.
 CERTAIN_LOGIT = 40.0

@@ -27,7 +27,7 @@ from dealsift.models.base import confidences
 from dealsift.models.partition_sums import sum_over_partitions
 from dealsift.models.token_model import WEIGHTS_SCHEMA
 from dealsift.operators.salting import salted_join
-from dealsift.sources.storage import shared_folder
+from dealsift.sources.storage import shared_folder, staged
 
 Scales = Sequence[np.ndarray | float]
 
@@ -117,23 +117,15 @@ class TableSpace:
 
     def loss_and_gradient(self, weights: DataFrame, biases: np.ndarray) -> LossAndGradient:
         """One pass over all examples."""
-        places = range(self._labels)
-        weighted = salted_join(self.cached, weights, "token", spread_by="entry_id")
-        sums = aggregate(weighted, ["entry_id"], sums=vector_sum("weights", self._labels))
-        logits = array(f"{literal(biases[at])} + coalesce(sums[{at}], 0D)" for at in places)
-        scored = self._truth.join(sums, "entry_id", "left").selectExpr("entry_id", "truth", f"{logits} AS logits")
-        outcomes = scored.selectExpr(
-            "entry_id",
-            f"zip_with(logits, truth, (z, y) -> {sigmoid('z')} - y) AS errors",
-            "zip_with(logits, truth, (z, y) -> greatest(z, 0D) + log1p(exp(-abs(z))) - y * z) AS losses",
-        ).checkpoint()
-
-        share = literal(1 / self._count)
+        spark, share = weights.sparkSession, literal(1 / self._count)
         mean_errors, mean_losses = (vector_sum(name, self._labels, share) for name in ("errors", "losses"))
-        totals = aggregate(outcomes, [], errors=mean_errors, losses=mean_losses).first()
-        per_token = aggregate(self.cached.join(outcomes, "entry_id"), ["token"], weights=mean_errors)
-        gradient = per_token.join(weights, "token", "left_semi").checkpoint()
-        return LossAndGradient(np.array(totals.losses), gradient, np.array(totals.errors))
+        # A checkpoint inherits the size estimate of its plan, and joins multiply those estimates from pass to pass.
+        # Stored tables start again from their true size.
+        with staged(spark, self._outcomes(weights, biases), "outcomes") as outcomes:
+            totals = aggregate(outcomes, [], errors=mean_errors, losses=mean_losses).first()
+            per_token = aggregate(self.cached.join(outcomes, "entry_id"), ["token"], weights=mean_errors)
+            with staged(spark, per_token.join(weights, "token", "left_semi"), "gradient") as gradient:
+                return LossAndGradient(np.array(totals.losses), gradient.checkpoint(), np.array(totals.errors))
 
     def combine(self, vectors: Sequence[DataFrame], scales: Scales) -> DataFrame:
         """The sum of the vectors, each scaled per label."""
@@ -160,6 +152,18 @@ class TableSpace:
         """The vector as rows of token and weights."""
         return vector
 
+    def _outcomes(self, weights: DataFrame, biases: np.ndarray) -> DataFrame:
+        """Per example, its errors and losses by label."""
+        weighted = salted_join(self.cached, weights, "token", spread_by="entry_id")
+        sums = aggregate(weighted, ["entry_id"], sums=vector_sum("weights", self._labels))
+        logits = array(f"{literal(bias)} + coalesce(sums[{place}], 0D)" for place, bias in enumerate(biases))
+        scored = self._truth.join(sums, "entry_id", "left").selectExpr("entry_id", "truth", f"{logits} AS logits")
+        return scored.selectExpr(
+            "entry_id",
+            f"zip_with(logits, truth, (z, y) -> {sigmoid('z')} - y) AS errors",
+            "zip_with(logits, truth, (z, y) -> greatest(z, 0D) + log1p(exp(-abs(z))) - y * z) AS losses",
+        )
+
     @staticmethod
     def _stacked(vectors: Sequence[DataFrame]) -> DataFrame:
         tagged = (table.selectExpr("token", "weights", f"{at} AS vector") for at, table in enumerate(vectors))

@@ -15,7 +15,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative fits write a checkpoint per step; Spark drops each one when it is no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column operation triples the time it takes to build a plan.
+    # Recording the Python call site of every column operation slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
