@@ -6,6 +6,7 @@ import argparse
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, fields
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -15,6 +16,7 @@ from dealsift.jobs import fine_tuning, hosted_model, prediction, preparation, st
 from dealsift.jobs.triage import write_triage
 from dealsift.models import onnx_model, store
 from dealsift.models.base import LabelModel
+from dealsift.models.mini_batch import TrainingSettings
 from dealsift.operators import model_calls, predictions, screening, tracker, triage
 from dealsift.operators.call_log import standing_answers
 from dealsift.plans.catalogue import named_queries
@@ -73,6 +75,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("tracker", help="a .csv or .parquet tracker, or .xlsx workbooks")
     sub.add_argument("folder", help="gets the subfolders training_data and model")
     sub.add_argument("--regenerate", action="store_true", help="write the training file anew even if there is one")
+    for name, default in asdict(TrainingSettings()).items():
+        sub.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default, help=f"default: {default}")
 
     sub = command("fine-tune", _fine_tune)
     sub.add_argument("training_data", help="the output of prepare")
@@ -90,6 +94,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--model", required=True, help=_MODEL_HELP)
     sub.add_argument("--threshold", type=float, default=predictions.DEFAULT_THRESHOLD)
 
+    sub = command("export", _export)
+    sub.add_argument("output", help="the output path of a job")
+    sub.add_argument("table", help="such as results, counts, Predictions, Summary_Statistics or Model_Info")
+    sub.add_argument("target", help="a new .csv or .parquet folder")
+
     sub = command("query", _query)
     sub.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     sub.add_argument("data_dir")
@@ -127,7 +136,8 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Prepare and train, reusing whichever stage is already finished."""
-    for result in stages.prepare_and_train(spark, options.tracker, options.folder, options.regenerate):
+    settings = TrainingSettings(**{field.name: getattr(options, field.name) for field in fields(TrainingSettings)})
+    for result in stages.prepare_and_train(spark, options.tracker, options.folder, options.regenerate, settings):
         log.info("Stage %s: %s, %d rows", *result)
 
 
@@ -154,6 +164,11 @@ def _label(spark: SparkSession, options: argparse.Namespace) -> None:
             print(f"  {label}: {record.confidence_scores[label]:.3f}")
 
 
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy a table of a job's newest output, for example as CSV for a spreadsheet program."""
+    files.write_file(read_output(spark, options.output, options.table), options.target)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the ready-made queries on a data folder."""
     result = named_queries()[options.name](spark, options.data_dir)

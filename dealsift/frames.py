@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
@@ -71,6 +72,12 @@ def file_count(frame: DataFrame) -> int:
     return len(frame._jdf.inputFiles())
 
 
+def task_count(spark: SparkSession, amount: float, least_each: int, most_each: int) -> int:
+    """Into how many tasks to cut some work: one per core, unless they would then be too small or too large."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(math.ceil(amount / least_each), cores), math.ceil(amount / most_each), 1)
+
+
 def on_all_cores(frame: DataFrame) -> DataFrame:
     """Ahead of costly work per row: spread an input of only a few files over the cluster."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

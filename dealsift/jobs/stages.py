@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from dealsift.jobs import preparation, training
 from dealsift.jobs.prediction import predict_texts
 from dealsift.models import store
+from dealsift.models.mini_batch import TrainingSettings
 from dealsift.operators.tracker import training_examples
 from dealsift.sources import storage
 
@@ -30,10 +31,14 @@ class StageResult(NamedTuple):
 
 
 def prepare_and_train(
-    spark: SparkSession, tracker_path: str, folder: str, regenerate: bool = False
+    spark: SparkSession,
+    tracker_path: str,
+    folder: str,
+    regenerate: bool = False,
+    settings: TrainingSettings = training.DEFAULT_SETTINGS,
 ) -> list[StageResult]:
     """Run both stages in `folder`. `regenerate` writes the training file anew, but never retrains a saved model."""
-    return [prepare_stage(spark, tracker_path, folder, regenerate), model_stage(spark, folder)]
+    return [prepare_stage(spark, tracker_path, folder, regenerate), model_stage(spark, folder, settings)]
 
 
 def prepare_stage(spark: SparkSession, tracker_path: str, folder: str, regenerate: bool = False) -> StageResult:
@@ -48,7 +53,7 @@ def prepare_stage(spark: SparkSession, tracker_path: str, folder: str, regenerat
     return StageResult("prepare", "built", preparation.training_file_rows(spark, output))
 
 
-def model_stage(spark: SparkSession, folder: str) -> StageResult:
+def model_stage(spark: SparkSession, folder: str, settings: TrainingSettings) -> StageResult:
     """Train from the verified training file, unless a complete model exists; that one is tried on sample texts."""
     output = f"{folder}/model"
     reused = store.has_model(spark, output)
@@ -58,6 +63,6 @@ def model_stage(spark: SparkSession, folder: str) -> StageResult:
             log.info("%s: %s", record.text, [label for label, found in record.predictions.items() if found])
     else:
         prepared = preparation.load_training_file(spark, f"{folder}/training_data", verify=True)
-        training.train_classifier(training_examples(prepared), output)
+        training.train_classifier(training_examples(prepared), output, settings=settings)
     train_rows = store.load_card(spark, output)["training"]["train_rows"]
     return StageResult("model", "reused" if reused else "built", train_rows)

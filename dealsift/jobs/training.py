@@ -19,7 +19,7 @@ from dealsift.models.mini_batch import Epoch, TrainingSet, TrainingSettings, tra
 from dealsift.models.networks import HashedLinear, Network, Parameters
 from dealsift.models.token_model import TokenModel
 from dealsift.operators.predictions import with_decisions
-from dealsift.operators.splitting import Split, split_rows
+from dealsift.operators.splitting import SEED, VALIDATION_SHARE, Split, split_rows
 from dealsift.sources.versions import Versions
 from dealsift.taxonomy import LABELS
 
@@ -47,6 +47,12 @@ class LearningTask:
     text: str = "description"
     network: Network = HashedLinear()
     pretrained: Parameters = field(default_factory=dict)
+    validation_share: float = VALIDATION_SHARE
+    split_seed: int = SEED
+
+    def split(self, examples: DataFrame) -> Split:
+        """The examples divided into training and validation rows."""
+        return split_rows(examples, self.key, self.validation_share, self.split_seed, labelled="truth IS NOT NULL")
 
 
 @dataclass(frozen=True)
@@ -78,12 +84,12 @@ DEFAULT_SETTINGS = TrainingSettings()
 def train_classifier(
     examples: DataFrame, output: str, task: LearningTask = DEAL_LABELS, settings: TrainingSettings = DEFAULT_SETTINGS
 ) -> TrainedClassifier:
-    """Train on 80 percent of the examples and save the epoch with the best macro F1 on the rest, the first on ties.
+    """Split the examples, train, and save the epoch with the best validation macro F1, the first on ties.
 
     Every epoch is saved under `checkpoints`, where only the best and the last other one stay.
     """
     spark = examples.sparkSession
-    split = split_rows(examples, task.key, seed=settings.seed, labelled="truth IS NOT NULL")
+    split = task.split(examples)
     checkpoints = Versions(spark, f"{output}/checkpoints")
     earlier = checkpoints.last_number
     with training_set(split, task.key, task.text, task.labels, task.network) as data:
@@ -123,7 +129,7 @@ def select_candidate(
     Returns the validation outcome of every candidate and label.
     """
     spark = examples.sparkSession
-    split = split_rows(examples, task.key, labelled="truth IS NOT NULL")
+    split = task.split(examples)
     with training_set(split, task.key, task.text, task.labels, task.network) as data:
 
         def best_epoch(settings: TrainingSettings) -> Epoch:

@@ -34,7 +34,10 @@ _INITIAL_SQUARES = 0.01
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The rate rises over each shard's first `warmup_steps` batches and falls linearly to 0 by the end."""
+    """How to train. `seed` orders the examples within an epoch.
+
+    The rate rises over each shard's first `warmup_steps` batches and falls linearly to 0 by the end.
+    """
 
     learning_rate: float = 0.7
     batch_size: int = 32

@@ -7,7 +7,6 @@ Both spaces take examples with the columns entry_id, tokens and truth, and offer
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
@@ -18,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from dealsift.frames import aggregate, fetch_if_small
+from dealsift.frames import aggregate, fetch_if_small, task_count
 from dealsift.functions.arrow import batch_function, to_lists, to_matrix
 from dealsift.functions.numeric import sigmoid, vector_sum
 from dealsift.functions.sql import array, literal
@@ -49,18 +48,14 @@ class MatrixSpace:
     def __init__(self, examples: DataFrame, example_count: int, label_count: int, vocabulary: pa.Array) -> None:
         self._spark, self._count, self._labels = examples.sparkSession, example_count, label_count
         self._vocabulary = vocabulary
-        context = self._spark.sparkContext
-        shared = context.broadcast(vocabulary)
+        shared = self._spark.sparkContext.broadcast(vocabulary)
 
         def known_token_rows(lists: pa.Array) -> pa.Array:
             rows = pc.index_in(lists.flatten(), shared.value)
             owners = pc.list_parent_indices(lists).filter(rows.is_valid())
             return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(lists) + 1)), rows.drop_null())
 
-        self._tasks = max(
-            min(math.ceil(example_count / _MIN_ROWS_PER_TASK), context.defaultParallelism),
-            math.ceil(example_count / _MAX_ROWS_PER_TASK),
-        )
+        self._tasks = task_count(self._spark, example_count, _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK)
         numbered = examples.withColumn("tokens", batch_function(known_token_rows, "array<int>")("tokens"))
         self.cached = numbered.repartition(self._tasks, "entry_id").drop("entry_id").persist()
 

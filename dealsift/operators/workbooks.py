@@ -18,6 +18,9 @@ from dealsift.functions.sql import array, literal
 from dealsift.operators.salting import salted_join
 from dealsift.operators.tracker import prepare_ticks
 
+# The key by which a sheet row stands in for a tracker entry.
+ENTRY_ID = "xxhash64(workbook_id, row_no) AS entry_id"
+
 _KNOWN_HEADINGS = list(taxonomy.COLUMN_OF_HEADING)
 _HAS_DESCRIPTION = f"array_position(headings, {literal(taxonomy.DESCRIPTION_HEADING)}) > 0"
 
@@ -33,14 +36,17 @@ class SheetRange:
 
     @property
     def is_header(self) -> str:
+        """SQL for whether a sheet row holds the headings."""
         return f"(sheet_name = {literal(self.sheet)} AND row_no = {self.header_row})"
 
     @property
     def is_data(self) -> str:
+        """SQL for whether a sheet row lies below the headings."""
         return f"(sheet_name = {literal(self.sheet)} AND row_no > {self.header_row})"
 
     @property
     def cells(self) -> str:
+        """SQL for the cells of a sheet row that lie inside the range."""
         return f"slice(cells, {self.first_column}, {self.last_column - self.first_column + 1})"
 
 
@@ -93,7 +99,7 @@ def prepared_rows(sheet_rows: DataFrame, area: SheetRange = TRACKER_RANGE) -> Da
             'column_no', place + {area.first_column}, 'heading', get(headings, place), 'cell', cells[place])))"""
     columns = [f"{_cell(heading)} AS {column}" for heading, column in taxonomy.COLUMN_OF_HEADING.items()]
     rows = _with_known_cells(_join_data_rows(sheet_rows, layouts, area))
-    keys = ["xxhash64(workbook_id, row_no) AS entry_id", "workbook_id", "row_no"]
+    keys = [ENTRY_ID, "workbook_id", "row_no"]
     return prepare_ticks(rows.selectExpr(*keys, *columns, f"{other_cells} AS other_cells"))
 
 

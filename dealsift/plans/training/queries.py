@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealsift.functions.sql import array, is_in, literal
 from dealsift.jobs import training
+from dealsift.jobs.preparation import load_workbook_examples
 from dealsift.jobs.training import OUTCOME_COLUMNS, LearningTask
 from dealsift.models import store
 from dealsift.models.networks import HashedLinear
 from dealsift.operators.predictions import predict
 from dealsift.operators.tracker import tick_examples, training_examples
 from dealsift.operators.triage import judged_texts
+from dealsift.operators.workbooks import ENTRY_ID
 from dealsift.plans.inputs import load_examples
 from dealsift.sources.storage import staged, work_folder, write_table
 from dealsift.sources.tables import load_as_stored, load_table
@@ -32,6 +34,15 @@ def train_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained.predictions().select("entry_id", *OUTCOME_COLUMNS)
 
 
+def train_on_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like `train_classifier_job`, straight from the raw workbooks and without a training file in between."""
+    folder = work_folder(spark, "workbook-classifier")
+    examples = load_workbook_examples(load_table(spark, data_dir, "sheet_rows"), f"{folder}/report")
+    stored = write_table(examples.selectExpr("*", ENTRY_ID), f"{folder}/examples.parquet")
+    trained = training.train_classifier(stored, f"{folder}/model")
+    return trained.predictions().select("workbook_id", "row_no", *OUTCOME_COLUMNS)
+
+
 def training_epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the 18-label classifier, and return the validation metrics that were recorded per epoch and label."""
     output = work_folder(spark, "classifier")

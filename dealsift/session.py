@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative fits write a checkpoint per step; Spark drops each one when it is no longer used.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # They also run the same few dozen stages again and again, which would overflow the default cache of 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column operation slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

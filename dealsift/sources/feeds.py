@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealsift.frames import file_count
+from dealsift.frames import file_count, task_count
 from dealsift.sources import storage
 from dealsift.sources.tables import SCHEMAS, load_table, table_path
 
-_BYTES_PER_STAGED_FILE = 8 << 20
+_STAGED_FILE_BYTES = (1 << 20, 128 << 20)
 
 # By default Spark skips a file whose modification time is a week behind the newest, as that of a late one may be.
 _ANY_AGE = "36500d"
@@ -35,7 +34,7 @@ def replayed(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -
     if files >= batches:
         yield read_feed(spark, path, table, files // batches)
         return
-    files_per_batch = max(math.ceil(storage.size_in_bytes(spark, path) / batches / _BYTES_PER_STAGED_FILE), 1)
+    files_per_batch = task_count(spark, storage.size_in_bytes(spark, path) / batches, *_STAGED_FILE_BYTES)
     with storage.scratch_folder(spark, f"{table}-feed") as folder:
         rows.repartition(batches * files_per_batch).write.parquet(folder)
         yield read_feed(spark, folder, table, files_per_batch)

@@ -93,7 +93,8 @@ def start_reply_matching(
         with staged(spark, batch, "batch") as arrived:
             known = arrived.where("received_at IS NOT NULL")
             waiting = matches.read_last_part().union(arrived).where("received_at IS NULL").drop("received_at")
-            paired = salted_join(waiting, known.drop("answer"), "article_id", "left").where(
+            spread = "answer.call_id, spark_partition_id()"
+            paired = salted_join(waiting, known.drop("answer"), "article_id", "left", spread).where(
                 f"received_at IS NULL OR {_WAIT_MICROS} BETWEEN 0 AND {due_seconds * MICROS_PER_SECOND}"
             )
             rows = paired.unionByName(known).selectExpr("*", "if(received_at IS NULL, answer.call_id, NULL) AS waits")

@@ -3,6 +3,8 @@
 import pytest
 
 from dealsift.cli import main
+from dealsift.models.store import load_card
+from dealsift.sources.files import read_file
 from dealsift.sources.tables import table_path
 from dealsift.sources.versions import read_output
 from dealsift.taxonomy import TICKS
@@ -18,11 +20,13 @@ def run(spark):
 def test_from_a_workbook_to_predictions(spark, run, tmp_path, capsys):
     deals = [["Acme supplies the radios", "Acme", 1], ["Nothing is known yet", None, None]] * 30
     rows = {number: [None] * 3 + cells for number, cells in enumerate([["Description", "Vendor", *TICKS], *deals], 5)}
-    assert run("train", write_workbook(tmp_path / "tracker.xlsx", {"Data": rows}), tmp_path) == 0
+    assert run("train", write_workbook(tmp_path / "tracker.xlsx", {"Data": rows}), tmp_path, "--epochs", 2) == 0
+    assert len(load_card(spark, f"{tmp_path}/model")["training"]["epochs"]) == 2
 
     (tmp_path / "new.csv").write_text("Ref,Description\n01,Acme supplies masts\n02,N/A\n03,Nothing is known\n")
     assert run("predict", tmp_path / "new.csv", tmp_path / "out", 0.6, "--model", tmp_path / "model") == 0
-    stored = read_output(spark, f"{tmp_path}/out", "Predictions").select("Ref", "predicted_labels_summary")
+    assert run("export", tmp_path / "out", "Predictions", tmp_path / "labelled.csv") == 0
+    stored = read_file(spark, f"{tmp_path}/labelled.csv").select("Ref", "predicted_labels_summary")
     assert_same_rows(stored.collect(), [("01", "Vendor; Technology"), ("03", "None")])
 
     capsys.readouterr()

@@ -46,6 +46,13 @@ def test_the_classifier_learns_the_labels(spark, data_dir):
     assert gain_over_always_yes(outcome.collect()) > 0.2
 
 
+def test_the_classifier_learns_from_raw_workbooks(spark, data_dir):
+    outcome = queries.train_on_workbooks(spark, data_dir)
+    examples = with_definitions("SELECT workbook_id, row_no, truth FROM load_workbooks_lenient")
+    assert_matches_sql(outcome.select("workbook_id", "row_no", "truth"), examples, data_dir)
+    assert gain_over_always_yes(outcome.collect()) > 0.1
+
+
 def test_ticks_are_learned(spark, data_dir):
     outcome = queries.learn_tracker_ticks(spark, data_dir)
     ticks = """SELECT entry_id, list(is_ticked::INTEGER ORDER BY tick_no) AS truth
