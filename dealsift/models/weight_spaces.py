@@ -1,8 +1,8 @@
 """The exact log loss of a token model and its gradient, for a vocabulary of any size.
 
-A vector has one number per token and label. While the vocabulary is small enough to broadcast, vectors are matrices
-and a pass over the cached examples needs no shuffle. Beyond that they are tables and a pass is a pair of joins.
-Both spaces take examples with the columns entry_id, tokens and truth, and offer the same methods.
+A vector has one number per token and label. While the vocabulary is small enough, vectors are matrices that are
+broadcast. Beyond that they are tables, and each block of examples is sent just the rows for its own tokens. Either way
+the examples (entry_id, tokens, truth) are shuffled once, cached, and stay where they are in all passes.
 """
 
 from __future__ import annotations
@@ -19,19 +19,21 @@ from pyspark.sql import DataFrame
 
 from dealsift.frames import aggregate, fetch_if_small, task_count
 from dealsift.functions.arrow import batch_function, to_lists, to_matrix
-from dealsift.functions.numeric import sigmoid, vector_sum
+from dealsift.functions.numeric import vector_sum
 from dealsift.functions.sql import array, literal
 from dealsift.functions.tokens import summed_weights
 from dealsift.models.base import confidences
 from dealsift.models.partition_sums import sum_over_partitions
 from dealsift.models.token_model import WEIGHTS_SCHEMA
-from dealsift.operators.salting import salted_join
 from dealsift.sources.storage import shared_folder, staged
 
 Scales = Sequence[np.ndarray | float]
 
-_MIN_ROWS_PER_TASK = 1_000
-_MAX_ROWS_PER_TASK = 2_000_000
+_MIN_BLOCK_ROWS = 1_000
+_MAX_BLOCK_ROWS = 250_000
+
+# The keys under which two more sums travel along with the gradient. No token has brackets.
+_BIAS_ROW, _LOSS_ROW = "(bias)", "(loss)"
 
 
 class LossAndGradient(NamedTuple):
@@ -47,42 +49,26 @@ class MatrixSpace:
 
     def __init__(self, examples: DataFrame, example_count: int, label_count: int, vocabulary: pa.Array) -> None:
         self._spark, self._count, self._labels = examples.sparkSession, example_count, label_count
-        self._vocabulary = vocabulary
-        shared = self._spark.sparkContext.broadcast(vocabulary)
-
-        def known_token_rows(lists: pa.Array) -> pa.Array:
-            rows = pc.index_in(lists.flatten(), shared.value)
-            owners = pc.list_parent_indices(lists).filter(rows.is_valid())
-            return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(lists) + 1)), rows.drop_null())
-
-        self._tasks = task_count(self._spark, example_count, _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK)
-        numbered = examples.withColumn("tokens", batch_function(known_token_rows, "array<int>")("tokens"))
-        self.cached = numbered.repartition(self._tasks, "entry_id").drop("entry_id").persist()
+        self._vocabulary, shared = vocabulary, self._spark.sparkContext.broadcast(vocabulary)
+        self._blocks = task_count(self._spark, example_count, _MIN_BLOCK_ROWS, _MAX_BLOCK_ROWS)
+        to_rows = batch_function(lambda tokens: _vocabulary_rows(tokens, shared.value), "array<int>")
+        numbered = examples.select("entry_id", to_rows("tokens").alias("rows"), "truth")
+        self.cached = numbered.repartition(self._blocks, "entry_id").drop("entry_id").persist()
 
     def loss_and_gradient(self, weights: np.ndarray, biases: np.ndarray) -> LossAndGradient:
         """One pass over all examples."""
-        shared = self._spark.sparkContext.broadcast(weights)
-        tokens, labels = weights.shape
+        shared, size = self._spark.sparkContext.broadcast(weights), weights.size + 2 * len(biases)
 
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            sums = np.zeros((tokens + 2, labels), order="F")
-            for batch in batches:
-                lists, truth = batch["tokens"], to_matrix(batch["truth"], labels)
-                logits = biases + summed_weights(lists, shared.value)
-                errors = confidences(logits) - truth
-                rows, sizes = lists.flatten().to_numpy().astype(np.intp), lists.value_lengths().to_numpy()
-                for label in range(labels):
-                    sums[:tokens, label] += np.bincount(rows, errors[:, label].repeat(sizes), tokens)
-                sums[-2] += errors.sum(axis=0)
-                sums[-1] += (np.logaddexp(0, logits) - truth * logits).sum(axis=0)
-            return sums.ravel(order="F")
+        def block_sums(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            parts = (_sums(batch["rows"], batch["truth"], shared.value, biases).ravel(order="F") for batch in batches)
+            return sum(parts, np.zeros(size))
 
         try:
-            total = sum_over_partitions(self.cached, self._tasks, (tokens + 2) * labels, partial_sums)
+            total = sum_over_partitions(self.cached, self._blocks, size, block_sums)
         finally:
             shared.destroy()
-        means = total.reshape(-1, labels, order="F") / self._count
-        return LossAndGradient(loss=means[-1], weights=means[:tokens], biases=means[-2])
+        means = total.reshape(-1, self._labels, order="F") / self._count
+        return LossAndGradient(loss=means[-1], weights=means[:-2], biases=means[-2])
 
     def combine(self, vectors: Sequence[np.ndarray], scales: Scales) -> np.ndarray:
         """The sum of the vectors, each scaled per label."""
@@ -90,8 +76,7 @@ class MatrixSpace:
 
     def inner_products(self, vectors: Sequence[np.ndarray]) -> np.ndarray:
         """All inner products, indexed by vector, vector and label."""
-        per_label = (np.array([vector[:, label] for vector in vectors]) for label in range(self._labels))
-        return np.dstack([rows @ rows.T for rows in per_label])
+        return _inner_products(vectors)
 
     def table(self, vector: np.ndarray) -> DataFrame:
         """The vector as rows of token and weights."""
@@ -105,64 +90,67 @@ class TableSpace:
     Each result is checkpointed in the shared folder, so plans stay short and a lost executor costs one step at most.
     """
 
-    def __init__(self, examples: DataFrame, example_count: int, label_count: int) -> None:
-        self._count, self._labels = example_count, label_count
-        self._truth = examples.select("entry_id", "truth").checkpoint()
-        self.cached = examples.selectExpr("entry_id", "explode(tokens) AS token").persist()
+    def __init__(self, examples: DataFrame, example_count: int, label_count: int, token_count: int) -> None:
+        self._spark, self._count, self._labels = examples.sparkSession, example_count, label_count
+        self._token_parts = task_count(self._spark, token_count, _MIN_BLOCK_ROWS, _MAX_BLOCK_ROWS)
+        blocks = task_count(self._spark, example_count, _MIN_BLOCK_ROWS, _MAX_BLOCK_ROWS)
+        dealt = examples.selectExpr(f"pmod(xxhash64(entry_id), {blocks}) AS block", "tokens", "truth")
+        self.cached = dealt.repartition(blocks, "block").sortWithinPartitions("block").persist()
+        self._needs = self.cached.selectExpr("block AS needed_by", "explode(tokens) AS token").distinct().checkpoint()
+        self._blocks = blocks
 
     def loss_and_gradient(self, weights: DataFrame, biases: np.ndarray) -> LossAndGradient:
         """One pass over all examples."""
-        spark, share = weights.sparkSession, literal(1 / self._count)
-        mean_errors, mean_losses = (vector_sum(name, self._labels, share) for name in ("errors", "losses"))
+
+        def block_sums(examples: pa.Table, own_weights: pa.Table) -> pa.Table:
+            vocabulary, values = (own_weights[name].combine_chunks() for name in ("token", "weights"))
+            rows = _vocabulary_rows(examples["tokens"].combine_chunks(), vocabulary)
+            sums = _sums(rows, examples["truth"].combine_chunks(), to_matrix(values, len(biases)), biases)
+            keys = pa.concat_arrays([vocabulary, pa.array([_BIAS_ROW, _LOSS_ROW])])
+            return pa.table({"token": keys, "weights": to_lists(sums)})
+
+        sent = self._needs.join(weights, "token").repartition(self._blocks, "needed_by")
+        parts = self.cached.groupBy("block").cogroup(sent.groupBy("needed_by")).applyInArrow(block_sums, WEIGHTS_SCHEMA)
+        means = aggregate(parts, ["token"], weights=vector_sum("weights", self._labels, literal(1 / self._count)))
         # A checkpoint inherits the size estimate of its plan, and joins multiply those estimates from pass to pass.
-        # Stored tables start again from their true size.
-        with staged(spark, self._outcomes(weights, biases), "outcomes") as outcomes:
-            totals = aggregate(outcomes, [], errors=mean_errors, losses=mean_losses).first()
-            per_token = aggregate(self.cached.join(outcomes, "entry_id"), ["token"], weights=mean_errors)
-            with staged(spark, per_token.join(weights, "token", "left_semi"), "gradient") as gradient:
-                return LossAndGradient(np.array(totals.losses), gradient.checkpoint(), np.array(totals.errors))
+        # A stored table starts again from its true size.
+        with staged(self._spark, means, "gradient") as stored:
+            is_extra = stored["token"].isin(_BIAS_ROW, _LOSS_ROW)
+            extra = {key: np.array(values) for key, values in stored.where(is_extra).take(2)}
+            return LossAndGradient(extra[_LOSS_ROW], stored.where(~is_extra).checkpoint(), extra[_BIAS_ROW])
 
     def combine(self, vectors: Sequence[DataFrame], scales: Scales) -> DataFrame:
         """The sum of the vectors, each scaled per label."""
         factors = literal([(np.ones(self._labels) * scale).tolist() for scale in scales])
-        scaled = self._stacked(vectors).selectExpr("*", f"{factors}[vector] AS factors")
+        scaled = self._by_token(vectors).selectExpr("*", f"{factors}[vector] AS factors")
         total = array(f"sum(weights[{place}] * factors[{place}])" for place in range(self._labels))
         return aggregate(scaled, ["token"], weights=total).checkpoint()
 
     def inner_products(self, vectors: Sequence[DataFrame]) -> np.ndarray:
         """All inner products, indexed by vector, vector and label."""
-        count, zeros = len(vectors), f"array_repeat(0D, {self._labels})"
-        columns = {f"v{at}": f"coalesce(first(if(vector = {at}, weights, NULL), true), {zeros})" for at in range(count)}
-        per_label = aggregate(self._stacked(vectors), ["token"], **columns).selectExpr(
-            "*", f"explode(sequence(0, {self._labels - 1})) AS place"
-        )
-        upper = np.triu_indices(count)
-        sums = array(f"sum(v{left}[place] * v{right}[place])" for left, right in zip(*upper, strict=True))
-        products = np.zeros((count, count, self._labels))
-        for place, values in aggregate(per_label, ["place"], sums=sums).take(self._labels):
-            products[upper[0], upper[1], place] = products[upper[1], upper[0], place] = values
-        return products
+        count, labels = len(vectors), self._labels
+
+        def partial_products(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            products = np.zeros((count, count, labels))
+            for batch in batches:
+                entries, tokens = batch["entries"].flatten(), pc.list_parent_indices(batch["entries"])
+                matrices = np.zeros((count, len(batch), labels))
+                matrices[entries.field("vector"), tokens] = to_matrix(entries.field("weights"), labels)
+                products += _inner_products(matrices)
+            return products.ravel()
+
+        per_token = aggregate(self._by_token(vectors), ["token"], entries="collect_list(struct(vector, weights))")
+        total = sum_over_partitions(per_token, self._token_parts, count * count * labels, partial_products)
+        return total.reshape(count, count, labels)
 
     def table(self, vector: DataFrame) -> DataFrame:
         """The vector as rows of token and weights."""
         return vector
 
-    def _outcomes(self, weights: DataFrame, biases: np.ndarray) -> DataFrame:
-        """Per example, its errors and losses by label."""
-        weighted = salted_join(self.cached, weights, "token", spread_by="entry_id")
-        sums = aggregate(weighted, ["entry_id"], sums=vector_sum("weights", self._labels))
-        logits = array(f"{literal(bias)} + coalesce(sums[{place}], 0D)" for place, bias in enumerate(biases))
-        scored = self._truth.join(sums, "entry_id", "left").selectExpr("entry_id", "truth", f"{logits} AS logits")
-        return scored.selectExpr(
-            "entry_id",
-            f"zip_with(logits, truth, (z, y) -> {sigmoid('z')} - y) AS errors",
-            "zip_with(logits, truth, (z, y) -> greatest(z, 0D) + log1p(exp(-abs(z))) - y * z) AS losses",
-        )
-
-    @staticmethod
-    def _stacked(vectors: Sequence[DataFrame]) -> DataFrame:
+    def _by_token(self, vectors: Sequence[DataFrame]) -> DataFrame:
+        """The rows of all the vectors, numbered by `vector` and partitioned by token."""
         tagged = (table.selectExpr("token", "weights", f"{at} AS vector") for at, table in enumerate(vectors))
-        return reduce(DataFrame.union, tagged)
+        return reduce(DataFrame.union, tagged).repartition(self._token_parts, "token")
 
 
 WeightSpace = MatrixSpace | TableSpace
@@ -180,8 +168,32 @@ def weight_space(
     else:
         shared_folder(examples.sparkSession)
         vector = weights.checkpoint()
-        space = TableSpace(examples, example_count, label_count)
+        space = TableSpace(examples, example_count, label_count, vector.count())
     try:
         yield space, vector
     finally:
         space.cached.unpersist()
+
+
+def _vocabulary_rows(token_lists: pa.Array, vocabulary: pa.Array) -> pa.Array:
+    """Per list of tokens, the places of those that are in the vocabulary."""
+    rows = pc.index_in(token_lists.flatten(), vocabulary)
+    owners = pc.list_parent_indices(token_lists).filter(rows.is_valid())
+    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(token_lists) + 1)), rows.drop_null())
+
+
+def _sums(row_lists: pa.Array, truth_lists: pa.Array, weights: np.ndarray, biases: np.ndarray) -> np.ndarray:
+    """Summed over some examples: the derivatives by each row of the weights, then by the biases, then the losses."""
+    truth, logits = to_matrix(truth_lists, len(biases)), biases + summed_weights(row_lists, weights)
+    errors = confidences(logits) - truth
+    rows, sizes = row_lists.flatten().to_numpy().astype(np.intp), row_lists.value_lengths().to_numpy()
+    sums = np.empty((len(weights) + 2, len(biases)), order="F")
+    for label, label_errors in enumerate(errors.T):
+        sums[:-2, label] = np.bincount(rows, label_errors.repeat(sizes), len(weights))
+    sums[-2], sums[-1] = errors.sum(axis=0), (np.logaddexp(0, logits) - truth * logits).sum(axis=0)
+    return sums
+
+
+def _inner_products(matrices: Sequence[np.ndarray]) -> np.ndarray:
+    per_label = (np.array([matrix[:, label] for matrix in matrices]) for label in range(matrices[0].shape[1]))
+    return np.dstack([rows @ rows.T for rows in per_label])
