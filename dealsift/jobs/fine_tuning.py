@@ -19,7 +19,10 @@ from dealsift.models.onnx_model import TOKENIZER_FILE
 from dealsift.sources import storage
 
 EMBEDDINGS_FILE = "embeddings.npy"
-FINE_TUNING_SETTINGS = TrainingSettings(learning_rate=0.2, batch_size=8, weight_decay=0.0001, warmup_steps=10)
+FINE_TUNING_SETTINGS = TrainingSettings(learning_rate=0.2, batch_size=16, warmup_steps=10)
+
+# Embeddings are brought to this standard deviation, so that one learning rate suits those from any source.
+EMBEDDING_SCALE = 0.3
 
 
 def save_encoder(spark: SparkSession, folder: str, tokenizer_json: str, embeddings: np.ndarray) -> None:
@@ -37,7 +40,6 @@ def fine_tune(
     spark = examples.sparkSession
     embeddings = np.load(io.BytesIO(storage.read_bytes(spark, f"{encoder}/{EMBEDDINGS_FILE}"))).astype(np.float32)
     network = SubwordConvolution(storage.read_bytes(spark, f"{encoder}/{TOKENIZER_FILE}").decode(), *embeddings.shape)
-    # A common scale lets one learning rate suit embeddings from any source.
-    start = np.pad(embeddings / (embeddings.std() or 1), [(0, 1), (0, 0)])
+    start = np.pad(EMBEDDING_SCALE * embeddings / (embeddings.std() or 1), [(0, 1), (0, 0)])
     task = LearningTask("subword-deal-labels", network=network, pretrained={"embeddings": start})
     return train_classifier(on_all_cores(examples), output, task, settings)

@@ -213,6 +213,8 @@ def continue_training(
 def _training_record(data: TrainingSet, split: Split, settings: TrainingSettings) -> dict[str, Any]:
     positives = {name: dict(zip(data.labels, counts, strict=True)) for name, counts in data.positives.items()}
     log.info("Positive examples per label: %s", positives)
+    if not split.train_rows:
+        log.warning("There are no training rows, so the model will predict no label")
     sizes = {"train_rows": split.train_rows, "validation_rows": split.validation_rows}
     return {**sizes, "positives": positives, "settings": asdict(settings), "epochs": []}
 

@@ -91,15 +91,8 @@ def start_reply_matching(
 
     def store(batch: DataFrame, number: int) -> None:
         with staged(spark, batch, "batch") as arrived:
-            known = arrived.where("received_at IS NOT NULL")
-            waiting = matches.read_last_part().union(arrived).where("received_at IS NULL").drop("received_at")
-            spread = "answer.call_id, spark_partition_id()"
-            paired = salted_join(waiting, known.drop("answer"), "article_id", "left", spread).where(
-                f"received_at IS NULL OR {_WAIT_MICROS} BETWEEN 0 AND {due_seconds * MICROS_PER_SECOND}"
-            )
-            rows = paired.unionByName(known).selectExpr("*", "if(received_at IS NULL, answer.call_id, NULL) AS waits")
-            earliest = aggregate(rows, ["article_id", "received_at", "waits"], answer="min(answer)")
-            matches.append(earliest.drop("waits"), number)
+            waiting = matches.read_last_part().where("received_at IS NULL")
+            matches.append(_matched(arrived.union(waiting), due_seconds), number)
 
     return start_batches(events, matches.parts, store, "update", every)
 
@@ -113,3 +106,16 @@ def reply_delays(spark: SparkSession, output: str) -> DataFrame:
         f"{_WAIT_MICROS} DIV {MICROS_PER_SECOND} AS wait_seconds",
         "answer IS NULL AS overdue",
     )
+
+
+def _matched(events: DataFrame, due_seconds: int) -> DataFrame:
+    """Pair articles (rows with received_at) with replies (rows with an answer).
+
+    The result has each article with its earliest answer in time, if any, and each reply whose article is not there.
+    """
+    known, replies = events.where("received_at IS NOT NULL"), events.where("received_at IS NULL")
+    spread = "answer.call_id, spark_partition_id()"
+    paired = salted_join(replies.drop("received_at"), known.drop("answer"), "article_id", "left", spread)
+    useful = paired.where(f"received_at IS NULL OR {_WAIT_MICROS} BETWEEN 0 AND {due_seconds * MICROS_PER_SECOND}")
+    rows = useful.unionByName(known).selectExpr("*", "if(received_at IS NULL, answer.call_id, NULL) AS waiting_call")
+    return aggregate(rows, ["article_id", "received_at", "waiting_call"], answer="min(answer)").drop("waiting_call")

@@ -59,7 +59,9 @@ def test_fine_tuning_learns_moves_the_embeddings_and_survives_saving(spark, toke
     trained = fine_tune(examples, f"{tmp_path}/encoder", f"{tmp_path}/model")
     held_out = trained.predictions().where("split = 'validation'").collect()
     assert macro_f1([row.predicted for row in held_out], [row.truth for row in held_out]) > 0.9
-    assert not np.allclose(trained.model.parameters["embeddings"][:-1], embeddings / embeddings.std(), atol=0.05)
+    start, end = trained.task.pretrained["embeddings"][:-1], trained.model.parameters["embeddings"][:-1]
+    assert np.allclose(start / start.std(), embeddings / embeddings.std(), atol=1e-5)
+    assert not np.allclose(end, start, atol=0.05)
 
     texts = texts_frame(spark, [None, "factas", "fillers " * 256, "fillers " * 256 + "facta"])
     logits = in_order(store.load_model(spark, f"{tmp_path}/model").with_logits(texts, "text"), "logits")

@@ -23,6 +23,10 @@ from tests.helpers import macro_f1
 LATEST_VERDICTS = """FROM distinct_articles
     LEFT JOIN (FROM chosen_calls WHERE choice = 'latest' AND stage = 'evaluation') USING (article_id)
     WHERE NOT too_short"""
+RELEVANCE_TRUTH = with_definitions(f"SELECT article_id, (relevant = 'Y')::INTEGER AS truth {LATEST_VERDICTS}")
+TOPIC_TRUTH = with_definitions(
+    f"SELECT article_id, nullif(topic_category, 'N/A') AS truth {LATEST_VERDICTS} AND relevant = 'Y'"
+)
 
 
 def validation_rows(rows):
@@ -130,8 +134,7 @@ def test_a_reloaded_model_agrees_with_itself_and_with_the_saved_one(spark, data_
 
 def test_relevance_is_learned_from_past_verdicts(spark, data_dir):
     outcome = queries.learn_article_relevance(spark, data_dir)
-    truth = with_definitions(f"SELECT article_id, (relevant = 'Y')::INTEGER AS truth {LATEST_VERDICTS}")
-    assert_matches_sql(outcome.select("article_id", "truth"), truth, data_dir)
+    assert_matches_sql(outcome.select("article_id", "truth"), RELEVANCE_TRUTH, data_dir)
     held_out = validation_rows(outcome.collect())
     assert macro_f1([[row.predicted] for row in held_out], [[row.truth] for row in held_out]) > 0.75
 
@@ -139,14 +142,43 @@ def test_relevance_is_learned_from_past_verdicts(spark, data_dir):
 def test_topics_are_learned_from_past_verdicts(spark, data_dir):
     larger_dir = str(Path(data_dir).with_name("sf0.1"))
     outcome = queries.learn_article_topics(spark, larger_dir)
-    truth = f"SELECT article_id, nullif(topic_category, 'N/A') AS truth {LATEST_VERDICTS} AND relevant = 'Y'"
-    assert_matches_sql(outcome.select("article_id", "truth"), with_definitions(truth), larger_dir)
+    assert_matches_sql(outcome.select("article_id", "truth"), TOPIC_TRUTH, larger_dir)
     held_out = validation_rows(outcome.collect())
     commonest_share = max(Counter(row.truth for row in held_out).values()) / len(held_out)
     assert {row.predicted_topic for row in held_out} == set(TOPICS)
     assert np.mean([row.predicted_topic == row.truth for row in held_out]) > commonest_share + 0.1
 
 
+def test_learning_from_awkward_articles(spark, awkward_dir):
+    relevance = queries.learn_article_relevance(spark, awkward_dir)
+    assert_matches_sql(relevance.select("article_id", "truth"), RELEVANCE_TRUTH, awkward_dir)
+    assert validation_rows(relevance.collect())
+    assert all(0 <= row.confidence <= 1 and row.predicted == (row.confidence > 0.5) for row in relevance.collect())
+
+    topics = queries.learn_article_topics(spark, awkward_dir)
+    assert_matches_sql(topics.select("article_id", "truth"), TOPIC_TRUTH, awkward_dir)
+    rows = topics.collect()
+    assert validation_rows(rows)
+    assert {row.predicted_topic for row in rows} <= {row.truth for row in rows if row.split == "train"}
+
+
+def test_awkward_descriptions_score_the_same_after_reloading(spark, awkward_dir):
+    outcome = queries.train_reload_predict(spark, awkward_dir).select("row_id", "same_after_reload")
+    expected = with_definitions("SELECT row_id, true AS same_after_reload FROM row_summaries")
+    assert_matches_sql(outcome, expected, awkward_dir)
+
+
+def test_validation_rows_do_not_influence_what_an_epoch_learns(spark, awkward_dir, tmp_path):
+    examples, settings = load_examples(spark, awkward_dir), TrainingSettings(epochs=1)
+    honest = training.train_classifier(examples, str(tmp_path), settings=settings)
+    flipped = honest.examples.selectExpr(
+        "entry_id", "description", "if(split = 'train', truth, transform(truth, value -> 1 - value)) AS truth"
+    )
+    misled = training.train_classifier(flipped, str(tmp_path), settings=settings)
+    for name, values in honest.model.parameters.items():
+        assert np.array_equal(values, misled.model.parameters[name])
+
+
 def test_finished_stages_are_reused_untouched(spark, small_dir, tmp_path):
     def run(**options):
         return stages.prepare_and_train(spark, table_path(small_dir, "tracker"), str(tmp_path), **options)
