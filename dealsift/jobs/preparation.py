@@ -52,6 +52,8 @@ def prepare_workbooks(sheet_rows: DataFrame, output: str, area: workbooks.SheetR
     """Write the rows of all usable workbooks as one training file, and what the others lack as the table `rejected`."""
     rejected = workbooks.check_headings(sheet_rows, area).where("size(absent_ticks) > 0")
     rejected = rejected.select("workbook_id", "has_sheet", "has_header", "absent_ticks")
+    if "path" in sheet_rows.columns:
+        rejected = rejected.join(sheet_rows.select("workbook_id", "path").distinct(), "workbook_id")
     with Versions(sheet_rows.sparkSession, output).new() as folder:
         _, (_, rejections) = together(
             sheet_rows.sparkSession,

@@ -43,7 +43,7 @@ def prepare_and_train(
 
 def prepare_stage(spark: SparkSession, tracker_path: str, folder: str, regenerate: bool = False) -> StageResult:
     """Write the training file unless a complete one exists. The tracker must be there in either case."""
-    if not storage.exists(spark, tracker_path):
+    if not storage.matches_anything(spark, tracker_path):
         raise FileNotFoundError(f"The tracker {tracker_path} does not exist")
     output = f"{folder}/training_data"
     rows = preparation.training_file_rows(spark, output)

@@ -7,41 +7,46 @@ from pyspark.sql import DataFrame, SparkSession
 from dealsift.models.store import current_model
 from dealsift.plans.inputs import load_answers
 from dealsift.sources.feeds import replayed
-from dealsift.sources.storage import work_folder
-from dealsift.sources.tables import load_rules
+from dealsift.sources.storage import size_in_bytes, work_folder
+from dealsift.sources.tables import load_rules, table_path
 from dealsift.sources.versions import AppendTable, SnapshotTable
 from dealsift.streaming import predictions, triage
+from dealsift.streaming.batches import StreamOptions
+
+_INPUT_BYTES_PER_STATE_PARTITION = 2 << 30
 
 
 def stream_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Triage articles as they arrive, each once however often it is delivered."""
     answers, rules, output = load_answers(spark, data_dir), load_rules(spark, data_dir), work_folder(spark, "triage")
+    options = _options(spark, data_dir, "articles")
     with replayed(spark, data_dir, "articles") as articles:
-        triage.start_triage(articles, answers, rules, output).awaitTermination()
+        triage.start_triage(articles, answers, rules, output, options).awaitTermination()
     return AppendTable(spark, output).read()
 
 
 def stream_verdict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles per verdict and topic, kept current while retries and corrections arrive."""
-    output = work_folder(spark, "verdict-counts")
+    output, options = work_folder(spark, "verdict-counts"), _options(spark, data_dir, "model_replies")
     with replayed(spark, data_dir, "model_replies") as calls:
-        triage.start_verdict_counts(calls, output).awaitTermination()
+        triage.start_verdict_counts(calls, output, options).awaitTermination()
     return SnapshotTable(spark, output).read()
 
 
 def stream_technology_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles per week and technology, with late ones counted in their own week."""
     rules, output = load_rules(spark, data_dir), work_folder(spark, "technology-counts")
+    options = _options(spark, data_dir, "articles")
     with replayed(spark, data_dir, "articles") as articles:
-        triage.start_technology_counts(articles, rules, output).awaitTermination()
+        triage.start_technology_counts(articles, rules, output, options).awaitTermination()
     return SnapshotTable(spark, output).read()
 
 
 def stream_reply_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each article waited for its verdict, and which got none within a day."""
-    output = work_folder(spark, "reply-delays")
+    output, options = work_folder(spark, "reply-delays"), _options(spark, data_dir, "articles")
     with replayed(spark, data_dir, "articles") as articles, replayed(spark, data_dir, "model_replies") as calls:
-        triage.start_reply_matching(articles, calls, output).awaitTermination()
+        triage.start_reply_matching(articles, calls, output, options=options).awaitTermination()
     return triage.reply_delays(spark, output)
 
 
@@ -59,3 +64,9 @@ def stream_label_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     with replayed(spark, data_dir, "new_descriptions") as descriptions:
         predictions.start_desk_statistics(descriptions, model, output).awaitTermination()
     return predictions.desk_statistics(spark, output)
+
+
+def _options(spark: SparkSession, data_dir: str, table: str) -> StreamOptions:
+    """State partitions to suit the table whose keys the state will hold: one per core, or more if it is large."""
+    by_size = size_in_bytes(spark, table_path(data_dir, table)) // _INPUT_BYTES_PER_STATE_PARTITION
+    return StreamOptions(state_partitions=max(by_size, spark.sparkContext.defaultParallelism))

@@ -9,7 +9,7 @@ from functools import reduce
 from itertools import islice
 from posixpath import join, normpath
 from xml.etree import ElementTree
-from zipfile import ZipFile
+from zipfile import ZipFile, is_zipfile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,7 @@ def read_sheet_rows(spark: SparkSession, path: str) -> DataFrame:
     """The workbooks at a path or pattern in the form of the sheet_rows table, plus their path and sheet_no.
 
     Cells hold their stored value: formulas their last result, dates their serial number, true 'TRUE'.
+    A file that is cut off or no workbook at all gets one empty row on a nameless sheet, so that checks can report it.
     """
 
     def grids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,6 +61,9 @@ def read_first_sheet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _rows(path: str, content: bytes) -> Iterator[dict]:
+    if not is_zipfile(io.BytesIO(content)):
+        yield {"path": path, "sheet_no": 0, "sheet_name": "", "row_no": 0, "cells": []}
+        return
     with ZipFile(io.BytesIO(content)) as archive:
         links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
         parts = {link.get("Id"): normpath(join("/xl", link.get("Target")))[1:] for link in links}

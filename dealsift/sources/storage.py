@@ -56,6 +56,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def matches_anything(spark: SparkSession, pattern: str) -> bool:
+    """Like `exists`, for a path that may hold wildcards."""
+    file_system, hadoop_path = locate(spark, pattern)
+    return bool(file_system.globStatus(hadoop_path))
+
+
 def folders_containing(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """The sorted names of the folders directly under `parent` that hold a file of the given name."""
     file_system, pattern = locate(spark, re.sub(r"[*?\[\]{}]", r"\\\g<0>", parent) + f"/*/{file_name}")

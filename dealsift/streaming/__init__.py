@@ -1,6 +1,6 @@
 """Structured Streaming versions of the jobs.
 
-Each `start_*` function takes a stream and an output path, and returns the running query. By default it works off
-what has arrived and stops; with `every` (such as "1 minute") it keeps running. Started again on the same output, it
-goes on where it was. There are no watermarks, since no row may be dropped for being late.
+Each `start_*` function takes a stream, an output path and `batches.StreamOptions`, and returns the running query.
+Started again on the same output, it goes on where it was. There are no watermarks, since no row may be dropped for
+being late.
 """

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dealsift.frames import aggregate
 from dealsift.functions.sql import quoted
+from dealsift.session import session_settings
 from dealsift.sources.versions import SnapshotTable, Versions
 
 # State has an entry per article and never expires, so it is kept on disk rather than on the heap.
@@ -19,6 +22,22 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
+
+
+@dataclass(frozen=True)
+class StreamOptions:
+    """How a streaming job runs.
+
+    Without `every` (such as "1 minute") it works off what has arrived and stops. `state_partitions` defaults to the
+    session's shuffle partitions; Spark fixes it at the first start, and each one costs time in every batch.
+    """
+
+    every: str | None = None
+    state_partitions: int | None = None
+
+
+RUN_ONCE = StreamOptions()
 
 
 def start_batches(
@@ -26,7 +45,7 @@ def start_batches(
     parts: Versions,
     store: Callable[[DataFrame, int], None],
     mode: str = "append",
-    every: str | None = None,
+    options: StreamOptions = RUN_ONCE,
 ) -> StreamingQuery:
     """Have `store` write each micro-batch as the part with the batch's number, from 1.
 
@@ -40,8 +59,8 @@ def start_batches(
             store(batch, batch_id + 1)
 
     writer = stream.writeStream.foreachBatch(store_once).outputMode(mode)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(stream.sparkSession):
+    writer = writer.trigger(processingTime=options.every) if options.every else writer.trigger(availableNow=True)
+    with _state_settings(stream.sparkSession, options):
         return writer.option("checkpointLocation", f"{parts.root}/progress").start()
 
 
@@ -51,7 +70,7 @@ def start_running_totals(
     tally: Callable[[DataFrame], DataFrame],
     merge: Callable[[DataFrame], DataFrame],
     mode: str = "append",
-    every: str | None = None,
+    options: StreamOptions = RUN_ONCE,
 ) -> StreamingQuery:
     """Keep a snapshot table up to date: `tally` sums up a batch, and `merge` adds up such rows."""
     totals = SnapshotTable(stream.sparkSession, output)
@@ -60,7 +79,7 @@ def start_running_totals(
         added = tally(batch)
         totals.replace(merge(added.unionByName(totals.read())) if totals.parts.folders else added, number)
 
-    return start_batches(stream, totals.parts, store, mode, every)
+    return start_batches(stream, totals.parts, store, mode, options)
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
@@ -76,13 +95,11 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state defaults that the session leaves open while a query starts; the query keeps its own copy."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession, options: StreamOptions) -> Iterator[None]:
+    """Change the session's settings only while a query starts; the query keeps its own copy of them."""
+    with _STARTING:
+        wanted = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+        if options.state_partitions:
+            wanted["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+        with session_settings(spark, wanted):
+            yield

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dealsift.models.base import LabelModel
 from dealsift.operators.predictions import DEFAULT_THRESHOLD, ROW_SUMMARY_COLUMNS, label_tallies, merge_tallies, predict
 from dealsift.sources.versions import AppendTable, SnapshotTable
-from dealsift.streaming.batches import start_batches, start_running_totals
+from dealsift.streaming.batches import RUN_ONCE, StreamOptions, start_batches, start_running_totals
 
 
 def start_predictions(
@@ -19,7 +19,7 @@ def start_predictions(
     model: LabelModel,
     output: str,
     threshold: float = DEFAULT_THRESHOLD,
-    every: str | None = None,
+    options: StreamOptions = RUN_ONCE,
 ) -> StreamingQuery:
     """Append the row summary of every description that is not blank to the `AppendTable` at `output`."""
     table = AppendTable(descriptions.sparkSession, output)
@@ -27,7 +27,7 @@ def start_predictions(
     def store(batch: DataFrame, number: int) -> None:
         table.append(predict(batch, model, threshold).select("row_id", *ROW_SUMMARY_COLUMNS), number)
 
-    return start_batches(descriptions.select("row_id", "description"), table.parts, store, every=every)
+    return start_batches(descriptions.select("row_id", "description"), table.parts, store, options=options)
 
 
 def start_desk_statistics(
@@ -35,7 +35,7 @@ def start_desk_statistics(
     model: LabelModel,
     output: str,
     threshold: float = DEFAULT_THRESHOLD,
-    every: str | None = None,
+    options: StreamOptions = RUN_ONCE,
 ) -> StreamingQuery:
     """Keep running tallies per desk and label at `output`; read them with `desk_statistics`."""
 
@@ -45,7 +45,7 @@ def start_desk_statistics(
     def merge(tallies: DataFrame) -> DataFrame:
         return merge_tallies(tallies, ["desk"])
 
-    return start_running_totals(descriptions.select("desk", "description"), output, tally, merge, every=every)
+    return start_running_totals(descriptions.select("desk", "description"), output, tally, merge, options=options)
 
 
 def desk_statistics(spark: SparkSession, output: str) -> DataFrame:

@@ -14,13 +14,13 @@ from dealsift.operators.salting import salted_join
 from dealsift.operators.triage_reports import STORY_TIME
 from dealsift.sources.storage import staged, work_folder, write_table
 from dealsift.sources.versions import AppendTable, SnapshotTable
-from dealsift.streaming.batches import first_deliveries, start_batches, start_running_totals
+from dealsift.streaming.batches import RUN_ONCE, StreamOptions, first_deliveries, start_batches, start_running_totals
 
 _WAIT_MICROS = "(unix_micros(answer.called_at) - unix_micros(received_at))"
 
 
 def start_triage(
-    articles: DataFrame, answers: DataFrame, rules: KeywordRules, output: str, every: str | None = None
+    articles: DataFrame, answers: DataFrame, rules: KeywordRules, output: str, options: StreamOptions = RUN_ONCE
 ) -> StreamingQuery:
     """Append each arriving article's triage result, once, to the `AppendTable` at `output`.
 
@@ -37,10 +37,10 @@ def start_triage(
             results.append(decided.select("article_id", *triage.RESULT_COLUMNS), number)
 
     findings = triage.inspect_texts(triage.article_texts(articles), "article_text", rules).drop("article_text")
-    return start_batches(first_deliveries(findings, "article_id"), results.parts, store, "update", every)
+    return start_batches(first_deliveries(findings, "article_id"), results.parts, store, "update", options)
 
 
-def start_verdict_counts(calls: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_verdict_counts(calls: DataFrame, output: str, options: StreamOptions = RUN_ONCE) -> StreamingQuery:
     """Keep the articles per standing verdict and topic in the `SnapshotTable` at `output`.
 
     The state holds each article's latest verdict. It is counted where it lies, so a correction moves an article.
@@ -50,11 +50,11 @@ def start_verdict_counts(calls: DataFrame, output: str, every: str | None = None
     def store(verdicts: DataFrame, number: int) -> None:
         counts.replace(aggregate(verdicts, ["relevant", "topic_category"], article_count="count(*)"), number)
 
-    return start_batches(standing_verdicts(calls), counts.parts, store, "complete", every)
+    return start_batches(standing_verdicts(calls), counts.parts, store, "complete", options)
 
 
 def start_technology_counts(
-    articles: DataFrame, rules: KeywordRules, output: str, every: str | None = None
+    articles: DataFrame, rules: KeywordRules, output: str, options: StreamOptions = RUN_ONCE
 ) -> StreamingQuery:
     """Keep the articles per week and mentioned technology in the `SnapshotTable` at `output`."""
     dated = triage.article_texts(articles, f"{period_start(STORY_TIME, 'week')} AS week_start")
@@ -68,11 +68,15 @@ def start_technology_counts(
         return aggregate(counts, keys, article_count="sum(article_count)")
 
     mentions = first_deliveries(tagged.where("size(technologies) > 0"), "article_id")
-    return start_running_totals(mentions, output, tally, merge, "update", every)
+    return start_running_totals(mentions, output, tally, merge, "update", options)
 
 
 def start_reply_matching(
-    articles: DataFrame, calls: DataFrame, output: str, due_seconds: int = SECONDS_PER_DAY, every: str | None = None
+    articles: DataFrame,
+    calls: DataFrame,
+    output: str,
+    due_seconds: int = SECONDS_PER_DAY,
+    options: StreamOptions = RUN_ONCE,
 ) -> StreamingQuery:
     """Match usable articles with their successful evaluations within `due_seconds`; read it with `reply_delays`.
 
@@ -94,7 +98,7 @@ def start_reply_matching(
             waiting = matches.read_last_part().where("received_at IS NULL")
             matches.append(_matched(arrived.union(waiting), due_seconds), number)
 
-    return start_batches(events, matches.parts, store, "update", every)
+    return start_batches(events, matches.parts, store, "update", options)
 
 
 def reply_delays(spark: SparkSession, output: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The command line from files to outputs. The stories, deals and model replies are made up for the tests."""
+"""The command line from files to outputs. Stories, deals, replies and the damaged file are made up for the tests."""
 
 import pytest
 
@@ -20,7 +20,11 @@ def run(spark):
 def test_from_a_workbook_to_predictions(spark, run, tmp_path, capsys):
     deals = [["Acme supplies the radios", "Acme", 1], ["Nothing is known yet", None, None]] * 30
     rows = {number: [None] * 3 + cells for number, cells in enumerate([["Description", "Vendor", *TICKS], *deals], 5)}
-    assert run("train", write_workbook(tmp_path / "tracker.xlsx", {"Data": rows}), tmp_path, "--epochs", 2) == 0
+    write_workbook(tmp_path / "tracker.xlsx", {"Data": rows})
+    (tmp_path / "cut-off.xlsx").write_bytes((tmp_path / "tracker.xlsx").read_bytes()[:500])
+    assert run("train", tmp_path / "*.xlsx", tmp_path, "--epochs", 2) == 0
+    (rejected,) = read_output(spark, f"{tmp_path}/training_data", "rejected").collect()
+    assert rejected.path.endswith("cut-off.xlsx")
     assert len(load_card(spark, f"{tmp_path}/model")["training"]["epochs"]) == 2
 
     (tmp_path / "new.csv").write_text("Ref,Description\n01,Acme supplies masts\n02,N/A\n03,Nothing is known\n")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from dealsift.operators.salting import salted_join
 from dealsift.plans.catalogue import named_queries
+from dealsift.session import session_settings
 from dealsift.sources.tables import load_table, table_path
 from tests.comparing import assert_same_rows
-from tests.helpers import physical_plan, session_settings
+from tests.helpers import physical_plan
 
 QUERIES = named_queries()
 

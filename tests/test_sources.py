@@ -106,6 +106,12 @@ def test_a_cluster_must_name_its_shared_folder():
         storage.shared_folder(cluster)
 
 
+def test_a_local_session_falls_back_to_a_temporary_folder():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert [storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))] == chosen
+
+
 def test_a_table_of_many_files_is_streamed_in_place(spark, small_dir, tmp_path):
     articles, sizes = load_table(spark, small_dir, "articles"), []
     articles.repartition(6).write.parquet(table_path(str(tmp_path), "articles"))

@@ -15,6 +15,7 @@ from dealsift.sources.feeds import read_feed
 from dealsift.sources.tables import load_rules
 from dealsift.sources.versions import COMPLETE_MARKER, AppendTable, SnapshotTable, Versions
 from dealsift.streaming import predictions, triage
+from dealsift.streaming.batches import StreamOptions
 from tests import awkward_tables
 from tests.comparing import assert_matches_sql
 
@@ -80,3 +81,22 @@ def test_desk_statistics(spark, awkward_dir, interrupted):
     model = current_model(spark, awkward_dir)
     output = interrupted(lambda rows, path: predictions.start_desk_statistics(rows, model, path), "new_descriptions")
     assert_matches_sql(predictions.desk_statistics(spark, output), definition("stream_label_statistics"), awkward_dir)
+
+
+def test_a_running_stream_updates_its_table_after_each_delivery(spark, awkward_dir, tmp_path):
+    calls, feed, output = awkward_tables.build()["model_replies"], tmp_path / "feed", f"{tmp_path}/output"
+    feed.mkdir()
+    options = StreamOptions(every="100 milliseconds", state_partitions=3)
+    query = triage.start_verdict_counts(read_feed(spark, str(feed), "model_replies"), output, options)
+    try:
+        for delivered in (calls[:20], calls):
+            awkward_tables.write_rows(tmp_path / "next.parquet", "model_replies", delivered)
+            (tmp_path / "next.parquet").rename(feed / f"{len(delivered)}.parquet")
+            query.processAllAvailable()
+            judged = {call["article_id"] for call in delivered if call["stage"] == "evaluation"}
+            assert sum(row.article_count for row in SnapshotTable(spark, output).read().collect()) == len(judged)
+    finally:
+        query.stop()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert_matches_sql(SnapshotTable(spark, output).read(), definition("stream_verdict_counts"), awkward_dir)

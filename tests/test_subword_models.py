@@ -7,10 +7,12 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from dealsift.cli import main
 from dealsift.jobs.fine_tuning import fine_tune, save_encoder
 from dealsift.models import store
 from dealsift.models.networks import HashedLinear, SubwordConvolution
 from dealsift.models.onnx_model import GRAPH_FILE, TOKENIZER_FILE, OnnxModel
+from dealsift.sources.tables import table_path
 from dealsift.sources.versions import Versions
 from tests.helpers import frame_of, in_order, macro_f1, texts_frame
 
@@ -69,6 +71,13 @@ def test_fine_tuning_learns_moves_the_embeddings_and_survives_saving(spark, toke
     assert logits[2] == logits[3]
 
 
+def test_fine_tuning_from_the_command_line(spark, small_dir, tokenizer_json, tmp_path):
+    save_encoder(spark, f"{tmp_path}/encoder", tokenizer_json, np.eye(len(PIECES)))
+    assert main(["prepare", table_path(small_dir, "tracker"), f"{tmp_path}/data"], spark) == 0
+    assert main(["fine-tune", f"{tmp_path}/data", f"{tmp_path}/encoder", f"{tmp_path}/model"], spark) == 0
+    assert store.load_model(spark, f"{tmp_path}/model").network.tokenizer == tokenizer_json
+
+
 def protobuf(*fields):
     """A protocol buffer message from (field number, number or text or bytes) pairs."""
 
