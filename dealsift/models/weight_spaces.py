@@ -30,7 +30,9 @@ from dealsift.sources.storage import shared_folder, staged
 Scales = Sequence[np.ndarray | float]
 
 _MIN_BLOCK_ROWS = 1_000
+# A task holds a block of a table space whole, but streams through one of a matrix space.
 _MAX_BLOCK_ROWS = 250_000
+_MAX_STREAMED_ROWS = 2_000_000
 
 # The keys under which two more sums travel along with the gradient. No token has brackets.
 _BIAS_ROW, _LOSS_ROW = "(bias)", "(loss)"
@@ -50,7 +52,7 @@ class MatrixSpace:
     def __init__(self, examples: DataFrame, example_count: int, label_count: int, vocabulary: pa.Array) -> None:
         self._spark, self._count, self._labels = examples.sparkSession, example_count, label_count
         self._vocabulary, shared = vocabulary, self._spark.sparkContext.broadcast(vocabulary)
-        self._blocks = task_count(self._spark, example_count, _MIN_BLOCK_ROWS, _MAX_BLOCK_ROWS)
+        self._blocks = task_count(self._spark, example_count, _MIN_BLOCK_ROWS, _MAX_STREAMED_ROWS)
         to_rows = batch_function(lambda tokens: _vocabulary_rows(tokens, shared.value), "array<int>")
         numbered = examples.select("entry_id", to_rows("tokens").alias("rows"), "truth")
         self.cached = numbered.repartition(self._blocks, "entry_id").drop("entry_id").persist()

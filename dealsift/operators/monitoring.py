@@ -27,7 +27,7 @@ _COMPARISON_SCHEMA = (
 
 
 def confidence_quantiles(
-    scored: DataFrame, labels: Sequence[str], percents: Sequence[int] = (5, 25, 50, 75, 95), accuracy: int = 1000
+    scored: DataFrame, labels: Sequence[str], percents: Sequence[int] = (5, 25, 50, 75, 95), accuracy: int = 500
 ) -> DataFrame:
     """Per label, quantiles of its confidences from a mergeable sketch, off by at most 1/accuracy of the rows."""
     sketches = aggregate(

@@ -14,6 +14,8 @@ from dealsift.functions.keywords import KeywordRules
 from dealsift.functions.numeric import ratio_or_zero, rounded_ratio, vector_sum
 from dealsift.functions.sql import array, literal, struct
 
+_SKETCHES_PER_MERGE = 500
+
 
 def label_distribution(examples: DataFrame, labels: Sequence[str] = taxonomy.LABELS) -> DataFrame:
     """Per label, how many examples are positive. Every label has a row, even without examples."""
@@ -141,21 +143,28 @@ def quarterly_technologies(tracker: DataFrame) -> DataFrame:
 def distinct_field_values(tracker: DataFrame, precision: int = 14) -> DataFrame:
     """Per typed label, its filled cells and an estimate of the different values among them.
 
-    Each column gets a HyperLogLog sketch with 2**precision registers; the default errs by about 0.8 percent.
+    Each column gets a HyperLogLog sketch with 2**precision registers; the default errs by about 0.8 percent. The
+    tasks' sketches are merged in two levels, so that no task has to take them all.
     """
     columns = {label: taxonomy.LABEL_COLUMNS[label] for label in taxonomy.TYPED_LABELS}
-    values = tracker.selectExpr(*(f"{cells.comparable(column)} AS {column}" for column in columns.values()))
+    values = tracker.selectExpr(
+        f"spark_partition_id() DIV {_SKETCHES_PER_MERGE} AS merge_group",
+        *(f"{cells.comparable(column)} AS {column}" for column in columns.values()),
+    )
+    sketches = {column: f"hll_sketch_agg({column}, {precision})" for column in columns.values()}
+    counts = {f"{column}_count": f"count({column})" for column in columns.values()}
     lines = (
         struct(
             {
                 "label": literal(label),
-                "filled_count": f"count({column})",
-                "distinct_estimate": f"hll_sketch_estimate(hll_sketch_agg({column}, {precision}))",
+                "filled_count": f"coalesce(sum({column}_count), 0)",
+                "distinct_estimate": f"hll_sketch_estimate(hll_union_agg({column}))",
             }
         )
         for label, column in columns.items()
     )
-    return aggregate(values, [], lines=array(lines)).selectExpr("inline(lines)")
+    merged = aggregate(values, ["merge_group"], **sketches, **counts)
+    return aggregate(merged, [], lines=array(lines)).selectExpr("inline(lines)")
 
 
 def _positive_counts(examples: DataFrame, label_count: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from dealsift.frames import aggregate, with_overall
@@ -88,19 +90,22 @@ def keyword_model_agreement(articles: DataFrame, answers: DataFrame, rules: Keyw
     return table.selectExpr("* EXCEPT (total)", "article_count / total AS share")
 
 
-def text_length_quantiles(articles: DataFrame, accuracy: int = 2000) -> DataFrame:
-    """Per outlet, the volume of usable text and its median, 90th and 99th percentile length. Copies count.
+def text_length_quantiles(articles: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Per outlet, the volume of usable text and percentiles of its length. Copies count.
 
-    The percentiles come from a mergeable sketch and are off by at most 1/accuracy of the rows.
+    There are few different lengths, so counting them is as compact as a sketch and exact. It also spreads a large
+    outlet over many tasks, whereas all of its sketches would meet in one.
     """
     usable = triage.article_texts(articles, "outlet").where(f"NOT {triage.is_too_short('article_text')}")
-    outlets = aggregate(
-        usable.selectExpr("outlet", "length(article_text) AS text_length"),
-        ["outlet"],
-        article_count="count(*)",
-        total_length="sum(text_length)",
-        lengths=f"percentile_approx(text_length, array(0.5, 0.9, 0.99), {accuracy})",
-    )
-    return outlets.selectExpr(
-        "* EXCEPT (lengths)", "lengths[0] AS p50_length", "lengths[1] AS p90_length", "lengths[2] AS p99_length"
+    lengths = usable.selectExpr("outlet", "length(article_text) AS text_length")
+    histogram = aggregate(lengths, lengths.columns, articles="count(*)").selectExpr(
+        "*",
+        "sum(articles) OVER (PARTITION BY outlet ORDER BY text_length) AS up_to_here",
+        "sum(articles) OVER (PARTITION BY outlet) AS in_all",
     )
+    percentiles = {
+        f"p{percent}_length": f"min(if(100 * up_to_here >= {percent} * in_all, text_length, NULL))"
+        for percent in percents
+    }
+    totals = {"article_count": "sum(articles)", "total_length": "sum(articles * text_length)"}
+    return aggregate(histogram, ["outlet"], **totals, **percentiles)

@@ -2,5 +2,6 @@
 
 Queries that store something do so in a new folder under `spark.checkpoint.dir`; to choose the place, call the job in
 `dealsift.jobs` or `dealsift.streaming` directly. Beside each module of queries lie `.sql` files that state the same
-results in plain DuckDB SQL, against which the tests check them.
+results in plain DuckDB SQL, against which the tests check them. Files that are not named after a query hold shared
+steps, or the exact part of a result that is otherwise open.
 """

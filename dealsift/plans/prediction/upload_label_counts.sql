@@ -1,0 +1,2 @@
+-- Per uploaded file and label, the records for which it is predicted.
+SELECT file_id, label, count(*) FILTER (logit > 0) AS predicted_count FROM upload_logits WHERE age = 1 GROUP BY ALL

@@ -4,10 +4,9 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from dealsift.plans.definitions import with_definitions
+from dealsift.plans.definitions import definition
 from dealsift.plans.prediction.queries import approx_confidence_quantiles
 from dealsift.plans.preparation.queries import approx_distinct_field_values
-from dealsift.plans.triage.queries import approx_article_lengths
 from tests.comparing import database
 
 
@@ -16,9 +15,9 @@ def tables(request):
     return request.getfixturevalue(request.param)
 
 
-def exact(tables, sql):
+def exact(tables, name):
     with database(tables) as connection:
-        return dict(connection.sql(with_definitions(sql)).fetchall())
+        return dict(connection.sql(definition(name)).fetchall())
 
 
 def assert_near_rank(values, value, share, error):
@@ -29,7 +28,7 @@ def assert_near_rank(values, value, share, error):
 
 
 def test_confidence_quantiles(spark, tables):
-    values = exact(tables, "SELECT label, list(confidence ORDER BY confidence) FROM label_scores GROUP BY label")
+    values = exact(tables, "sorted_confidences")
     rows = approx_confidence_quantiles(spark, tables).collect()
     assert sorted(row[:2] for row in rows) == sorted((label, pct) for label in values for pct in (5, 25, 50, 75, 95))
     for row in rows:
@@ -37,21 +36,8 @@ def test_confidence_quantiles(spark, tables):
         assert_near_rank(values[row.label], row.confidence, row.quantile_pct / 100, 0.01)
 
 
-def test_article_lengths(spark, tables):
-    sql = "SELECT outlet, list_sort(list(length(article_text))) FROM articles WHERE length(article_text) > 9 GROUP BY 1"
-    lengths, rows = exact(tables, sql), approx_article_lengths(spark, tables).collect()
-    assert len(rows) == len(lengths)
-    for row in rows:
-        values = lengths[row.outlet]
-        assert (row.article_count, row.total_length) == (len(values), sum(values))
-        for value, share in [(row.p50_length, 0.5), (row.p90_length, 0.9), (row.p99_length, 0.99)]:
-            assert_near_rank(values, value, share, 0.005)
-
-
 def test_distinct_field_values(spark, tables):
-    sql = """SELECT label, [count(*) FILTER (is_filled), count(DISTINCT spelling) FILTER (is_filled)]
-             FROM tracker_cells JOIN label_list USING (field) GROUP BY label"""
-    counts, rows = exact(tables, sql), approx_distinct_field_values(spark, tables).collect()
+    counts, rows = exact(tables, "field_value_counts"), approx_distinct_field_values(spark, tables).collect()
     assert len(rows) == len(counts) == 15
     for row in rows:
         filled, distinct = counts[row.label]

@@ -81,12 +81,10 @@ def test_uploads_get_reports_per_file(spark, model, awkward_dir, tmp_path):
     )
     assert "fields" in stored.columns
     assert_matches_sql(files.drop("file_name"), definition("validate_upload_files"), awkward_dir)
-    counts = "SELECT file_id, label, count(*) FILTER (logit > 0) AS predicted_count FROM upload_logits WHERE age = 1"
     counted = statistics.select("file_id", "label", "predicted_count")
-    assert_matches_sql(counted, with_definitions(f"{counts} GROUP BY ALL"), awkward_dir)
-    sizes = """SELECT file_id, count(record_no)::VARCHAR AS setting FROM validate_upload_files
-               LEFT JOIN predict_uploads_job USING (file_id) WHERE status = 'ok' GROUP BY file_id"""
-    assert_matches_sql(info.where("line_no = 8").select("file_id", "setting"), with_definitions(sizes), awkward_dir)
+    assert_matches_sql(counted, definition("upload_label_counts"), awkward_dir)
+    processed = info.where("line_no = 8").select("file_id", "setting")
+    assert_matches_sql(processed, definition("upload_processed_counts"), awkward_dir)
 
 
 def test_one_text_or_a_list(spark, model):

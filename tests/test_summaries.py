@@ -6,7 +6,7 @@ import pytest
 
 from dealsift.functions.keywords import KeywordRules, Rule
 from dealsift.operators.summaries import with_extractive_summary
-from dealsift.plans.definitions import with_definitions
+from dealsift.plans.definitions import definition
 from dealsift.plans.triage import queries
 from tests.comparing import assert_matches_sql, database
 from tests.helpers import in_order, texts_frame
@@ -40,9 +40,7 @@ def summary_checker(data_dir):
 def test_summaries_of_relevant_articles(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     summaries, check = queries.extractive_summaries(spark, data_dir), summary_checker(data_dir)
-    relevant = """SELECT article_id FROM chosen_calls JOIN distinct_articles USING (article_id)
-                  WHERE choice = 'latest' AND relevant = 'Y' AND NOT too_short"""
-    assert_matches_sql(summaries.select("article_id"), with_definitions(relevant), data_dir)
+    assert_matches_sql(summaries.select("article_id"), definition("articles_to_summarise"), data_dir)
     for row in summaries.collect():
         text = check(row.article_id, row.summary)
         assert (row.source_words, row.summary_words) == (len(text.split()), len(row.summary.split()))
@@ -52,14 +50,8 @@ def test_summaries_of_relevant_articles(spark, request, tables):
 def test_offline_triage(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     results, check = queries.offline_triage(spark, data_dir), summary_checker(data_dir)
-    expected = """
-        SELECT article_id, relevant, topic_category, news_category,
-            CASE WHEN failed_step = 0 THEN 'Error: Content too short or empty'
-                 WHEN failed_step > 0 THEN 'Not relevant for summarization' END AS summary,
-            if(relevant = 'Y', tech_mentions, 'N/A') AS tech_mentions
-        FROM rule_verdicts JOIN tag_technologies USING (article_id)"""
     fixed = results.selectExpr(*results.columns[:4], "if(relevant = 'N', summary, NULL) AS summary", "tech_mentions")
-    assert_matches_sql(fixed, with_definitions(expected), data_dir)
+    assert_matches_sql(fixed, definition("keyword_triage_results"), data_dir)
     for row in results.where("relevant = 'Y'").collect():
         check(row.article_id, row.summary)
     steps = results.join(queries.rule_verdicts(spark, data_dir), "article_id").select("reason", "failed_step")

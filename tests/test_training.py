@@ -10,7 +10,7 @@ import pytest
 from dealsift.jobs import stages, training
 from dealsift.models import store
 from dealsift.models.mini_batch import TrainingSettings
-from dealsift.plans.definitions import with_definitions
+from dealsift.plans.definitions import definition, with_definitions
 from dealsift.plans.inputs import load_examples
 from dealsift.plans.prediction.queries import label_scores
 from dealsift.plans.training import queries
@@ -20,14 +20,6 @@ from dealsift.taxonomy import LABELS, TICK_GROUPS, TOPICS
 from tests.comparing import assert_matches_sql
 from tests.helpers import macro_f1
 
-LATEST_VERDICTS = """FROM distinct_articles
-    LEFT JOIN (FROM chosen_calls WHERE choice = 'latest' AND stage = 'evaluation') USING (article_id)
-    WHERE NOT too_short"""
-RELEVANCE_TRUTH = with_definitions(f"SELECT article_id, (relevant = 'Y')::INTEGER AS truth {LATEST_VERDICTS}")
-TOPIC_TRUTH = with_definitions(
-    f"SELECT article_id, nullif(topic_category, 'N/A') AS truth {LATEST_VERDICTS} AND relevant = 'Y'"
-)
-
 
 def validation_rows(rows):
     splits = Counter(row.split for row in rows)
@@ -59,9 +51,7 @@ def test_the_classifier_learns_from_raw_workbooks(spark, data_dir):
 
 def test_ticks_are_learned(spark, data_dir):
     outcome = queries.learn_tracker_ticks(spark, data_dir)
-    ticks = """SELECT entry_id, list(is_ticked::INTEGER ORDER BY tick_no) AS truth
-               FROM tracker_cells JOIN tick_list USING (field) SEMI JOIN presence_labels USING (entry_id) GROUP BY 1"""
-    assert_matches_sql(outcome.select("entry_id", "truth"), with_definitions(ticks), data_dir)
+    assert_matches_sql(outcome.select("entry_id", "truth"), definition("tick_truth"), data_dir)
     assert gain_over_always_yes(outcome.collect()) > 0.2
 
 
@@ -134,7 +124,7 @@ def test_a_reloaded_model_agrees_with_itself_and_with_the_saved_one(spark, data_
 
 def test_relevance_is_learned_from_past_verdicts(spark, data_dir):
     outcome = queries.learn_article_relevance(spark, data_dir)
-    assert_matches_sql(outcome.select("article_id", "truth"), RELEVANCE_TRUTH, data_dir)
+    assert_matches_sql(outcome.select("article_id", "truth"), definition("relevance_truth"), data_dir)
     held_out = validation_rows(outcome.collect())
     assert macro_f1([[row.predicted] for row in held_out], [[row.truth] for row in held_out]) > 0.75
 
@@ -142,7 +132,7 @@ def test_relevance_is_learned_from_past_verdicts(spark, data_dir):
 def test_topics_are_learned_from_past_verdicts(spark, data_dir):
     larger_dir = str(Path(data_dir).with_name("sf0.1"))
     outcome = queries.learn_article_topics(spark, larger_dir)
-    assert_matches_sql(outcome.select("article_id", "truth"), TOPIC_TRUTH, larger_dir)
+    assert_matches_sql(outcome.select("article_id", "truth"), definition("topic_truth"), larger_dir)
     held_out = validation_rows(outcome.collect())
     commonest_share = max(Counter(row.truth for row in held_out).values()) / len(held_out)
     assert {row.predicted_topic for row in held_out} == set(TOPICS)
@@ -151,12 +141,12 @@ def test_topics_are_learned_from_past_verdicts(spark, data_dir):
 
 def test_learning_from_awkward_articles(spark, awkward_dir):
     relevance = queries.learn_article_relevance(spark, awkward_dir)
-    assert_matches_sql(relevance.select("article_id", "truth"), RELEVANCE_TRUTH, awkward_dir)
+    assert_matches_sql(relevance.select("article_id", "truth"), definition("relevance_truth"), awkward_dir)
     assert validation_rows(relevance.collect())
     assert all(0 <= row.confidence <= 1 and row.predicted == (row.confidence > 0.5) for row in relevance.collect())
 
     topics = queries.learn_article_topics(spark, awkward_dir)
-    assert_matches_sql(topics.select("article_id", "truth"), TOPIC_TRUTH, awkward_dir)
+    assert_matches_sql(topics.select("article_id", "truth"), definition("topic_truth"), awkward_dir)
     rows = topics.collect()
     assert validation_rows(rows)
     assert {row.predicted_topic for row in rows} <= {row.truth for row in rows if row.split == "train"}
