@@ -90,6 +90,9 @@ def triage_with_model(
     a changed template is asked anew. A failed call turns only the rows with its own text into 'Error' rows.
     """
     templates = {**DEFAULT_TEMPLATES, **(templates or {})}
+    for stage, template in templates.items():
+        if model_calls.CONTENT_SLOT not in template:
+            raise ValueError(f"The {stage} template has no {model_calls.CONTENT_SLOT} slot for the article")
 
     def ask(stage: str, texts: DataFrame, name: str) -> DataFrame:
         prompts = texts.selectExpr("article_id", f"{model_calls.prompt(templates[stage], 'article_text')} AS prompt")

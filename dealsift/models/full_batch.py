@@ -50,6 +50,8 @@ def fit_logistic(
     Every distinct token is a feature, 1 where it occurs. The bias is not penalised. A label with only one class is
     not fitted and has objective 0.
     """
+    if penalty <= 0:
+        raise ValueError("The penalty must be above 0; without one there may be no minimum")
     positives, count = positive_counts(examples, len(labels))
     priors = prior_logits(positives, count)
     model = TokenModel(

@@ -148,6 +148,7 @@ def frequent_wordings(calls: DataFrame, min_percent: int = 1) -> DataFrame:
         "if(relevant = 'Y', news_category, reason) AS wording",
     )
     counts = aggregate(wordings.distinct(), ["verdict_field", "wording"], count_estimate="count(*)")
+    # There are only two fields, so this side has two rows at most.
     both_totals = aggregate(counts, ["verdict_field"], total="sum(count_estimate)")
     with_totals = counts.join(F.broadcast(both_totals), "verdict_field")
     return with_totals.where(f"100 * count_estimate >= {min_percent} * total")

@@ -36,6 +36,8 @@ def usable_outputs(eval_logits: DataFrame, examples: DataFrame, label_count: int
 
     The truth of up to 63 labels crosses the join as the bits of one number, a fraction of the array's size.
     """
+    if label_count > 63:
+        raise ValueError(f"Recorded outputs may have 63 labels, not {label_count}")
     finite = eval_logits.where(f"size(logits) = {label_count} AND forall(logits, x -> abs(x) < float('infinity'))")
     once = finite.dropDuplicates(["entry_id", "run_id", "epoch"])
     packed = " | ".join(f"shiftleft(bigint(flags[{place}]), {place})" for place in range(label_count))

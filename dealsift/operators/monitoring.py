@@ -44,6 +44,7 @@ def confidence_quantiles(
 def monthly_shift(predictions: DataFrame, labels: Sequence[str], examples: DataFrame) -> DataFrame:
     """Per month of submission and label, the predicted rate beside the label's rate in the training examples."""
     dated = predictions.selectExpr("*", f"{period_start('submitted_at', 'month')} AS month_start")
+    # This side has exactly one row per label, however many examples there are.
     rate_per_label = label_distribution(examples).selectExpr("label", "try_divide(positives, total) AS training_rate")
     monthly = label_tallies(dated, labels, ["month_start"]).join(F.broadcast(rate_per_label), "label", "left")
     return monthly.selectExpr(

@@ -25,7 +25,9 @@ def sweep_thresholds(scored: DataFrame, keys: Sequence[str], percents: Sequence[
     exceeds, and these levels are counted. An example is wholly right from the level of its strongest absent label up
     to that of its weakest present one; this span is counted along with its first label.
     """
-    percents = sorted(percents)
+    if not set(percents) <= set(range(100)):
+        raise ValueError(f"Thresholds must be whole percents from 0 to 99, not {percents}")
+    percents = sorted(set(percents))
     thresholds_below = literal([bisect_left(percents, percent) for percent in range(102)])
 
     def level(confidence: str) -> str:

@@ -82,7 +82,9 @@ def test_the_fitted_model_has_the_objective_it_reports(tiny, max_broadcast_weigh
     assert log_loss(logits, truth) + 0.3 / 2 * squares == pytest.approx(fit.objectives)
 
 
-def test_a_fit_that_runs_out_of_passes_says_so(tiny):
+def test_a_fit_that_cannot_converge_says_so(tiny):
+    with pytest.raises(ValueError, match="penalty"):
+        fit_logistic(tiny, ["varies", "never"], penalty=0)
     with pytest.raises(lbfgs.NotConvergedError):
         fit_logistic(tiny, ["varies", "never"], max_passes=1)
 

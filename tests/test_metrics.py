@@ -7,7 +7,7 @@ import pytest
 
 from dealsift.operators import metrics, thresholds
 from tests.comparing import assert_same_rows
-from tests.helpers import frame_of
+from tests.helpers import frame_of, macro_f1
 
 SCORED = "logits array<float>, truth array<int>"
 
@@ -29,6 +29,20 @@ def test_the_best_and_the_last_other_checkpoint_are_kept(spark):
     assert {row[:2] for row in marked if row.is_kept} == {(1, 1), (1, 3), (2, 2), (2, 3), (3, 7)}
 
 
+def test_a_sweep_over_any_thresholds_matches_deciding_at_each(spark):
+    random = np.random.default_rng(1)
+    logits, truth = random.choice([-800, -3, -0.5, 0, 0.5, 3, 800], (200, 2)), random.integers(0, 2, (200, 2))
+    scored = frame_of(spark, SCORED, zip(logits.tolist(), truth.tolist(), strict=True))
+    expected = []
+    for percent in (0, 37, 38, 50, 99):
+        predicted = (0.5 + 0.5 * np.tanh(logits / 2) > percent / 100).astype(int)
+        expected.append((percent, macro_f1(predicted, truth), float((predicted == truth).all(axis=1).mean())))
+    swept = thresholds.sweep_thresholds(scored, [], [99, 50, 0, 38, 37])
+    assert_same_rows(swept.select("threshold_pct", "macro_f1", "exact_match_accuracy").collect(), expected)
+    with pytest.raises(ValueError, match="0 to 99"):
+        thresholds.sweep_thresholds(scored, [], [100])
+
+
 def test_best_cuts_match_trying_every_cut(spark):
     random = np.random.default_rng(0)
     logits = (random.normal(size=(300, 5)) * [1, 1e-3, 1e30, 1e-42, 1] + [0, 3, 0, 0, 0]).astype(np.float32)

@@ -173,6 +173,13 @@ def test_hosted_triage_isolates_failures_and_asks_again_only_on_request(spark, t
         assert calls.value == calls_so_far
 
 
+def test_a_template_without_a_slot_is_refused_before_any_call(spark, tmp_path):
+    articles = texts_frame(spark, ["a long enough story"])
+    with pytest.raises(ValueError, match="summary template has no"):
+        triage_with_model(articles, HostedModel(str), RULES, str(tmp_path), {"summary": "Retell {text}"})
+    assert not list(tmp_path.iterdir())
+
+
 def test_calls_are_paced(spark, tmp_path):
     prompts = texts_frame(spark, "abc").toDF("article_id", "prompt")
     model = HostedModel(lambda _: str(time.monotonic()), pause_seconds=0.2, callers=1)
