@@ -1,0 +1,58 @@
+"""Raw files that tasks write to, and read from, a folder that the whole cluster shares."""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import SparkSession
+
+from dealsift.sources.storage import locate
+
+
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder that must not exist yet, and return its full address, which means the same on every machine."""
+    file_system, folder = locate(spark, path)
+    if file_system.exists(folder):
+        raise FileExistsError(f"{path} exists already")
+    file_system.mkdirs(folder)
+    return full_address(spark, path)
+
+
+def full_address(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and the working folder that the session implies."""
+    file_system, folder = locate(spark, path)
+    return file_system.makeQualified(folder).toString()
+
+
+def mounted_path(address: str) -> str | None:
+    """The operating system's path of an address on a mounted file system, or None for a remote store."""
+    if address.startswith("file:"):
+        return re.sub(r"^file:/*", "/", address)
+    return None if "://" in address else address
+
+
+def _resolve(address: str) -> tuple[fs.FileSystem, str]:
+    if path := mounted_path(address):
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", address))
+
+
+def open_file(address: str) -> pa.NativeFile:
+    """Open a file for reading at any position."""
+    file_system, path = _resolve(address)
+    return file_system.open_input_file(path)
+
+
+@contextmanager
+def publish_file(address: str) -> Iterator[pa.NativeFile]:
+    """Write a file that gets its name only once it is whole, so that a lost or repeated task does no harm."""
+    file_system, path = _resolve(address)
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    with file_system.open_output_stream(draft) as stream:
+        yield stream
+    file_system.move(draft, path)
