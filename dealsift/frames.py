@@ -84,6 +84,20 @@ def on_all_cores(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if 0 < file_count(frame) < cores else frame
 
 
+def rows_with_keys(frame: DataFrame, keys: DataFrame, *columns: str, max_broadcast: int = 500_000) -> DataFrame:
+    """The rows whose values in a few fixed-width columns occur in `keys`, which should be cheap to read twice.
+
+    The keys are counted. Up to `max_broadcast` they are broadcast, so that the rows are picked at the scan and their
+    texts stay where they are. More keys are joined by a shuffle.
+    """
+    keys = keys.select(*map(quoted, columns))
+    found = keys.count()
+    if not found:
+        return frame.limit(0)
+    picked = frame.join(F.broadcast(keys) if found <= max_broadcast else keys, list(columns), "left_semi")
+    return picked.select(*map(quoted, frame.columns))
+
+
 def latest_per_key(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Per key, the greatest row by the `order` columns, null being least. Hot keys shrink before the shuffle."""
     columns, ranking = (", ".join(map(quoted, names)) for names in (frame.columns, order))
