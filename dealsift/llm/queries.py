@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealsift.llm.kneser_ney import score_texts, train_ngram_model
 from dealsift.llm.language_id import identify_languages, train_language_model
+from dealsift.llm.main_text import extract_main_text, train_extractor
 from dealsift.llm.mixing import mix_sources, repeating_weights
+from dealsift.llm.nearest_neighbours import build_index, search_index
+from dealsift.llm.page_layouts import layout_examples
+from dealsift.llm.pigeonhole_join import near_duplicate_vectors
 from dealsift.llm.sentence_pieces import DEFAULT_MODEL, PieceCodec, round_trip, tokenizer_file
 from dealsift.llm.training_order import write_training_shards
+from dealsift.llm.weighted_minhash import near_duplicate_groups
 from dealsift.llm.word_pieces import WordPieceAutomaton, count_tokens
 from dealsift.sources.storage import work_folder
 from dealsift.sources.tables import load_as_stored
@@ -27,6 +32,16 @@ def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_training_shards(documents, work_folder(spark, "training-shards"), PieceCodec())
 
 
+def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates: weighted Jaccard similarity of 0.8 or more on five-word shingles."""
+    return near_duplicate_groups(load_as_stored(spark, data_dir, "documents"))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of links at a cosine of 0.9 or more, and the component that they put it in."""
+    return near_duplicate_vectors(load_as_stored(spark, data_dir, "embeddings"))
+
+
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words, longest-match tokens and unknown words of every document."""
     automaton = WordPieceAutomaton.from_file(tokenizer_file(DEFAULT_MODEL))
@@ -39,6 +54,17 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without the site around it."""
+    return extract_main_text(load_as_stored(spark, data_dir, "pages"), train_extractor(layout_examples(spark)))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector, the 20 others with the largest inner product that the graph index finds."""
+    embeddings = load_as_stored(spark, data_dir, "embeddings")
+    return search_index(build_index(embeddings), embeddings.where("vec_id % 20 = 0"), k=20)
+
+
 def kneser_ney_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log probability of every document under a trigram model of six in seven documents."""
     documents = _with_fold(spark, data_dir, 7, 2, "text")

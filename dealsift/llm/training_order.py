@@ -238,7 +238,7 @@ def _run_cutter(manifest: Manifest, shards: range) -> Callable[[Iterator[pa.Reco
 def _write(folder: str, manifest: Manifest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write the shards of runs sorted by slot and place, one shard at a time, and yield their index rows."""
     for (shard,), parts in key_runs(batches, "shard"):
-        runs = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+        runs = pa.concat_batches(parts)
         data, bounds = utf8_bytes(runs["tokens"])
         firsts = run_bounds(runs["slot"].to_numpy())
         padding = manifest.pad_id.to_bytes(manifest.token_bytes, "little") * manifest.sequence_length
