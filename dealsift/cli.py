@@ -12,12 +12,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from dealsift.functions.keywords import KeywordRules
-from dealsift.jobs import fine_tuning, hosted_model, prediction, preparation, stages
+from dealsift.jobs import hosted_model, prediction, preparation, stages
 from dealsift.jobs.triage import write_triage
-from dealsift.models import onnx_model, store
+from dealsift.models import store
 from dealsift.models.base import LabelModel
 from dealsift.models.mini_batch import TrainingSettings
-from dealsift.operators import model_calls, predictions, screening, tracker, triage
+from dealsift.operators import model_calls, predictions, screening, triage
 from dealsift.operators.call_log import standing_answers
 from dealsift.plans.catalogue import named_queries
 from dealsift.session import build_session
@@ -27,7 +27,7 @@ from dealsift.sources.versions import read_output
 
 log = logging.getLogger("dealsift")
 
-_MODEL_HELP = "a trained model's folder, an ONNX export, or a data folder with the saved_models table"
+_MODEL_HELP = "a trained model's folder, or a data folder with the saved_models table"
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -78,11 +78,6 @@ def _parser() -> argparse.ArgumentParser:
     for name, default in asdict(TrainingSettings()).items():
         sub.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default, help=f"default: {default}")
 
-    sub = command("fine-tune", _fine_tune)
-    sub.add_argument("training_data", help="the output of prepare")
-    sub.add_argument("encoder", help="a folder with tokenizer.json and embeddings.npy")
-    sub.add_argument("output")
-
     sub = command("predict", _predict)
     sub.add_argument("input", help="a .csv, .parquet or .xlsx table with a Description column")
     sub.add_argument("output", nargs="?", help="by default predictions_<date>_<time>")
@@ -141,12 +136,6 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         log.info("Stage %s: %s, %d rows", *result)
 
 
-def _fine_tune(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fine-tune a pretrained sub-word encoder on a training file."""
-    examples = tracker.training_examples(preparation.load_training_file(spark, options.training_data, verify=True))
-    log.info("Saved the model in %s", fine_tuning.fine_tune(examples, options.encoder, options.output).model.path)
-
-
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
     """Label a table of descriptions and store predictions, statistics and run information."""
     model = _open_model(spark, options.model)
@@ -181,6 +170,4 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _open_model(spark: SparkSession, path: str) -> LabelModel:
     if storage.exists(spark, table_path(path, "saved_models")):
         return store.current_model(spark, path)
-    if storage.exists(spark, f"{path}/{onnx_model.GRAPH_FILE}"):
-        return onnx_model.OnnxModel.from_export(spark, path)
     return store.load_model(spark, path)

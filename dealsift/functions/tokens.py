@@ -6,7 +6,6 @@ which makes scoring twice as fast as extracting, exploding and joining every tok
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Callable
 
@@ -28,17 +27,6 @@ def token_numbers(texts: pa.Array, number: Callable[[pa.Array], pa.Array], limit
     return per_text if limit is None else pc.list_slice(per_text, 0, limit)
 
 
-def subword_numbers(texts: pa.Array, tokenizer_json: str, limit: int) -> list[list[int]]:
-    """Per text, its first `limit` sub-words by a pretrained tokenizer. Needs the optional `tokenizers` package."""
-    from tokenizers import Tokenizer
-
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.enable_truncation(limit)
-    tokenizer.no_padding()
-    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts.fill_null("").to_pylist())]
-
-
 def without_repeats(lists: pa.Array) -> pa.Array:
     """Lists of non-negative int32 numbers, each sorted and with every number once."""
     pairs = np.sort(pc.list_parent_indices(lists).to_numpy() << 32 | lists.flatten().to_numpy())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import Any
 
@@ -16,7 +16,7 @@ from dealsift.jobs.concurrency import together
 from dealsift.models import full_batch, store
 from dealsift.models.base import LabelModel
 from dealsift.models.mini_batch import Epoch, TrainingSet, TrainingSettings, train_epochs, training_set
-from dealsift.models.networks import HashedLinear, Network, Parameters
+from dealsift.models.networks import HashedLinear, Network
 from dealsift.models.token_model import TokenModel
 from dealsift.operators.predictions import with_decisions
 from dealsift.operators.splitting import SEED, VALIDATION_SHARE, Split, split_rows
@@ -46,7 +46,6 @@ class LearningTask:
     key: str = "entry_id"
     text: str = "description"
     network: Network = HashedLinear()
-    pretrained: Parameters = field(default_factory=dict)
     validation_share: float = VALIDATION_SHARE
     split_seed: int = SEED
 
@@ -94,7 +93,7 @@ def train_classifier(
     earlier = checkpoints.last_number
     with training_set(split, task.key, task.text, task.labels, task.network) as data:
         record, best = _training_record(data, split, settings), None
-        for epoch in train_epochs(data, data.untrained_model(task.name, task.pretrained), settings):
+        for epoch in train_epochs(data, data.untrained_model(task.name), settings):
             log.info("Epoch %d: %s", epoch.number, epoch.overall)
             best = epoch if best is None or epoch.score > best.score else best
             record["epochs"].append(_epoch_record(epoch))
@@ -133,7 +132,7 @@ def select_candidate(
     with training_set(split, task.key, task.text, task.labels, task.network) as data:
 
         def best_epoch(settings: TrainingSettings) -> Epoch:
-            epochs = train_epochs(data, data.untrained_model(task.name, task.pretrained), settings)
+            epochs = train_epochs(data, data.untrained_model(task.name), settings)
             return max(epochs, key=lambda epoch: epoch.score)
 
         finalists = together(spark, *(partial(best_epoch, settings) for settings in candidates))

@@ -66,10 +66,10 @@ class TrainingSet:
     train_rows: int
     positives: dict[str, list[int]]
 
-    def untrained_model(self, name: str, pretrained: Parameters) -> NetworkModel:
-        """A model that knows of the labels only how common they are. It starts from any `pretrained` parameters."""
+    def untrained_model(self, name: str) -> NetworkModel:
+        """A model that knows of the labels only how common they are."""
         parameters = self.network.initial_parameters(prior_logits(self.positives["train"], self.train_rows))
-        return NetworkModel(name, self.labels, self.network, {**parameters, **pretrained})
+        return NetworkModel(name, self.labels, self.network, parameters)
 
 
 @dataclass(frozen=True)

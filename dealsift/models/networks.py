@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from dealsift.functions.text import MAX_TOKENS
-from dealsift.functions.tokens import subword_numbers, summed_weights, token_numbers, without_repeats
+from dealsift.functions.tokens import summed_weights, token_numbers, without_repeats
 from dealsift.models.base import confidences
 
 Parameters = dict[str, np.ndarray]
@@ -19,8 +19,6 @@ Parameters = dict[str, np.ndarray]
 # Per parameter, the rows that a batch touches and their derivatives.
 Gradients = dict[str, tuple[np.ndarray | slice, np.ndarray]]
 
-_TEXTS_PER_FORWARD_PASS = 128
-
 
 class Network(Protocol):
     """An architecture: a dataclass of settings, without learned values."""
@@ -66,77 +64,4 @@ class HashedLinear:
         return pa.array([zlib.crc32(token) % self.buckets for token in encoded], pa.int32())
 
 
-@dataclass(frozen=True)
-class SubwordConvolution:
-    """Pretrained sub-word embeddings under filters that read three sub-words at a time (Kim, 2014).
-
-    Each filter's strongest response in a text feeds a linear layer. Training adjusts the embeddings too.
-    `tokenizer` is the content of a tokenizer.json; the embedding after the last sub-word stands for "no text here".
-    """
-
-    tokenizer: str
-    vocabulary_size: int
-    dimensions: int
-    filters: int = 128
-    max_tokens: int = MAX_TOKENS
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        numbers = subword_numbers(texts, self.tokenizer, self.max_tokens)
-        return pa.array([text or [self.vocabulary_size] for text in numbers], pa.list_(pa.int32()))
-
-    def initial_parameters(self, biases: np.ndarray) -> Parameters:
-        width = 3 * self.dimensions
-        return {
-            "embeddings": np.zeros((self.vocabulary_size + 1, self.dimensions), np.float32),
-            "filters": np.random.default_rng(0).normal(0, width**-0.5, (width, self.filters)).astype(np.float32),
-            "head": np.zeros((self.filters, len(biases)), np.float32),
-            "biases": biases.astype(np.float32),
-        }
-
-    def logits(self, parameters: Parameters, inputs: pa.Array) -> np.ndarray:
-        logits = np.empty((len(inputs), len(parameters["biases"])))
-        for first in range(0, len(inputs), _TEXTS_PER_FORWARD_PASS):
-            part = slice(first, first + _TEXTS_PER_FORWARD_PASS)
-            *_, strongest = self._responses(parameters, inputs[part])
-            logits[part] = parameters["biases"] + _centred(strongest) @ parameters["head"]
-        return logits
-
-    def gradients(self, parameters: Parameters, inputs: pa.Array, truth: np.ndarray) -> Gradients:
-        windows, vectors, responses, strongest = self._responses(parameters, inputs)
-        features = _centred(strongest)
-        errors = confidences(parameters["biases"] + features @ parameters["head"]) - truth
-
-        texts = pc.list_parent_indices(inputs).to_numpy()
-        places, filters = np.nonzero(responses == strongest[texts])
-        winners = np.empty(strongest.shape, np.intp)
-        winners[texts[places], filters] = places
-        by_response = np.zeros_like(responses)
-        by_response[winners, np.arange(self.filters)] = _centred(errors @ parameters["head"].T)
-
-        touched, rows = np.unique(windows.ravel(), return_inverse=True)
-        cells = (rows[:, None] * self.dimensions + np.arange(self.dimensions)).ravel()
-        by_embedding = np.bincount(cells, (by_response @ parameters["filters"].T).ravel())
-        return {
-            "embeddings": (touched, by_embedding.reshape(len(touched), -1)),
-            "filters": (slice(None), vectors.T @ by_response),
-            "head": (slice(None), features.T @ errors),
-            "biases": (slice(None), errors.sum(axis=0)),
-        }
-
-    def _responses(self, parameters: Parameters, inputs: pa.Array) -> tuple[np.ndarray, ...]:
-        """Per place the window of sub-words, its embeddings and the filters' responses; per text the strongest."""
-        numbers, sizes = inputs.flatten().to_numpy(), inputs.value_lengths().to_numpy()
-        ends = sizes.cumsum()
-        windows = np.column_stack([np.roll(numbers, 1), numbers, np.roll(numbers, -1)])
-        windows[ends - sizes, 0] = windows[ends - 1, 2] = self.vocabulary_size
-        vectors = parameters["embeddings"][windows].reshape(len(windows), -1)
-        responses = vectors @ parameters["filters"]
-        return windows, vectors, responses, np.array([text.max(axis=0) for text in np.split(responses, ends[:-1])])
-
-
-def _centred(rows: np.ndarray) -> np.ndarray:
-    """Each row less its mean. This takes out the part of the responses that only reflects the length of the text."""
-    return rows - rows.mean(axis=1, keepdims=True)
-
-
-ARCHITECTURES = {architecture.__name__: architecture for architecture in (HashedLinear, SubwordConvolution)}
+ARCHITECTURES = {HashedLinear.__name__: HashedLinear}

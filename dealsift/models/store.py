@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from dealsift.models.base import LabelModel, ModelNotFoundError
 from dealsift.models.network_model import NetworkModel
-from dealsift.models.onnx_model import OnnxModel
 from dealsift.models.token_model import TokenModel
 from dealsift.sources import storage
 from dealsift.sources.tables import load_table
@@ -24,7 +23,7 @@ CARD_FILE = "model.json"
 # The most rows of the model table that are ever compared in one go.
 MAX_REGISTERED_MODELS = 256
 
-_MODEL_TYPES = {model_type.kind: model_type for model_type in (TokenModel, NetworkModel, OnnxModel)}
+_MODEL_TYPES = {model_type.kind: model_type for model_type in (TokenModel, NetworkModel)}
 
 
 def save_model(

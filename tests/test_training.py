@@ -5,11 +5,13 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from dealsift.jobs import stages, training
 from dealsift.models import store
 from dealsift.models.mini_batch import TrainingSettings
+from dealsift.models.networks import HashedLinear
 from dealsift.plans.definitions import definition, with_definitions
 from dealsift.plans.inputs import load_examples
 from dealsift.plans.prediction.queries import label_scores
@@ -90,6 +92,25 @@ def test_training_does_not_depend_on_the_layout_of_the_input(spark, data_dir, tm
     assert np.array_equal(first["weights"], second["weights"])
 
 
+def test_gradients_match_finite_differences():
+    network, random = HashedLinear(8), np.random.default_rng(0)
+    untrained = network.initial_parameters(np.zeros(2))
+    parameters = {name: random.normal(size=values.shape) for name, values in untrained.items()}
+    inputs = network.encode(pa.array(["factas filler factb", "", None, "filler " * 6, "what factc"]))
+    truth = random.integers(0, 2, (5, 2))
+
+    def loss(name, change):
+        logits = network.logits({**parameters, name: parameters[name] + change}, inputs)
+        return (np.logaddexp(0, logits) - truth * logits).sum()
+
+    gradients = network.gradients(parameters, inputs, truth)
+    assert gradients.keys() == parameters.keys()
+    for name, (rows, gradient) in gradients.items():
+        change = 1e-6 * random.normal(size=parameters[name].shape)
+        measured = (loss(name, change) - loss(name, -change)) / 2
+        assert (gradient * change[rows]).sum() == pytest.approx(measured, rel=1e-4)
+
+
 def test_the_learning_rate_warms_up_and_dies_down():
     settings = TrainingSettings(learning_rate=1.0, warmup_steps=1)
     assert [settings.rate_at(step, 4) for step in range(6)] == [0.5, 0.75, 0.5, 0.25, 0, 0]
