@@ -6,12 +6,14 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dealsift.functions.sql import quoted, struct
+from dealsift.functions.sql import quoted
+
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 class MissingColumnsError(ValueError):
@@ -35,14 +37,17 @@ def with_expressions(frame: DataFrame, expressions: Mapping[str, str]) -> DataFr
     return frame.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
-def evaluate_once(frame: DataFrame, **expressions: str) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
+def evaluate_once(frame: DataFrame, **expressions: Column | str) -> DataFrame:
+    """Add or replace costly columns so that each is computed once per row.
 
     Catalyst copies a plain projection into later filters and into array lambdas, where it would run once per
     element. It may also merge projections into a method too long for the JVM to compile. The output of a generator
-    it leaves alone.
+    it leaves alone, while filters on the other columns still pass through to the scan.
     """
-    return frame.selectExpr("*", f"inline(array({struct(expressions)}))")
+    fields = ((F.expr(value) if isinstance(value, str) else value).alias(name) for name, value in expressions.items())
+    replaced = [quoted(name) for name in expressions if has_columns(frame, [name])]
+    kept = F.expr(f"* EXCEPT ({', '.join(replaced)})") if replaced else "*"
+    return frame.select(kept, F.inline(F.array(F.struct(*fields))))
 
 
 def aggregate(frame: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
@@ -84,17 +89,18 @@ def on_all_cores(frame: DataFrame) -> DataFrame:
     return frame.repartition(cores) if 0 < file_count(frame) < cores else frame
 
 
-def rows_with_keys(frame: DataFrame, keys: DataFrame, *columns: str, max_broadcast: int = 500_000) -> DataFrame:
-    """The rows whose values in a few fixed-width columns occur in `keys`, which should be cheap to read twice.
+def broadcast_if_few(frame: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Count a join side of narrow rows, which should be cheap to read twice, and have it broadcast if they are few.
 
-    The keys are counted. Up to `max_broadcast` they are broadcast, so that the rows are picked at the scan and their
-    texts stay where they are. More keys are joined by a shuffle.
+    The other side's rows are then picked at the scan and their texts stay where they are. More rows are shuffled.
     """
-    keys = keys.select(*map(quoted, columns))
-    found = keys.count()
-    if not found:
-        return frame.limit(0)
-    picked = frame.join(F.broadcast(keys) if found <= max_broadcast else keys, list(columns), "left_semi")
+    rows = frame.count()
+    return frame if rows > max_rows else F.broadcast(frame if rows else frame.limit(0))
+
+
+def rows_with_keys(frame: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
+    """The rows whose values in a few fixed-width columns occur in `keys`, joined as `broadcast_if_few` decides."""
+    picked = frame.join(broadcast_if_few(keys.select(*map(quoted, columns))), list(columns), "left_semi")
     return picked.select(*map(quoted, frame.columns))
 
 
