@@ -1,7 +1,7 @@
 """Training pages for the main-text extractor, for crawls that come without labels.
 
 Each page sets filler text in a randomly composed layout, so its main text is known. The layouts span the usual ways of
-building a site: semantic tags, telling class names, or bare boxes that only their shape gives away. Wording carries no
+building a site: semantic tags, telling class names, or bare boxes and tables that only their shape gives away. Wording carries no
 signal; the extractor sees only structure, lengths and links.
 """
 
@@ -69,9 +69,13 @@ class _Page:
         after = self._some((0.4, self._comments), (0.2, self._sidebar), (0.2, self._advert), (0.15, self._form), (0.1, self._social))
         centre = self._some((0.1, self._menu), (0.1, self._advert)) + centre + after
         centre = self._part("column", centre) if self._chance(0.5) else centre
-        centre = self._some((0.2, self._sidebar)) + centre + self._some((0.4, self._sidebar))
-        centre = self._part("wrapper", centre) if self._chance(0.4) else centre
-        page = top + centre + self._some((0.85, self._footer), (0.2, self._notice), (0.1, self._menu))
+        columns = [self._some((0.2, self._sidebar)), centre, self._some((0.4, self._sidebar))]
+        bottom = self._some((0.85, self._footer), (0.2, self._notice), (0.1, self._menu))
+        if self._chance(0.08):
+            bottom = self._prose() if self._chance(0.5) else bottom
+            rows = ("".join(f"<td>{cell}</td>" for cell in row) for row in ([top], columns, [bottom]))
+            return f"<table><tr>{'</tr><tr>'.join(rows)}</tr></table>"
+        page = top + (self._part("wrapper", "".join(columns)) if self._chance(0.4) else "".join(columns)) + bottom
         page = self._part("wrapper", page) if self._chance(0.3) else page
         page = f"<form><input type=hidden>{page}</form>" if self._chance(0.02) else page
         return f"<html><body>{page}</body></html>"
