@@ -1,50 +1,30 @@
 """The exact log loss of a token model and its gradient, for a vocabulary of any size.
 
 A vector has one number per token and label. While the vocabulary is small enough, vectors are matrices that are
-broadcast. Beyond that they are tables, and each block of examples is sent just the rows for its own tokens. Either way
-the examples (entry_id, tokens, truth) are shuffled once, cached, and stay where they are in all passes.
+broadcast. Beyond that they live in a `TableSpace`. Either way the examples (entry_id, tokens, truth) are shuffled once,
+cached, and stay where they are in all passes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from functools import reduce
-from typing import Any, NamedTuple
+from contextlib import ExitStack, contextmanager
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from dealsift.frames import aggregate, fetch_if_small, task_count
+from dealsift.frames import fetch_if_small, task_count
 from dealsift.functions.arrow import batch_function, to_lists, to_matrix
-from dealsift.functions.numeric import vector_sum
-from dealsift.functions.sql import array, literal
-from dealsift.functions.tokens import summed_weights
-from dealsift.models.base import confidences
 from dealsift.models.partition_sums import sum_over_partitions
+from dealsift.models.table_space import TableSpace
+from dealsift.models.token_loss import LossAndGradient, Scales, loss_sums, vocabulary_rows
 from dealsift.models.token_model import WEIGHTS_SCHEMA
-from dealsift.sources.storage import shared_folder, staged
-
-Scales = Sequence[np.ndarray | float]
+from dealsift.sources.storage import scratch_folder, write_table
 
 _MIN_BLOCK_ROWS = 1_000
-# A task holds a block of a table space whole, but streams through one of a matrix space.
-_MAX_BLOCK_ROWS = 250_000
 _MAX_STREAMED_ROWS = 2_000_000
 
-# The keys under which two more sums travel along with the gradient. No token has brackets.
-_BIAS_ROW, _LOSS_ROW = "(bias)", "(loss)"
-
-
-class LossAndGradient(NamedTuple):
-    """Per label the mean log loss, and its derivatives by the weights (a vector) and by the bias."""
-
-    loss: np.ndarray
-    weights: Any
-    biases: np.ndarray
-
 
 class MatrixSpace:
     """Vectors are matrices with a row per token of the vocabulary, stored label by label."""
@@ -53,7 +33,7 @@ class MatrixSpace:
         self._spark, self._count, self._labels = examples.sparkSession, example_count, label_count
         self._vocabulary, shared = vocabulary, self._spark.sparkContext.broadcast(vocabulary)
         self._blocks = task_count(self._spark, example_count, _MIN_BLOCK_ROWS, _MAX_STREAMED_ROWS)
-        to_rows = batch_function(lambda tokens: _vocabulary_rows(tokens, shared.value), "array<int>")
+        to_rows = batch_function(lambda tokens: vocabulary_rows(tokens, shared.value), "array<int>")
         numbered = examples.select("entry_id", to_rows("tokens").alias("rows"), "truth")
         self.cached = numbered.repartition(self._blocks, "entry_id").drop("entry_id").persist()
 
@@ -62,8 +42,8 @@ class MatrixSpace:
         shared, size = self._spark.sparkContext.broadcast(weights), weights.size + 2 * len(biases)
 
         def block_sums(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            parts = (_sums(batch["rows"], batch["truth"], shared.value, biases).ravel(order="F") for batch in batches)
-            return sum(parts, np.zeros(size))
+            parts = (loss_sums(batch["rows"], batch["truth"], shared.value, biases) for batch in batches)
+            return sum((part.ravel(order="F") for part in parts), np.zeros(size))
 
         try:
             total = sum_over_partitions(self.cached, self._blocks, size, block_sums)
@@ -78,7 +58,8 @@ class MatrixSpace:
 
     def inner_products(self, vectors: Sequence[np.ndarray]) -> np.ndarray:
         """All inner products, indexed by vector, vector and label."""
-        return _inner_products(vectors)
+        per_label = (np.array([vector[:, label] for vector in vectors]) for label in range(self._labels))
+        return np.dstack([rows @ rows.T for rows in per_label])
 
     def table(self, vector: np.ndarray) -> DataFrame:
         """The vector as rows of token and weights."""
@@ -86,116 +67,22 @@ class MatrixSpace:
         return self._spark.createDataFrame(rows, WEIGHTS_SCHEMA)
 
 
-class TableSpace:
-    """Vectors are tables of token and weights. A gradient leaves out the tokens that no example has.
-
-    Each result is checkpointed in the shared folder, so plans stay short and a lost executor costs one step at most.
-    """
-
-    def __init__(self, examples: DataFrame, example_count: int, label_count: int, token_count: int) -> None:
-        self._spark, self._count, self._labels = examples.sparkSession, example_count, label_count
-        self._token_parts = task_count(self._spark, token_count, _MIN_BLOCK_ROWS, _MAX_BLOCK_ROWS)
-        blocks = task_count(self._spark, example_count, _MIN_BLOCK_ROWS, _MAX_BLOCK_ROWS)
-        dealt = examples.selectExpr(f"pmod(xxhash64(entry_id), {blocks}) AS block", "tokens", "truth")
-        self.cached = dealt.repartition(blocks, "block").sortWithinPartitions("block").persist()
-        self._needs = self.cached.selectExpr("block AS needed_by", "explode(tokens) AS token").distinct().checkpoint()
-        self._blocks = blocks
-
-    def loss_and_gradient(self, weights: DataFrame, biases: np.ndarray) -> LossAndGradient:
-        """One pass over all examples."""
-
-        def block_sums(examples: pa.Table, own_weights: pa.Table) -> pa.Table:
-            vocabulary, values = (own_weights[name].combine_chunks() for name in ("token", "weights"))
-            rows = _vocabulary_rows(examples["tokens"].combine_chunks(), vocabulary)
-            sums = _sums(rows, examples["truth"].combine_chunks(), to_matrix(values, len(biases)), biases)
-            keys = pa.concat_arrays([vocabulary, pa.array([_BIAS_ROW, _LOSS_ROW])])
-            return pa.table({"token": keys, "weights": to_lists(sums)})
-
-        sent = self._needs.join(weights, "token").repartition(self._blocks, "needed_by")
-        parts = self.cached.groupBy("block").cogroup(sent.groupBy("needed_by")).applyInArrow(block_sums, WEIGHTS_SCHEMA)
-        means = aggregate(parts, ["token"], weights=vector_sum("weights", self._labels, literal(1 / self._count)))
-        # A checkpoint inherits the size estimate of its plan, and joins multiply those estimates from pass to pass.
-        # A stored table starts again from its true size.
-        with staged(self._spark, means, "gradient") as stored:
-            is_extra = stored["token"].isin(_BIAS_ROW, _LOSS_ROW)
-            extra = {key: np.array(values) for key, values in stored.where(is_extra).take(2)}
-            return LossAndGradient(extra[_LOSS_ROW], stored.where(~is_extra).checkpoint(), extra[_BIAS_ROW])
-
-    def combine(self, vectors: Sequence[DataFrame], scales: Scales) -> DataFrame:
-        """The sum of the vectors, each scaled per label."""
-        factors = literal([(np.ones(self._labels) * scale).tolist() for scale in scales])
-        scaled = self._by_token(vectors).selectExpr("*", f"{factors}[vector] AS factors")
-        total = array(f"sum(weights[{place}] * factors[{place}])" for place in range(self._labels))
-        return aggregate(scaled, ["token"], weights=total).checkpoint()
-
-    def inner_products(self, vectors: Sequence[DataFrame]) -> np.ndarray:
-        """All inner products, indexed by vector, vector and label."""
-        count, labels = len(vectors), self._labels
-
-        def partial_products(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            products = np.zeros((count, count, labels))
-            for batch in batches:
-                entries, tokens = batch["entries"].flatten(), pc.list_parent_indices(batch["entries"])
-                matrices = np.zeros((count, len(batch), labels))
-                matrices[entries.field("vector"), tokens] = to_matrix(entries.field("weights"), labels)
-                products += _inner_products(matrices)
-            return products.ravel()
-
-        per_token = aggregate(self._by_token(vectors), ["token"], entries="collect_list(struct(vector, weights))")
-        total = sum_over_partitions(per_token, self._token_parts, count * count * labels, partial_products)
-        return total.reshape(count, count, labels)
-
-    def table(self, vector: DataFrame) -> DataFrame:
-        """The vector as rows of token and weights."""
-        return vector
-
-    def _by_token(self, vectors: Sequence[DataFrame]) -> DataFrame:
-        """The rows of all the vectors, numbered by `vector` and partitioned by token."""
-        tagged = (table.selectExpr("token", "weights", f"{at} AS vector") for at, table in enumerate(vectors))
-        return reduce(DataFrame.union, tagged).repartition(self._token_parts, "token")
-
-
 WeightSpace = MatrixSpace | TableSpace
 
 
 @contextmanager
 def weight_space(
     examples: DataFrame, example_count: int, label_count: int, weights: DataFrame, max_broadcast_weights: int
-) -> Iterator[tuple[WeightSpace, Any]]:
+) -> Iterator[tuple[WeightSpace, np.ndarray]]:
     """The space that suits the vocabulary of a table of token and weights, and that table as a vector in it."""
     table = fetch_if_small(weights, max_broadcast_weights // label_count)
-    if table is not None:
-        vector = np.asfortranarray(to_matrix(table["weights"].combine_chunks(), label_count))
-        space = MatrixSpace(examples, example_count, label_count, table["token"].combine_chunks())
-    else:
-        shared_folder(examples.sparkSession)
-        vector = weights.checkpoint()
-        space = TableSpace(examples, example_count, label_count, vector.count())
-    try:
+    with ExitStack() as cleanup:
+        if table is not None:
+            vector = np.asfortranarray(to_matrix(table["weights"].combine_chunks(), label_count))
+            space = MatrixSpace(examples, example_count, label_count, table["token"].combine_chunks())
+        else:
+            folder = cleanup.enter_context(scratch_folder(examples.sparkSession, "weight-space"))
+            space = TableSpace(examples, example_count, label_count, write_table(weights, f"{folder}/start"), folder)
+            vector = space.start
+        cleanup.callback(space.cached.unpersist)
         yield space, vector
-    finally:
-        space.cached.unpersist()
-
-
-def _vocabulary_rows(token_lists: pa.Array, vocabulary: pa.Array) -> pa.Array:
-    """Per list of tokens, the places of those that are in the vocabulary."""
-    rows = pc.index_in(token_lists.flatten(), vocabulary)
-    owners = pc.list_parent_indices(token_lists).filter(rows.is_valid())
-    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(token_lists) + 1)), rows.drop_null())
-
-
-def _sums(row_lists: pa.Array, truth_lists: pa.Array, weights: np.ndarray, biases: np.ndarray) -> np.ndarray:
-    """Summed over some examples: the derivatives by each row of the weights, then by the biases, then the losses."""
-    truth, logits = to_matrix(truth_lists, len(biases)), biases + summed_weights(row_lists, weights)
-    errors = confidences(logits) - truth
-    rows, sizes = row_lists.flatten().to_numpy().astype(np.intp), row_lists.value_lengths().to_numpy()
-    sums = np.empty((len(weights) + 2, len(biases)), order="F")
-    for label, label_errors in enumerate(errors.T):
-        sums[:-2, label] = np.bincount(rows, label_errors.repeat(sizes), len(weights))
-    sums[-2], sums[-1] = errors.sum(axis=0), (np.logaddexp(0, logits) - truth * logits).sum(axis=0)
-    return sums
-
-
-def _inner_products(matrices: Sequence[np.ndarray]) -> np.ndarray:
-    per_label = (np.array([matrix[:, label] for matrix in matrices]) for label in range(matrices[0].shape[1]))
-    return np.dstack([rows @ rows.T for rows in per_label])
