@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 
 def batch_function(kernel: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[..., Column]:
-    """Turn a function of Arrow arrays into a column function that is evaluated once per row.
+    """Turn a function of Arrow arrays into a column function.
 
-    The kernels are deterministic. They are declared otherwise because Catalyst would else copy them into every
-    filter on their result and scan the text twice.
+    Add its result with `dealsift.frames.evaluate_once` wherever it may be filtered on, or Catalyst runs it twice.
     """
-    return F.arrow_udf(kernel, result_type).asNondeterministic()
+    return F.arrow_udf(kernel, result_type)
 
 
 def to_matrix(lists: pa.Array, width: int) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from dealsift.functions.arrow import batch_function
 from dealsift.taxonomy import TECHNOLOGY_KEYWORDS
 
-# Rules are hand-kept settings that every task receives; a table beyond this size is taken for a mistake.
+# Rules are hand-kept settings that every task receives; by default, a table beyond this size is taken for a mistake.
 MAX_RULES = 100_000
 
 _KEYWORDS_PER_PATTERN = 200
@@ -43,11 +43,11 @@ class KeywordRules:
     rules: tuple[Rule, ...]
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> KeywordRules:
+    def from_table(cls, table: DataFrame, max_rules: int = MAX_RULES) -> KeywordRules:
         """Load a table of rule_id, kind, category and keyword; a lower rule_id goes first."""
-        rows = table.selectExpr("bigint(rule_id)", *Rule._fields).take(MAX_RULES + 1)
-        if len(rows) > MAX_RULES:
-            raise ValueError(f"The rule table has more than {MAX_RULES} rows")
+        rows = table.selectExpr("bigint(rule_id)", *Rule._fields).take(max_rules + 1)
+        if len(rows) > max_rules:
+            raise ValueError(f"The rule table has more than {max_rules} rows; raise max_rules if that is intended")
         return cls(tuple(Rule(*row[1:]) for row in sorted(rows)))
 
     @classmethod

@@ -1,4 +1,4 @@
-"""White space, words and tokens, with the same Unicode rules everywhere in the library."""
+"""White space and words, with the same Unicode rules everywhere in the library."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from dealsift.functions.sql import literal
 _WHITE_SPACE = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
 SPACE = f"[{_WHITE_SPACE}]"
 NON_SPACE = f"[^{_WHITE_SPACE}]"
-_TOKEN = r"[\p{L}\p{N}]+"
 
 # The description models are defined on a text's first 512 tokens.
 MAX_TOKENS = 512
@@ -35,12 +34,6 @@ def word_count(text: str) -> str:
     return f"regexp_count({text}, {literal(f'{NON_SPACE}+')})"
 
 
-def tokens(text: str, limit: int | None = None) -> str:
-    """The runs of letters and numbers in the lower-cased text: all, or the first `limit`."""
-    found = f"regexp_extract_all(lower({text}), {literal(_TOKEN)}, 0)"
-    return found if limit is None else f"slice({found}, 1, {limit})"
-
-
 def shortened(text: str, width: int) -> str:
     """The text for display: unchanged if it fits, else its first `width` code points and three dots."""
     return f"if(length({text}) > {width}, concat(left({text}, {width}), '...'), {text})"

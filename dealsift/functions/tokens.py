@@ -1,7 +1,7 @@
-"""Tokens of a batch of texts as numbers, for the models that score inside Arrow tasks.
+"""The tokens of a text: the runs of letters and numbers in its lower-cased form.
 
-The tokens are those of `dealsift.functions.text.tokens`. Here each distinct word of a batch is analysed only once,
-which makes scoring twice as fast as extracting, exploding and joining every token.
+This is the only tokeniser for training, scoring and reports; the JVM's Unicode tables differ from Python's, so a
+second one in SQL would disagree on new letters. Each distinct word of an Arrow batch is analysed only once.
 """
 
 from __future__ import annotations
@@ -12,12 +12,24 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+
+from dealsift.functions.arrow import batch_function
 
 _TOKEN = re.compile(r"[^\W_]+")
 
 
+def tokens(text: Column | str, limit: int | None = None) -> Column:
+    """The array of a text's tokens: all, or the first `limit`. Null has none."""
+
+    def token_lists(texts: pa.Array) -> pa.Array:
+        return token_numbers(texts, lambda found: found, limit)
+
+    return batch_function(token_lists, "array<string>")(text)
+
+
 def token_numbers(texts: pa.Array, number: Callable[[pa.Array], pa.Array], limit: int | None) -> pa.Array:
-    """Per text, the numbers of its first `limit` tokens (None for all); `number` maps tokens to int32 values."""
+    """Per text, the numbers of its first `limit` tokens (None for all); `number` maps an array of tokens to them."""
     words = pc.ascii_split_whitespace(texts.fill_null(""))
     coded = words.flatten().dictionary_encode()
     distinct_words = coded.dictionary.to_numpy(zero_copy_only=False)

@@ -105,7 +105,7 @@ def descend(
 
 
 def _tokenised(examples: DataFrame, model: TokenModel) -> DataFrame:
-    return examples.selectExpr("entry_id", f"{model.counted_tokens('description')} AS tokens", "truth")
+    return examples.select("entry_id", model.counted_tokens("description").alias("tokens"), "truth")
 
 
 class _Point(NamedTuple):

@@ -2,7 +2,8 @@
 
 The examples are dealt at random into shards. In an epoch each shard runs mini-batch AdaGrad from the common
 parameters, and the results are averaged: the iterative parameter mixing of McDonald, Hall and Mann (2010). Shards and
-their order follow from the keys and the seed alone, so a task that is run again, or another cluster, learns the same.
+their order follow from the keys, the seed and the number of shards alone. So a task that is run again, or another
+cluster with other settings, learns the same.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from dealsift.operators.splitting import SEED, Split
 
 # AdaGrad starts from this sum of squared gradients, which keeps the first steps on rare tokens small.
 _INITIAL_SQUARES = 0.01
+# A shard is streamed, and its examples are reshuffled in each epoch within blocks of about this many.
+_SHUFFLED_TOGETHER = 10_000
 
 
 @dataclass(frozen=True)
@@ -88,10 +91,12 @@ class Epoch:
 
 
 @contextmanager
-def training_set(split: Split, key: str, text: str, labels: Sequence[str], network: Network) -> Iterator[TrainingSet]:
+def training_set(
+    split: Split, key: str, text: str, labels: Sequence[str], network: Network, shard_count: int = 0
+) -> Iterator[TrainingSet]:
     """Encode the labelled rows once and keep them cached during the block. Only the encoded form is shuffled."""
-    # Both the number of shards and their size grow with the root of the data: 7 for 10,000 rows, 6,250 for ten billion.
-    shard_count = max(math.ceil(math.sqrt(split.train_rows) / 16), 1)
+    # By default, the shards' number and size both grow with the root of the data: 7 for 10,000 rows, 6,250 for 10**10.
+    shard_count = shard_count or max(math.ceil(math.sqrt(split.train_rows) / 16), 1)
     encoded = split.rows.where("split != 'unlabelled'").withColumn(
         "inputs", batch_function(network.encode, "array<int>")(quoted(text))
     )
@@ -111,9 +116,10 @@ def train_epochs(data: TrainingSet, model: NetworkModel, settings: TrainingSetti
         if data.train_rows:
             model = replace(model, parameters=_mixed_parameters(data, model, settings, number))
         scored = model.with_logits(data.shards.where("split = 'validation'"), "inputs", encoded=True)
-        counts = metrics.with_label_metrics(metrics.confusion_counts(scored, [], data.labels))
-        rows = with_overall(counts, **metrics.MACRO_METRICS).drop("all_right").take(len(data.labels))
-        overall = {name: rows[0][name] if rows else 0 for name in metrics.MACRO_METRICS}
+        counts = metrics.confusion_counts(scored, [], data.labels, label_log_loss=metrics.LOG_LOSS)
+        measures = {**metrics.MACRO_METRICS, "log_loss": "avg(label_log_loss)"}
+        rows = with_overall(metrics.with_label_metrics(counts), **measures).drop("all_right").take(len(data.labels))
+        overall = {name: rows[0][name] if rows else 0 for name in measures}
         per_label = [{name: value for name, value in row.asDict().items() if name not in overall} for row in rows]
         yield Epoch(number, model, overall, sorted(per_label, key=lambda line: data.labels.index(line["label"])))
 
@@ -166,8 +172,22 @@ class _ShardPass:
 
     def _mini_batches(self, batches: Iterator[pa.RecordBatch], labels: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
         random, size = np.random.default_rng([self.settings.seed, self.epoch]), self.settings.batch_size
-        for batch in batches:
-            shuffled = batch.take(random.permutation(len(batch)))
+        for block in _in_blocks(batches, size * math.ceil(_SHUFFLED_TOGETHER / size)):
+            shuffled = block.take(random.permutation(len(block)))
             inputs, truth = shuffled["inputs"], to_matrix(shuffled["truth"], labels).astype(np.float32)
-            for first in range(0, len(batch), size):
+            for first in range(0, len(block), size):
                 yield inputs[first : first + size], truth[first : first + size]
+
+
+def _in_blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in blocks of `size` and a last shorter one, however the session cuts its Arrow batches."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += len(batch)
+        while rows >= size:
+            joined = pa.concat_batches(held)
+            yield joined[:size]
+            held, rows = [joined[size:]], rows - size
+    if rows:
+        yield pa.concat_batches(held)

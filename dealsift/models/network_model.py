@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from dealsift.frames import evaluate_once
 from dealsift.functions.arrow import batch_function, to_lists
 from dealsift.functions.sql import quoted
 from dealsift.models.networks import ARCHITECTURES, Network, Parameters
@@ -47,7 +48,7 @@ class NetworkModel:
         def network_logits(column: pa.Array) -> pa.Array:
             return to_lists(network.logits(shared.value, column if encoded else network.encode(column)))
 
-        return frame.withColumn("logits", batch_function(network_logits, "array<double>")(quoted(text)))
+        return evaluate_once(frame, logits=batch_function(network_logits, "array<double>")(quoted(text)))
 
     def write(self, spark: SparkSession, folder: str) -> dict[str, Any]:
         """Write the parameters and return the architecture with its text settings."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import replace
 from typing import Any
 
@@ -20,9 +20,6 @@ from dealsift.taxonomy import TICK_GROUPS
 
 CARD_FILE = "model.json"
 
-# The most rows of the model table that are ever compared in one go.
-MAX_REGISTERED_MODELS = 256
-
 _MODEL_TYPES = {model_type.kind: model_type for model_type in (TokenModel, NetworkModel)}
 
 
@@ -63,23 +60,28 @@ def load_model(spark: SparkSession, path: str) -> LabelModel:
     return model_type.read(spark, card["folder"], card["name"], tuple(card["labels"]), card["settings"])
 
 
-def registered_models(spark: SparkSession, data_dir: str, newest: int | None = None) -> dict[int, TokenModel]:
-    """The models of a data folder by model_id, highest first: all of them, or the `newest` few."""
-    rows = load_table(spark, data_dir, "saved_models").orderBy(F.desc("model_id"))
-    rows = rows.take(newest or MAX_REGISTERED_MODELS + 1)
-    if len(rows) > MAX_REGISTERED_MODELS:
-        raise ValueError(f"There are more than {MAX_REGISTERED_MODELS} saved models; ask for the newest few")
-    weights = load_table(spark, data_dir, "model_weights")
-    return {
-        row.model_id: TokenModel(
-            name=row.model_name,
-            labels=tuple(row.label_names),
-            biases=tuple(row.biases),
-            weights=weights.where(f"model_id = {row.model_id}").drop("model_id"),
-            path=row.model_path,
-        )
-        for row in rows
-    }
+def registered_models(spark: SparkSession, data_dir: str, newest: int) -> dict[int, TokenModel]:
+    """The `newest` few models of a data folder by model_id, highest first."""
+    return next(model_groups(spark, data_dir, newest), {})
+
+
+def model_groups(spark: SparkSession, data_dir: str, size: int) -> Iterator[dict[int, TokenModel]]:
+    """All models of a data folder by model_id, highest first, fetched `size` at a time."""
+    remaining, weights = (load_table(spark, data_dir, name) for name in ("saved_models", "model_weights"))
+    while rows := remaining.orderBy(F.desc("model_id")).take(size):
+        yield {
+            row.model_id: TokenModel(
+                name=row.model_name,
+                labels=tuple(row.label_names),
+                biases=tuple(row.biases),
+                weights=weights.where(f"model_id = {row.model_id}").drop("model_id"),
+                path=row.model_path,
+            )
+            for row in rows
+        }
+        if len(rows) < size:
+            return
+        remaining = remaining.where(f"model_id < {rows[-1].model_id}")
 
 
 def current_model(spark: SparkSession, data_dir: str) -> TokenModel:

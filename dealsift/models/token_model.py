@@ -11,13 +11,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dealsift.frames import aggregate, fetch_if_small, with_expressions
-from dealsift.functions import text as text_functions
+from dealsift.frames import aggregate, evaluate_once, fetch_if_small, with_expressions
 from dealsift.functions.arrow import batch_function, to_lists, to_matrix
 from dealsift.functions.numeric import vector_sum
 from dealsift.functions.sql import array, literal, quoted
-from dealsift.functions.tokens import summed_weights, token_numbers, without_repeats
+from dealsift.functions.text import MAX_TOKENS
+from dealsift.functions.tokens import summed_weights, token_numbers, tokens, without_repeats
 from dealsift.models.base import MAX_BROADCAST_WEIGHTS
 from dealsift.operators.salting import salted_join
 
@@ -39,19 +40,25 @@ class TokenModel:
     weights: DataFrame
     path: str = ""
     count_repeats: bool = True
-    max_tokens: int | None = text_functions.MAX_TOKENS
+    max_tokens: int | None = MAX_TOKENS
     max_broadcast_weights: int = MAX_BROADCAST_WEIGHTS
 
     def with_logits(self, frame: DataFrame, text: str) -> DataFrame:
         """Add `logits`: in place if the weights are small enough to broadcast, else by a join with their table."""
         if self._broadcast_scorer is not None:
-            return frame.withColumn("logits", self._broadcast_scorer(quoted(text)))
+            return evaluate_once(frame, logits=self._broadcast_scorer(quoted(text)))
         return self._with_joined_logits(frame, quoted(text))
 
-    def counted_tokens(self, text: str) -> str:
-        """SQL for the array of a text's tokens that count towards its logits."""
-        found = text_functions.tokens(text, self.max_tokens)
-        return found if self.count_repeats else f"array_distinct({found})"
+    def counted_tokens(self, text: str) -> Column:
+        """The array of a text's tokens that count towards its logits."""
+        found = tokens(text, self.max_tokens)
+        return found if self.count_repeats else F.array_distinct(found)
+
+    def with_weights(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """The rows whose `token` is known, with its `weights`: by a broadcast within the bound, else a salted join."""
+        if self._broadcast_scorer is not None:
+            return rows.join(F.broadcast(self.weights), "token")
+        return salted_join(rows, self.weights, "token", spread_by=spread_by)
 
     def in_label_order(self, labels: Sequence[str]) -> TokenModel:
         """The same model with its labels, matched by name, in the given order."""
@@ -86,7 +93,7 @@ class TokenModel:
         def token_logits(texts: pa.Array) -> pa.Array:
             vocabulary, weights = shared.value
             rows = token_numbers(
-                texts, lambda tokens: pc.index_in(tokens, vocabulary).fill_null(len(vocabulary)), max_tokens
+                texts, lambda found: pc.index_in(found, vocabulary).fill_null(len(vocabulary)), max_tokens
             )
             return to_lists(biases + summed_weights(rows if count_repeats else without_repeats(rows), weights))
 
@@ -95,12 +102,9 @@ class TokenModel:
     def _with_joined_logits(self, frame: DataFrame, text: str) -> DataFrame:
         keyed = frame.selectExpr("*", f"unhex(sha2({text}, 256)) AS _text_key")
         texts = keyed.selectExpr("_text_key", f"{text} AS text").dropDuplicates(["_text_key"])
-        tokens = texts.selectExpr("_text_key", f"explode({self.counted_tokens('text')}) AS token")
-        sums = aggregate(
-            salted_join(tokens, self.weights, "token", spread_by="_text_key"),
-            ["_text_key"],
-            _sums=vector_sum("weights", len(self.labels)),
-        )
+        uses = texts.select("_text_key", F.explode(self.counted_tokens("text")).alias("token"))
+        weighted = self.with_weights(uses, "_text_key")
+        sums = aggregate(weighted, ["_text_key"], _sums=vector_sum("weights", len(self.labels)))
         logits = array(f"{literal(bias)} + coalesce(_sums[{place}], 0D)" for place, bias in enumerate(self.biases))
         scored = with_expressions(salted_join(keyed, sums, "_text_key", "left"), {"logits": logits})
         return scored.drop("_text_key", "_sums")

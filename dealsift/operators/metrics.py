@@ -27,6 +27,9 @@ MACRO_METRICS = {
     "exact_match_accuracy": "max(all_right) / max(tp + fp + fn + tn)",
 }
 
+# The mean binary cross-entropy over the rows of `label_cells`, in a form that cannot overflow.
+LOG_LOSS = "avg(greatest(logit, 0) + log1p(exp(-abs(logit))) - if(is_true, logit, 0))"
+
 # Macro F1 values are compared at this many decimals, so that the order of summing cannot break a tie.
 COMPARED_DECIMALS = 9
 
@@ -52,8 +55,11 @@ def label_cells(scored: DataFrame, *carried: str) -> DataFrame:
     return cells.selectExpr(*carried, "place", "double(logit) AS logit", "truth[place] = 1 AS is_true")
 
 
-def confusion_counts(scored: DataFrame, keys: Sequence[str], labels: Sequence[str]) -> DataFrame:
-    """Per group and label: tp, fp, fn, tn, and `all_right`, the examples with every label right. One shuffle."""
+def confusion_counts(scored: DataFrame, keys: Sequence[str], labels: Sequence[str], **more: str) -> DataFrame:
+    """Per group and label: tp, fp, fn, tn, and `all_right`, the examples with every label right. One shuffle.
+
+    `more` names further aggregates over the rows of `label_cells`, such as `LOG_LOSS`.
+    """
     all_right = " AND ".join(f"int(logits[{place}] > 0) = truth[{place}]" for place in range(len(labels)))
     counts = aggregate(
         label_cells(scored.selectExpr("*", f"{all_right} AS is_all_right"), *keys, "is_all_right"),
@@ -63,8 +69,9 @@ def confusion_counts(scored: DataFrame, keys: Sequence[str], labels: Sequence[st
         fn="count_if(logit <= 0 AND is_true)",
         tn="count_if(logit <= 0 AND NOT is_true)",
         all_right="count_if(is_all_right)",
+        **more,
     )
-    return counts.selectExpr(*keys, f"{literal(labels)}[place] AS label", "tp", "fp", "fn", "tn", "all_right")
+    return counts.selectExpr(*keys, f"{literal(labels)}[place] AS label", "tp", "fp", "fn", "tn", "all_right", *more)
 
 
 def with_label_metrics(counts: DataFrame) -> DataFrame:

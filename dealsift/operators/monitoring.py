@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealsift.frames import aggregate, report_frame, with_overall
+from dealsift.frames import aggregate, evaluate_once, report_frame, with_overall
 from dealsift.functions.dates import period_start
 from dealsift.functions.numeric import sigmoid
-from dealsift.functions.sql import array, literal
+from dealsift.functions.sql import literal
 from dealsift.models.token_model import TokenModel, side_by_side
 from dealsift.operators import metrics
 from dealsift.operators.predictions import label_rows, label_tallies, predict
-from dealsift.operators.tracker_reports import label_distribution
+from dealsift.operators.tracker_reports import SKETCHES_PER_MERGE, label_distribution
 from dealsift.taxonomy import LABELS
 
 CHANGE_IMPACT_SCHEMA = (
@@ -27,14 +28,19 @@ _COMPARISON_SCHEMA = (
 
 
 def confidence_quantiles(
-    scored: DataFrame, labels: Sequence[str], percents: Sequence[int] = (5, 25, 50, 75, 95), accuracy: int = 500
+    scored: DataFrame, labels: Sequence[str], percents: Sequence[int] = (5, 25, 50, 75, 95), size: int = 2000
 ) -> DataFrame:
-    """Per label, quantiles of its confidences from a mergeable sketch, off by at most 1/accuracy of the rows."""
-    sketches = aggregate(
-        label_rows(scored, labels),
-        ["label"],
-        scored="count(*)",
-        quantiles=f"percentile_approx(confidence, {literal([percent / 100 for percent in percents])}, {accuracy})",
+    """Per label, quantiles of its confidences from KLL sketches, which are off by about 3 / `size` of the rows.
+
+    The tasks' sketches are merged in two levels, so that no task has to take all those of a label.
+    """
+    cells = label_rows(scored, labels).selectExpr("*", f"spark_partition_id() DIV {SKETCHES_PER_MERGE} AS merge_group")
+    parts = aggregate(cells, ["label", "merge_group"], sketch=f"kll_sketch_agg_double(confidence, {size})")
+    merged = "reduce(slice(parts, 2, size(parts)), parts[0], (one, other) -> kll_sketch_merge_double(one, other))"
+    sketches = evaluate_once(aggregate(parts, ["label"], parts="collect_list(sketch)"), sketch=merged).selectExpr(
+        "label",
+        "kll_sketch_get_n_double(sketch) AS scored",
+        f"kll_sketch_get_quantile_double(sketch, {literal([percent / 100 for percent in percents])}) AS quantiles",
     )
     return sketches.selectExpr("label", "scored", "posexplode(quantiles) AS (place, confidence)").selectExpr(
         "label", f"{literal(percents)}[place] AS quantile_pct", "scored", "confidence"
@@ -73,17 +79,21 @@ def change_impact(descriptions: DataFrame, current: TokenModel, previous: TokenM
     return counts.selectExpr(f"{literal(labels)}[place] AS label", "* EXCEPT (place)")
 
 
-def compare_models(examples: DataFrame, models: Mapping[int, TokenModel], labels: Sequence[str] = LABELS) -> DataFrame:
-    """The macro metrics of every model on the same examples, and which is best. The texts are read once."""
-    if not models:
+def compare_models(
+    examples: DataFrame, groups: Iterable[Mapping[int, TokenModel]], labels: Sequence[str] = LABELS
+) -> DataFrame:
+    """The macro metrics of every model on the same examples, and which is best. The texts are read once per group."""
+
+    def scored_by(models: Mapping[int, TokenModel]) -> DataFrame:
+        scored = side_by_side(list(models.values()), labels).with_logits(examples, "description")
+        per_model = scored.selectExpr("truth", "logits", f"posexplode({literal(list(models))}) AS (place, model_id)")
+        own_logits = f"slice(logits, place * {len(labels)} + 1, {len(labels)})"
+        return evaluate_once(per_model, logits=own_logits).selectExpr("bigint(model_id)", "truth", "logits")
+
+    scored = [scored_by(models) for models in groups]
+    if not scored:
         return report_frame(examples.sparkSession, [], _COMPARISON_SCHEMA)
-    size = len(labels)
-    per_model = array(
-        f"named_struct('model_id', {model_id}L, 'logits', slice(logits, {place * size + 1}, {size}))"
-        for place, model_id in enumerate(models)
-    )
-    scored = side_by_side(list(models.values()), labels).with_logits(examples, "description")
-    counts = metrics.confusion_counts(scored.selectExpr("truth", f"inline({per_model})"), ["model_id"], labels)
+    counts = metrics.confusion_counts(reduce(DataFrame.union, scored), ["model_id"], labels)
     ranked = with_overall(metrics.macro_metrics(counts, ["model_id"]), best_id=metrics.best_by_macro_f1("model_id"))
     return ranked.selectExpr("* EXCEPT (best_id)", "model_id = best_id AS is_best")
 

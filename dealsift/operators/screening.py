@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from dealsift.frames import evaluate_once
 from dealsift.functions.keywords import KeywordRules
 from dealsift.functions.sql import literal, quoted
 from dealsift.functions.verdicts import NOT_APPLICABLE
@@ -55,7 +56,7 @@ def triage_by_keywords(articles: DataFrame, rules: KeywordRules) -> DataFrame:
 def _screened(articles: DataFrame, text: str, rules: KeywordRules) -> DataFrame:
     """Add `_found`, `_failed_step` and `_technologies`; the last is computed only if it is used."""
     steps = rules.first_categories(["topic", "news", "exclude"], text)
-    found = articles.withColumns({"_found": steps, "_technologies": rules.categories("tech", text)})
+    found = evaluate_once(articles.withColumn("_technologies", rules.categories("tech", text)), _found=steps)
     return found.selectExpr(
         "*",
         f"""CASE WHEN {triage.is_too_short(text)} THEN 0

@@ -13,8 +13,9 @@ from dealsift.functions.dates import period_start
 from dealsift.functions.keywords import KeywordRules
 from dealsift.functions.numeric import ratio_or_zero, rounded_ratio, vector_sum
 from dealsift.functions.sql import array, literal, struct
+from dealsift.functions.tokens import tokens
 
-_SKETCHES_PER_MERGE = 500
+SKETCHES_PER_MERGE = 500
 
 
 def label_distribution(examples: DataFrame, labels: Sequence[str] = taxonomy.LABELS) -> DataFrame:
@@ -96,7 +97,7 @@ def description_classes(frame: DataFrame) -> DataFrame:
 
 def model_tokens(examples: DataFrame, max_tokens: int = text.MAX_TOKENS) -> DataFrame:
     """Per example, the tokens that a model gets to see, how many there are in all, and whether any are lost."""
-    return examples.selectExpr("entry_id", f"{text.tokens('description')} AS found").selectExpr(
+    return examples.select("entry_id", tokens("description").alias("found")).selectExpr(
         "entry_id",
         f"slice(found, 1, {max_tokens}) AS tokens",
         "size(found) AS token_count",
@@ -148,7 +149,7 @@ def distinct_field_values(tracker: DataFrame, precision: int = 14) -> DataFrame:
     """
     columns = {label: taxonomy.LABEL_COLUMNS[label] for label in taxonomy.TYPED_LABELS}
     values = tracker.selectExpr(
-        f"spark_partition_id() DIV {_SKETCHES_PER_MERGE} AS merge_group",
+        f"spark_partition_id() DIV {SKETCHES_PER_MERGE} AS merge_group",
         *(f"{cells.comparable(column)} AS {column}" for column in columns.values()),
     )
     sketches = {column: f"hll_sketch_agg({column}, {precision})" for column in columns.values()}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealsift.models.store import current_model, registered_models
+from dealsift.models.store import current_model, model_groups
 from dealsift.operators import metrics, monitoring, thresholds
 from dealsift.operators.predictions import predict
 from dealsift.plans.inputs import load_examples
@@ -12,6 +12,7 @@ from dealsift.sources.tables import load_table
 from dealsift.taxonomy import LABELS
 
 _CHECKPOINT = ("run_id", "epoch")
+_MODELS_PER_PASS = 32
 
 
 def label_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """All saved models compared on the whole tracker."""
-    return monitoring.compare_models(load_examples(spark, data_dir), registered_models(spark, data_dir))
+    return monitoring.compare_models(load_examples(spark, data_dir), model_groups(spark, data_dir, _MODELS_PER_PASS))
 
 
 def tracker_gap_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

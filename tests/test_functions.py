@@ -10,11 +10,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from dealsift.functions import cells, keywords, text
+from dealsift.functions import cells, text
 from dealsift.functions.keywords import KeywordRules, Rule
 from dealsift.functions.numeric import rounded_ratio, sigmoid
 from dealsift.functions.sql import literal, quoted
-from dealsift.functions.tokens import summed_weights, token_numbers, without_repeats
+from dealsift.functions.tokens import summed_weights, token_numbers, tokens, without_repeats
 from dealsift.operators.triage import is_too_short
 from tests.awkward_tables import prose
 from tests.helpers import frame_of, in_order, plain_tokens, texts_frame
@@ -27,7 +27,7 @@ def test_white_space_functions_agree_with_python(spark):
     assert in_order(frame, text.strip("text")) == [value.strip() for value in TEXTS]
     assert in_order(frame, text.single_spaced("text")) == [" ".join(value.split()) for value in TEXTS]
     assert in_order(frame, text.word_count("text")) == [len(value.split()) for value in TEXTS]
-    assert in_order(frame, text.tokens("text", 9)) == [plain_tokens(value, 9) for value in TEXTS]
+    assert in_order(frame.withColumn("found", tokens("text", 9)), "found") == [plain_tokens(value, 9) for value in TEXTS]
 
 
 def test_literals_and_names_survive_any_characters(spark):
@@ -72,8 +72,8 @@ def test_sigmoid_saturates(spark):
 def test_batch_tokens_agree_with_python(texts, limit):
     vocabulary = {}
 
-    def number(tokens):
-        return pa.array([vocabulary.setdefault(token, len(vocabulary)) for token in tokens.to_pylist()], pa.int32())
+    def number(found):
+        return pa.array([vocabulary.setdefault(token, len(vocabulary)) for token in found.to_pylist()], pa.int32())
 
     numbers = token_numbers(pa.array(["sliced off", *texts], pa.string())[1:], number, limit)
     expected = [[vocabulary[token] for token in plain_tokens(value, limit)] for value in texts]
@@ -111,8 +111,8 @@ def test_no_rules_match_nothing(spark):
     assert in_order(frame.withColumn("found", rules.first_categories(["topic"], "text")), "found.topic") == [None, None]
 
 
-def test_an_oversized_rule_table_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(keywords, "MAX_RULES", 3)
+def test_an_oversized_rule_table_is_refused(spark):
     table = spark.range(4).selectExpr("id AS rule_id", "'tech' AS kind", "'a' AS category", "'b' AS keyword")
     with pytest.raises(ValueError, match="more than 3"):
-        KeywordRules.from_table(table)
+        KeywordRules.from_table(table, max_rules=3)
+    assert len(KeywordRules.from_table(table, max_rules=4).rules) == 4

@@ -16,6 +16,7 @@ from dealsift.plans.definitions import definition, with_definitions
 from dealsift.plans.inputs import load_examples
 from dealsift.plans.prediction.queries import label_scores
 from dealsift.plans.training import queries
+from dealsift.session import session_settings
 from dealsift.sources.tables import table_path
 from dealsift.sources.versions import Versions
 from dealsift.taxonomy import LABELS, TICK_GROUPS, TOPICS
@@ -66,6 +67,8 @@ def test_the_best_epoch_is_saved_with_its_record(spark, awkward_dir, tmp_path):
     held_out = validation_rows(rows)
     assert best == scores.index(max(scores)) + 1
     assert macro_f1([row.predicted for row in held_out], [row.truth for row in held_out]) == pytest.approx(max(scores))
+    likelihoods = [np.abs(1 - np.array(row.truth) - row.confidences) for row in held_out]
+    assert card["training"]["epochs"][best - 1]["log_loss"] == pytest.approx(-np.log(likelihoods).mean())
     assert set(Versions(spark, f"{tmp_path}/checkpoints").folders) == {best, 3 if best == 4 else 4}
     assert [line["label"] for line in card["training"]["epochs"][0]["labels"]] == card["labels"] == list(LABELS)
     assert card["tick_groups"] == {group: list(ticks) for group, ticks in TICK_GROUPS.items()}
@@ -81,6 +84,8 @@ def test_the_recorded_metrics_are_consistent(spark, small_dir):
     scores = {epoch: np.mean([row.label_f1 for row in rows if row.epoch == epoch]) for epoch in (1, 2, 3)}
     assert [row.macro_f1 for row in rows] == pytest.approx([scores[row.epoch] for row in rows])
     assert {row.epoch for row in rows if row.is_best} == {max(scores, key=scores.get)}
+    losses = {epoch: np.mean([row.label_log_loss for row in rows if row.epoch == epoch]) for epoch in (1, 2, 3)}
+    assert [row.log_loss for row in rows] == pytest.approx([losses[row.epoch] for row in rows])
 
 
 def test_training_does_not_depend_on_the_layout_of_the_input(spark, data_dir, tmp_path):
@@ -92,6 +97,17 @@ def test_training_does_not_depend_on_the_layout_of_the_input(spark, data_dir, tm
     assert np.array_equal(first["weights"], second["weights"])
 
 
+def test_the_shard_count_shapes_the_model_and_the_arrow_batch_size_does_not(spark, data_dir, tmp_path):
+    def weights(shards, batch_rows):
+        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+            task, settings = training.LearningTask(shards=shards), TrainingSettings(epochs=1)
+            trained = training.train_classifier(load_examples(spark, data_dir), str(tmp_path), task, settings)
+        return trained.model.parameters["weights"]
+
+    assert np.array_equal(usual := weights(1, 10_000), weights(1, 100))
+    assert not np.array_equal(usual, weights(3, 10_000))
+
+
 def test_gradients_match_finite_differences():
     network, random = HashedLinear(8), np.random.default_rng(0)
     untrained = network.initial_parameters(np.zeros(2))
