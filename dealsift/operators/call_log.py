@@ -59,12 +59,12 @@ def standing_answers(calls: DataFrame, earliest: bool = False) -> DataFrame:
 def standing_verdicts(calls: DataFrame) -> DataFrame:
     """article_id, relevant and topic_category by each article's latest evaluation; both are 'Error' if it failed.
 
-    This is a single aggregation, so it also runs on a stream of calls.
+    `call` is that evaluation's time and id, by which it compares with the article's other calls.
     """
     parsed = with_verdict(calls.where("stage = 'evaluation'"), "reply_text")
     outcome = {name: f"if(error_text IS NULL, {name}, 'Error')" for name in ("relevant", "topic_category")}
-    latest = aggregate(parsed, ["article_id"], outcome=f"max_by({struct(outcome)}, struct(called_at, call_id))")
-    return latest.select("article_id", "outcome.*")
+    latest = aggregate(parsed, ["article_id"], last=f"max({struct({'call': 'struct(called_at, call_id)', **outcome})})")
+    return latest.select("article_id", *(f"last.{name}" for name in [*outcome, "call"]))
 
 
 def verdict_issues(calls: DataFrame) -> DataFrame:

@@ -17,8 +17,11 @@ from pyspark.sql.types import StructType
 
 from dealsift.frames import latest_per_key
 from dealsift.sources import storage
+from dealsift.sources.lookups import write_by_key
 
 COMPLETE_MARKER = "_COMPLETE"
+# Stored tables depend on this number: it tells which parts a merged folder holds.
+_MERGE_FACTOR = 8
 _FOLDER_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 
 
@@ -79,7 +82,10 @@ class _StoredTable:
     def _write(self, frame: DataFrame, number: int | None) -> None:
         self._schema = frame.schema
         with self.parts.new(number) as folder:
-            frame.write.parquet(folder)
+            self._write_files(frame, folder)
+
+    def _write_files(self, frame: DataFrame, folder: str) -> None:
+        frame.write.parquet(folder)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if folders:
@@ -90,20 +96,59 @@ class _StoredTable:
 
 
 class AppendTable(_StoredTable):
-    """A table that grows by whole parts."""
+    """A table that grows by whole parts. With a `key`, it is laid out for `dealsift.sources.lookups.look_up`.
+
+    Every 8 parts are merged into one folder, every 8 of those into a larger one, and so on. So a reader opens at most
+    7 folders per tier, and a row is rewritten once per tier. What this object wrote and has since merged is removed at
+    the next merge, which gives readers time to finish.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None, key: str | None = None) -> None:
+        super().__init__(spark, root, schema)
+        self._merged, self._key = Versions(spark, f"{root}/merged"), key
 
     def append(self, frame: DataFrame, number: int | None = None) -> None:
         """Add the rows as part `number`, by default the next."""
         self._write(frame, number)
+        number = self.parts.last_number
+        if number % _MERGE_FACTOR == 0:
+            in_use = self._folders_after(0)
+            with self._merged.new(number) as folder:
+                self._write_files(self._merge(self._read(self._folders_after(number - _span(number)))), folder)
+            for versions in (self.parts, self._merged):
+                versions.keep_only(number, *(kept for kept, path in versions.folders.items() if path in in_use))
 
     def read(self) -> DataFrame:
         """The rows of all complete parts."""
-        return self._read(list(self.parts.folders.values()))
+        return self._read(self._folders_after(0))
 
     def read_last_part(self) -> DataFrame:
         """The rows that were added last."""
         return self._read([self.parts.latest] if self.parts.latest else [])
 
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _write_files(self, frame: DataFrame, folder: str) -> None:
+        if self._key:
+            write_by_key(frame, folder, self._key)
+        else:
+            frame.write.parquet(folder)
+
+    def _folders_after(self, first: int) -> list[str]:
+        """The fewest folders that hold the parts with higher numbers, newest first."""
+        number, folders = self.parts.last_number, []
+        while number > first:
+            is_merged = number in self._merged.folders
+            folders.append((self._merged if is_merged else self.parts).folders.get(number))
+            number -= _span(number) if is_merged else 1
+        return [folder for folder in folders if folder]
+
+
+def _span(number: int) -> int:
+    """How many parts the merged folder with this number holds: those of the highest tier that ends there."""
+    return 1 if number % _MERGE_FACTOR else _MERGE_FACTOR * _span(number // _MERGE_FACTOR)
+
 
 class SnapshotTable(_StoredTable):
     """A table that is replaced as a whole, such as running counts."""
@@ -119,43 +164,35 @@ class SnapshotTable(_StoredTable):
         return self._read([self.parts.latest] if self.parts.latest else [])
 
 
-class UpsertTable(_StoredTable):
+class UpsertTable(AppendTable):
     """A table with one current row per key: the greatest by the `order` columns, then the one stored last.
 
     Without `order`, a batch may hold each key only once.
 
-    An upsert writes only its own rows, so its cost does not grow with the table; reading picks the winners. After
-    `compact_every` upserts they are written out together, which keeps the number of parts to read small.
+    An upsert appends only its own rows, so its cost does not grow with the table. Reading picks the winners, and
+    merging keeps only them.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, key: str, order: Sequence[str] = (), compact_every: int = 16
+        self, spark: SparkSession, root: str, key: str, order: Sequence[str] = (), schema: StructType | None = None
     ) -> None:
-        super().__init__(spark, f"{root}/changes")
-        self._compacted = Versions(spark, f"{root}/compacted")
-        self._key, self._order, self._compact_every = key, order, compact_every
+        super().__init__(spark, f"{root}/changes", schema and StructType([*schema]).add("_part_no", "integer"))
+        self._row_key, self._order = key, order
 
     def upsert(self, frame: DataFrame) -> None:
         """Apply a batch of rows. Applying the same batch again changes nothing."""
-        number = self.parts.last_number + 1
-        self._write(frame.selectExpr("*", f"{number} AS _part_no"), number)
-        previous = self._compacted.last_number
-        if number - previous >= self._compact_every:
-            with self._compacted.new(number) as folder:
-                self._winners().write.parquet(folder)
-            self._compacted.keep_only(previous, number)
+        self.append(frame.selectExpr("*", f"{self.parts.last_number + 1} AS _part_no"))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._winners().drop("_part_no")
-
-    def _winners(self) -> DataFrame:
-        base = [self._compacted.latest] if self._compacted.latest else []
-        changes = [path for number, path in self.parts.folders.items() if number > self._compacted.last_number]
-        first, later = (base + changes)[:1], (base + changes)[1:]
+        folders = self._folders_after(0)
+        later, oldest = folders[:-1], folders[-1:]
         if self._order:
-            return latest_per_key(self._read(first + later), self._key, [*self._order, "_part_no"])
+            return self._merge(self._read(folders)).drop("_part_no")
         if not later:
-            return self._read(first)
-        unchanged = self._read(first).join(self._read(later), self._key, "left_anti")
-        return unchanged.unionByName(latest_per_key(self._read(later), self._key, ["_part_no"]))
+            return self._read(oldest).drop("_part_no")
+        unchanged = self._read(oldest).join(self._read(later), self._row_key, "left_anti")
+        return unchanged.unionByName(self._merge(self._read(later))).drop("_part_no")
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self._row_key, [*self._order, "_part_no"])

@@ -53,7 +53,7 @@ def start_batches(
     """
 
     def store_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id + 1 in parts.folders:
+        if batch_id < parts.last_number:
             batch.write.format("noop").mode("append").save()
         else:
             store(batch, batch_id + 1)

@@ -4,19 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from dealsift.frames import aggregate
+from dealsift.frames import aggregate, evaluate_once
 from dealsift.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, period_start
 from dealsift.functions.keywords import KeywordRules
 from dealsift.operators import triage
 from dealsift.operators.call_log import standing_verdicts
 from dealsift.operators.salting import salted_join
 from dealsift.operators.triage_reports import STORY_TIME
-from dealsift.sources.storage import staged, work_folder, write_table
+from dealsift.sources.lookups import look_up
+from dealsift.sources.storage import staged
 from dealsift.sources.versions import AppendTable, SnapshotTable
 from dealsift.streaming.batches import RUN_ONCE, StreamOptions, first_deliveries, start_batches, start_running_totals
 
 _WAIT_MICROS = "(unix_micros(answer.called_at) - unix_micros(received_at))"
+_VERDICT = StructType().add("relevant", "string").add("topic_category", "string")
+_CALL = StructType().add("called_at", "timestamp").add("call_id", "long")
+_VERDICTS = StructType().add("article_id", "long").add("call", _CALL).add("verdict", _VERDICT).add("replaced", _VERDICT)
 
 
 def start_triage(
@@ -24,15 +29,19 @@ def start_triage(
 ) -> StreamingQuery:
     """Append each arriving article's triage result, once, to the `AppendTable` at `output`.
 
-    The static `answers` are parsed and stored once at the start; each batch looks up only its own articles.
+    The static `answers` are parsed and stored under `output` at the first start, and later starts use that copy. It
+    is laid out by article, so a batch reads only the pages with its own articles.
     """
     spark = articles.sparkSession
     results = AppendTable(spark, output)
-    judgements = write_table(triage.judgements(answers), work_folder(spark, "judgements"))
+    stored = AppendTable(spark, f"{output}/judgements", key="article_id")
+    if not stored.parts.folders:
+        stored.append(triage.judgements(answers))
+    judgements = stored.read()
 
     def store(batch: DataFrame, number: int) -> None:
         with staged(spark, batch, "batch") as arrived:
-            needed = judgements.join(arrived, "article_id", "left_semi")
+            needed = look_up(judgements, arrived, "article_id")
             decided = triage.with_results(needed.join(arrived, "article_id", "right"))
             results.append(decided.select("article_id", *triage.RESULT_COLUMNS), number)
 
@@ -43,14 +52,26 @@ def start_triage(
 def start_verdict_counts(calls: DataFrame, output: str, options: StreamOptions = RUN_ONCE) -> StreamingQuery:
     """Keep the articles per standing verdict and topic in the `SnapshotTable` at `output`.
 
-    The state holds each article's latest verdict. It is counted where it lies, so a correction moves an article.
+    Verdicts are appended to a table that is laid out by article. A batch looks up only its own articles there, and
+    moves each one whose verdict it overturns from one count to another.
     """
-    counts = SnapshotTable(calls.sparkSession, output)
+    spark, keys = calls.sparkSession, ["relevant", "topic_category"]
+    counts, verdicts = SnapshotTable(spark, output), AppendTable(spark, f"{output}/verdicts", _VERDICTS, "article_id")
 
-    def store(verdicts: DataFrame, number: int) -> None:
-        counts.replace(aggregate(verdicts, ["relevant", "topic_category"], article_count="count(*)"), number)
+    def store(batch: DataFrame, number: int) -> None:
+        if verdicts.parts.last_number < number:
+            offered = standing_verdicts(batch).selectExpr("article_id", "call", f"struct({', '.join(keys)}) AS verdict")
+            with staged(spark, offered, "batch") as arrived:
+                history = look_up(verdicts.read(), arrived, "article_id")
+                standing = aggregate(history, ["article_id"], old="max(struct(call, verdict))")
+                newer = arrived.join(standing, "article_id", "left").where("old IS NULL OR call > old.call")
+                verdicts.append(newer.selectExpr(*arrived.columns, "old.verdict AS replaced"), number)
+        moves = verdicts.read_last_part().selectExpr("stack(2, verdict, 1L, replaced, -1L) AS (verdict, article_count)")
+        moves = moves.where("verdict IS NOT NULL").select("verdict.*", "article_count")
+        totals = aggregate(moves.union(counts.read()) if number > 1 else moves, keys, article_count="sum(article_count)")
+        counts.replace(totals.where("article_count > 0"), number)
 
-    return start_batches(standing_verdicts(calls), counts.parts, store, "complete", options)
+    return start_batches(calls.where("stage = 'evaluation'"), counts.parts, store, options=options)
 
 
 def start_technology_counts(
@@ -58,7 +79,7 @@ def start_technology_counts(
 ) -> StreamingQuery:
     """Keep the articles per week and mentioned technology in the `SnapshotTable` at `output`."""
     dated = triage.article_texts(articles, f"{period_start(STORY_TIME, 'week')} AS week_start")
-    tagged = dated.withColumn("technologies", rules.categories("tech", "article_text")).drop("article_text")
+    tagged = evaluate_once(dated, technologies=rules.categories("tech", "article_text")).drop("article_text")
     keys = ["week_start", "technology"]
 
     def tally(batch: DataFrame) -> DataFrame:
@@ -81,29 +102,41 @@ def start_reply_matching(
     """Match usable articles with their successful evaluations within `due_seconds`; read it with `reply_delays`.
 
     The stream's state remembers when each article came, and passes that on whenever the article or a reply to it
-    arrives. Replies that still lack their article wait in the last stored part instead, because a join between
-    streams would keep all replies to one article in a single task.
+    arrives. A reply that still lacks its article is written once to a table laid out by article, where the article
+    looks it up on its first arrival; a join between streams would keep all replies to one article in a single task.
+    Replies to an article that is known to be too short are dropped.
     """
     spark, texts = articles.sparkSession, triage.article_texts(articles, "received_at")
-    arrivals = texts.where(f"NOT {triage.is_too_short('article_text')}").drop("article_text")
+    arrivals = texts.selectExpr("article_id", "received_at", f"NOT {triage.is_too_short('article_text')} AS usable")
     replies = calls.where("stage = 'evaluation' AND error_text IS NULL").selectExpr(
-        "article_id", "timestamp(NULL) AS received_at", "struct(called_at, call_id) AS answer"
+        "article_id", "struct(called_at, call_id) AS answer"
+    )
+    mentions = arrivals.unionByName(replies.drop("answer"), allowMissingColumns=True)
+    mentioned = aggregate(
+        mentions.selectExpr("*", "current_timestamp() AS batch_time"),
+        ["article_id"],
+        received_at="max(received_at)",
+        usable="max(usable)",
+        is_new="min(if(received_at IS NULL, NULL, batch_time)) = max(batch_time)",
     )
-    mentioned = aggregate(arrivals.union(replies.drop("answer")), ["article_id"], received_at="max(received_at)")
     events = replies.unionByName(mentioned.where("received_at IS NOT NULL"), allowMissingColumns=True)
-    matches = AppendTable(spark, output, events.schema)
+    matches, waiting = AppendTable(spark, output), AppendTable(spark, f"{output}/waiting", replies.schema, "article_id")
 
     def store(batch: DataFrame, number: int) -> None:
         with staged(spark, batch, "batch") as arrived:
-            waiting = matches.read_last_part().where("received_at IS NULL")
-            matches.append(_matched(arrived.union(waiting), due_seconds), number)
+            known = arrived.where("received_at IS NOT NULL").drop("answer")
+            fresh = arrived.where("received_at IS NULL").select(*replies.columns).distinct()
+            early = look_up(waiting.read(), known.where("is_new AND usable"), "article_id")
+            if waiting.parts.last_number < number:
+                waiting.append(_with_article(fresh, known).where("usable IS NULL").select(*replies.columns), number)
+            matches.append(_matched(fresh.union(early), known.where("usable"), due_seconds), number)
 
     return start_batches(events, matches.parts, store, "update", options)
 
 
 def reply_delays(spark: SparkSession, output: str) -> DataFrame:
     """Per article so far, its earliest answer in time and the whole seconds it took; `overdue` if it has none."""
-    matches = AppendTable(spark, output).read().where("received_at IS NOT NULL")
+    matches = AppendTable(spark, output).read()
     return aggregate(matches, ["article_id", "received_at"], answer="min(answer)").selectExpr(
         "article_id",
         "answer.call_id",
@@ -112,14 +145,12 @@ def reply_delays(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def _matched(events: DataFrame, due_seconds: int) -> DataFrame:
-    """Pair articles (rows with received_at) with replies (rows with an answer).
+def _with_article(replies: DataFrame, articles: DataFrame) -> DataFrame:
+    return salted_join(replies, articles, "article_id", "left", "answer.call_id")
 
-    The result has each article with its earliest answer in time, if any, and each reply whose article is not there.
-    """
-    known, replies = events.where("received_at IS NOT NULL"), events.where("received_at IS NULL")
-    spread = "answer.call_id, spark_partition_id()"
-    paired = salted_join(replies.drop("received_at"), known.drop("answer"), "article_id", "left", spread)
-    useful = paired.where(f"received_at IS NULL OR {_WAIT_MICROS} BETWEEN 0 AND {due_seconds * MICROS_PER_SECOND}")
-    rows = useful.unionByName(known).selectExpr("*", "if(received_at IS NULL, answer.call_id, NULL) AS waiting_call")
-    return aggregate(rows, ["article_id", "received_at", "waiting_call"], answer="min(answer)").drop("waiting_call")
+
+def _matched(replies: DataFrame, articles: DataFrame, due_seconds: int) -> DataFrame:
+    """Each article that is new or has a reply in time, with the earliest such answer, if any."""
+    in_time = _with_article(replies, articles).where(f"{_WAIT_MICROS} BETWEEN 0 AND {due_seconds * MICROS_PER_SECOND}")
+    rows = in_time.unionByName(articles.where("is_new"), allowMissingColumns=True)
+    return aggregate(rows, ["article_id", "received_at"], answer="min(answer)")

@@ -17,7 +17,7 @@ def spark() -> SparkSession:
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
-        "spark.ui.retainedStages": "50",
+        "spark.ui.retainedStages": "300",
         "spark.log.level": "ERROR",
     }
     return build_session("local[*]", settings)

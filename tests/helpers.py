@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import itertools
 import unicodedata
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -40,3 +43,33 @@ def macro_f1(predicted, truth) -> float:
 def physical_plan(frame: DataFrame) -> str:
     """The plan as it stands; after an action on the frame, as it ran."""
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, how many rows its stages have `read` from files and `written` to them."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        listed = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return [listed.apply(place) for place in range(listed.size())]
+
+    last_before = max((stage.stageId() for stage in stages()), default=-1)
+    yield moved
+    after = stages()
+    assert min(stage.stageId() for stage in after) <= last_before + 1, "The session has forgotten some of the stages"
+    for stage in (stage for stage in after if stage.stageId() > last_before):
+        moved.update(read=stage.inputRecords(), written=stage.outputRecords())
+
+
+def counting_reads(frame: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to the accumulator whenever it is read."""
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema)

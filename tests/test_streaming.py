@@ -2,22 +2,27 @@
 
 import os
 import time
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 from itertools import count
 from pathlib import Path
 
 import pytest
 
+from dealsift.frames import report_frame
 from dealsift.models.store import current_model
+from dealsift.operators.call_log import standing_answers
 from dealsift.plans.definitions import definition
 from dealsift.plans.inputs import load_answers
 from dealsift.sources.feeds import read_feed
-from dealsift.sources.tables import load_rules
+from dealsift.sources.tables import SCHEMAS, load_rules
 from dealsift.sources.versions import COMPLETE_MARKER, AppendTable, SnapshotTable, Versions
 from dealsift.streaming import predictions, triage
 from dealsift.streaming.batches import StreamOptions
 from tests import awkward_tables
 from tests.comparing import assert_matches_sql
+from tests.helpers import rows_moved
+
+MOMENT = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 
 @pytest.fixture
@@ -86,7 +91,7 @@ def test_desk_statistics(spark, awkward_dir, interrupted):
 def test_a_running_stream_updates_its_table_after_each_delivery(spark, awkward_dir, tmp_path):
     calls, feed, output = awkward_tables.build()["model_replies"], tmp_path / "feed", f"{tmp_path}/output"
     feed.mkdir()
-    options = StreamOptions(every="100 milliseconds", state_partitions=3)
+    options = StreamOptions(every="100 milliseconds")
     query = triage.start_verdict_counts(read_feed(spark, str(feed), "model_replies"), output, options)
     try:
         for delivered in (calls[:20], calls):
@@ -97,6 +102,69 @@ def test_a_running_stream_updates_its_table_after_each_delivery(spark, awkward_d
             assert sum(row.article_count for row in SnapshotTable(spark, output).read().collect()) == len(judged)
     finally:
         query.stop()
+    assert_matches_sql(SnapshotTable(spark, output).read(), definition("stream_verdict_counts"), awkward_dir)
+
+
+def stories(ids, text="A long enough story about drones"):
+    """Articles, like the calls below, are made up for the tests."""
+    return [{"article_id": number, "article_text": text, "received_at": MOMENT} for number in ids]
+
+
+def evaluations(ids, reply="Relevance: N", first_call=0):
+    call = {"stage": "evaluation", "called_at": MOMENT, "reply_text": reply}
+    return [{**call, "call_id": first_call + number, "article_id": number} for number in ids]
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Delivers rows to the feeds of a folder, runs a job on them, and returns the rows that it read and wrote."""
+
+    def run(start, folder, **tables):
+        for name, rows in tables.items():
+            report_frame(spark, rows, SCHEMAS[name]).coalesce(1).write.parquet(f"{tmp_path}/{folder}/{name}", "append")
+        feeds = [read_feed(spark, f"{tmp_path}/{folder}/{name}", name) for name in tables]
+        with rows_moved(spark) as moved:
+            start(*feeds, f"{tmp_path}/{folder}/output", options=StreamOptions(state_partitions=2)).awaitTermination()
+        return moved
+
+    return run
+
+
+@pytest.mark.parametrize("job", ["verdict counts", "triage", "reply delays"])
+def test_a_small_batch_costs_as_much_after_a_long_history_as_after_a_short_one(spark, awkward_dir, deliver, job):
+    def cost_after(size):
+        calls, ten = evaluations(range(size)), range(100, 110)
+        if job == "verdict counts":
+            start, history = triage.start_verdict_counts, {"model_replies": calls}
+            batch = {"model_replies": evaluations(ten, "Relevance: Y", size)}
+        elif job == "triage":
+            answers = standing_answers(report_frame(spark, calls, SCHEMAS["model_replies"]))
+            history, batch = {"articles": stories(range(200, size))}, {"articles": stories(ten)}
+
+            def start(articles, output, options):
+                return triage.start_triage(articles, answers, load_rules(spark, awkward_dir), output, options)
+        else:
+            start, history = triage.start_reply_matching, {"articles": [], "model_replies": calls}
+            batch = {"articles": stories(ten), "model_replies": []}
+        deliver(start, size, **history)
+        return deliver(start, size, **batch)
+
+    short, long = cost_after(600), cost_after(30_000)
+    assert 10 <= long["written"] == short["written"]
+    assert long["read"] < 1.5 * short["read"]
+
+
+def test_only_replies_without_an_article_wait_and_each_is_written_once(spark, deliver, tmp_path):
+    deliver(triage.start_reply_matching, "run", articles=stories([1], "tiny"), model_replies=evaluations([1, 2, 3]))
+    deliver(triage.start_reply_matching, "run", articles=stories([2]), model_replies=evaluations([1], first_call=9))
+    assert sorted(row.article_id for row in AppendTable(spark, f"{tmp_path}/run/output/waiting").read().collect()) == [2, 3]
+    assert triage.reply_delays(spark, f"{tmp_path}/run/output").collect() == [(2, 2, 0, False)]
+
+
+def test_state_partitions_apply_to_the_query_alone(spark, awkward_dir, tmp_path):
+    report_frame(spark, stories([1]), SCHEMAS["articles"]).write.parquet(f"{tmp_path}/feed")
+    articles, options = read_feed(spark, f"{tmp_path}/feed", "articles"), StreamOptions(state_partitions=3)
+    query = triage.start_technology_counts(articles, load_rules(spark, awkward_dir), f"{tmp_path}/output", options)
+    query.awaitTermination()
     assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-    assert_matches_sql(SnapshotTable(spark, output).read(), definition("stream_verdict_counts"), awkward_dir)
