@@ -10,12 +10,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from dealsift.frames import MissingColumnsError, aggregate, with_expressions
+from dealsift.frames import MissingColumnsError, aggregate, broadcast_if_few, with_expressions
 from dealsift.functions.keywords import KeywordRules
 from dealsift.functions.sql import literal, quoted
 from dealsift.functions.verdicts import NOT_APPLICABLE
 from dealsift.operators.call_log import NO_REPLY, standing_verdicts, with_verdict
 from dealsift.operators.salting import salted_join
+from dealsift.sources.storage import shared_folder
 
 RESULT_COLUMNS = ("relevant", "topic_category", "news_category", "reason", "summary", "tech_mentions")
 
@@ -52,7 +53,18 @@ def usable_articles(articles: DataFrame) -> DataFrame:
 
 def judged_texts(articles: DataFrame, calls: DataFrame) -> DataFrame:
     """`usable_articles` with the relevant and topic_category of their latest evaluation; null if there was none."""
-    return usable_articles(articles).join(standing_verdicts(calls), "article_id", "left")
+    return usable_articles(articles).join(standing_verdicts(calls).drop("call"), "article_id", "left")
+
+
+def relevant_texts(articles: DataFrame, calls: DataFrame) -> DataFrame:
+    """The `usable_articles` that were last judged relevant, with their topic_category.
+
+    The other articles are dropped before copies are removed and, unless the relevant ones are very many, at the scan.
+    """
+    shared_folder(articles.sparkSession)
+    relevant = standing_verdicts(calls).where("relevant = 'Y'").drop("relevant", "call").checkpoint()
+    usable = article_texts(articles).where(f"NOT {is_too_short('article_text')}")
+    return usable.join(broadcast_if_few(relevant), "article_id").dropDuplicates(["article_id"])
 
 
 def tag_list(technologies: str) -> str:

@@ -12,7 +12,7 @@ from dealsift.models import store
 from dealsift.models.networks import HashedLinear
 from dealsift.operators.predictions import predict
 from dealsift.operators.tracker import tick_examples, training_examples
-from dealsift.operators.triage import judged_texts
+from dealsift.operators.triage import judged_texts, relevant_texts
 from dealsift.operators.workbooks import ENTRY_ID
 from dealsift.plans.inputs import load_examples
 from dealsift.sources.storage import staged, work_folder, write_table
@@ -91,7 +91,7 @@ def train_reload_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_article_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn relevance from the hosted model's verdicts, and judge all usable articles, also those it failed on."""
     truth = "if(relevant IN ('Y', 'N'), array(int(relevant = 'Y')), NULL) AS truth"
-    examples = _judged_articles(spark, data_dir).selectExpr("article_id", "article_text", truth)
+    examples = judged_texts(*_articles_and_calls(spark, data_dir)).selectExpr("article_id", "article_text", truth)
     folder = work_folder(spark, "article-relevance")
     with staged(spark, examples, "examples") as stored:
         trained = training.train_classifier(stored, f"{folder}/model", ARTICLE_RELEVANCE)
@@ -104,7 +104,7 @@ def learn_article_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_article_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the core topic of relevant articles, and name one also where the hosted model gave no usable topic."""
     one_hot = array(f"int(topic_category = {literal(topic)})" for topic in TOPICS)
-    relevant = _judged_articles(spark, data_dir).where("relevant = 'Y'")
+    relevant = relevant_texts(*_articles_and_calls(spark, data_dir))
     examples = relevant.selectExpr("*", f"if({is_in('topic_category', TOPICS)}, {one_hot}, NULL) AS truth")
     folder = work_folder(spark, "article-topics")
     with staged(spark, examples, "examples") as stored:
@@ -118,5 +118,5 @@ def learn_article_topics(spark: SparkSession, data_dir: str) -> DataFrame:
         return write_table(assigned, f"{folder}/Predictions.parquet")
 
 
-def _judged_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return judged_texts(load_table(spark, data_dir, "articles"), load_table(spark, data_dir, "model_replies"))
+def _articles_and_calls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return load_table(spark, data_dir, "articles"), load_table(spark, data_dir, "model_replies")

@@ -93,8 +93,9 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extractive_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary in its own sentences for each article that the hosted model found relevant."""
-    judged = triage.judged_texts(load_table(spark, data_dir, "articles"), load_table(spark, data_dir, "model_replies"))
-    summarised = with_extractive_summary(judged.where("relevant = 'Y'"), "article_text", load_rules(spark, data_dir))
+    articles, calls = load_table(spark, data_dir, "articles"), load_table(spark, data_dir, "model_replies")
+    relevant = triage.relevant_texts(articles, calls)
+    summarised = with_extractive_summary(relevant, "article_text", load_rules(spark, data_dir))
     return summarised.select("article_id", "_extract.*")
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dealsift.operators.salting import salted_join
+from dealsift.operators.triage import relevant_texts
 from dealsift.plans.catalogue import named_queries
 from dealsift.session import session_settings
 from dealsift.sources.tables import load_table, table_path
@@ -64,6 +65,19 @@ def test_scans_read_only_what_is_needed(spark, small_dir, capsys):
     assert "summary_reply" not in physical_plan(QUERIES["relevance_counts"](spark, small_dir))
 
 
+def test_a_filter_on_the_scores_reaches_the_scan_and_scores_once(spark, small_dir, capsys):
+    scores = QUERIES["label_scores"](spark, small_dir).where("row_id = 5 AND logit > 0")
+    scores.explain("formatted")
+    assert re.search(r"PushedFilters: .*EqualTo\(row_id,5\)", capsys.readouterr().out)
+    assert physical_plan(scores).count("ArrowEvalPython") == 1
+
+
+def test_only_relevant_texts_are_shuffled(spark, small_dir):
+    texts = relevant_texts(load_table(spark, small_dir, "articles"), load_table(spark, small_dir, "model_replies"))
+    for frame in (texts, QUERIES["extractive_summaries"](spark, small_dir)):
+        assert re.findall(r"Exchange hash|BroadcastHashJoin", physical_plan(frame)) == ["Exchange hash", "BroadcastHashJoin"]
+
+
 @pytest.mark.parametrize("name", ["rule_model_agreement", "infer_with_saved_model_job", "saved_model_evaluation"])
 def test_texts_go_to_python_once(spark, small_dir, name):
     assert physical_plan(QUERIES[name](spark, small_dir)).count("ArrowEvalPython") == 1
