@@ -11,14 +11,17 @@ from dataclasses import asdict, fields
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from dealsift.frames import require_columns
 from dealsift.functions.keywords import KeywordRules
 from dealsift.jobs import hosted_model, prediction, preparation, stages
-from dealsift.jobs.triage import write_triage
+from dealsift.jobs.training import LearningTask
+from dealsift.jobs.triage import article_sheet, triage_sheet, write_sheet
 from dealsift.models import store
 from dealsift.models.base import LabelModel
 from dealsift.models.mini_batch import TrainingSettings
-from dealsift.operators import model_calls, predictions, screening, triage
-from dealsift.operators.call_log import standing_answers
+from dealsift.models.networks import HashedLinear
+from dealsift.operators import model_calls, predictions, screening
+from dealsift.operators.splitting import SEED, VALIDATION_SHARE
 from dealsift.plans.catalogue import named_queries
 from dealsift.session import build_session
 from dealsift.sources import files, storage
@@ -64,7 +67,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--templates", help="a prompt template table; without it the built-in prompts apply")
     sub.add_argument("--pause", type=float, default=model_calls.DEFAULT_PAUSE_SECONDS, help="seconds after each call")
     sub.add_argument("--callers", type=int, help="how many tasks call the model side by side")
-    sub.add_argument("--instalments", type=int, default=1, help="in how many parts the replies are fetched and stored")
+    sub.add_argument(
+        "--instalment", type=int, default=hosted_model.CALLS_PER_INSTALMENT, help="calls per caller between saves"
+    )
     sub.add_argument("--retry-failures", action="store_true", help="ask again where an earlier run's call failed")
 
     sub = command("prepare", _prepare)
@@ -75,6 +80,10 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("tracker", help="a .csv or .parquet tracker, or .xlsx workbooks")
     sub.add_argument("folder", help="gets the subfolders training_data and model")
     sub.add_argument("--regenerate", action="store_true", help="write the training file anew even if there is one")
+    sub.add_argument("--validation-share", type=float, default=VALIDATION_SHARE, help="default: %(default)s")
+    sub.add_argument("--split-seed", type=int, default=SEED, help="default: %(default)s")
+    sub.add_argument("--shards", type=int, default=0, help="tasks that train side by side; 0 goes by the data")
+    sub.add_argument("--buckets", type=int, default=HashedLinear.buckets, help="hash buckets for the tokens")
     for name, default in asdict(TrainingSettings()).items():
         sub.add_argument(f"--{name.replace('_', '-')}", type=type(default), default=default, help=f"default: {default}")
 
@@ -105,21 +114,21 @@ def _triage(spark: SparkSession, options: argparse.Namespace) -> None:
     """Judge, summarise and tag articles."""
     if options.offline and not options.rules:
         raise ValueError("--offline needs --rules")
-    articles = files.read_file(spark, options.articles)
     rules = KeywordRules.technology_defaults()
     if options.rules:
         rules = KeywordRules.from_table(files.read_file(spark, options.rules))
 
     if options.responder:
-        pace = options.pause, options.callers, options.instalments, options.retry_failures
+        pace = options.pause, options.callers, options.instalment, options.retry_failures
         model = hosted_model.HostedModel(pkgutil.resolve_name(options.responder), *pace)
         templates = options.templates and model_calls.templates_by_stage(files.read_file(spark, options.templates))
-        hosted_model.triage_with_model(articles, model, rules, options.output, templates)
+        with article_sheet(spark, options.articles) as articles:
+            hosted_model.triage_with_model(articles, model, rules, options.output, templates)
     elif options.replies:
-        answers = standing_answers(files.read_file(spark, options.replies))
-        write_triage(triage.triage_rows(articles, answers, rules), options.output)
+        triage_sheet(spark, options.articles, options.replies, rules, options.output)
     else:
-        write_triage(screening.triage_by_keywords(articles, rules), options.output)
+        with article_sheet(spark, options.articles) as articles:
+            write_sheet(screening.triage_by_keywords(articles, rules), articles, options.output)
     counts = read_output(spark, options.output, "counts")
     counts.orderBy(counts["article_count"].desc()).show(truncate=False)
 
@@ -132,16 +141,23 @@ def _prepare(spark: SparkSession, options: argparse.Namespace) -> None:
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Prepare and train, reusing whichever stage is already finished."""
     settings = TrainingSettings(**{field.name: getattr(options, field.name) for field in fields(TrainingSettings)})
-    for result in stages.prepare_and_train(spark, options.tracker, options.folder, options.regenerate, settings):
+    task = LearningTask(
+        network=HashedLinear(options.buckets),
+        validation_share=options.validation_share,
+        split_seed=options.split_seed,
+        shards=options.shards,
+    )
+    for result in stages.prepare_and_train(spark, options.tracker, options.folder, options.regenerate, settings, task):
         log.info("Stage %s: %s, %d rows", *result)
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> None:
     """Label a table of descriptions and store predictions, statistics and run information."""
     model = _open_model(spark, options.model)
-    descriptions = files.read_file(spark, options.input)
-    stored = prediction.predict_descriptions(descriptions, model, options.output, options.threshold)
-    predictions.preview(stored).show(3, truncate=False, vertical=True)
+    with files.numbered_records(spark, options.input) as descriptions:
+        require_columns(descriptions.drop("row_no"), ["description"])
+        stored = prediction.predict_descriptions(descriptions, model, options.output, options.threshold)
+    predictions.preview(stored.orderBy("row_no").limit(3), "row_no").show(truncate=False, vertical=True)
 
 
 def _label(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -154,8 +170,10 @@ def _label(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Copy a table of a job's newest output, for example as CSV for a spreadsheet program."""
-    files.write_file(read_output(spark, options.output, options.table), options.target)
+    """Copy a table of a job's newest output, for example as CSV for a spreadsheet, in the input's order."""
+    table = read_output(spark, options.output, options.table)
+    order = [name for name in ("row_no", "file_id", "record_no", "line_no") if name in table.columns]
+    files.write_file(table.orderBy(*order) if order else table, options.target)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:

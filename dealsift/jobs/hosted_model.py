@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
+import math
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,12 +12,15 @@ from pyspark.sql import DataFrame
 from dealsift.functions.keywords import KeywordRules
 from dealsift.functions.sql import quoted
 from dealsift.functions.verdicts import says_relevant
-from dealsift.jobs.triage import write_triage
+from dealsift.jobs.triage import write_sheet, write_triage
 from dealsift.operators import model_calls, triage
 from dealsift.operators.summaries import MAX_SUMMARY_WORDS
+from dealsift.sources.storage import exists, scratch_folder, write_counted_table
 from dealsift.sources.versions import UpsertTable
 from dealsift.taxonomy import NEWS_CATEGORIES, TOPICS
 
+CALLS_PER_INSTALMENT = 200
+
 DEFAULT_TEMPLATES = {
     "evaluation": f"""You screen trade news for a desk that follows wireless networks for businesses.
 Keep the story only if all of this holds:
@@ -50,31 +54,36 @@ class HostedModel:
     """A responder and the pace at which it may be called.
 
     `callers` tasks call it side by side (by default one per core), and each pauses after every successful call. So
-    the service gets at most callers / pause_seconds successful calls a second. The prompts are sent in `instalments`
-    that are stored one by one, which limits the calls that a crash can waste. With `retry_failures`, prompts whose
-    stored call failed are sent again.
+    the service gets at most callers / pause_seconds successful calls a second. The replies are stored in instalments
+    of about `calls_per_instalment` for each caller, so a crash wastes one instalment at most. With `retry_failures`,
+    prompts whose stored call failed are sent again.
     """
 
     responder: model_calls.Responder
     pause_seconds: float = model_calls.DEFAULT_PAUSE_SECONDS
     callers: int | None = None
-    instalments: int = 1
+    calls_per_instalment: int = CALLS_PER_INSTALMENT
     retry_failures: bool = False
 
 
 def ask_once(prompts: DataFrame, model: HostedModel, output: str) -> DataFrame:
     """Send the prompts (one per article_id) that have no stored reply yet, store the replies and return them all.
 
-    Nothing that is done with the result calls the model again, and neither does a second run.
+    Nothing that is done with the result calls the model again, and neither does a second run, unless an article's
+    prompt has changed. The prompts are read once; those to be sent are staged by instalment.
     """
-    callers = model.callers or prompts.sparkSession.sparkContext.defaultParallelism
-    replies = UpsertTable(prompts.sparkSession, output, "article_id")
+    spark = prompts.sparkSession
+    callers = model.callers or spark.sparkContext.defaultParallelism
+    replies = UpsertTable(spark, output, "article_id", schema=model_calls.replies_schema(prompts))
+    pending = prompts.selectExpr("article_id", "prompt", "sha2(prompt, 256) AS prompt_hash")
     if replies.parts.folders:
         settled = replies.read().where("error_text IS NULL") if model.retry_failures else replies.read()
-        prompts = prompts.join(settled, "article_id", "left_anti")
-    for instalment in _instalments(prompts, model.instalments):
-        replies.upsert(model_calls.call_model(instalment.repartition(callers), model.responder, model.pause_seconds))
-    return replies.read()
+        pending = pending.join(settled, ["article_id", "prompt_hash"], "left_anti")
+    with scratch_folder(spark, "prompts") as folder:
+        for instalment in _instalments(pending, callers * model.calls_per_instalment, folder):
+            answered = model_calls.call_model(instalment.repartition(callers), model.responder, model.pause_seconds)
+            replies.upsert(answered)
+    return replies.read().drop("prompt_hash")
 
 
 def triage_with_model(
@@ -87,7 +96,8 @@ def triage_with_model(
     """Have the model judge every usable article and summarise the relevant ones; store and return the results.
 
     Replies are stored per template and text. So copies and reprints cost no further calls, the rows need no key, and
-    a changed template is asked anew. A failed call turns only the rows with its own text into 'Error' rows.
+    a changed template is asked anew. A failed call turns only the rows with its own text into 'Error' rows. The
+    rows of an `article_sheet` are written in their order.
     """
     templates = {**DEFAULT_TEMPLATES, **(templates or {})}
     for stage, template in templates.items():
@@ -107,11 +117,20 @@ def triage_with_model(
     relevant = usable.join(verdicts.where(says_relevant("verdict_text")).select("article_id"), "article_id")
     answers = verdicts.join(ask("summary", relevant, "summary"), "article_id", "left")
     results = triage.triage_rows(by_text, answers, rules)
+    if articles.columns[-1] == "row_no":
+        return write_sheet(results, articles, output)
     return write_triage(results.selectExpr(first, f"* EXCEPT (_text_key, {first})"), output)
 
 
-def _instalments(prompts: DataFrame, count: int) -> list[DataFrame]:
-    """All prompts in parts of about equal size."""
+def _instalments(prompts: DataFrame, size: int, folder: str) -> Iterator[DataFrame]:
+    """All prompts in parts of about `size`, each of which is read from files of its own."""
+    prompts, total = write_counted_table(prompts, f"{folder}/all")
+    count = math.ceil(total / size)
     if count <= 1:
-        return [prompts]
-    return [prompts.where(f"pmod(xxhash64(article_id), {count}) = {part}") for part in range(count)]
+        yield from [prompts] * count
+        return
+    dealt = prompts.selectExpr("*", f"pmod(xxhash64(article_id), {count}) AS part").repartition("part")
+    dealt.write.partitionBy("part").parquet(f"{folder}/dealt")
+    for path in (f"{folder}/dealt/part={part}" for part in range(count)):
+        if exists(prompts.sparkSession, path):
+            yield prompts.sparkSession.read.schema(prompts.schema).parquet(path)

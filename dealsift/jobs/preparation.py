@@ -29,10 +29,13 @@ class DamagedTrainingFileError(ValueError):
     """The training file no longer holds the rows that were written."""
 
 
-def prepare_file(spark: SparkSession, path: str, output: str) -> None:
-    """Write the training file from a tracker table (*.csv, *.parquet) or from workbooks (*.xlsx, also as a pattern)."""
+def prepare_file(spark: SparkSession, path: str, output: str, strict: bool = True) -> None:
+    """Write the training file from a tracker table (*.csv, *.parquet) or from workbooks (*.xlsx, also as a pattern).
+
+    Unless `strict`, a table may lack tick columns.
+    """
     if not path.endswith(".xlsx"):
-        export_training_file(files.read_file(spark, path), output)
+        export_training_file(files.read_file(spark, path), output, strict)
         return
     with storage.staged(spark, read_sheet_rows(spark, path), "sheet-rows") as sheet_rows:
         checked = workbooks.check_headings(sheet_rows)
@@ -41,9 +44,9 @@ def prepare_file(spark: SparkSession, path: str, output: str) -> None:
         prepare_workbooks(sheet_rows, output)
 
 
-def export_training_file(tracker: DataFrame, output: str) -> None:
+def export_training_file(tracker: DataFrame, output: str, strict: bool = True) -> None:
     """Write every tracker row with 0/1 ticks and the three tick lists as CSV. It replaces any earlier export."""
-    prepared = prepare_ticks(as_tracker(tracker))
+    prepared = prepare_ticks(as_tracker(tracker), strict)
     with Versions(tracker.sparkSession, output).new() as folder:
         _write_training_file(prepared, folder)
 

@@ -36,24 +36,25 @@ def prepare_and_train(
     folder: str,
     regenerate: bool = False,
     settings: TrainingSettings = training.DEFAULT_SETTINGS,
+    task: training.LearningTask = training.DEAL_LABELS,
 ) -> list[StageResult]:
     """Run both stages in `folder`. `regenerate` writes the training file anew, but never retrains a saved model."""
-    return [prepare_stage(spark, tracker_path, folder, regenerate), model_stage(spark, folder, settings)]
+    return [prepare_stage(spark, tracker_path, folder, regenerate), model_stage(spark, folder, settings, task)]
 
 
 def prepare_stage(spark: SparkSession, tracker_path: str, folder: str, regenerate: bool = False) -> StageResult:
-    """Write the training file unless a complete one exists. The tracker must be there in either case."""
+    """Write the training file unless a complete one exists. The tracker must be there, but need have no ticks."""
     if not storage.matches_anything(spark, tracker_path):
         raise FileNotFoundError(f"The tracker {tracker_path} does not exist")
     output = f"{folder}/training_data"
     rows = preparation.training_file_rows(spark, output)
     if rows is not None and not regenerate:
         return StageResult("prepare", "reused", rows)
-    preparation.prepare_file(spark, tracker_path, output)
+    preparation.prepare_file(spark, tracker_path, output, strict=False)
     return StageResult("prepare", "built", preparation.training_file_rows(spark, output))
 
 
-def model_stage(spark: SparkSession, folder: str, settings: TrainingSettings) -> StageResult:
+def model_stage(spark: SparkSession, folder: str, settings: TrainingSettings, task: training.LearningTask) -> StageResult:
     """Train from the verified training file, unless a complete model exists; that one is tried on sample texts."""
     output = f"{folder}/model"
     reused = store.has_model(spark, output)
@@ -63,6 +64,6 @@ def model_stage(spark: SparkSession, folder: str, settings: TrainingSettings) ->
             log.info("%s: %s", record.text, [label for label, found in record.predictions.items() if found])
     else:
         prepared = preparation.load_training_file(spark, f"{folder}/training_data", verify=True)
-        training.train_classifier(training_examples(prepared), output, settings=settings)
+        training.train_classifier(training_examples(prepared), output, task, settings)
     train_rows = store.load_card(spark, output)["training"]["train_rows"]
     return StageResult("model", "reused" if reused else "built", train_rows)

@@ -20,6 +20,9 @@ from dealsift.models.networks import HashedLinear, Network
 from dealsift.models.token_model import TokenModel
 from dealsift.operators.predictions import with_decisions
 from dealsift.operators.splitting import SEED, VALIDATION_SHARE, Split, split_rows
+from dealsift.operators.tracker import as_tracker, training_examples
+from dealsift.sources.files import read_file
+from dealsift.sources.storage import write_table
 from dealsift.sources.versions import Versions
 from dealsift.taxonomy import LABELS
 
@@ -38,7 +41,8 @@ DEFAULT_CANDIDATES = (
 class LearningTask:
     """What to learn from which columns. The examples have the `key` and `text` columns and the 0/1 array `truth`.
 
-    Rows whose truth is null are neither trained nor validated on.
+    Rows whose truth is null are neither trained nor validated on. `shards` tasks train side by side; more of them
+    finish sooner but learn less in an epoch, and 0 chooses by the number of examples.
     """
 
     name: str = "deal-labels"
@@ -48,6 +52,7 @@ class LearningTask:
     network: Network = HashedLinear()
     validation_share: float = VALIDATION_SHARE
     split_seed: int = SEED
+    shards: int = 0
 
     def split(self, examples: DataFrame) -> Split:
         """The examples divided into training and validation rows."""
@@ -91,7 +96,7 @@ def train_classifier(
     split = task.split(examples)
     checkpoints = Versions(spark, f"{output}/checkpoints")
     earlier = checkpoints.last_number
-    with training_set(split, task.key, task.text, task.labels, task.network) as data:
+    with training_set(split, task.key, task.text, task.labels, task.network, task.shards) as data:
         record, best = _training_record(data, split, settings), None
         for epoch in train_epochs(data, data.untrained_model(task.name), settings):
             log.info("Epoch %d: %s", epoch.number, epoch.overall)
@@ -104,8 +109,27 @@ def train_classifier(
     return TrainedClassifier(task, model, split.rows, data.positives["train"])
 
 
+def train_from_file(
+    spark: SparkSession,
+    path: str,
+    output: str,
+    validation_share: float = VALIDATION_SHARE,
+    split_seed: int = SEED,
+    settings: TrainingSettings = DEFAULT_SETTINGS,
+) -> TrainedClassifier:
+    """Like `train_classifier`, from any table file with a Description column. It needs no tick columns.
+
+    A label whose column is absent is 0 throughout, with a warning. The file is parsed once, into `examples`.
+    """
+    examples = training_examples(as_tracker(read_file(spark, path)))
+    with Versions(spark, f"{output}/examples").new() as folder:
+        stored = write_table(examples, f"{folder}/examples.parquet")
+    task = LearningTask(validation_share=validation_share, split_seed=split_seed)
+    return train_classifier(stored, output, task, settings)
+
+
 def training_history(spark: SparkSession, output: str) -> DataFrame:
-    """The validation metrics in the card of a trained classifier, with one row per epoch and label."""
+    """The validation metrics and losses in the card of a trained classifier, with one row per epoch and label."""
     record = store.load_card(spark, output)["training"]
     rows = [
         {**epoch, **line, "is_best": epoch["epoch"] == record["best_epoch"]}
@@ -113,7 +137,8 @@ def training_history(spark: SparkSession, output: str) -> DataFrame:
         for line in epoch["labels"]
     ]
     schema = """epoch int, label string, label_precision double, label_recall double, label_f1 double,
-        macro_precision double, macro_recall double, macro_f1 double, exact_match_accuracy double, is_best boolean"""
+        macro_precision double, macro_recall double, macro_f1 double, exact_match_accuracy double, is_best boolean,
+        label_log_loss double, log_loss double"""
     return report_frame(spark, rows, schema)
 
 
@@ -129,7 +154,7 @@ def select_candidate(
     """
     spark = examples.sparkSession
     split = task.split(examples)
-    with training_set(split, task.key, task.text, task.labels, task.network) as data:
+    with training_set(split, task.key, task.text, task.labels, task.network, task.shards) as data:
 
         def best_epoch(settings: TrainingSettings) -> Epoch:
             epochs = train_epochs(data, data.untrained_model(task.name), settings)
@@ -181,8 +206,8 @@ def continue_training(
 ) -> DataFrame:
     """Train a token model on by gradient descent, save it, and return each label's state from epoch 0 on.
 
-    Every epoch is saved under `checkpoints`, where the last two stay. If some are there already, training resumes
-    from the last complete one.
+    Every epoch is saved under `checkpoints` and, once it is complete, replaces the one that this call saved before it.
+    If a checkpoint is there already, training resumes from the last complete one, which stays beside the newest.
     """
     spark = examples.sparkSession
     checkpoints = Versions(spark, f"{output}/checkpoints")
@@ -203,7 +228,7 @@ def continue_training(
         ]
         if epoch > done:
             store.save_model(model, checkpoints, {"history": history}, epoch)
-            checkpoints.keep_only(epoch - 1, epoch)
+            checkpoints.keep_only(epoch)
     if history:
         store.save_model(model, Versions(spark, output), {"history": history})
     return report_frame(spark, history, "epoch int, label string, log_loss double, bias double, weight_norm double")

@@ -3,34 +3,77 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from dealsift.frames import aggregate
+from dealsift.frames import MAX_BROADCAST_KEYS, aggregate, require_columns
 from dealsift.functions.keywords import KeywordRules
+from dealsift.functions.sql import quoted
 from dealsift.operators import tracker, triage
+from dealsift.operators.call_log import standing_answers
 from dealsift.operators.triage_reports import result_counts
+from dealsift.sources import files
 from dealsift.sources.storage import scratch_folder, staged, write_counted_table, write_table
+from dealsift.sources.tables import SCHEMAS
 from dealsift.sources.versions import AppendTable, UpsertTable, Versions
 
 log = logging.getLogger(__name__)
 
-MAX_BROADCAST_IDS = 1_000_000
 
+def write_triage(results: DataFrame, output: str, sheet_order: str | None = None) -> DataFrame:
+    """Store triaged articles as the table `results` and their breakdowns as `counts`; return the stored results.
 
-def write_triage(results: DataFrame, output: str) -> DataFrame:
-    """Store triaged articles as the table `results` and their breakdowns as `counts`; return the stored results."""
+    With `sheet_order`, the results are also written as results.csv, whose files hold them in the order of that column.
+    """
     outcomes = Observation()
     counters = (F.expr(f"count_if(relevant = '{value}') AS {value}") for value in ("Y", "N", "Error"))
     with Versions(results.sparkSession, output).new() as folder:
         stored = write_table(results.observe(outcomes, *counters), f"{folder}/results.parquet")
         write_table(result_counts(stored), f"{folder}/counts.parquet")
+        if sheet_order:
+            files.write_file(stored.orderBy(sheet_order), f"{folder}/results.csv")
     log.info("Triage results are in %s; relevant: %s", folder, outcomes.get)
     return stored
 
 
+def triage_sheet(spark: SparkSession, articles: str, replies: str, rules: KeywordRules, output: str) -> DataFrame:
+    """Triage article files against the file of a reply log, and write the results in the input's order as `row_no`.
+
+    The text is the second column. A record whose first column is no article id of the log has no reply.
+    """
+    answers = standing_answers(read_reply_log(spark, replies))
+    with article_sheet(spark, articles) as rows:
+        first, text, *others = map(quoted, rows.columns)
+        keyed = rows.selectExpr(f"try_cast({first} AS bigint) AS _article_id", text, first, *others)
+        return write_sheet(triage.triage_rows(keyed, answers, rules), rows, output)
+
+
+def read_reply_log(spark: SparkSession, path: str) -> DataFrame:
+    """The calls in a file, by column name and with their declared types, so that ids and times do not sort as text."""
+    calls = files.read_file(spark, path)
+    needed = [field for field in StructType.fromDDL(SCHEMAS["model_replies"]) if field.name != "account"]
+    require_columns(calls, [field.name for field in needed])
+    return calls.select(*(calls[field.name].cast(field.dataType) for field in needed))
+
+
+@contextmanager
+def article_sheet(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """During the block, the records of article files with their `row_no`. They must have two columns of their own."""
+    with files.numbered_records(spark, path) as rows:
+        triage.article_columns(rows.drop("row_no"))
+        yield rows
+
+
+def write_sheet(results: DataFrame, sheet: DataFrame, output: str) -> DataFrame:
+    """`write_triage` for the rows of an `article_sheet`: row_no, the sheet's own columns and the results, in order."""
+    own = [name for name in sheet.columns if name.lower() not in ("row_no", *triage.RESULT_COLUMNS)]
+    return write_triage(results.select("row_no", *map(quoted, own), *triage.RESULT_COLUMNS), output, "row_no")
+
+
 def resume_triage(articles: DataFrame, answers: DataFrame, rules: KeywordRules, output: str) -> DataFrame:
     """Triage the articles that have no stored result yet, add them under the next run_no and return the table.
 
@@ -89,7 +132,7 @@ def _triage_selected(
     with scratch_folder(ids.sparkSession, "selected-articles") as folder:
         selected, count = write_counted_table(ids, folder)
         log.info("%d articles to triage", count)
-        if count > MAX_BROADCAST_IDS:
+        if count > MAX_BROADCAST_KEYS:
             store(triage.decide(triage.article_findings(articles, rules).join(selected, "article_id"), answers))
         elif count:
             texts, their_answers = (

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from dealsift.functions.sql import literal
 from dealsift.operators.triage import judged_texts
@@ -39,8 +40,14 @@ def article_prompts(articles: DataFrame, calls: DataFrame, templates: Mapping[st
     return prompts.selectExpr("*", "length(prompt) AS prompt_length")
 
 
+def replies_schema(prompts: DataFrame) -> StructType:
+    """The columns that `call_model` gives for these prompts."""
+    key_type = dict(prompts.dtypes)["article_id"]
+    return StructType.fromDDL(f"article_id {key_type}, reply_text string, error_text string, prompt_hash string")
+
+
 def call_model(prompts: DataFrame, responder: Responder, pause_seconds: float = DEFAULT_PAUSE_SECONDS) -> DataFrame:
-    """Answer rows of article_id and prompt with rows of article_id, reply_text and error_text.
+    """Answer rows of article_id and prompt with article_id, reply_text, error_text and the SHA-256 prompt_hash.
 
     A responder that raises fails only its own row. Each partition calls in sequence and pauses after a success.
     Every action on the result calls the model anew; `dealsift.jobs.hosted_model.ask_once` stores the replies.
@@ -59,10 +66,11 @@ def call_model(prompts: DataFrame, responder: Responder, pause_seconds: float =
         for batch in batches:
             outcomes = [answer(text) for text in batch["prompt"].to_pylist()]
             replies, errors = (pa.array([pair[side] for pair in outcomes], pa.string()) for side in (0, 1))
-            yield pa.record_batch({"article_id": batch["article_id"], "reply_text": replies, "error_text": errors})
+            yield pa.record_batch([batch["article_id"], replies, errors, batch["prompt_hash"]], schema.names)
 
-    schema = f"article_id {dict(prompts.dtypes)['article_id']}, reply_text string, error_text string"
-    return prompts.select("article_id", "prompt").mapInArrow(answer_batches, schema)
+    schema = replies_schema(prompts)
+    hashed = prompts.selectExpr("article_id", "prompt", "sha2(prompt, 256) AS prompt_hash")
+    return hashed.mapInArrow(answer_batches, schema)
 
 
 def _storable(value: object) -> str:

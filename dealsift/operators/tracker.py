@@ -28,12 +28,17 @@ def as_tracker(frame: DataFrame) -> DataFrame:
     return frame.selectExpr(*columns)
 
 
-def prepare_ticks(tracker: DataFrame) -> DataFrame:
-    """Turn the 12 tick columns into 0 or 1 and add each group's list of ticked headings. All must exist."""
-    columns = taxonomy.TICK_COLUMNS.values()
-    require_columns(tracker, columns)
+def prepare_ticks(tracker: DataFrame, strict: bool = True) -> DataFrame:
+    """Turn the 12 tick columns into 0 or 1 and add each group's list of ticked headings.
+
+    If `strict`, all must exist. Otherwise a group that lacks one of its columns is left as it is.
+    """
+    if strict:
+        require_columns(tracker, taxonomy.TICK_COLUMNS.values())
+    groups = {label: ticks for label, ticks in taxonomy.TICK_GROUPS.items() if has_columns(tracker, ticks.values())}
+    columns = [column for ticks in groups.values() for column in ticks.values()]
     binary = with_expressions(tracker, {column: f"int({cells.is_ticked(column)})" for column in columns})
-    lists = {taxonomy.LABEL_COLUMNS[label]: cells.ticked_names(ticks) for label, ticks in taxonomy.TICK_GROUPS.items()}
+    lists = {taxonomy.LABEL_COLUMNS[label]: cells.ticked_names(ticks) for label, ticks in groups.items()}
     return with_expressions(binary, lists)
 
 

@@ -1,22 +1,27 @@
-"""Excel workbooks (.xlsx) as rows of text cells. Spark deals the files out, and each task streams through its own."""
+"""Excel workbooks (.xlsx) as rows of text cells. Spark deals the files out, and each task reads its own in turn."""
 
 from __future__ import annotations
 
 import io
+import logging
 import re
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 from itertools import islice
 from posixpath import join, normpath
 from xml.etree import ElementTree
-from zipfile import ZipFile, is_zipfile
+from zipfile import BadZipFile, ZipFile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from dealsift.functions.sql import quoted
 
+log = logging.getLogger(__name__)
+
 _GRID = pa.schema(
     {
         "path": pa.string(),
@@ -27,6 +32,8 @@ _GRID = pa.schema(
     }
 )
 _ROWS_PER_BATCH = 2000
+# How a damaged or encrypted archive, damaged XML and absent parts or attributes show.
+_DAMAGE = (BadZipFile, zlib.error, EOFError, RuntimeError, SyntaxError, LookupError, ValueError, AttributeError, TypeError)
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
@@ -46,10 +53,17 @@ def read_sheet_rows(spark: SparkSession, path: str) -> DataFrame:
     return contents.mapInArrow(grids, from_arrow_schema(_GRID)).selectExpr("xxhash64(path) AS workbook_id", "*")
 
 
-def read_first_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """The first sheet as a table of text, named by its first row. Several workbooks must have the same headings."""
-    sheet = read_sheet_rows(spark, path).where("sheet_no = 1")
-    headers = sheet.where("row_no = 1").select("cells").distinct().take(2)
+def read_first_sheet(spark: SparkSession, path: str, *more: str) -> DataFrame:
+    """The first sheet as a table of text, named by its first row, and `more` expressions over `read_sheet_rows`.
+
+    Several workbooks must have the same headings. Unreadable ones are reported and left out.
+    """
+    grids = read_sheet_rows(spark, path)
+    tops = grids.where("sheet_no = 0 OR sheet_no = 1 AND row_no = 1").groupBy("sheet_no", "cells")
+    tops = tops.agg(F.count("*").alias("files"), F.min("path").alias("path")).orderBy("sheet_no").take(3)
+    if tops and tops[0].sheet_no == 0:
+        log.warning("%d files are no readable workbooks, such as %s", tops[0].files, tops[0].path)
+    headers = [top for top in tops if top.sheet_no == 1]
     if len(headers) != 1:
         raise ValueError(f"Expected one set of headings in row 1 of {path}, found {[row.cells for row in headers]}")
     names: list[str] = []
@@ -57,13 +71,18 @@ def read_first_sheet(spark: SparkSession, path: str) -> DataFrame:
         is_new = heading and heading.lower() not in map(str.lower, names)
         names.append(heading if is_new else f"{heading or 'column'}_{number}")
     columns = (f"get(cells, {place}) AS {quoted(name)}" for place, name in enumerate(names))
-    return sheet.where("row_no > 1 AND size(cells) > 0").selectExpr(*columns)
+    return grids.where("sheet_no = 1 AND row_no > 1 AND size(cells) > 0").selectExpr(*columns, *more)
+
+
+def _rows(path: str, content: bytes) -> list[dict]:
+    """All rows of a workbook or, whatever is wrong with it and wherever, just the row that marks it as unreadable."""
+    try:
+        return list(_workbook_rows(path, content))
+    except _DAMAGE:
+        return [{"path": path, "sheet_no": 0, "sheet_name": "", "row_no": 0, "cells": []}]
 
 
-def _rows(path: str, content: bytes) -> Iterator[dict]:
-    if not is_zipfile(io.BytesIO(content)):
-        yield {"path": path, "sheet_no": 0, "sheet_name": "", "row_no": 0, "cells": []}
-        return
+def _workbook_rows(path: str, content: bytes) -> Iterator[dict]:
     with ZipFile(io.BytesIO(content)) as archive:
         links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
         parts = {link.get("Id"): normpath(join("/xl", link.get("Target")))[1:] for link in links}

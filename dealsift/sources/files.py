@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from dealsift.frames import aggregate, with_expressions
 from dealsift.functions.cells import missing_as_null
 from dealsift.functions.sql import quoted
 from dealsift.sources.excel import read_first_sheet
+from dealsift.sources.storage import staged
 
 # Standard CSV: quotes are doubled, backslashes are ordinary, nothing is trimmed and times keep their microseconds.
 _CSV_OPTIONS = {
@@ -20,9 +25,12 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
+# Spark reads both an empty field and its `nullValue` as null; by default that value is the empty text.
+_NEVER_A_VALUE = uuid.uuid4().hex
 
 # A CSV file with quoted line breaks is read by a single task, so no file may grow large.
 _RECORDS_PER_CSV_FILE = 200_000
+_READABLE = (".csv", ".parquet", ".xlsx")
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -32,14 +40,17 @@ def write_csv(frame: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read CSV with a header. A declared schema is checked against it; without one every column is text."""
-    reader = spark.read.options(**_CSV_OPTIONS, multiLine="true")
+    """Read CSV with a header. A declared schema is checked against it; without one every column is text.
+
+    An empty field is null, but a quoted one is the empty text.
+    """
+    reader = spark.read.options(**_CSV_OPTIONS, multiLine="true", nullValue=_NEVER_A_VALUE)
     return (reader.schema(schema).option("enforceSchema", "false") if schema else reader).csv(path)
 
 
 def read_file(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a file or folder named *.csv or *.parquet, or the first sheet of an *.xlsx workbook as text."""
-    ending = _ending(path, (".csv", ".parquet", ".xlsx"))
+    ending = _ending(path, _READABLE)
     if ending == ".csv":
         return read_csv(spark, path, schema)
     if ending == ".xlsx":
@@ -47,10 +58,32 @@ def read_file(spark: SparkSession, path: str, schema: StructType | str | None =
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
+@contextmanager
+def numbered_records(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """During the block, what `read_file` gives and then `row_no`: the place from 1, through the files in name order.
+
+    A column of the input with that name is kept as input_row_no. The records are staged with their places within the
+    split that they were read from, so that only the sizes of the splits have to be accumulated.
+    """
+    if _ending(path, _READABLE) == ".xlsx":
+        rows = read_first_sheet(spark, path, "struct(path, 0L) AS _split")
+    else:
+        rows = read_file(spark, path).selectExpr("*", "struct(_metadata.file_path, _metadata.file_block_start) AS _split")
+    rows = rows.withColumnRenamed("row_no", "input_row_no")
+    with staged(spark, rows.selectExpr("*", "monotonically_increasing_id() AS _place"), "records") as placed:
+        splits = aggregate(placed, ["_split"], first="min(_place)", size="count(*)")
+        # Spark reports paths with their special characters escaped, which would sort differently.
+        order = "coalesce(try_url_decode(replace(name, '+', '%2B')), name), name, start"
+        shifts = splits.select("*", "_split.*").toDF(*splits.columns, "name", "start")
+        shifts = shifts.selectExpr("_split", f"sum(size) OVER (ORDER BY {order}) - size - first + 1 AS _shift")
+        yield placed.join(shifts, "_split").selectExpr(*map(quoted, rows.columns[:-1]), "_place + _shift AS row_no")
+
+
 def write_file(frame: DataFrame, path: str) -> None:
-    """Write a new folder named *.csv or *.parquet."""
+    """Write a new folder named *.csv or *.parquet. In CSV, arrays, maps and structs become JSON."""
     if _ending(path, (".csv", ".parquet")) == ".csv":
-        write_csv(frame, path)
+        nested = [name for name, kind in frame.dtypes if kind.startswith(("array", "map", "struct"))]
+        write_csv(with_expressions(frame, {name: f"to_json({quoted(name)})" for name in nested}), path)
     else:
         frame.write.parquet(path)
 

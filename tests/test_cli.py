@@ -1,11 +1,14 @@
 """The command line from files to outputs. Stories, deals, replies and the damaged file are made up for the tests."""
 
+import csv
+
 import pytest
 
 from dealsift.cli import main
-from dealsift.models.store import load_card
+from dealsift.jobs.prediction import predict_uploads
+from dealsift.models.store import current_model, load_card
 from dealsift.sources.files import read_file
-from dealsift.sources.tables import table_path
+from dealsift.sources.tables import load_table, table_path
 from dealsift.sources.versions import read_output
 from dealsift.taxonomy import TICKS
 from tests.comparing import assert_same_rows
@@ -30,8 +33,8 @@ def test_from_a_workbook_to_predictions(spark, run, tmp_path, capsys):
     (tmp_path / "new.csv").write_text("Ref,Description\n01,Acme supplies masts\n02,N/A\n03,Nothing is known\n")
     assert run("predict", tmp_path / "new.csv", tmp_path / "out", 0.6, "--model", tmp_path / "model") == 0
     assert run("export", tmp_path / "out", "Predictions", tmp_path / "labelled.csv") == 0
-    stored = read_file(spark, f"{tmp_path}/labelled.csv").select("Ref", "predicted_labels_summary")
-    assert_same_rows(stored.collect(), [("01", "Vendor; Technology"), ("03", "None")])
+    stored = read_file(spark, f"{tmp_path}/labelled.csv").select("Ref", "row_no", "predicted_labels_summary")
+    assert_same_rows(stored.collect(), [("01", "1", "Vendor; Technology"), ("03", "3", "None")])
 
     capsys.readouterr()
     assert run("label", "Acme supplies it", "--model", tmp_path / "model") == 0
@@ -45,11 +48,11 @@ def test_triage_of_a_sheet_whose_first_column_is_no_key(spark, run, tmp_path):
     echo = ["--responder", "builtins:str", "--pause", 0, "--templates", tmp_path / "prompts.csv"]
     assert run("triage", articles, tmp_path / "out", *echo) == 0
     assert_same_rows(
-        read_output(spark, f"{tmp_path}/out", "results").select("Outlet", "summary", "tech_mentions").collect(),
+        read_output(spark, f"{tmp_path}/out", "results").select("row_no", "Outlet", "summary", "tech_mentions").collect(),
         [
-            ("a", "In short: Relevance: Y, with drones", "robots/drones"),
-            ("a", "Not relevant for summarization", "N/A"),
-            (None, "In short: Relevance: Y", "None"),
+            (1, "a", "In short: Relevance: Y, with drones", "robots/drones"),
+            (2, "a", "Not relevant for summarization", "N/A"),
+            (3, None, "In short: Relevance: Y", "None"),
         ],
     )
 
@@ -62,10 +65,45 @@ def test_triage_from_the_log_agrees_with_the_named_query(spark, run, small_dir,
     assert_same_rows(counts.collect(), spark.read.parquet(f"{tmp_path}/counts.parquet").collect())
 
 
+def test_a_csv_log_is_read_by_its_types_and_results_keep_the_input_order(spark, run, tmp_path):
+    (tmp_path / "in.csv").write_text('id,story\n2,"a story in\ntwo lines"\nno id,a long enough story\n1,a long enough story\n')
+    (tmp_path / "log.csv").write_text(
+        "call_id,article_id,stage,called_at,reply_text,error_text\n"
+        "10,1,evaluation,2024-01-01T00:00:00Z,Reason: ten,\n"
+        "9,1,evaluation,2024-01-01T00:00:00Z,Reason: nine,\n"
+        '11,2,evaluation,2024-01-01T00:00:00Z,Reason: failed,""\n'
+    )
+    assert run("triage", tmp_path / "in.csv", tmp_path / "out", "--replies", tmp_path / "log.csv") == 0
+    rows = [row for part in sorted(tmp_path.glob("out/*/results.csv/*.csv")) for row in csv.DictReader(part.open())]
+    assert [(row["row_no"], row["id"], row["relevant"], row["reason"]) for row in rows] == [
+        ("1", "2", "Error", "Error: "),
+        ("2", "no id", "Error", "Error: no reply"),
+        ("3", "1", "N", "ten"),
+    ]
+
+
+def test_a_file_without_ticks_trains_with_a_split_of_its_own(spark, run, tmp_path, caplog):
+    (tmp_path / "deals.csv").write_text("Description,Vendor\n" + "Acme supplies it,Acme\nNothing is known,\n" * 20)
+    options = ["--epochs", 1, "--validation-share", 0.5, "--split-seed", 7, "--shards", 2, "--buckets", 64]
+    assert run("train", tmp_path / "deals.csv", tmp_path, *options) == 0
+    card = load_card(spark, f"{tmp_path}/model")
+    assert (card["training"]["validation_rows"], card["settings"]["network"]["buckets"]) == (20, 64)
+    assert "no column for the label 'Technology'" in caplog.text
+
+
+def test_upload_results_can_be_exported_as_csv(spark, run, small_dir, tmp_path):
+    predict_uploads(load_table(spark, small_dir, "upload_files"), current_model(spark, small_dir), f"{tmp_path}/out")
+    for table in ("Predictions", "Files"):
+        assert run("export", tmp_path / "out", table, tmp_path / f"{table}.csv") == 0
+        assert read_file(spark, f"{tmp_path}/{table}.csv").count() == read_output(spark, f"{tmp_path}/out", table).count()
+
+
 def test_failures_give_a_status_and_a_reason(run, small_dir, tmp_path, caplog):
     (tmp_path / "new.csv").write_text("Ref,Text\n1,a\n")
     no_ticks = write_workbook(tmp_path / "tracker.xlsx", {"Data": {5: [None, None, None, "Description"]}})
+    (tmp_path / "narrow.csv").write_text("Text\na\n")
     failures = {
+        "an id column and a text column": ["triage", tmp_path / "narrow.csv", tmp_path, "--responder", "builtins:str"],
         "no complete model": ["predict", tmp_path / "new.csv", "--model", tmp_path],
         "Available columns: ['Ref', 'Text']": ["predict", tmp_path / "new.csv", "--model", small_dir],
         "Unsupported file type": ["predict", tmp_path / "new.txt", "--model", small_dir],

@@ -82,6 +82,16 @@ def test_the_fitted_model_has_the_objective_it_reports(tiny, max_broadcast_weigh
     assert log_loss(logits, truth) + 0.3 / 2 * squares == pytest.approx(fit.objectives)
 
 
+def test_a_vocabulary_in_several_slices_and_blocks_gives_the_same_fit(spark):
+    words = "concat_ws(' ', 'w' || id % 3, 'x' || id % 50, 'y' || id) AS description"
+    examples = spark.range(2500).selectExpr("id AS entry_id", words, "array(int(id % 3 = 0), int(id % 7 = 0)) AS truth")
+    small, large = (fit_logistic(examples, ["a", "b"], 0.1, max_broadcast_weights=bound) for bound in (10**6, 1))
+    assert large.objectives == pytest.approx(small.objectives, abs=1e-12)
+    found, expected = (sorted(fit.model.weights.collect()) for fit in (large, small))
+    assert [row.token for row in found] == [row.token for row in expected]
+    assert np.allclose([row.weights for row in found], [row.weights for row in expected], atol=1e-9)
+
+
 def test_a_fit_that_cannot_converge_says_so(tiny):
     with pytest.raises(ValueError, match="penalty"):
         fit_logistic(tiny, ["varies", "never"], penalty=0)
@@ -103,13 +113,15 @@ def test_descent_on_weights_too_large_to_broadcast(spark, awkward_dir):
 
 def test_continued_training_resumes_from_the_last_complete_checkpoint(spark, awkward_dir, tmp_path):
     model, examples = store.current_model(spark, awkward_dir), load_examples(spark, awkward_dir)
-    training.continue_training(model, examples, str(tmp_path), epochs=3)
-    assert list(Versions(spark, f"{tmp_path}/checkpoints").folders) == [2, 3]
+    other_run = store.save_model(model, Versions(spark, f"{tmp_path}/other/checkpoints"))
+    training.continue_training(model, examples, str(tmp_path), epochs=2)
 
-    (tmp_path / "checkpoints" / "v000004-0").mkdir()
+    (tmp_path / "checkpoints" / "v000003-0").mkdir()
     ignored = replace(model, biases=(9.0,) * 18)
-    history = training.continue_training(ignored, examples, str(tmp_path), epochs=4).collect()
-    assert_same_rows(history, plain_descent(model, examples, 4))
+    history = training.continue_training(ignored, examples, str(tmp_path), epochs=3).collect()
+    assert_same_rows(history, plain_descent(model, examples, 3))
+    assert list(Versions(spark, f"{tmp_path}/checkpoints").folders) == [2, 3]
+    assert store.load_model(spark, f"{tmp_path}/other/checkpoints").path == other_run.path
     final = store.load_model(spark, str(tmp_path))
     assert dict(zip(final.labels, final.biases, strict=True)) == {row.label: row.bias for row in history[-18:]}
 

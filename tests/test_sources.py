@@ -4,17 +4,19 @@ from datetime import datetime, timezone
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
+from zipfile import ZipFile
 
 import pytest
 
-from dealsift.sources import files, storage
+from dealsift.sources import files, storage, versions
 from dealsift.sources.excel import read_sheet_rows
 from dealsift.sources.feeds import replayed
+from dealsift.sources.lookups import look_up
 from dealsift.sources.tables import load_table, table_path
 from dealsift.sources.versions import AppendTable, SnapshotTable, UpsertTable, Versions
 from tests.comparing import assert_same_rows
 from tests.excel_files import write_workbook
-from tests.helpers import frame_of
+from tests.helpers import frame_of, rows_moved
 
 
 def test_csv_gives_every_text_back(spark, tmp_path):
@@ -85,11 +87,58 @@ def test_only_snapshots_of_the_same_run_are_removed(spark, tmp_path):
 
 def test_upserts_keep_the_newest_row_across_compaction(spark, tmp_path):
     batches = [[(1, 5, "a"), (2, None, "b")], [(1, 4, "late"), (3, 1, "c")], [(2, 1, "d")], [(3, 1, "same time")], []]
-    for rows in batches:
-        table = UpsertTable(spark, str(tmp_path), "key", ["at"], compact_every=2)
+    for rows in (rows for batch in batches for rows in (batch, [])):
+        table = UpsertTable(spark, str(tmp_path), "key", ["at"])
         table.upsert(frame_of(spark, "key int, at int, value string", rows))
     assert_same_rows(table.read().collect(), [(1, 5, "a"), (2, 1, "d"), (3, 1, "same time")])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+
+
+def test_appended_parts_are_merged_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "_MERGE_FACTOR", 3)
+    table = AppendTable(spark, str(tmp_path))
+    for number in range(19):
+        table.append(spark.range(number, number + 1, 1, 1))
+    rows = AppendTable(spark, str(tmp_path)).read()
+    assert_same_rows(rows.collect(), [(number,) for number in range(19)])
+    assert len({Path(file).parent for file in rows.inputFiles()}) == 3
+    assert len(list(tmp_path.rglob(versions.COMPLETE_MARKER))) == 8
+
+
+@pytest.mark.parametrize("wanted", [[], [-5, 7, 7, 30_001], [*range(-900, -500), 39_999, (1 << 63) - 1]])
+def test_a_lookup_finds_its_rows_and_skips_most_others(spark, tmp_path, wanted):
+    table = AppendTable(spark, str(tmp_path), key="id")
+    table.append(spark.range(-40_000, 40_000).repartition(3))
+    with rows_moved(spark) as moved:
+        found = look_up(table.read(), frame_of(spark, "id long", zip(wanted)), "id").collect()
+    assert_same_rows(found, [(key,) for key in set(wanted) if key < 40_000])
+    assert moved["read"] <= 3000
+
+
+def test_csv_keeps_empty_texts_apart_from_null_and_writes_nested_values_as_json(spark, tmp_path):
+    frame = frame_of(spark, "a string, b string, c array<int>, d map<string,string>", [("", None, [1], {"k": "v"})])
+    files.write_file(frame, f"{tmp_path}/rows.csv")
+    assert files.read_file(spark, f"{tmp_path}/rows.csv").collect() == [("", None, "[1]", '{"k":"v"}')]
+
+
+def test_records_are_numbered_through_the_files_in_name_order(spark, tmp_path):
+    contents = {"a b": 'z,"two\nlines"\nz,"two\nlines"\n', "a!": "", "a#": "y,1\n" * 3000, "b": "x,2\n"}
+    for name, content in contents.items():
+        (tmp_path / f"{name}.csv").write_text(f"key,row_no\n{content}")
+    with files.numbered_records(spark, f"{tmp_path}/*.csv") as rows:
+        assert rows.columns == ["key", "input_row_no", "row_no"]
+        assert sorted(rows.select("row_no", "key").collect()) == list(enumerate("zz" + "y" * 3000 + "x", 1))
+
+
+def test_a_damaged_workbook_is_reported_and_stops_no_other(spark, tmp_path, caplog):
+    good = write_workbook(tmp_path / "good.xlsx", {"First": {1: ["Text"], 2: ["kept"]}})
+    with ZipFile(tmp_path / "other.xlsx", "w") as archive:
+        archive.writestr("readme.txt", "no workbook")
+    with ZipFile(good) as source, ZipFile(tmp_path / "torn.xlsx", "w") as archive:
+        for name in source.namelist():
+            archive.writestr(name, source.read(name)[: -5 if "worksheets" in name else None])
+    assert files.read_file(spark, f"{tmp_path}/*.xlsx").collect() == [("kept",)]
+    assert "2 files are no readable workbooks" in caplog.text
 
 
 def test_scratch_folders_lie_in_the_shared_folder_and_go_away(spark):

@@ -1,22 +1,24 @@
 """Verdicts, the triage decision and the stored triage jobs. Stories and model replies are made up for the tests."""
 
+import os
 import time
 from datetime import datetime, timezone
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 
 from dealsift.frames import MissingColumnsError
 from dealsift.functions.keywords import KeywordRules
 from dealsift.jobs import triage as jobs
-from dealsift.jobs.hosted_model import HostedModel, ask_once, triage_with_model
+from dealsift.jobs.hosted_model import CALLS_PER_INSTALMENT, HostedModel, ask_once, triage_with_model
 from dealsift.operators import model_calls, triage
 from dealsift.operators.call_log import standing_answers, with_verdict
 from dealsift.plans.inputs import load_answers
 from dealsift.sources.tables import SCHEMAS, load_table
 from dealsift.sources.versions import Versions, read_output
 from tests.comparing import assert_same_rows
-from tests.helpers import frame_of, in_order, texts_frame
+from tests.helpers import counting_reads, frame_of, in_order, texts_frame
 
 RULES = KeywordRules.technology_defaults()
 YES = "Relevance: Y\nTopic Category: Fixed Wireless\nNews Category: R&D\nReason: fits"
@@ -165,7 +167,7 @@ def test_hosted_triage_isolates_failures_and_asks_again_only_on_request(spark, t
         ("N", "N/A", "N/A", "dull", "Not relevant for summarization", "N/A"),
         accepted("half an emoji ?", "IoT"),
     ]
-    for options, calls_so_far in [({"instalments": 2}, 6), ({}, 6), ({"retry_failures": True}, 8)]:
+    for options, calls_so_far in [({"callers": 1, "calls_per_instalment": 2}, 6), ({}, 6), ({"retry_failures": True}, 8)]:
         model = HostedModel(responder, pause_seconds=0, **options)
         results = triage_with_model(articles.union(articles), model, RULES, str(tmp_path), templates)
         assert results.columns == ["id", "text", *triage.RESULT_COLUMNS]
@@ -192,3 +194,33 @@ def test_all_callers_get_work_however_few_the_prompts(spark, tmp_path):
     prompts = triage.usable_articles(texts_frame(spark, ["a long enough story"] * 40)).toDF("article_id", "prompt")
     model = HostedModel(lambda _: str(TaskContext.get().partitionId()), pause_seconds=0, callers=8)
     assert len({row.reply_text for row in ask_once(prompts, model, str(tmp_path)).collect()}) == 8
+
+
+def test_a_worker_that_dies_late_costs_one_instalment_and_the_source_is_read_once(spark, tmp_path):
+    instalment, calls = CALLS_PER_INSTALMENT * spark.sparkContext.defaultParallelism, tmp_path / "calls"
+    total, reads = 4 * instalment, spark.sparkContext.accumulator(0)
+    prompts = counting_reads(spark.range(total).selectExpr("id AS article_id", "string(id) AS prompt"), reads)
+
+    def reliable(prompt):
+        with calls.open("a") as log:
+            log.write(".")
+        return prompt
+
+    def dying(prompt):
+        if calls.exists() and calls.stat().st_size >= 0.95 * total:
+            os._exit(1)
+        return reliable(prompt)
+
+    with pytest.raises(Py4JJavaError):
+        ask_once(prompts, HostedModel(dying, pause_seconds=0), f"{tmp_path}/replies")
+    assert reads.value == total
+    replies = ask_once(prompts, HostedModel(reliable, pause_seconds=0), f"{tmp_path}/replies")
+    assert_same_rows(replies.collect(), [(number, str(number), None) for number in range(total)])
+    assert total < calls.stat().st_size <= total + instalment
+
+
+def test_only_a_changed_prompt_is_asked_again(spark, tmp_path):
+    first, second = (texts_frame(spark, texts).toDF("article_id", "prompt") for texts in ("ab", "ac"))
+    ask_once(first, HostedModel(str, pause_seconds=0), str(tmp_path))
+    replies = ask_once(second, HostedModel(str.upper, pause_seconds=0), str(tmp_path))
+    assert_same_rows(replies.collect(), [(0, "a", None), (1, "C", None)])
