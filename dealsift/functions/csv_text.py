@@ -48,3 +48,9 @@ def fields(record: str) -> str:
     inside, tail = f"regexp_extract(field, {parts}, 1)", f"regexp_extract(field, {parts}, 2)"
     unquoted = f"""concat(replace({inside}, '""', '"'), {tail})"""
     return f"""transform({raw}, field -> if(startswith(field, '"'), {unquoted}, field))"""
+
+
+def record_of(values: str) -> str:
+    """The raw record for an array of values, with quotes only where they are needed. Null is an empty field."""
+    quoted = """concat('"', replace(value, '"', '""'), '"')"""
+    return rf"""array_join(transform({values}, value -> if(value RLIKE r'[",\r\n]', {quoted}, value)), ',', '')"""

@@ -15,7 +15,7 @@ from dealsift.jobs.concurrency import together
 from dealsift.models.base import LabelModel
 from dealsift.operators import predictions, uploads
 from dealsift.operators.predictions import DEFAULT_THRESHOLD, ROW_SUMMARY_COLUMNS
-from dealsift.sources.storage import write_table
+from dealsift.sources.storage import staged, write_table
 from dealsift.sources.versions import UpsertTable, Versions
 
 log = logging.getLogger(__name__)
@@ -33,22 +33,24 @@ def predict_descriptions(
 
     The texts are scored once. The other two tables are derived from the stored confidences.
     """
-    spark, run_time, run = descriptions.sparkSession, datetime.now(), Observation()
-    wide = predictions.predict_wide(descriptions, model, threshold).observe(
+    spark, run_time, read, run = descriptions.sparkSession, datetime.now(), Observation(), Observation()
+    counted = descriptions.observe(read, F.expr("count(*) AS total"))
+    wide = predictions.predict_wide(counted, model, threshold).observe(
         run,
         F.expr("count(*) AS processed"),
         F.expr("bround(avg(total_predicted_labels), 1) AS mean_labels"),
         F.expr("bround(avg(avg_confidence), 3) AS mean_confidence"),
     )
     with Versions(spark, output or default_output(run_time)).new() as folder:
-        stored, total = together(spark, lambda: write_table(wide, f"{folder}/Predictions.parquet"), descriptions.count)
+        stored = write_table(wide, f"{folder}/Predictions.parquet")
         processed = report_frame(spark, [run.get], "processed bigint")
         reports = {
             "Summary_Statistics": _statistics(stored, model, threshold),
             "Model_Info": predictions.run_info(processed, model, threshold, run_time),
         }
         _write_reports(reports, folder)
-    log.info("Predictions are in %s: %s; %d blank rows removed", folder, run.get, total - run.get["processed"])
+    removed = read.get["total"] - run.get["processed"]
+    log.info("Predictions are in %s: %s; %d blank rows removed", folder, run.get, removed)
     return stored
 
 
@@ -59,11 +61,9 @@ def predict_uploads(
 
     An unusable file stops nothing. The table Files has the status and the columns found for every file.
     """
-    spark, run_time, checks = files.sparkSession, datetime.now(), Observation()
-    wide = predictions.predict_wide(uploads.file_records(files), model, threshold)
-    statuses = uploads.check_files(files).observe(checks, F.expr("count_if(status != 'ok') AS refused"))
+    spark, run_time = files.sparkSession, datetime.now()
     with Versions(spark, output or default_output(run_time)).new() as folder:
-        stored, checked = _write_reports({"Predictions": wide, "Files": statuses}, folder)
+        stored, checked = store_upload_predictions(files, model, threshold, folder)
         accepted = checked.where("status = 'ok'").selectExpr("file_id", "0 AS scored")
         processed = aggregate(accepted.union(stored.selectExpr("file_id", "1")), ["file_id"], processed="sum(scored)")
         reports = {
@@ -71,9 +71,19 @@ def predict_uploads(
             "Model_Info": predictions.run_info(processed, model, threshold, run_time),
         }
         _write_reports(reports, folder)
+    return stored
+
+
+def store_upload_predictions(files: DataFrame, model: LabelModel, threshold: float, folder: str) -> list[DataFrame]:
+    """Parse every upload once, and write and return the tables Predictions and Files of a folder."""
+    checks = Observation()
+    with staged(files.sparkSession, uploads.parse_files(files), "uploads") as parsed:
+        wide = predictions.predict_wide(uploads.file_records(parsed, "cells"), model, threshold)
+        statuses = uploads.check_files(parsed).observe(checks, F.expr("count_if(status != 'ok') AS refused"))
+        tables = _write_reports({"Predictions": wide, "Files": statuses}, folder)
     if checks.get["refused"]:
         log.warning("%d files were refused; see %s/Files.parquet", checks.get["refused"], folder)
-    return stored
+    return tables
 
 
 def predict_texts(

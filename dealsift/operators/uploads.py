@@ -14,49 +14,55 @@ from dealsift.taxonomy import DESCRIPTION_HEADING
 ACCEPTED_ENDINGS = (".csv", ".xlsx", ".xls")
 
 
-def check_files(files: DataFrame) -> DataFrame:
-    """Per file its status (ok, unsupported, empty, malformed, no_description) and, if readable, headings and size."""
+def parse_files(files: DataFrame) -> DataFrame:
+    """Per file its status and, if it is readable, its headings and raw `records`, the header first.
+
+    The other functions take uploads or these rows, so a job that needs both can store them and parse only once.
+    """
+    if "records" in files.columns:
+        return files
+    accepted = " OR ".join(f"endswith(file_name, {literal(ending)})" for ending in ACCEPTED_ENDINGS)
+    texts = evaluate_once(on_all_cores(files), text=csv_text.without_byte_order_mark("body"))
+    checked = evaluate_once(
+        evaluate_once(texts, headings=csv_text.fields(csv_text.first_record("text"))),
+        status=f"""CASE WHEN NOT ({accepted}) THEN 'unsupported'
+                        WHEN NOT {csv_text.has_records("text")} THEN 'empty'
+                        WHEN NOT {csv_text.is_well_formed("text", "size(headings)")} THEN 'malformed'
+                        WHEN NOT array_contains(headings, {literal(DESCRIPTION_HEADING)}) THEN 'no_description'
+                        ELSE 'ok' END""",
+    )
     readable = "status IN ('ok', 'no_description')"
-    return _with_status(files).selectExpr(
+    return checked.selectExpr(
         "file_id",
         "file_name",
         "status",
         f"if({readable}, headings, NULL) AS headings",
-        f"if({readable}, size({csv_text.records('text')}) - 1L, NULL) AS record_count",
+        f"if({readable}, {csv_text.records('text')}, NULL) AS records",
     )
 
 
-def file_records(files: DataFrame) -> DataFrame:
+def check_files(files: DataFrame) -> DataFrame:
+    """Per file its status (ok, unsupported, empty, malformed, no_description) and, if readable, headings and size."""
+    return parse_files(files).selectExpr("* EXCEPT (records)", "array_size(records) - 1L AS record_count")
+
+
+def file_records(files: DataFrame, *more: str) -> DataFrame:
     """The records of the usable files: file_id, record_no, description and all `fields` by heading.
 
-    Missing-value markers and the absent end of a short record are null; the leftmost of equal headings wins. Records
-    are spread over the cluster as soon as they are cut apart, so one large file does not hold up the later steps.
+    Missing-value markers and the absent end of a short record are null; the leftmost of equal headings wins. `more`
+    may name `cells`, the values by position. Records are spread over the cluster as soon as they are cut apart, so one
+    large file does not hold up the later steps.
     """
-    usable = _with_status(files).where("status = 'ok'")
     layouts = evaluate_once(
-        usable,
+        parse_files(files).where("status = 'ok'"),
         names="array_distinct(headings)",
         places="transform(array_distinct(headings), name -> int(array_position(headings, name)) - 1)",
     )
     records = layouts.selectExpr(
-        "file_id", "names", "places", f"posexplode({csv_text.records('text')}) AS (record_no, record)"
-    )
-    spread = records.where("record_no > 0").repartition("file_id", "record_no")
-    values = f"transform(places, place -> {missing_as_null('get(cells, place)')})"
-    mapped = evaluate_once(
-        evaluate_once(spread, cells=csv_text.fields("record")), fields=f"map_from_arrays(names, {values})"
-    )
-    return mapped.selectExpr("file_id", "record_no", f"fields[{literal(DESCRIPTION_HEADING)}] AS description", "fields")
-
-
-def _with_status(files: DataFrame) -> DataFrame:
-    accepted = " OR ".join(f"endswith(file_name, {literal(ending)})" for ending in ACCEPTED_ENDINGS)
-    texts = evaluate_once(on_all_cores(files), text=csv_text.without_byte_order_mark("body"))
-    return evaluate_once(
-        evaluate_once(texts, headings=csv_text.fields(csv_text.first_record("text"))),
-        status=f"""CASE WHEN NOT ({accepted}) THEN 'unsupported'
-                        WHEN NOT {csv_text.has_records("text")} THEN 'empty'
-                        WHEN NOT {csv_text.is_well_formed("text", "size(headings)")} THEN 'malformed'
-                        WHEN NOT array_contains(headings, {literal(DESCRIPTION_HEADING)}) THEN 'no_description'
-                        ELSE 'ok' END""",
+        "file_id", "names", "places", "size(headings) AS width", "posexplode(records) AS (record_no, record)"
     )
+    spread = evaluate_once(records.where("record_no > 0").repartition("file_id", "record_no"), raw=csv_text.fields("record"))
+    cells = evaluate_once(spread, cells=f"transform(sequence(0, width - 1), at -> {missing_as_null('get(raw, at)')})")
+    mapped = evaluate_once(cells, fields="map_from_arrays(names, transform(places, place -> cells[place]))")
+    description = f"fields[{literal(DESCRIPTION_HEADING)}] AS description"
+    return mapped.selectExpr("file_id", "record_no", description, "fields", *more)

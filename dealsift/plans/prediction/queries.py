@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dealsift.frames import aggregate, report_frame
 from dealsift.functions.cells import is_filled
-from dealsift.functions.sql import literal
-from dealsift.jobs import prediction
+from dealsift.jobs import prediction, upload_results
+from dealsift.jobs.drafting import draft_cells
 from dealsift.models.store import current_model, registered_models
 from dealsift.operators import monitoring, predictions, uploads
+from dealsift.operators.explanations import supporting_tokens
 from dealsift.operators.predictions import DEFAULT_THRESHOLD, ROW_SUMMARY_COLUMNS, predict
 from dealsift.operators.triage import triage_articles
 from dealsift.plans.inputs import load_answers, load_examples
@@ -37,6 +38,32 @@ def predict_uploads_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("file_id", "record_no", *ROW_SUMMARY_COLUMNS)
 
 
+def export_upload_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a flat CSV result for every accepted upload, and return the records as they are read back."""
+    model, output = current_model(spark, data_dir), work_folder(spark, "upload-results")
+    upload_results.export_upload_results(load_table(spark, data_dir, "upload_files"), model, output)
+    return upload_results.read_upload_results(spark, output, len(model.labels))
+
+
+def upload_label_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how confidently each label is predicted within each uploaded file."""
+    model, records = current_model(spark, data_dir), uploads.file_records(load_table(spark, data_dir, "upload_files"))
+    tallies = predictions.label_tallies(predict(records, model), model.labels, ["file_id"])
+    return predictions.label_statistics(tallies, ["file_id"])
+
+
+def draft_tracker_cells_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the model predicts a named party or country, store and return the known name that the text mentions."""
+    descriptions, tracker = load_table(spark, data_dir, "new_descriptions"), load_table(spark, data_dir, "tracker")
+    drafts = draft_cells(descriptions, tracker, current_model(spark, data_dir), work_folder(spark, "drafts"))
+    return drafts.drop("description")
+
+
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every predicted label of a new description, the three words that support it most."""
+    return supporting_tokens(load_table(spark, data_dir, "new_descriptions"), current_model(spark, data_dir))
+
+
 def infer_with_saved_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that the saved model finds in each tracker description. Nothing is trained.
 
@@ -96,10 +123,10 @@ def prediction_preview(spark: SparkSession, data_dir: str, rows: int = 3) -> Dat
 def prediction_upsert(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """Apply all submissions, in batches of rising row_id, to a table of each item's current prediction."""
     model, submissions = current_model(spark, data_dir), load_table(spark, data_dir, "new_descriptions")
-    shares = literal([batch / batches for batch in range(1, batches)])
-    (cuts,) = aggregate(submissions, [], cuts=f"percentile_approx(row_id, {shares})").first()
+    low, high = aggregate(submissions, [], low="coalesce(min(row_id), 0)", high="coalesce(max(row_id), 0)").first()
+    cuts = [low + (high - low) * batch // batches for batch in range(1, batches)]
     table = prediction.current_predictions(spark, work_folder(spark, "current-predictions"))
-    for started, ended in pairwise(["true", *(f"row_id > {cut}" for cut in cuts or []), "false"]):
+    for started, ended in pairwise(["true", *(f"row_id > {cut}" for cut in cuts), "false"]):
         prediction.upsert_predictions(submissions.where(f"{started} AND NOT {ended}"), model, table)
     return table.read().select("item_id", "row_id", *_HEADLINE_COLUMNS)
 

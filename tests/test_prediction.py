@@ -1,5 +1,7 @@
 """Scoring with saved models, and the prediction jobs. The descriptions are made up for the tests."""
 
+import csv
+import io
 import re
 from dataclasses import replace
 from datetime import datetime
@@ -9,17 +11,23 @@ import pytest
 
 from dealsift.frames import MissingColumnsError
 from dealsift.jobs import prediction
+from dealsift.jobs.drafting import draft_cells
+from dealsift.jobs.upload_results import export_upload_results, read_upload_results
 from dealsift.models import store
 from dealsift.models.base import ModelNotFoundError
+from dealsift.models.token_model import WEIGHTS_SCHEMA
+from dealsift.operators.explanations import supporting_tokens
 from dealsift.operators.predictions import predict, predict_wide
+from dealsift.operators.tracker_reports import model_tokens
 from dealsift.plans.definitions import definition, with_definitions
+from dealsift.plans.evaluation.queries import saved_model_evaluation
 from dealsift.plans.prediction import queries
 from dealsift.plans.streams.queries import stream_predictions
 from dealsift.sources.tables import load_table
 from dealsift.sources.versions import Versions, read_output
 from tests import awkward_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.helpers import physical_plan, plain_tokens
+from tests.helpers import counting_reads, frame_of, physical_plan, plain_tokens
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +54,33 @@ def test_broadcast_and_joined_weights_give_the_plain_sums(model, descriptions, b
         assert row.logits == np.sum([model.biases, *known], axis=0).tolist()
 
 
+def test_both_scoring_paths_and_the_token_report_agree_on_newer_letters(spark, model):
+    texts = ["port\u0870", "port\U00031350", "port\u200b"]
+    examples = frame_of(spark, "entry_id long, description string", enumerate(texts))
+    weights = frame_of(spark, WEIGHTS_SCHEMA, [("port", [1.0])])
+    for bound in (0, 100):
+        variant = replace(model, labels=("a",), biases=(0.0,), weights=weights, max_broadcast_weights=bound)
+        assert [row.logits for row in sorted(variant.with_logits(examples, "description").collect())] == [[0], [0], [1]]
+    assert [row.tokens for row in sorted(model_tokens(examples).collect())] == [[texts[0]], [texts[1]], ["port"]]
+
+
+def test_explanations_and_drafts_are_the_same_beyond_the_broadcast_bounds(spark, model, descriptions, awkward_dir, tmp_path):
+    explained = supporting_tokens(descriptions, replace(model, max_broadcast_weights=18))
+    assert_matches_sql(explained, definition("explain_predictions"), awkward_dir)
+    draft_cells(descriptions, load_table(spark, awkward_dir, "tracker"), model, str(tmp_path), max_broadcast_bytes=0)
+    drafts = read_output(spark, str(tmp_path), "drafts")
+    assert drafts.join(descriptions, ["row_id", "description"]).count() == drafts.count()
+    assert_matches_sql(drafts.drop("description"), definition("draft_tracker_cells_job"), awkward_dir)
+
+
+def test_hundreds_of_saved_models_are_compared(spark, tmp_path):
+    tables = awkward_tables.build()
+    first = tables["saved_models"][0]
+    tables["saved_models"] += [{**first, "model_id": 1000 + number, "biases": [number % 3 - 1.0] * 18} for number in range(300)]
+    data_dir = awkward_tables.write_tables(tmp_path, tables)
+    assert_matches_sql(saved_model_evaluation(spark, data_dir), definition("saved_model_evaluation"), data_dir)
+
+
 def test_a_saved_token_model_scores_the_same(spark, model, descriptions, tmp_path):
     store.save_model(model, Versions(spark, str(tmp_path)))
     loaded = store.load_model(spark, str(tmp_path))
@@ -81,12 +116,30 @@ def test_uploads_get_reports_per_file(spark, model, awkward_dir, tmp_path):
     )
     assert "fields" in stored.columns
     assert_matches_sql(files.drop("file_name"), definition("validate_upload_files"), awkward_dir)
-    counted = statistics.select("file_id", "label", "predicted_count")
-    assert_matches_sql(counted, definition("upload_label_counts"), awkward_dir)
+    assert_matches_sql(statistics, definition("upload_label_statistics"), awkward_dir)
     processed = info.where("line_no = 8").select("file_id", "setting")
     assert_matches_sql(processed, definition("upload_processed_counts"), awkward_dir)
 
 
+def test_each_upload_is_read_once(spark, model, awkward_dir, tmp_path):
+    reads, uploads = spark.sparkContext.accumulator(0), load_table(spark, awkward_dir, "upload_files")
+    prediction.predict_uploads(counting_reads(uploads, reads), model, str(tmp_path))
+    assert reads.value == uploads.count()
+
+
+def test_upload_results_are_flat_files_with_previews(spark, model, awkward_dir, tmp_path):
+    export_upload_results(load_table(spark, awkward_dir, "upload_files"), model, str(tmp_path), records_per_part=2)
+    results = read_upload_results(spark, str(tmp_path), 18)
+    assert_matches_sql(results, definition("export_upload_results_job"), awkward_dir)
+    headings = {f"file_id={file_id}": names for file_id, names in results.select("file_id", "headings").collect()}
+    for part in tmp_path.glob("*/Results.csv/*/*/part-*"):
+        header, *records = csv.reader(io.StringIO(part.read_bytes().decode(), newline=""))
+        assert header == headings[part.parents[1].name] and {len(record) for record in records} == {len(header)}
+    columns = ["file_id", "result_no", "predicted_labels_summary"]
+    previews = read_output(spark, str(tmp_path), "Previews").select(*columns)
+    assert_same_rows(previews.collect(), results.where("result_no <= 3").select(*columns).collect())
+
+
 def test_one_text_or_a_list(spark, model):
     (single,) = prediction.predict_texts(spark, model, "AI in the port").collect()
     first, blank = sorted(prediction.predict_texts(spark, model, ["AI in the port", ""]).collect())
