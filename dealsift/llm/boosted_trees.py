@@ -41,7 +41,9 @@ class BoostedTrees:
         return scores
 
 
-def fit_trees(examples: np.ndarray, labels: np.ndarray, weights: np.ndarray, settings: BoostingSettings) -> BoostedTrees:
+def fit_trees(
+    examples: np.ndarray, labels: np.ndarray, weights: np.ndarray, settings: BoostingSettings
+) -> BoostedTrees:
     """Newton boosting of the weighted logistic loss, with splits found on quantile histograms."""
     cuts = np.array([_cut_points(values) for values in examples])
     binned = np.array([np.searchsorted(points, values) for points, values in zip(cuts, examples)], np.uint8)
@@ -57,7 +59,9 @@ def fit_trees(examples: np.ndarray, labels: np.ndarray, weights: np.ndarray, set
             chosen, bins = _best_splits(binned[offered], nodes, width, pull, curvature, settings.ridge)
             features[width : 2 * width], thresholds[width : 2 * width] = offered[chosen], cuts[offered[chosen], bins]
             nodes = 2 * nodes + (binned[offered[chosen][nodes], columns] > bins[nodes])
-        leaves[:] = np.bincount(nodes, pull, len(leaves)) / (np.bincount(nodes, curvature, len(leaves)) + settings.ridge)
+        leaves[:] = np.bincount(nodes, pull, len(leaves)) / (
+            np.bincount(nodes, curvature, len(leaves)) + settings.ridge
+        )
         leaves *= settings.learning_rate
         scores += leaves[nodes]
     return model

@@ -38,9 +38,15 @@ ATTRIBUTE_CUES = {
     "content cue": "article|body|content|entry|main|post|prose|story|text",
     "header cue": "banner|brand(ing)?|hdr|head|header|logo|masthead|top|topbar",
     "footer cue": "bottom|colophon|contentinfo|copyright|foot|footer|ftr|imprint|legal",
-    "menu cue": "(bread)?crumbs?|links|[a-z]*menu|menubar|(main|side|sub|top)?nav(bar|igation)?|pager|pagination|skip|toolbar",
-    "sidebar cue": "aside|complementary|popular|rail|recommend[a-z]*|related|side(bar)?|tags|teasers?|trending|widgets?",
-    "notice cue": "alert(dialog)?|consent|cookie[a-z]*|dialog|disclaimer|gdpr|modal|notices?|notification|overlay|popup",
+    "menu cue": (
+        "(bread)?crumbs?|links|[a-z]*menu|menubar|(main|side|sub|top)?nav(bar|igation)?|pager|pagination|skip|toolbar"
+    ),
+    "sidebar cue": (
+        "aside|complementary|popular|rail|recommend[a-z]*|related|side(bar)?|tags|teasers?|trending|widgets?"
+    ),
+    "notice cue": (
+        "alert(dialog)?|consent|cookie[a-z]*|dialog|disclaimer|gdpr|modal|notices?|notification|overlay|popup"
+    ),
     "advert cue": "ads?|ad(box|sense|slot|unit)|adsbygoogle|advert[a-z]*|affiliate|promo[a-z]*|sponsor[a-z]*",
     "form cue": "form|login|newsletter|search|signin|signup|subscribe|subscription",
     "comment cue": "cmts?|comment(s|list)?|discussion|disqus|feedback|repl(y|ies)|respond|responses?|thread",
@@ -48,12 +54,14 @@ ATTRIBUTE_CUES = {
 }
 MARKS = (*TAG_KINDS, *ATTRIBUTE_CUES)
 COLUMNS = ("parent", "end", "marks", "signature", "chars", "link_chars", "words", "inline_tags", "controls")
+_END, _INLINE_COUNT, _CONTROL_COUNT = map(COLUMNS.index, ("end", "inline_tags", "controls"))
 
 # Elements without content, with content that is not markup, with content that is not running text, and form controls.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
 _UNSHOWN = frozenset("audio button canvas datalist object select svg template video".split())
 _CONTROLS = frozenset("button input select textarea".split())
+_NEVER_OPEN = frozenset([*_VOID, *_RAW_TEXT, "html", "head"])
 # For a start tag, the open elements whose end it implies, innermost first.
 _IMPLIED_ENDS = {
     "li": ("li",),
@@ -118,7 +126,7 @@ class _Reader:
         self._stack = [_Open("", root, True, False, False, 0)]
         self._depths: dict[str, list[int]] = defaultdict(list, {"": [0]})
         self._run, self._link_chars, self._run_cues = [], 0, -1
-        position = int(page.startswith("﻿"))
+        position = int(page.startswith("\ufeff"))
         while match := _MARKUP.search(page, position):
             if match.start() > position:
                 self._text(page[position : match.start()])
@@ -173,10 +181,10 @@ class _Reader:
             node = self._add(inside.node, _BLOCKS[tag] | cues, signature + _BLOCKS[tag])
             opened = _Open(tag, node, True, hidden, inside.linked, inside.inline_cues)
         else:
-            self.nodes[inside.node][-1 if tag in _CONTROLS else -2] += 1
-            if tag in _VOID or tag in _RAW_TEXT_END or tag in ("html", "head") or attributes.endswith("/") and tag != "a":
+            self.nodes[inside.node][_CONTROL_COUNT if tag in _CONTROLS else _INLINE_COUNT] += 1
+            if tag in _NEVER_OPEN or (attributes.endswith("/") and tag != "a"):
                 return
-            linked = inside.linked or tag == "a" and "href" in attributes.lower()
+            linked = inside.linked or (tag == "a" and "href" in attributes.lower())
             opened = _Open(tag, inside.node, False, hidden, linked, inside.inline_cues | cues)
         self._depths[tag].append(len(self._stack))
         self._stack.append(opened)
@@ -189,7 +197,8 @@ class _Reader:
             return
         opened = self._stack[depths[-1]]
         # The late end of a mere text style does not end the blocks that were begun after it.
-        if opened.is_block or opened.hidden or opened.linked or opened.inline_cues or opened.node == self._stack[-1].node:
+        is_style = not (opened.is_block or opened.hidden or opened.linked or opened.inline_cues)
+        if not is_style or opened.node == self._stack[-1].node:
             self._close_from(depths[-1])
 
     def _close_from(self, depth: int) -> None:
@@ -198,7 +207,7 @@ class _Reader:
             if closed.is_block:
                 if not closed.hidden:
                     self._end_run()
-                self.nodes[closed.node][1] = len(self.nodes)
+                self.nodes[closed.node][_END] = len(self.nodes)
             self._depths[self._stack.pop().tag].pop()
 
 

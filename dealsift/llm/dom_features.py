@@ -9,7 +9,8 @@ import numpy as np
 from dealsift.llm.arrays import bounds_of, hash_columns
 from dealsift.llm.dom import ATTRIBUTE_CUES, MARKS, Forest
 
-_FURNITURE = ("footer", "nav", "aside", "form", *(cue for cue in ATTRIBUTE_CUES if cue not in ("content cue", "header cue")))
+# The marks of a site's own parts. A header is not among them, as an article may have one too.
+_FURNITURE = ("footer", "nav", "aside", "form", *sorted(ATTRIBUTE_CUES.keys() - {"content cue", "header cue"}))
 
 
 class NodeStatistics:
@@ -61,9 +62,10 @@ class NodeStatistics:
     def _marks(self) -> Iterator[np.ndarray]:
         """How much of the subtree's text lies under each mark, and whether an ancestor has it."""
         combined = (_FURNITURE, ("header", "header cue"), ("article", "main"))
-        for marked in (self._marked(*marks) for marks in (*((mark,) for mark in MARKS), *combined)):
-            yield np.minimum(_ratio(self.below(marked * self.chars), self.chars), 1)
-        for marked in (self._marked(*marks) for marks in (("article",), ("content cue",), ("list", "table"), *combined)):
+        for marks in (*((mark,) for mark in MARKS), *combined):
+            yield np.minimum(_ratio(self.below(self._marked(*marks) * self.chars), self.chars), 1)
+        for marks in (("article",), ("content cue",), ("list", "table"), *combined):
+            marked = self._marked(*marks)
             yield self.above(marked) > marked
         yield self.below(self._marked("article", "main"))[self._page] > 0
 

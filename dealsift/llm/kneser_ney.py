@@ -92,7 +92,8 @@ class NgramModel:
             hashes = mix(np.roll(hashes, 1) ^ padded.view(np.uint64))
             rows, discounts = level.table.lookup(hashes), level.discounts()
             counts = rows[0, places]
-            mass = counts - discounts[np.minimum(counts, 3)] + probability * sum(map(np.multiply, discounts[1:], context[1:]))
+            freed = sum(map(np.multiply, discounts[1:], context[1:]))
+            mass = counts - discounts[np.minimum(counts, 3)] + freed * probability
             np.divide(mass, context[0], out=probability, where=context[0] > 0)
             context = rows[1:].take(places - 1, axis=1)
         return probability
@@ -140,7 +141,9 @@ def load_ngram_model(spark: SparkSession, path: str) -> NgramModel:
     _distribute(spark, words_folder)
     _distribute(spark, grams_folder)
     levels = [
-        Level(HashArrays(grams_folder, level["name"], level["shards"], level["width"]), level["spectrum"], level["total"])
+        Level(
+            HashArrays(grams_folder, level["name"], level["shards"], level["width"]), level["spectrum"], level["total"]
+        )
         for level in card["levels"]
     ]
     vocabulary = HashArrays(words_folder, "words", card["word_shards"], 2)
@@ -256,7 +259,8 @@ def _describe_levels(spark: SparkSession, tables: Sequence[HashArrays]) -> list[
         table.name: {"name": table.name, "shards": table.shards, "width": table.width, "spectrum": [0] * 5, "total": 0}
         for table in tables
     }
-    for row in aggregate(rows.where("seen > 0"), ["name", "band"], grams="sum(grams)", total="sum(seen * grams)").collect():
+    bands = aggregate(rows.where("seen > 0"), ["name", "band"], grams="sum(grams)", total="sum(seen * grams)")
+    for row in bands.collect():
         levels[row.name]["spectrum"][row.band - 1] = row.grams
         levels[row.name]["total"] += row.total
     return list(levels.values())

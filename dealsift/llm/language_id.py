@@ -34,6 +34,7 @@ _GAP = np.uint64(ord(" "))
 # Evidence grows with the root of a text's n-grams up to this many. Beyond, only its mixture of languages matters.
 _SATURATION = 600
 _EXAMPLE_GRAMS = 160
+_AT_ONCE = 1 << 16
 _CHUNK_BYTES = 2 << 20
 
 
@@ -66,8 +67,8 @@ class LanguageModel:
         different, uses = distinct_strings(words)
         buckets, bounds = _gram_buckets(different)
         per_word = np.zeros((len(different), self.code.shape[1]), np.float32)
-        for start in range(0, len(buckets), 1 << 16):
-            end = min(start + (1 << 16), len(buckets))
+        for start in range(0, len(buckets), _AT_ONCE):
+            end = min(start + _AT_ONCE, len(buckets))
             first, last = np.searchsorted(bounds, start, side="right") - 1, np.searchsorted(bounds, end)
             within = np.clip(bounds[first : last + 1], start, end) - start
             per_word[first:last] += row_sums(self.weights.take(buckets[start:end], axis=0), within)
@@ -155,7 +156,8 @@ def _sample(rows: DataFrame, settings: TrainingSettings) -> pa.Table:
     )
     drawn = drawn.selectExpr("*", "lot / pow(2, 64) + 0.5 AS draw")
     # Measuring from the lowest draw makes sure that even the rarest language is in the sample.
-    sizes = fetch_if_small(aggregate(drawn, ["lang"], size="approx_count_distinct(lot)", low="min(draw)"), MAX_LANGUAGES)
+    per_language = aggregate(drawn, ["lang"], size="approx_count_distinct(lot)", low="min(draw)")
+    sizes = fetch_if_small(per_language, MAX_LANGUAGES)
     if sizes is None:
         raise ValueError(f"There are more than {MAX_LANGUAGES} languages")
     sizes_frame = rows.sparkSession.createDataFrame(sizes)
@@ -169,7 +171,8 @@ def _sample(rows: DataFrame, settings: TrainingSettings) -> pa.Table:
 
 def _gram_buckets(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The buckets and bounds of each string's n-grams. They lie within one word and may include the gaps around it."""
-    parts = [_gram_buckets_at_once(strings[rows]) for rows in slices_of_size(pc.binary_length(strings).to_numpy(), 1 << 16)]
+    sizes = pc.binary_length(strings).to_numpy()
+    parts = [_gram_buckets_at_once(strings[rows]) for rows in slices_of_size(sizes, _AT_ONCE)]
     buckets, counts = zip(*parts, (np.empty(0, np.int32), np.empty(0, np.int64)))
     return np.concatenate(buckets), bounds_of(np.concatenate(counts))
 

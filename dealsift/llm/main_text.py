@@ -51,7 +51,8 @@ def train_extractor(
     if not len(sample):
         raise ValueError("The labelled pages hold no text")
     features = sample["features"].combine_chunks()
-    return fit_trees(to_matrix(features, len(features[0])).T, sample["label"].to_numpy(), sample["weight"].to_numpy(), settings)
+    labels, weights = sample["label"].to_numpy(), sample["weight"].to_numpy()
+    return fit_trees(to_matrix(features, len(features[0])).T, labels, weights, settings)
 
 
 def extract_main_text(
@@ -92,8 +93,9 @@ def _examples(pages: pa.Array, main_texts: pa.Array) -> pa.RecordBatch:
     wanted = [{" ".join(line.split()) for line in text.split("\n")} - {""} for text in main_texts.to_pylist()]
     holds_main = statistics.below(np.array([text in wanted[page] for text, page in zip(forest.texts, owners)])) > 0
     choices, parents = statistics.choices, forest["parent"][statistics.choices]
+    lots = hash_columns([hash_strings(pages)[owners[choices]], choices - forest.roots[owners[choices]]])
     examples = {
-        "lot": hash_columns([hash_strings(pages)[owners[choices]], choices - forest.roots[owners[choices]]]).view(np.int64),
+        "lot": lots.view(np.int64),
         "label": holds_main[choices],
         "weight": np.sqrt(statistics.below(forest["chars"] > 0)[choices]),
         "features": to_lists(statistics.features().T),

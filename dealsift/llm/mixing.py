@@ -131,7 +131,9 @@ def mixed_documents(
 def _repeat_pooled(joined: DataFrame, carried: Sequence[str]) -> DataFrame:
     """Each of a pool's rows makes an equal part of its copies, and one of them makes those left over."""
     left_over = aggregate(
-        joined.where("copies % rows > 0"), ["row_key"], row=f"first(struct({', '.join(carried)}))", n="max(copies % rows)"
+        joined.where(
+            "copies % rows > 0"
+        ), ["row_key"], row=f"first(struct({', '.join(carried)}))", n="max(copies % rows)"
     )
     counted = joined.selectExpr(*carried, "copies DIV rows AS n").union(left_over.select("row.*", "n")).where("n > 0")
     # Two steps keep the arrays short however many copies there are.
@@ -173,8 +175,11 @@ def apportion(sources: DataFrame, block_words: int, blocks: int, shard_blocks: i
     The allocation up to the end of each shard is found without listing the blocks. With n blocks and m sources, a
     source is sure of its rounded share of n - m / 2 blocks, and the few others go to the highest next quotients.
     """
-    shares = sources.where("target > 0").selectExpr("*", "target / sum(target) OVER () AS part", "count(*) OVER () AS m")
-    ends = shares.repartition("source_no").selectExpr("*", f"explode(sequence(0L, {max(blocks - 1, 0) // shard_blocks}L)) AS shard")
+    shares = sources.where("target > 0").selectExpr(
+        "*", "target / sum(target) OVER () AS part", "count(*) OVER () AS m"
+    )
+    last_shard = max(blocks - 1, 0) // shard_blocks
+    ends = shares.repartition("source_no").selectExpr("*", f"explode(sequence(0L, {last_shard}L)) AS shard")
     ends = with_expressions(ends, {"n": f"least((shard + 1) * {shard_blocks}L, {blocks}L)"})
     ends = with_expressions(ends, {"sure": "greatest(floor(part * (n - m / 2 - 1) + 0.5), 0)"})
     bids = ends.selectExpr("*", "explode(sequence(sure, ceil(part * (n + m / 2 + 1)))) AS won")
@@ -222,9 +227,11 @@ def _passages(rings: DataFrame, arcs: DataFrame) -> DataFrame:
     """Where documents and arcs overlap. They meet in short cells of the ring, in the one where the overlap begins."""
 
     def in_cells(frame: DataFrame, low: str, high: str) -> DataFrame:
-        return frame.selectExpr("*", f"explode(sequence({low} DIV {_CELL_WORDS}, ({high} - 1) DIV {_CELL_WORDS})) AS cell")
+        cells = f"sequence({low} DIV {_CELL_WORDS}, ({high} - 1) DIV {_CELL_WORDS})"
+        return frame.selectExpr("*", f"explode({cells}) AS cell")
 
-    met = in_cells(rings.where("size > 0"), "offset", "offset + size").join(in_cells(arcs, "low", "high"), ["source_no", "cell"])
+    documents = in_cells(rings.where("size > 0"), "offset", "offset + size")
+    met = documents.join(in_cells(arcs, "low", "high"), ["source_no", "cell"])
     overlaps = with_expressions(
         met, {"first_word": "greatest(low - offset, 0)", "words": "least(high, offset + size) - greatest(low, offset)"}
     )

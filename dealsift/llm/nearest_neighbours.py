@@ -46,12 +46,13 @@ def build_index(
     vectors, sizes = _usable(embeddings, vec_id, embedding)
     dealt = vectors.join(sizes, "length").selectExpr("*", f"pmod(xxhash64(id), ceil(rows / {shard_rows})) AS shard")
     shards = aggregate(sizes, [], shards=f"greatest(sum(ceil(rows / {shard_rows})), 1)").first().shards
-    gathered = dealt.repartitionById(shards, F.expr(f"int((length + shard) % {shards})")).sortWithinPartitions(*_SHARD, "id")
+    gathered = dealt.repartitionById(shards, F.expr(f"int((length + shard) % {shards})"))
     schema = (
         f"length int, shard long, node long, ids array<long>, vector {dict(vectors.dtypes)['vector']}, "
         "neighbours array<int>, entry boolean"
     )
-    return gathered.mapInArrow(partial(_build_shards, settings), schema).checkpoint()
+    nodes = gathered.sortWithinPartitions(*_SHARD, "id").mapInArrow(partial(_build_shards, settings), schema)
+    return nodes.checkpoint()
 
 
 def search_index(
@@ -130,7 +131,8 @@ def _nearest(
     if k < 1:
         raise ValueError("At least one neighbour must be asked for")
     layout = aggregate(index, ["length"], shards="max(shard) + 1").join(sizes, "length")
-    layout = F.broadcast(layout.selectExpr("length", "shards", f"ceil(rows / {_QUERY_BLOCK_ROWS}) AS blocks").checkpoint())
+    layout = layout.selectExpr("length", "shards", f"ceil(rows / {_QUERY_BLOCK_ROWS}) AS blocks")
+    layout = F.broadcast(layout.checkpoint())
     meetings = aggregate(layout, [], meetings="greatest(sum(shards * blocks), 1)").first().meetings
     nodes = index.join(layout, "length").selectExpr("*", "0 AS asking", "explode(sequence(0, blocks - 1)) AS block")
     asked = queries.join(layout, "length").selectExpr(

@@ -1,8 +1,8 @@
 """Training pages for the main-text extractor, for crawls that come without labels.
 
 Each page sets filler text in a randomly composed layout, so its main text is known. The layouts span the usual ways of
-building a site: semantic tags, telling class names, or bare boxes and tables that only their shape gives away. Wording carries no
-signal; the extractor sees only structure, lengths and links.
+building a site: semantic tags, telling class names, or bare boxes and tables that only their shape gives away. Wording
+carries no signal; the extractor sees only structure, lengths and links.
 """
 
 from __future__ import annotations
@@ -42,7 +42,8 @@ def layout_examples(spark: SparkSession, pages: int = 3000, seed: int = 0) -> Da
             composed = [compose_page(f"{seed}/{number}") for number in batch["id"].to_pylist()]
             yield pa.record_batch([pa.array(column) for column in zip(*composed)], ["html", "main_text"])
 
-    return spark.range(0, pages, 1, task_count(spark, pages, 250, 5000)).mapInArrow(compose, "html string, main_text string")
+    numbers = spark.range(0, pages, 1, task_count(spark, pages, 250, 5000))
+    return numbers.mapInArrow(compose, "html string, main_text string")
 
 
 def compose_page(seed: str) -> tuple[str, str]:
@@ -64,9 +65,13 @@ class _Page:
     def html(self) -> str:
         if self._chance(0.06):
             return self._body() if self._chance(0.5) else self._article()
-        top = self._some((0.3, self._notice), (0.6, self._header), (0.7, self._menu), (0.4, self._advert), (0.1, self._form))
+        top = self._some(
+            (0.3, self._notice), (0.6, self._header), (0.7, self._menu), (0.4, self._advert), (0.1, self._form)
+        )
         centre = "" if self._chance(0.04) else self._article()
-        after = self._some((0.4, self._comments), (0.2, self._sidebar), (0.2, self._advert), (0.15, self._form), (0.1, self._social))
+        after = self._some(
+            (0.4, self._comments), (0.2, self._sidebar), (0.2, self._advert), (0.15, self._form), (0.1, self._social)
+        )
         centre = self._some((0.1, self._menu), (0.1, self._advert)) + centre + after
         centre = self._part("column", centre) if self._chance(0.5) else centre
         columns = [self._some((0.2, self._sidebar)), centre, self._some((0.4, self._sidebar))]
@@ -144,22 +149,31 @@ class _Page:
             words = self._random.choice([1, 5, 20])
             return f"<ul>{self._several(1, 7, lambda: self._main('li', words))}</ul>"
         if kind == "table":
-            width, words = self._random.randint(1, 4), self._random.choice([1, 6])
-            return f"<table>{self._several(1, 4, lambda: '<tr>' + self._several(width, width, lambda: self._main('td', words)))}</table>"
+            return self._table()
         if kind == "quote":
             return self._main(self._random.choice(["blockquote", "pre"]), self._paragraph_words)
         if kind == "figure":
             return f"<figure><img>{self._main('figcaption', 8)}</figure>"
-        return self._main(self._paragraph_tag if self._chance(0.96) else self._random.choice(["div", "br"]), self._paragraph_words)
+        tag = self._paragraph_tag if self._chance(0.96) else self._random.choice(["div", "br"])
+        return self._main(tag, self._paragraph_words)
+
+    def _table(self) -> str:
+        width, words = self._random.randint(1, 4), self._random.choice([1, 6])
+        rows = self._several(1, 4, lambda: "<tr>" + self._several(width, width, lambda: self._main("td", words)))
+        return f"<table>{rows}</table>"
 
     def _interruption(self) -> str:
-        return self._some((0.04, self._advert), (0.015, self._sidebar), (0.01, self._form), (0.01, self._social), (0.01, self._notice))
+        return self._some(
+            (0.04, self._advert), (0.015, self._sidebar), (0.01, self._form), (0.01, self._social), (0.01, self._notice)
+        )
 
     def _body(self) -> str:
         most = self._random.choice([1, 3, 6, 10, 25])
         if self._chance(0.2):
             tag = self._random.choice(["section", "div"])
-            return self._several(2, 4, lambda: f"<{tag}>{self._several(1, most // 2 + 1, self._passage)}</{tag}>{self._interruption()}")
+            return self._several(
+                2, 4, lambda: f"<{tag}>{self._several(1, most // 2 + 1, self._passage)}</{tag}>{self._interruption()}"
+            )
         return self._several(1, most, lambda: self._passage() + self._interruption())
 
     def _article(self) -> str:
@@ -167,7 +181,9 @@ class _Page:
         if headline and self._chance(0.25):
             headline = self._part("headline", headline + (self._main("p", 15) if self._chance(0.3) else ""))
         body = self._body()
-        end = self._some((0.1, self._social), (0.1, self._comments), (0.07, self._footer), (0.05, self._menu), (0.07, self._sidebar))
+        end = self._some(
+            (0.1, self._social), (0.1, self._comments), (0.07, self._footer), (0.05, self._menu), (0.07, self._sidebar)
+        )
         shape = self._random.choices(["flat", "inner body", "headline outside", "loose"], [12, 5, 1, 2])[0]
         if shape == "inner body":
             name = "" if self._style == "bare" else self._random.choice(["", "entry-content"])
@@ -185,7 +201,9 @@ class _Page:
     def _header(self) -> str:
         tag = self._random.choice(["div", "div", "p", "h1", "h2"])
         name = f"<{tag}>{self._link(2) if self._chance(0.5) else self._text(2)}</{tag}>"
-        return self._part("header", name + self._some((0.3, lambda: f"<p>{self._text(8)}</p>"), (0.6, self._menu), (0.2, self._form)))
+        return self._part(
+            "header", name + self._some((0.3, lambda: f"<p>{self._text(8)}</p>"), (0.6, self._menu), (0.2, self._form))
+        )
 
     def _footer(self) -> str:
         return self._part("footer", self._some((0.4, self._links), (0.9, self._prose), (0.1, self._menu)))
@@ -206,21 +224,26 @@ class _Page:
 
     def _advert(self) -> str:
         if self._style != "bare" and self._chance(0.15):
-            tag = self._random.choice(["p", "span"])
-            return f'<{tag} class="{self._random.choice(["ad", "notice", "share"])}">{self._text(self._aside_words)}</{tag}><br>'
-        return self._part("advert", self._link(8) if self._chance(0.3) else self._prose(1) + self._some((0.3, self._link)))
+            tag, name = self._random.choice(["p", "span"]), self._random.choice(["ad", "notice", "share"])
+            return f'<{tag} class="{name}">{self._text(self._aside_words)}</{tag}><br>'
+        return self._part(
+            "advert", self._link(8) if self._chance(0.3) else self._prose(1) + self._some((0.3, self._link))
+        )
 
     def _form(self) -> str:
         fields = self._several(1, 3, lambda: f"<label>{self._text(2)} </label><input>")
         return self._part("form", self._heading() + self._some((0.5, self._prose)) + fields + "<button>OK</button>")
 
     def _comments(self) -> str:
-        author = self._random.choice([lambda: "", lambda: f"<div>{self._text(2)}</div>", lambda: f"<div>{self._link(2)}</div>"])
+        author = self._random.choice(
+            [lambda: "", lambda: f"<div>{self._text(2)}</div>", lambda: f"<div>{self._link(2)}</div>"]
+        )
         reply = self._random.choice([lambda: "", lambda: "", lambda: f"<div>{self._link(0)}</div>"])
         if self._chance(0.15):
             entries = self._prose(6)
         else:
-            entries = self._several(1, self._random.choice([3, 12]), lambda: self._part("comment", author() + self._prose() + reply()))
+            most = self._random.choice([3, 12])
+            entries = self._several(1, most, lambda: self._part("comment", author() + self._prose() + reply()))
         if self._style == "named" and self._chance(0.1):
             return entries
         return self._part("comments", self._heading() + entries + self._some((0.3, self._form)))

@@ -69,12 +69,13 @@ def near_duplicate_vectors(
     spark = embeddings.sparkSession
     with workspace(spark, "pigeonhole") as space:
         rows = space.table(clean_vectors(embeddings, vec_id, embedding))
-        digests = rows.where("vector IS NOT NULL").selectExpr("id", "struct(xxhash64(vector), xxhash64(1, vector)) AS digest")
+        digest = "struct(xxhash64(vector), xxhash64(1, vector)) AS digest"
+        digests = rows.where("vector IS NOT NULL").selectExpr("id", digest)
         copies = with_group_values(digests, "digest", "id", node=("min", "id"), copies=("sum", "1"))
         copies = space.table(copies.drop("digest"))
         points = space.table(rows.join(copies.where("id = node"), "id").select("id", "copies", "vector"))
         lengths = aggregate(points.selectExpr("size(vector) AS length"), ["length"], rows="count(*)").where("rows > 1")
-        joins = [_join(points.where(F.size("vector") == length), length, count, settings) for length, count in lengths.collect()]
+        joins = [_join(points, length, count, settings) for length, count in lengths.collect()]
         findings = space.table(reduce(lambda one, other: one.union(other), joins, report_frame(spark, [], _FINDINGS)))
         roots = connected_components(findings.select("node", "root"), space)
         linked = space.table(aggregate(findings, ["node"], links="sum(links)").join(roots, "node", "left"))
@@ -107,7 +108,7 @@ class Subspaces:
 
 
 class KdTree:
-    """Boxes that cover a space, made by halving a sample along its widest coordinate. Node n has children 2n, 2n + 1."""
+    """Boxes that cover a space, made by halving a sample along its widest axis. Node n has children 2n, 2n + 1."""
 
     def __init__(self, sample: np.ndarray, depth: int) -> None:
         self.depth, self.cells = depth, 1 << depth
@@ -143,12 +144,13 @@ class KdTree:
 
 
 def _join(points: DataFrame, length: int, count: int, settings: JoinSettings) -> DataFrame:
-    """The `_FINDINGS` among `count` different vectors of one length. The trees are fitted to a bounded sample."""
-    spaces = Subspaces(length, settings)
+    """The `_FINDINGS` among the `count` different vectors of one length. The trees are fitted to a bounded sample."""
+    points, spaces = points.where(F.size("vector") == length), Subspaces(length, settings)
     wanted = max(_SAMPLE_VALUES // length, 1)
     sample = points.where(f"xxhash64(id) / pow(2, 64) + 0.5 <= {wanted / count}").select("vector").limit(2 * wanted)
     sample = as_matrix(sample.union(points.select("vector").limit(1)).toArrow()["vector"])
-    depth = min(((count - 1) // settings.cell_rows).bit_length(), (len(sample) // (2 * _SAMPLE_ROWS_PER_CELL)).bit_length())
+    deepest = (len(sample) // (2 * _SAMPLE_ROWS_PER_CELL)).bit_length()
+    depth = min(((count - 1) // settings.cell_rows).bit_length(), deepest)
     trees = [KdTree(block, depth) for block in spaces.project(sample)]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,9 +158,9 @@ def _join(points: DataFrame, length: int, count: int, settings: JoinSettings) ->
             for block, (tree, grid) in enumerate(zip(trees, spaces.project(as_matrix(batch["vector"])))):
                 rows, cells = tree.cells_within(grid, spaces.budgets[block])
                 homes = tree.cell_of(grid)[rows]
-                places = pa.record_batch([np.full(len(rows), block), cells, cells > homes, rows], [*_CELL[:2], "away", "row"])
-                places = places.filter(cells >= homes)
-                yield pa.record_batch([*places.columns[:3], *batch.take(places["row"]).columns], routed_schema.names)
+                rows, cells, homes = (column[cells >= homes] for column in (rows, cells, homes))
+                places = [np.full(len(rows), block), cells, cells > homes]
+                yield pa.record_batch([*places, *batch.take(rows).columns], routed_schema.names)
 
     routed_schema = StructType([*StructType.fromDDL("block long, cell long, away boolean"), *points.schema])
     routed = on_all_cores(points).mapInArrow(route, routed_schema)

@@ -39,9 +39,9 @@ class GraphSettings:
 
 
 def build_graph(vectors: np.ndarray, settings: GraphSettings) -> tuple[np.ndarray, np.ndarray]:
-    """The edges of different non-zero vectors, a row per node padded with `NO_NODE`, and the nodes where searches begin.
+    """The edges of different non-zero vectors, a row per node padded with `NO_NODE`, and the entries.
 
-    Every node can be reached from these entries.
+    Searches begin at the entries, from which every node can be reached.
     """
     scaled = rescaled(vectors, axis=None)
     points = (scaled / np.maximum(_squares(scaled), _SHORTEST**2)[:, None]).astype(np.float32)

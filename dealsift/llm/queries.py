@@ -71,7 +71,9 @@ def kneser_ney_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_ngram_model(documents.where("NOT held_out"), work_folder(spark, "ngram-model"))
     scores = score_texts(documents, model, keep=["doc_id", "held_out"])
     train_tokens = f"{model.train_tokens}L AS train_tokens"
-    return scores.selectExpr("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity")
+    return scores.selectExpr(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
 
 
 def sentence_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:

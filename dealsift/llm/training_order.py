@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealsift.frames import aggregate, file_count, task_count
+from dealsift.functions.arrow import to_lists
 from dealsift.llm.arrays import as_lists, bounds_of, from_lists, key_runs, mix, ranges, row_numbers, run_bounds
 from dealsift.llm.groups import with_offsets
 from dealsift.llm.sentence_pieces import PieceCodec
@@ -154,7 +155,8 @@ def write_training_shards(
             runs = runs.applyInArrow(_run_cutter(manifest, range(first, end)), _RUNS)
             tasks = task_count(spark, end - first, 1, _SHARDS_PER_TASK)
             ranged = runs.repartitionById(tasks, F.expr(f"int((shard - {first}) * {tasks} DIV {max(end - first, 1)})"))
-            index = ranged.sortWithinPartitions("shard", "slot", "place").mapInArrow(partial(_write, folder, manifest), INDEX)
+            ordered = ranged.sortWithinPartitions("shard", "slot", "place")
+            index = ordered.mapInArrow(partial(_write, folder, manifest), INDEX)
             index.write.mode("append").parquet(f"{folder}/index.parquet")
     write_bytes(spark, f"{folder}/{_MANIFEST}", json.dumps(asdict(manifest), indent=2).encode())
     return spark.read.schema(INDEX).parquet(f"{folder}/index.parquet")
@@ -187,8 +189,8 @@ def read_training_shards(spark: SparkSession, path: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slots in (batch["id"].to_numpy() for batch in batches):
-            ids = np.concatenate(list(read_sequences(address, slots[0], slots[-1] + 1))).astype(np.int32)
-            yield pa.record_batch({"slot": slots, "ids": as_lists(ids, manifest.sequence_length * np.arange(len(slots) + 1))})
+            ids = np.stack(list(read_sequences(address, slots[0], slots[-1] + 1))).astype(np.int32)
+            yield pa.record_batch({"slot": slots, "ids": to_lists(ids)})
 
     return spark.range(0, manifest.sequences, 1, max(manifest.shards, 1)).mapInArrow(read, "slot long, ids array<int>")
 

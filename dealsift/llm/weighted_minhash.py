@@ -90,7 +90,8 @@ def near_duplicate_groups(
         copies = space.table(_exact_copies(rows, settings, space))
         sets = space.table(_signed_sets(rows, copies, settings, space))
         groups = _link(sets, settings, space).toDF("original", "root")
-        grouped = copies.join(groups, "original", "left").selectExpr("doc AS doc_id", "coalesce(root, original) AS group_id")
+        grouped = copies.join(groups, "original", "left")
+        grouped = grouped.selectExpr("doc AS doc_id", "coalesce(root, original) AS group_id")
         return grouped.selectExpr("*", "doc_id = group_id AS kept").checkpoint()
 
 
@@ -162,8 +163,11 @@ def _signed_sets(rows: DataFrame, copies: DataFrame, settings: MinHashSettings,
             yield pa.record_batch({"doc": chunk["doc"].take(owners), "shingle": shingles, "uses": counts})
 
     variants = rows.selectExpr("doc", f"{_variant('text')} AS variant", "text")
-    single, repeated = (rows_with_keys(variants, suspects.where(test), "doc", "variant") for test in ("rows = 1", "rows > 1"))
-    listed = on_all_cores(single).union(repeated.distinct()).mapInArrow(list_shingles, "doc long, shingle long, uses long")
+    single, repeated = (
+        rows_with_keys(variants, suspects.where(test), "doc", "variant") for test in ("rows = 1", "rows > 1")
+    )
+    texts = on_all_cores(single).union(repeated.distinct())
+    listed = texts.mapInArrow(list_shingles, "doc long, shingle long, uses long")
     corpus = literal(float(max(total_rows, 2)))
     idf = f"1 - {literal(1.0 - settings.idf_floor)} * ln(frequency) / ln({corpus})"
     size = aggregate(suspects, [], size="coalesce(sum(size), 0)").first().size
@@ -183,7 +187,8 @@ def _count_shingles(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             owners, shingles, counts = _shingle_counts(chunk["text"], settings.shingle_words)
-            yield by_shingle.parcels(np.stack([shingles, np.ones_like(counts), chunk["doc"].to_numpy()[owners], counts]))
+            ids = chunk["doc"].to_numpy()[owners]
+            yield by_shingle.parcels(np.stack([shingles, np.ones_like(counts), ids, counts]))
 
     def sort_out(_: int, sums: np.ndarray) -> Iterator[pa.RecordBatch]:
         # Where one row has a shingle, the sums of ids and of counts are that row's id and count.
@@ -196,7 +201,8 @@ def _count_shingles(
 
     parcels = on_all_cores(rows).mapInArrow(count, PARCELS)
     counted = space.table(by_shingle.total(parcels, sort_out, f"shingle long, frequency long, {PARCELS}"))
-    own_counts = by_doc.total(counted.where("shard IS NOT NULL").select("shard", "parcel"), list_docs, "doc long, own long")
+    own_parcels = counted.where("shard IS NOT NULL").select("shard", "parcel")
+    own_counts = by_doc.total(own_parcels, list_docs, "doc long, own long")
     return counted.where("shingle IS NOT NULL").select("shingle", "frequency"), own_counts
 
 
@@ -276,7 +282,8 @@ def _verify_pairs(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterat
     def weighted_sets(contents: pa.StructArray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
         (shingles, bounds), (weights, _) = from_lists(contents.field("shingles")), from_lists(contents.field("weights"))
         totals = row_sums(weights, bounds) + contents.field("own_weight").to_numpy()
-        return ((shingles[start:end], weights[start:end], total) for (start, end), total in zip(pairwise(bounds), totals))
+        for (start, end), total in zip(pairwise(bounds), totals):
+            yield shingles[start:end], weights[start:end], total
 
     def is_link(one: tuple, other: tuple) -> bool:
         _, here, there = np.intersect1d(one[0], other[0], assume_unique=True, return_indices=True)
@@ -304,7 +311,9 @@ def _tiles(unsettled: DataFrame, tile_shingles: int) -> DataFrame:
     """Deal each anchor's sets into slices of bounded size, and pair every slice of outsiders with every slice."""
     slices = {name: f"ceil({name} / {tile_shingles})" for name in ("outside", "inside")}
     sized = with_group_values(
-        unsettled, "anchor", "doc", outside=("sum", "if(group = anchor, 0, size)"), inside=("sum", "if(group = anchor, size, 0)")
+        unsettled, "anchor", "doc", outside=("sum", "if(group = anchor, 0, size)"), inside=(
+            "sum", "if(group = anchor, size, 0)"
+        )
     )
     sliced = with_expressions(sized, slices).selectExpr(
         "*", "if(group = anchor, outside + pmod(xxhash64(doc), inside), pmod(xxhash64(doc), outside)) AS slice"

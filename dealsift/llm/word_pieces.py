@@ -131,7 +131,9 @@ def count_tokens(
     """
 
     def count(texts: pa.Array) -> list[np.ndarray]:
-        words, bounds = split_words(pc.replace_substring_regex(texts, _PUNCTUATION, r" \0 ") if split_punctuation else texts)
+        if split_punctuation:
+            texts = pc.replace_substring_regex(texts, _PUNCTUATION, r" \0 ")
+        words, bounds = split_words(texts)
         different, uses = distinct_strings(words)
         pieces = automaton.count(different)[uses]
         return [np.diff(bounds), row_sums(np.maximum(pieces, 1), bounds), row_sums(pieces == 0, bounds)]

@@ -49,5 +49,7 @@ def edited(random: Random, words: list[str], edits: int) -> list[str]:
 def invented_text(random: Random, language: int, words: int) -> str:
     """Words from the syllables of an invented language."""
     sounds = Random(language)
-    syllables = [sounds.choice("bdfgklmnprstvzß") + sounds.choice("aeiouéø") + sounds.choice(["", "n", "r"]) for _ in range(25)]
+    syllables = [
+        sounds.choice("bdfgklmnprstvzß") + sounds.choice("aeiouéø") + sounds.choice(["", "n", "r"]) for _ in range(25)
+    ]
     return " ".join("".join(random.choices(syllables, k=random.randint(1, 3))) for _ in range(words))

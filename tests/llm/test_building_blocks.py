@@ -66,7 +66,9 @@ def test_hash_arrays_find_what_was_stored_and_nothing_else(tmp_path):
 def test_a_hot_group_is_spread_over_the_tasks(spark):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id DIV 4) AS key")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
-        found = with_group_values(rows, "key", "id", size=("sum", "1")).withColumn("task", F.spark_partition_id()).collect()
+        found = with_group_values(
+            rows, "key", "id", size=("sum", "1")
+        ).withColumn("task", F.spark_partition_id()).collect()
     sizes = Counter(row.key for row in found)
     assert len(found) == 30_000 and all(row.size == sizes[row.key] for row in found)
     assert max(Counter(row.task for row in found).values()) < 30_000 / 6
@@ -84,6 +86,7 @@ def test_components_of_chains_hubs_and_loops_across_batches(spark):
     chain = random.sample(range(-60, 60), 120)
     tangle = [(random.randrange(1000, 1200), random.randrange(1000, 1200)) for _ in range(150)]
     links = [*pairwise(chain), *((900, spoke) for spoke in range(500, 700)), *tangle, (7777, 7777), (2, 1), (2, 1)]
-    with workspace(spark, "test") as space, session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+    tiny_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}
+    with workspace(spark, "test") as space, session_settings(spark, tiny_batches):
         found = connected_components(frame_of(spark, "a long, b long", links), space).collect()
     assert_same_rows(found, [pair for pair in smallest_reachable(links).items() if pair[0] != pair[1]])

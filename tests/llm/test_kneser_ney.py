@@ -51,14 +51,18 @@ class PlainModel:
     def probability(self, gram):
         if not gram:
             return 1 / (len(self.followers[()]) + 1)
-        lower, seen, discounts = self.probability(gram[1:]), self.followers.get(gram[:-1]), self.discounts[len(gram) - 1]
+        lower, seen, discounts = self.probability(gram[1:]), self.followers.get(gram[:-1]), self.discounts[
+            len(gram) - 1
+        ]
         if not seen:
             return lower
         count, freed = seen.get(gram[-1], 0), sum(discounts[min(count, 3)] for count in seen.values())
         return (count - discounts[min(count, 3)] + freed * lower) / sum(seen.values())
 
     def score(self, text):
-        return sum(count * math.log10(self.probability(gram)) for gram, count in Counter(grams_of(text, self.order)).items())
+        return sum(
+            count * math.log10(self.probability(gram)) for gram, count in Counter(grams_of(text, self.order)).items()
+        )
 
 
 def skewed_texts(seed, count):
@@ -80,7 +84,9 @@ def test_scores_follow_the_formulas(spark, tmp_path, order, sharding):
 def test_the_formulas_give_distributions():
     plain = PlainModel(skewed_texts(0, 150), 3)
     for context in [(BEGIN, BEGIN), (b"w1", b"w2"), (b"unknown", b"w1"), (b"w1", b"unknown")]:
-        assert sum(plain.probability((*context, word)) for word in [*plain.followers[()], b"unknown"]) == pytest.approx(1)
+        assert sum(
+            plain.probability((*context, word)) for word in [*plain.followers[()], b"unknown"]
+        ) == pytest.approx(1)
 
 
 def test_odd_rows(spark, tmp_path):
@@ -88,7 +94,9 @@ def test_odd_rows(spark, tmp_path):
     model, plain = train_ngram_model(documents, f"{tmp_path}/model"), PlainModel(ODD_TEXTS, 3)
     found = score_texts(documents, model).select("doc_id", "n_tokens", "n_known", "score").collect()
     sizes = [len(tokens_of(text)) for text in ODD_TEXTS]
-    assert_same_rows(found, [(at or None, sizes[at], sizes[at], plain.score(text)) for at, text in enumerate(ODD_TEXTS)])
+    assert_same_rows(
+        found, [(at or None, sizes[at], sizes[at], plain.score(text)) for at, text in enumerate(ODD_TEXTS)]
+    )
     assert score_texts(documents.limit(0), model).collect() == []
 
 

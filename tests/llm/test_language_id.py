@@ -90,6 +90,8 @@ def test_no_language_or_a_single_one(spark, rows, expected):
 
 
 def test_held_out_accuracy_on_a_whole_table(spark, data_dir):
-    rows = document_languages(spark, data_dir).join(load_as_stored(spark, data_dir, "documents"), "doc_id", "full").collect()
+    rows = document_languages(spark, data_dir).join(
+        load_as_stored(spark, data_dir, "documents"), "doc_id", "full"
+    ).collect()
     assert all(row.lang_pred for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) > 0.98

@@ -22,6 +22,7 @@ SECOND = "Ships of any size can now berth at low tide, the port authority said,
 OPINION = "I have lived by this harbour for forty years and I must say that nobody asked us, as usual, about any of it."
 STORY = f"<h1>New terminal</h1><p>{FIRST}</p><p>{SECOND}</p>"
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/news>News</a><li><a href=/sport>Sport</a></ul>"
+SOUP = "<p> </p> <div> </div> <nav> <li> <a href> </a> <svg> </svg> <br> < > word".split()
 SITES = {
     "semantic": f"""<header><h1><a href=/>Daily Tide</a></h1><nav>{LINKS}</nav></header><main><article>{STORY}</article>
         <section id=comments><article><p>{OPINION}</p></article></section></main>
@@ -29,7 +30,8 @@ SITES = {
     "named boxes": f"""<body class="has-sidebar"><div class=cookieBar>We use cookies to improve your visit.</div>
         <div id=menu>{LINKS}</div><div class=post-content>{STORY}<div class=sponsored>{OPINION}</div></div>
         <div class=user-comments>{f"<div class=comment><b>Reader</b><p>{OPINION}</p></div>" * 30}</div>""",
-    "bare boxes": f"<div>{LINKS}</div><div><div>{STORY}</div><div><h3>More</h3>{LINKS}</div></div><div>Daily Tide</div>",
+    "bare boxes": f"""<div>{LINKS}</div><div><div>{STORY}</div><div><h3>More</h3>{LINKS}</div></div>
+        <div>Daily Tide</div>""",
     "table": f"<table><tr><td colspan=2>{LINKS}<tr><td>{LINKS}<td>{STORY}<tr><td colspan=2>Daily Tide, 2025</table>",
     "roles": f"""<div role=banner>Daily Tide</div><div role=main>{STORY}</div><div role=complementary>{OPINION}</div>
         <div role=contentinfo>Daily Tide, 2025</div>""",
@@ -73,7 +75,7 @@ def test_blocks_are_read_as_a_browser_shows_them(page, expected):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.sampled_from("<p> </p> <div> </div> <nav> <li> <a href> </a> <svg> </svg> <br> < > word".split()), max_size=25), min_size=1, max_size=3))
+@given(st.lists(st.lists(st.sampled_from(SOUP), max_size=25), min_size=1, max_size=3))
 def test_no_tag_soup_keeps_a_node_under_a_dropped_one(model, soups):
     pages = [" ".join(soup) for soup in soups]
     forest = parse_pages(pages)
@@ -97,7 +99,8 @@ def test_the_article_is_found_in_hand_written_sites(model, site):
 
 def test_all_kinds_of_block_in_an_article_stay(model):
     extras = f"""<h2>Why</h2><p>Yes.</p><ul><li>Cranes<li>See <a href=/plan>the plan</a> here</ul><p>{FIRST}</p>
-        <blockquote><p>{OPINION}</p></blockquote><table><tr><th>Year<th>Ships<tr><td>2025<td>12</table><pre>a  = 1</pre>"""
+        <blockquote><p>{OPINION}</p></blockquote><table><tr><th>Year<th>Ships<tr><td>2025<td>12</table>
+        <pre>a  = 1</pre>"""
     article = f"<article>{STORY}{extras}</article>"
     assert main_blocks(f"<nav>{LINKS}</nav>{article}<footer>Daily Tide</footer>", model) == blocks(article)
 
@@ -118,7 +121,9 @@ def test_odd_rows(spark, model):
         f"<nav>{LINKS}</nav><article><h1>Long</h1>{f'<p>{FIRST}' * 20_000}</article>": long_story,
     }
     rows = [(number or None, None, page) for number, page in enumerate(pages)] * 2
-    frame = with_clashing_columns(frame_of(spark, "page_id long, url string, html string", rows)).selectExpr("*", "1 AS text")
+    frame = with_clashing_columns(
+        frame_of(spark, "page_id long, url string, html string", rows)
+    ).selectExpr("*", "1 AS text")
     expected = [(page_id, url, pages[page], len(pages[page])) for page_id, url, page in rows]
     assert_same_rows(extract_main_text(frame, model).collect(), expected)
     assert extract_main_text(frame.limit(0), model).collect() == []

@@ -40,7 +40,9 @@ def totals(rows, column):
 def assert_near_targets(rows):
     sizes, taken = totals(rows, "size"), totals(rows, "taken")
     targets = plain_targets(sizes)
-    assert [(row.source_size, row.target) for row in rows] == [(sizes[row.source], pytest.approx(targets[row.source])) for row in rows]
+    assert [(row.source_size, row.target) for row in rows] == [
+        (sizes[row.source], pytest.approx(targets[row.source])) for row in rows
+    ]
     assert all(taken[source] == pytest.approx(target, rel=0.02, abs=1) for source, target in targets.items())
     for row in rows:
         laps = taken[row.source] // max(row.source_size, 1)
@@ -81,7 +83,10 @@ def test_passages_fill_the_quotas_and_use_no_word_too_often(mix):
     for row in mix.passages.collect():
         words[row.shard, row.source] += row.words
         uses.update((row.doc_id, word) for word in range(row.first_word, row.first_word + row.words))
-    assert all(0 <= row.blocks * row.block_words - words[row.shard, row.source] <= row.block_words for row in mix.quotas.collect())
+    assert all(
+        0 <= row.blocks * row.block_words - words[row.shard, row.source] <= row.block_words
+        for row in mix.quotas.collect()
+    )
     assert max(uses.values()) == 3
     assert sum(uses.values()) == sum(row.taken for row in mix.documents.collect())
 
@@ -107,9 +112,13 @@ def test_odd_rows_and_whole_copies(spark):
 def test_named_weights_a_tie_and_an_empty_table(spark):
     documents = frame_of(spark, SCHEMA, [(1, "a", "1 2 3"), (2, None, "1 2 3"), (3, "unlisted", "1 2 3")])
     weights = named_weights({"a": 1, None: 1})
-    assert_same_rows(mix_sources(documents, weights).documents.select("doc_id", "taken").collect(), [(1, 5), (2, 4), (3, 0)])
+    assert_same_rows(
+        mix_sources(documents, weights).documents.select("doc_id", "taken").collect(), [(1, 5), (2, 4), (3, 0)]
+    )
     nothing = mix_sources(documents.limit(0), weights)
-    assert nothing.documents.collect() == nothing.quotas.collect() == mixed_documents(documents.limit(0), nothing).collect() == []
+    assert nothing.documents.collect() == nothing.quotas.collect() == mixed_documents(
+        documents.limit(0), nothing
+    ).collect() == []
 
 
 def test_a_whole_table(spark, small_dir):

@@ -52,7 +52,11 @@ def test_recall_with_a_crowd_of_near_copies_over_several_shards(spark, tmp_path,
 def test_odd_vectors_ties_and_fewer_candidates_than_asked(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-1.0, 0.0]), (3, [7.0]), (4, [2.0]), (5, [1.0, 1.0, 1.0])]
-    rows += [(None, [9.0, 9.0]), *enumerate(unusable, 10), *((vec_id, [2.0, vec_id % 2.0]) for vec_id in range(100, 400))]
+    rows += [
+        (None, [9.0, 9.0]),
+        *enumerate(unusable, 10),
+        *((vec_id, [2.0, vec_id % 2.0]) for vec_id in range(100, 400)),
+    ]
     embeddings = with_clashing_columns(frame_of(spark, "vec_id int, embedding array<float>", rows))
     index = build_index(embeddings, shard_rows=120)
     assert_same_rows(

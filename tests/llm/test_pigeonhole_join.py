@@ -34,7 +34,11 @@ def all_pairs(vectors, threshold):
 
 @pytest.mark.parametrize(
     ("length", "settings"),
-    [(64, JoinSettings()), (64, JoinSettings(cell_rows=100)), (13, JoinSettings(0.97, block_dimensions=3, cell_rows=4))],
+    [
+        (64, JoinSettings()),
+        (64, JoinSettings(cell_rows=100)),
+        (13, JoinSettings(0.97, block_dimensions=3, cell_rows=4)),
+    ],
 )
 def test_every_link_is_found_and_counted_once(spark, length, settings):
     vectors = clustered(length)
@@ -43,7 +47,16 @@ def test_every_link_is_found_and_counted_once(spark, length, settings):
 
 
 def test_odd_vectors_and_a_cosine_right_at_the_threshold(spark):
-    unusable = [None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0], [float("inf"), 0.0]]
+    unusable = [
+        None,
+        [],
+        [0.0, -0.0],
+        [0.0, 0.0],
+        [1.0, None],
+        [1.0, float("nan")],
+        [float("inf"), 0.0],
+        [float("inf"), 0.0],
+    ]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, None), (2, [4.0, 3.0]), (3, [1e300, 1e300]), (4, [0.0, -1e-300])]
     rows = [*usable, (None, [1.0, 0.0]), (5, [1.0, 0.0, 0.0]), (6, [2.0]), (7, [3.0]), *enumerate(unusable, 10)]
     embeddings = with_clashing_columns(frame_of(spark, "vec_id int, embedding array<double>", rows))

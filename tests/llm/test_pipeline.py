@@ -24,8 +24,14 @@ def stage_results(spark, documents, folder):
 
 def test_each_stage_takes_effect_on_odd_rows(spark, library, tmp_path):
     random = Random(0)
-    clean = [(at, invented_text(random, at % 3, 150), f"lang{at % 3}", ["a", "b", None][at // 3 % 3], None) for at in range(270)]
-    clean += [(270, invented_text(random, 0, 4000), None, "a", None), (None, invented_text(random, 1, 150), None, "b", None)]
+    clean = [
+        (at, invented_text(random, at % 3, 150), f"lang{at % 3}", ["a", "b", None][at // 3 % 3], None)
+        for at in range(270)
+    ]
+    clean += [
+        (270, invented_text(random, 0, 4000), None, "a", None),
+        (None, invented_text(random, 1, 150), None, "b", None),
+    ]
     copies = [clean[0], (300, *clean[1][1:]), (301, clean[2][1].upper() + " end", None, "b", 0)]
     letterless = [(400, None, "lang0", "a", None), (401, "", None, None, 0), (402, "12 + 34", "lang1", "a", 7)]
     documents = with_clashing_columns(frame_of(spark, SCHEMA, clean + copies + letterless))
@@ -35,8 +41,12 @@ def test_each_stage_takes_effect_on_odd_rows(spark, library, tmp_path):
     assert Counter(row[:5] for row in distinct) == Counter(clean)
     assert {row[:5] for row in mixed} < set(clean)
     words = Counter(source for row in mixed for source in [row.source] * len(row.text.split()))
-    assert [words[source] / words.total() for source in ("a", "b", None)] == pytest.approx([5 / 8, 2 / 8, 1 / 8], abs=0.03)
-    assert Counter((row.doc_id, *row.ids) for row in encoded) == Counter((row.doc_id, *library.encode(row.text)) for row in mixed)
+    assert [words[source] / words.total() for source in ("a", "b", None)] == pytest.approx(
+        [5 / 8, 2 / 8, 1 / 8], abs=0.03
+    )
+    assert Counter((row.doc_id, *row.ids) for row in encoded) == Counter(
+        (row.doc_id, *library.encode(row.text)) for row in mixed
+    )
 
 
 def test_an_empty_table_stays_empty(spark, tmp_path):

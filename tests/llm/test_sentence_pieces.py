@@ -18,10 +18,31 @@ from tests.comparing import assert_same_rows
 from tests.helpers import frame_of
 from tests.llm.corpora import ODD_TEXTS, documents_of, with_clashing_columns
 
-FRAGMENTS = [" ", "  ", "▁", "the", "ing", "a", "aa", "=", "--", "\n", "\r", ");", "é", "ß", "専", "📶", "\U00031350", "7"]
+FRAGMENTS = [
+    " ",
+    "  ",
+    "▁",
+    "the",
+    "ing",
+    "a",
+    "aa",
+    "=",
+    "--",
+    "\n",
+    "\r",
+    ");",
+    "é",
+    "ß",
+    "専",
+    "📶",
+    "\U00031350",
+    "7",
+]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=90).map("".join) | st.text(), min_size=1, max_size=6)
 # Control pieces, spaces, words, and the bytes of a space and of a three-byte character.
-ID_LISTS = st.lists(st.lists(st.sampled_from([0, 1, 2, 28705, 259, 264, 288, 35, 229, 153, 132]), max_size=8), max_size=5)
+ID_LISTS = st.lists(
+    st.lists(st.sampled_from([0, 1, 2, 28705, 259, 264, 288, 35, 229, 153, 132]), max_size=8), max_size=5
+)
 
 
 def variant(tmp_path, fields: bytes) -> str:

@@ -94,4 +94,6 @@ def test_an_empty_table_and_a_used_path(documents, codec, tmp_path):
 
 def test_a_whole_table_is_written(spark, library, small_dir):
     texts = [row.text for row in load_as_stored(spark, small_dir, "documents").collect()]
-    assert sum(row.n_tokens for row in training_shards(spark, small_dir).collect()) == sum(map(len, library.encode(texts)))
+    assert sum(row.n_tokens for row in training_shards(spark, small_dir).collect()) == sum(
+        map(len, library.encode(texts))
+    )

@@ -87,7 +87,17 @@ def test_odd_texts_and_a_similarity_right_at_the_threshold(spark):
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     words = random_words(Random(0), 200)
     text, near = " ".join(words), " ".join(words[:-2])
-    rows = [(5, text), (5, text), (9, near), (None, text), (None, text), (7, "one"), (7, "another"), (8, None), (-3, "")]
+    rows = [
+        (5, text),
+        (5, text),
+        (9, near),
+        (None, text),
+        (None, text),
+        (7, "one"),
+        (7, "another"),
+        (8, None),
+        (-3, ""),
+    ]
     documents = with_clashing_columns(frame_of(spark, "doc_id int, text string", rows))
     kept = drop_near_duplicates(documents)
     assert kept.dtypes == documents.dtypes

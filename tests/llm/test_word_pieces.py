@@ -44,7 +44,24 @@ def test_the_automaton_matches_greedily_alone_and_in_lockstep(copies, beginnings
 
 
 def test_a_word_piece_list_counts_like_the_tokenizers_library(spark, tmp_path):
-    pieces = ["[UNK]", "un", "una", "##aff", "##ff", "##able", "##a", "a", "abcdx", "##b", "##c", "##cdy", "##dz", ",", "!", "#"]
+    pieces = [
+        "[UNK]",
+        "un",
+        "una",
+        "##aff",
+        "##ff",
+        "##able",
+        "##a",
+        "a",
+        "abcdx",
+        "##b",
+        "##c",
+        "##cdy",
+        "##dz",
+        ",",
+        "!",
+        "#",
+    ]
     (tmp_path / "vocab.txt").write_text("\n".join(pieces) + "\n")
     tokenizer = Tokenizer(models.WordPiece({piece: id_ for id_, piece in enumerate(pieces)}, unk_token="[UNK]"))
     tokenizer.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
@@ -66,5 +83,8 @@ def test_the_counts_of_a_whole_table(spark, library, small_dir):
     pieces = [library.id_to_piece(id_) for id_ in range(259, len(library))]
     beginnings = {piece[1:] for piece in pieces if piece[0] == "▁"} | {piece for piece in pieces if len(piece) == 1}
     vocabulary = beginnings, {piece for piece in pieces if piece[0] != "▁"}
-    expected = [(row.doc_id, *greedy_counts(row.text, *vocabulary)) for row in load_as_stored(spark, small_dir, "documents").collect()]
+    expected = [
+        (row.doc_id, *greedy_counts(row.text, *vocabulary))
+        for row in load_as_stored(spark, small_dir, "documents").collect()
+    ]
     assert_same_rows(word_piece_counts(spark, small_dir).collect(), expected)
