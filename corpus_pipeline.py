@@ -19,7 +19,7 @@ from dealsift.sources.tables import load_as_stored
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those without a letter or with an ambiguous language."""
+    """Learn the languages from the labelled documents; drop those without a letter or with an ambiguous language."""
     return keep_identified(docs, train_language_model(docs))
 
 
