@@ -37,7 +37,8 @@ def draft_cells(
     """
     spark = descriptions.sparkSession
     wanted = array(f"if(predicted[{model.labels.index(label)}] = 1, {literal(label)}, NULL)" for label in labels)
-    scored = predict(descriptions, model, threshold).selectExpr("row_id", "description", f"array_compact({wanted}) AS labels")
+    scored = predict(descriptions, model, threshold)
+    scored = scored.selectExpr("row_id", "description", f"array_compact({wanted}) AS labels")
     with (
         staged(spark, known_names(tracker, labels), "known-names") as names,
         staged(spark, scored.where("size(labels) > 0"), "named-labels") as asked,
@@ -46,8 +47,10 @@ def draft_cells(
         size = f"coalesce(sum(octet_length(name) + octet_length(proposed_cell) + {_BYTES_PER_ROW}), 0)"
         lengths, size = aggregate(names, [], lengths="collect_set(length)", size=size).first()
         runs = phrases(asked, "description", lengths, "row_id", "labels")
-        fits = size <= max_broadcast_bytes
-        mentions = runs.join(F.broadcast(names), "name") if fits else salted_join(runs, names, "name", spread_by="row_id")
+        if size <= max_broadcast_bytes:
+            mentions = runs.join(F.broadcast(names), "name")
+        else:
+            mentions = salted_join(runs, names, "name", spread_by="row_id")
         chosen = aggregate(
             mentions.where("array_contains(labels, label)"),
             ["row_id", "label"],

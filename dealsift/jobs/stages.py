@@ -54,7 +54,9 @@ def prepare_stage(spark: SparkSession, tracker_path: str, folder: str, regenerat
     return StageResult("prepare", "built", preparation.training_file_rows(spark, output))
 
 
-def model_stage(spark: SparkSession, folder: str, settings: TrainingSettings, task: training.LearningTask) -> StageResult:
+def model_stage(
+    spark: SparkSession, folder: str, settings: TrainingSettings, task: training.LearningTask
+) -> StageResult:
     """Train from the verified training file, unless a complete model exists; that one is tried on sample texts."""
     output = f"{folder}/model"
     reused = store.has_model(spark, output)

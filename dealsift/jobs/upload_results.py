@@ -35,14 +35,16 @@ def export_upload_results(
     upload was refused.
     """
     pairs = [f"{label}_{suffix}" for label in model.labels for suffix in ("predicted", "confidence")]
-    added = array(f"string({quoted(name)})" for name in [*predictions.label_columns(model.labels), *ROW_SUMMARY_COLUMNS])
+    added_headings = literal([*pairs, *ROW_SUMMARY_COLUMNS])
+    added_columns = [*predictions.label_columns(model.labels), *ROW_SUMMARY_COLUMNS]
+    added = array(f"string({quoted(name)})" for name in added_columns)
     with Versions(files.sparkSession, output).new() as folder:
         stored, checked = store_upload_predictions(files, model, threshold, folder)
         records = stored.selectExpr(
             "file_id", f"(record_no - 1) DIV {records_per_part} AS part", "record_no", f"concat(cells, {added}) AS cells"
         )
         headers = records.select("file_id", "part").distinct().join(checked, "file_id")
-        headers = headers.selectExpr("file_id", "part", "0", f"concat(headings, {literal([*pairs, *ROW_SUMMARY_COLUMNS])})")
+        headers = headers.selectExpr("file_id", "part", "0", f"concat(headings, {added_headings})")
         lines = records.union(headers).selectExpr("* EXCEPT (cells)", f"{csv_text.record_of('cells')} AS line")
         tasks = max(files.sparkSession.sparkContext.defaultParallelism, stored.count() // records_per_part)
         ordered = lines.repartition(tasks, "file_id", "part").sortWithinPartitions("file_id", "part", "record_no")
@@ -60,14 +62,17 @@ def read_upload_results(spark: SparkSession, output: str, label_count: int) -> D
     folder = Versions(spark, output).latest
     if folder is None:
         raise FileNotFoundError(f"Nothing is stored at {output}")
-    parts = spark.read.schema("value string, file_id bigint, part bigint").text(f"{folder}/{RESULTS_FOLDER}", wholetext=True)
+    reader = spark.read.schema("value string, file_id bigint, part bigint")
+    parts = reader.text(f"{folder}/{RESULTS_FOLDER}", wholetext=True)
     parts = evaluate_once(parts, records=csv_text.records("value")).drop("value")
     sizes = aggregate(parts, ["file_id", "part"], size="sum(size(records) - 1)")
-    earlier = sizes.selectExpr("file_id", "part", "sum(size) OVER (PARTITION BY file_id ORDER BY part) - size AS earlier")
+    earlier = sizes.selectExpr(
+        "file_id", "part", "sum(size) OVER (PARTITION BY file_id ORDER BY part) - size AS earlier"
+    )
     headed = evaluate_once(parts.join(earlier, ["file_id", "part"]), headings=csv_text.fields("records[0]"))
-    lines = headed.selectExpr("file_id", "earlier", "headings", "posexplode(records) AS (place, line)").where("place > 0")
+    lines = headed.selectExpr("file_id", "earlier", "headings", "posexplode(records) AS (place, line)")
     own = f"size(headings) - {2 * label_count + len(ROW_SUMMARY_COLUMNS)}"
-    return evaluate_once(lines, values=csv_text.fields("line"), own=own).selectExpr(
+    return evaluate_once(lines.where("place > 0"), values=csv_text.fields("line"), own=own).selectExpr(
         "file_id",
         "int(earlier + place) AS result_no",
         "headings",

@@ -47,7 +47,9 @@ class TableSpace:
     The stored vectors lie in `folder`, so plans stay short and a lost executor costs one pass at most.
     """
 
-    def __init__(self, examples: DataFrame, example_count: int, label_count: int, weights: DataFrame, folder: str) -> None:
+    def __init__(
+        self, examples: DataFrame, example_count: int, label_count: int, weights: DataFrame, folder: str
+    ) -> None:
         self._spark, self._count, self._labels = examples.sparkSession, example_count, label_count
         self._folder, self._stored = folder, []
         self._products = np.zeros((0, 0, label_count))
@@ -60,12 +62,14 @@ class TableSpace:
 
         sliced = weights.selectExpr("*", f"pmod(xxhash64(token), {slices}) AS slice")
         whole = aggregate(sliced, ["slice"], rows="sort_array(collect_list(struct(token, weights)))")
-        self._vocabulary = self._write(whole.selectExpr("slice", "rows.token AS tokens", "flatten(rows.weights) AS values"), "vocabulary")
+        whole = whole.selectExpr("slice", "rows.token AS tokens", "flatten(rows.weights) AS values")
+        self._vocabulary = self._write(whole.selectExpr("*", "sequence(0, size(tokens) - 1) AS places"), "vocabulary")
         used = self.cached.selectExpr("example_block AS block", "explode(words) AS token").distinct()
         located = used.join(self._vocabulary.selectExpr("slice", "posexplode(tokens) AS (place, token)"), "token")
         needs = aggregate(located, ["slice", "block"], rows="collect_list(struct(token, place))")
-        self._needs = self._write(needs.selectExpr("slice", "block", "rows.token AS tokens", "rows.place AS places"), "needs")
-        self.start, _ = self._store(self._vocabulary.selectExpr("slice", "sequence(0, size(tokens) - 1) AS places", "values"))
+        needs = needs.selectExpr("slice", "block", "rows.token AS tokens", "rows.place AS places")
+        self._needs = self._write(needs, "needs")
+        self.start, _ = self._store(self._vocabulary)
 
     def loss_and_gradient(self, weights: np.ndarray, biases: np.ndarray) -> LossAndGradient:
         """One pass over all examples. Each block of them is sent just the weights of its own tokens."""
@@ -103,8 +107,8 @@ class TableSpace:
                 weights = batch["values"].flatten().to_numpy().reshape(-1, labels)
                 yield pa.record_batch({"token": batch["tokens"].flatten(), "weights": to_lists(weights)})
 
-        everything = self._vocabulary.selectExpr("slice", "tokens", "sequence(0, size(tokens) - 1) AS places")
-        return self._by_slice(everything, partial(_send, self._padded(vector))).mapInArrow(token_rows, WEIGHTS_SCHEMA).checkpoint()
+        pieces = self._by_slice(self._vocabulary.drop("values"), partial(_send, self._padded(vector)))
+        return pieces.mapInArrow(token_rows, WEIGHTS_SCHEMA).checkpoint()
 
     def _padded(self, vector: np.ndarray) -> np.ndarray:
         return np.pad(vector, [(0, len(self._stored) - len(vector)), (0, 0)])
@@ -115,13 +119,16 @@ class TableSpace:
         written = self._write(self._by_slice(parts, partial(_add_up, number, self._labels)), f"vector-{number}")
         self._stored.append(f"{self._folder}/vector-{number}")
         cells = written.where("slice < 0").selectExpr("slice", "posexplode(values)")
-        totals = aggregate(cells, ["slice", "pos"], total="sum(col)").toArrow().sort_by([("slice", "ascending"), ("pos", "ascending")])
+        totals = aggregate(cells, ["slice", "pos"], total="sum(col)").toArrow()
+        totals = totals.sort_by([("slice", "ascending"), ("pos", "ascending")])
         sums = totals["total"].to_numpy().reshape(-1, self._labels)
         self._products = np.pad(self._products, [(0, 1), (0, 1), (0, 0)])
         self._products[-1] = self._products[:, -1] = sums[: number + 1]
         return np.eye(number + 1)[:, [-1] * self._labels], sums[number + 1 :]
 
-    def _by_slice(self, pieces: DataFrame, step: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    def _by_slice(
+        self, pieces: DataFrame, step: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+    ) -> DataFrame:
         """Apply a step to each slice's pieces, which come after those of the stored vectors."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -61,8 +61,9 @@ def file_records(files: DataFrame, *more: str) -> DataFrame:
     records = layouts.selectExpr(
         "file_id", "names", "places", "size(headings) AS width", "posexplode(records) AS (record_no, record)"
     )
-    spread = evaluate_once(records.where("record_no > 0").repartition("file_id", "record_no"), raw=csv_text.fields("record"))
-    cells = evaluate_once(spread, cells=f"transform(sequence(0, width - 1), at -> {missing_as_null('get(raw, at)')})")
+    spread = records.where("record_no > 0").repartition("file_id", "record_no")
+    split = evaluate_once(spread, raw=csv_text.fields("record"))
+    cells = evaluate_once(split, cells=f"transform(sequence(0, width - 1), at -> {missing_as_null('get(raw, at)')})")
     mapped = evaluate_once(cells, fields="map_from_arrays(names, transform(places, place -> cells[place]))")
     description = f"fields[{literal(DESCRIPTION_HEADING)}] AS description"
     return mapped.selectExpr("file_id", "record_no", description, "fields", *more)

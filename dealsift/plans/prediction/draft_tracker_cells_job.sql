@@ -7,7 +7,10 @@ WITH cells AS (
         FROM tracker
     )
 ), spellings AS (
-    SELECT label, cell, array_to_string(regexp_extract_all(lower(cell), '[\p{L}\p{N}]+'), ' ') AS name, count(*) AS entries
+    SELECT
+        label, cell,
+        array_to_string(regexp_extract_all(lower(cell), '[\p{L}\p{N}]+'), ' ') AS name,
+        count(*) AS entries
     FROM cells
     WHERE cell NOT IN (FROM missing_markers) AND regexp_matches(cell, '\p{L}')
     GROUP BY ALL

@@ -1,6 +1,9 @@
 WITH uses AS (
     SELECT row_id, token, count(*)::INTEGER AS occurrences
-    FROM (SELECT row_id, unnest(regexp_extract_all(lower(description), '[\p{L}\p{N}]+')[:512]) AS token FROM new_descriptions)
+    FROM (
+        SELECT row_id, unnest(regexp_extract_all(lower(description), '[\p{L}\p{N}]+')[:512]) AS token
+        FROM new_descriptions
+    )
     GROUP BY ALL
 )
 SELECT

@@ -33,7 +33,9 @@ _GRID = pa.schema(
 )
 _ROWS_PER_BATCH = 2000
 # How a damaged or encrypted archive, damaged XML and absent parts or attributes show.
-_DAMAGE = (BadZipFile, zlib.error, EOFError, RuntimeError, SyntaxError, LookupError, ValueError, AttributeError, TypeError)
+_DAMAGE = (
+    BadZipFile, zlib.error, EOFError, RuntimeError, SyntaxError, LookupError, ValueError, AttributeError, TypeError
+)
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 

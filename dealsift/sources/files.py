@@ -68,7 +68,9 @@ def numbered_records(spark: SparkSession, path: str) -> Iterator[DataFrame]:
     if _ending(path, _READABLE) == ".xlsx":
         rows = read_first_sheet(spark, path, "struct(path, 0L) AS _split")
     else:
-        rows = read_file(spark, path).selectExpr("*", "struct(_metadata.file_path, _metadata.file_block_start) AS _split")
+        rows = read_file(spark, path).selectExpr(
+            "*", "struct(_metadata.file_path, _metadata.file_block_start) AS _split"
+        )
     rows = rows.withColumnRenamed("row_no", "input_row_no")
     with staged(spark, rows.selectExpr("*", "monotonically_increasing_id() AS _place"), "records") as placed:
         splits = aggregate(placed, ["_split"], first="min(_place)", size="count(*)")

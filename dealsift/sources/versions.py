@@ -103,7 +103,9 @@ class AppendTable(_StoredTable):
     the next merge, which gives readers time to finish.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType | None = None, key: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType | None = None, key: str | None = None
+    ) -> None:
         super().__init__(spark, root, schema)
         self._merged, self._key = Versions(spark, f"{root}/merged"), key
 

@@ -68,7 +68,9 @@ def start_verdict_counts(calls: DataFrame, output: str, options: StreamOptions =
                 verdicts.append(newer.selectExpr(*arrived.columns, "old.verdict AS replaced"), number)
         moves = verdicts.read_last_part().selectExpr("stack(2, verdict, 1L, replaced, -1L) AS (verdict, article_count)")
         moves = moves.where("verdict IS NOT NULL").select("verdict.*", "article_count")
-        totals = aggregate(moves.union(counts.read()) if number > 1 else moves, keys, article_count="sum(article_count)")
+        totals = aggregate(
+            moves.union(counts.read()) if number > 1 else moves, keys, article_count="sum(article_count)"
+        )
         counts.replace(totals.where("article_count > 0"), number)
 
     return start_batches(calls.where("stage = 'evaluation'"), counts.parts, store, options=options)

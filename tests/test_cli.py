@@ -48,7 +48,9 @@ def test_triage_of_a_sheet_whose_first_column_is_no_key(spark, run, tmp_path):
     echo = ["--responder", "builtins:str", "--pause", 0, "--templates", tmp_path / "prompts.csv"]
     assert run("triage", articles, tmp_path / "out", *echo) == 0
     assert_same_rows(
-        read_output(spark, f"{tmp_path}/out", "results").select("row_no", "Outlet", "summary", "tech_mentions").collect(),
+        read_output(spark, f"{tmp_path}/out", "results").select(
+            "row_no", "Outlet", "summary", "tech_mentions"
+        ).collect(),
         [
             (1, "a", "In short: Relevance: Y, with drones", "robots/drones"),
             (2, "a", "Not relevant for summarization", "N/A"),
@@ -66,7 +68,9 @@ def test_triage_from_the_log_agrees_with_the_named_query(spark, run, small_dir,
 
 
 def test_a_csv_log_is_read_by_its_types_and_results_keep_the_input_order(spark, run, tmp_path):
-    (tmp_path / "in.csv").write_text('id,story\n2,"a story in\ntwo lines"\nno id,a long enough story\n1,a long enough story\n')
+    (tmp_path / "in.csv").write_text(
+        'id,story\n2,"a story in\ntwo lines"\nno id,a long enough story\n1,a long enough story\n'
+    )
     (tmp_path / "log.csv").write_text(
         "call_id,article_id,stage,called_at,reply_text,error_text\n"
         "10,1,evaluation,2024-01-01T00:00:00Z,Reason: ten,\n"
@@ -95,7 +99,9 @@ def test_upload_results_can_be_exported_as_csv(spark, run, small_dir, tmp_path):
     predict_uploads(load_table(spark, small_dir, "upload_files"), current_model(spark, small_dir), f"{tmp_path}/out")
     for table in ("Predictions", "Files"):
         assert run("export", tmp_path / "out", table, tmp_path / f"{table}.csv") == 0
-        assert read_file(spark, f"{tmp_path}/{table}.csv").count() == read_output(spark, f"{tmp_path}/out", table).count()
+        assert read_file(
+            spark, f"{tmp_path}/{table}.csv"
+        ).count() == read_output(spark, f"{tmp_path}/out", table).count()
 
 
 def test_failures_give_a_status_and_a_reason(run, small_dir, tmp_path, caplog):

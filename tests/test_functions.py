@@ -27,7 +27,9 @@ def test_white_space_functions_agree_with_python(spark):
     assert in_order(frame, text.strip("text")) == [value.strip() for value in TEXTS]
     assert in_order(frame, text.single_spaced("text")) == [" ".join(value.split()) for value in TEXTS]
     assert in_order(frame, text.word_count("text")) == [len(value.split()) for value in TEXTS]
-    assert in_order(frame.withColumn("found", tokens("text", 9)), "found") == [plain_tokens(value, 9) for value in TEXTS]
+    assert in_order(frame.withColumn("found", tokens("text", 9)), "found") == [
+        plain_tokens(value, 9) for value in TEXTS
+    ]
 
 
 def test_literals_and_names_survive_any_characters(spark):

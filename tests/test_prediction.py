@@ -64,7 +64,9 @@ def test_both_scoring_paths_and_the_token_report_agree_on_newer_letters(spark, m
     assert [row.tokens for row in sorted(model_tokens(examples).collect())] == [[texts[0]], [texts[1]], ["port"]]
 
 
-def test_explanations_and_drafts_are_the_same_beyond_the_broadcast_bounds(spark, model, descriptions, awkward_dir, tmp_path):
+def test_explanations_and_drafts_are_the_same_beyond_the_broadcast_bounds(
+    spark, model, descriptions, awkward_dir, tmp_path
+):
     explained = supporting_tokens(descriptions, replace(model, max_broadcast_weights=18))
     assert_matches_sql(explained, definition("explain_predictions"), awkward_dir)
     draft_cells(descriptions, load_table(spark, awkward_dir, "tracker"), model, str(tmp_path), max_broadcast_bytes=0)
@@ -76,7 +78,9 @@ def test_explanations_and_drafts_are_the_same_beyond_the_broadcast_bounds(spark,
 def test_hundreds_of_saved_models_are_compared(spark, tmp_path):
     tables = awkward_tables.build()
     first = tables["saved_models"][0]
-    tables["saved_models"] += [{**first, "model_id": 1000 + number, "biases": [number % 3 - 1.0] * 18} for number in range(300)]
+    tables["saved_models"] += [
+        {**first, "model_id": 1000 + number, "biases": [number % 3 - 1.0] * 18} for number in range(300)
+    ]
     data_dir = awkward_tables.write_tables(tmp_path, tables)
     assert_matches_sql(saved_model_evaluation(spark, data_dir), definition("saved_model_evaluation"), data_dir)
 

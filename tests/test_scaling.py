@@ -75,7 +75,10 @@ def test_a_filter_on_the_scores_reaches_the_scan_and_scores_once(spark, small_di
 def test_only_relevant_texts_are_shuffled(spark, small_dir):
     texts = relevant_texts(load_table(spark, small_dir, "articles"), load_table(spark, small_dir, "model_replies"))
     for frame in (texts, QUERIES["extractive_summaries"](spark, small_dir)):
-        assert re.findall(r"Exchange hash|BroadcastHashJoin", physical_plan(frame)) == ["Exchange hash", "BroadcastHashJoin"]
+        assert re.findall(r"Exchange hash|BroadcastHashJoin", physical_plan(frame)) == [
+            "Exchange hash",
+            "BroadcastHashJoin",
+        ]
 
 
 @pytest.mark.parametrize("name", ["rule_model_agreement", "infer_with_saved_model_job", "saved_model_evaluation"])

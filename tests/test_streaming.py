@@ -157,7 +157,9 @@ def test_a_small_batch_costs_as_much_after_a_long_history_as_after_a_short_one(s
 def test_only_replies_without_an_article_wait_and_each_is_written_once(spark, deliver, tmp_path):
     deliver(triage.start_reply_matching, "run", articles=stories([1], "tiny"), model_replies=evaluations([1, 2, 3]))
     deliver(triage.start_reply_matching, "run", articles=stories([2]), model_replies=evaluations([1], first_call=9))
-    assert sorted(row.article_id for row in AppendTable(spark, f"{tmp_path}/run/output/waiting").read().collect()) == [2, 3]
+    assert sorted(
+        row.article_id for row in AppendTable(spark, f"{tmp_path}/run/output/waiting").read().collect()
+    ) == [2, 3]
     assert triage.reply_delays(spark, f"{tmp_path}/run/output").collect() == [(2, 2, 0, False)]
 
 

@@ -167,7 +167,11 @@ def test_hosted_triage_isolates_failures_and_asks_again_only_on_request(spark, t
         ("N", "N/A", "N/A", "dull", "Not relevant for summarization", "N/A"),
         accepted("half an emoji ?", "IoT"),
     ]
-    for options, calls_so_far in [({"callers": 1, "calls_per_instalment": 2}, 6), ({}, 6), ({"retry_failures": True}, 8)]:
+    for options, calls_so_far in [
+        ({"callers": 1, "calls_per_instalment": 2}, 6),
+        ({}, 6),
+        ({"retry_failures": True}, 8),
+    ]:
         model = HostedModel(responder, pause_seconds=0, **options)
         results = triage_with_model(articles.union(articles), model, RULES, str(tmp_path), templates)
         assert results.columns == ["id", "text", *triage.RESULT_COLUMNS]
