@@ -20,16 +20,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealsift.frames import aggregate, on_all_cores, with_expressions
-from dealsift.functions.sql import literal, quoted
+from dealsift.frames import aggregate, broadcast_if_few, on_all_cores, with_expressions
+from dealsift.functions.sql import literal
 from dealsift.llm.groups import with_offsets
 from dealsift.llm.staging import workspace
-from dealsift.llm.texts import WORD_PATTERN, select_as
+from dealsift.llm.texts import WORD_PATTERN, select_as, typed
 from dealsift.operators.salting import salted_join
 
 # Blocks are halved until every source with a target is due this many, which keeps all within about 1 % of it.
 _LEAST_BLOCKS = 64
 _CELL_WORDS = 1 << 14
+_COPIES_PER_STEP = 1 << 16
 # No two documents with words, not even copies, have the same place on a ring.
 _PLACE = ["source_no", "offset", "size"]
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -123,26 +124,23 @@ def mixed_documents(
     """
     carried = [f"column_{place}" for place in range(len(documents.columns))]
     keyed = documents.select("*", _row_key(doc_id, source, text)).toDF(*carried, "row_key")
-    wanted = aggregate(mix.documents, ["row_key"], copies="sum(copies)", rows="count(*)").where("copies > 0")
-    joined = keyed.join(wanted.checkpoint(), "row_key")
-    return _repeat_pooled(joined, carried).toDF(*documents.columns)
-
-
-def _repeat_pooled(joined: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """Each of a pool's rows makes an equal part of its copies, and one of them makes those left over."""
-    left_over = aggregate(
-        joined.where(
-            "copies % rows > 0"
-        ), ["row_key"], row=f"first(struct({', '.join(carried)}))", n="max(copies % rows)"
+    pools = aggregate(mix.documents, ["row_key"], copies="sum(copies)", rows="count(*)").checkpoint()
+    # Each of a pool's rows makes an equal part of its copies, and one of them makes those left over.
+    equal, left_over = (
+        keyed.join(broadcast_if_few(pools.selectExpr("row_key", f"{share} AS n").where("n > 0")), "row_key")
+        for share in ("copies DIV rows", "copies % rows")
     )
-    counted = joined.selectExpr(*carried, "copies DIV rows AS n").union(left_over.select("row.*", "n")).where("n > 0")
+    once = aggregate(left_over, ["row_key"], row=f"first(struct({', '.join(carried)}, n))").select("row.*")
     # Two steps keep the arrays short however many copies there are.
-    steps = counted.selectExpr("*", "explode(sequence(0, n - 1, 65536)) AS done")
-    return steps.selectExpr(*carried, "explode(sequence(1, least(n - done, 65536)))").select(*carried)
+    steps = equal.drop("row_key").union(once).selectExpr(
+        "*", f"explode(sequence(0, n - 1, {_COPIES_PER_STEP})) AS done"
+    )
+    copies = steps.selectExpr(*carried, f"explode(sequence(1, least(n - done, {_COPIES_PER_STEP})))")
+    return copies.select(*carried).toDF(*documents.columns)
 
 
 def _row_key(doc_id: str, source: str, text: str) -> Column:
-    doc_id, source, text = f"bigint({quoted(doc_id)})", f"string({quoted(source)})", f"string({quoted(text)})"
+    doc_id, source, text = typed(doc_id, "long"), typed(source, "string"), typed(text, "string")
     content = f"xxhash64({doc_id}, {source} IS NULL, {source}, {text})"
     return F.expr(f"struct(coalesce({doc_id}, 0) AS id, {content} AS content) AS row_key")
 
@@ -190,9 +188,8 @@ def apportion(sources: DataFrame, block_words: int, blocks: int, shard_blocks: i
     )
     totals = aggregate(ranked, ["shard", *sources.columns], so_far="max(sure) + count_if(rank <= open)")
     quotas = totals.selectExpr("*", "lag(so_far, 1, 0) OVER (PARTITION BY source_no ORDER BY shard) AS earlier_blocks")
-    return quotas.selectExpr(
-        "shard", *sources.columns, "earlier_blocks", "so_far - earlier_blocks AS blocks", f"{block_words}L AS block_words"
-    ).where("blocks > 0")
+    quotas = with_expressions(quotas, {"blocks": "so_far - earlier_blocks", "block_words": f"{block_words}L"})
+    return quotas.where("blocks > 0").drop("so_far")
 
 
 def _on_rings(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:

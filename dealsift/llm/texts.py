@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -24,10 +23,16 @@ CHUNK_BYTES = 6 << 20
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def typed(name: str, kind: str) -> str:
+    """SQL for a column as the given type. In a string, bytes that are not UTF-8 become replacement characters."""
+    cast = f"CAST({quoted(name)} AS {kind})"
+    return f"make_valid_utf8({cast})" if kind == "string" else cast
+
+
 def select_as(frame: DataFrame, **columns: tuple[str, str]) -> DataFrame:
     """Only the columns {new name: (name, type)}, so that no other column can clash with a working name."""
     require_columns(frame, [name for name, _ in columns.values()])
-    return frame.select(*(F.col(quoted(name)).cast(kind).alias(alias) for alias, (name, kind) in columns.items()))
+    return frame.selectExpr(*(f"{typed(*column)} AS {alias}" for alias, column in columns.items()))
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -61,7 +66,7 @@ def map_texts(
             computed = [pa.array(column).cast(kind) for column, kind in zip(kernel(texts.fill_null("")), kinds)]
             yield pa.record_batch([*carried, *computed], schema.names)
 
-    rows = frame.select(*kept, F.col(quoted(text)).cast("string"))
+    rows = frame.selectExpr(*kept, typed(text, "string"))
     return on_all_cores(rows.toDF(*(f"_{place}" for place in range(len(kept) + 1)))).mapInArrow(run, schema)
 
 

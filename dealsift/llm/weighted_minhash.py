@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealsift.frames import aggregate, on_all_cores, rows_with_keys, task_count, with_expressions
-from dealsift.functions.sql import literal, quoted
+from dealsift.functions.sql import literal
 from dealsift.llm.arrays import (
     bounds_of,
     from_lists,
@@ -42,7 +42,7 @@ from dealsift.llm.components import LINKS, connected_components
 from dealsift.llm.groups import with_group_values
 from dealsift.llm.staging import Workspace, workspace
 from dealsift.llm.tallies import PARCELS, Sharding
-from dealsift.llm.texts import hash_strings, map_texts, select_as, split_words, text_chunks
+from dealsift.llm.texts import hash_strings, map_texts, select_as, split_words, text_chunks, typed
 
 _SETS = "doc long, shingles array<long>, weights array<double>, own_weight double, rarity double, buckets array<long>"
 _TILE = ("anchor", "low", "high")
@@ -101,7 +101,7 @@ def drop_near_duplicates(
     """One row of each group, that with the smallest id, with all its columns. Rows with a null id all stay."""
     kept = near_duplicate_groups(documents, settings, doc_id, text).where("kept").select("doc_id")
     carried = [f"column_{place}" for place in range(len(documents.columns))]
-    keys = [f"bigint({quoted(doc_id)})", _variant(f"string({quoted(text)})")]
+    keys = [typed(doc_id, "long"), _variant(typed(text, "string"))]
     rows = documents.selectExpr("*", *keys).toDF(*carried, "doc_id", "variant")
     # Only the rows of repeated ids, if there are any, have to be compared with each other.
     repeats = aggregate(rows, ["doc_id"], repeated="count(*) > 1").join(kept, "doc_id").checkpoint()

@@ -4,6 +4,7 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dealsift.sources.storage import write_table
@@ -29,13 +30,14 @@ def test_each_stage_takes_effect_on_odd_rows(spark, library, tmp_path):
         for at in range(270)
     ]
     clean += [
-        (270, invented_text(random, 0, 4000), None, "a", None),
+        (270, invented_text(random, 0, 4000) + "\ufffd", None, "a", None),
         (None, invented_text(random, 1, 150), None, "b", None),
     ]
     copies = [clean[0], (300, *clean[1][1:]), (301, clean[2][1].upper() + " end", None, "b", 0)]
     letterless = [(400, None, "lang0", "a", None), (401, "", None, None, 0), (402, "12 + 34", "lang1", "a", 7)]
-    documents = with_clashing_columns(frame_of(spark, SCHEMA, clean + copies + letterless))
-    identified, distinct, mixed, encoded = stage_results(spark, documents, tmp_path)
+    documents = frame_of(spark, SCHEMA, clean + copies + letterless)
+    not_utf8 = documents.withColumn("text", F.expr("replace(text, '\ufffd', string(X'FF'))"))
+    identified, distinct, mixed, encoded = stage_results(spark, with_clashing_columns(not_utf8), tmp_path)
 
     assert Counter(row.doc_id for row in identified) == Counter(row[0] for row in clean + copies)
     assert Counter(row[:5] for row in distinct) == Counter(clean)
