@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from dealsift.functions.sql import quoted
 
 MAX_BROADCAST_KEYS = 1_000_000
+_SPLIT_BYTES = 128 << 20
 
 
 class MissingColumnsError(ValueError):
@@ -84,9 +85,15 @@ def task_count(spark: SparkSession, amount: float, least_each: int, most_each: i
 
 
 def on_all_cores(frame: DataFrame) -> DataFrame:
-    """Ahead of costly work per row: spread an input of only a few files over the cluster."""
+    """Ahead of costly work per row: spread an input of only a few small files over the cluster.
+
+    Large files are split by the scan already, so their rows are not shuffled.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 0 < file_count(frame) < cores else frame
+    if not 0 < file_count(frame) < cores:
+        return frame
+    size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return frame.repartition(cores) if size < cores * _SPLIT_BYTES else frame
 
 
 def broadcast_if_few(frame: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:

@@ -40,9 +40,8 @@ def export_upload_results(
     added = array(f"string({quoted(name)})" for name in added_columns)
     with Versions(files.sparkSession, output).new() as folder:
         stored, checked = store_upload_predictions(files, model, threshold, folder)
-        records = stored.selectExpr(
-            "file_id", f"(record_no - 1) DIV {records_per_part} AS part", "record_no", f"concat(cells, {added}) AS cells"
-        )
+        part = f"(record_no - 1) DIV {records_per_part} AS part"
+        records = stored.selectExpr("file_id", part, "record_no", f"concat(cells, {added}) AS cells")
         headers = records.select("file_id", "part").distinct().join(checked, "file_id")
         headers = headers.selectExpr("file_id", "part", "0", f"concat(headings, {added_headings})")
         lines = records.union(headers).selectExpr("* EXCEPT (cells)", f"{csv_text.record_of('cells')} AS line")
