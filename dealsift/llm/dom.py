@@ -80,7 +80,9 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names that say nothing about an element's part: those that a build tool made up, and those that describe a state.
 _GENERATED_NAME = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*[0-9]+[A-Za-z][A-Za-z0-9]*")
+_STATE_NAME = re.compile(r"^(has|no|with|without|tag|category)[-_]|[-_](closed|disabled|enabled|free|open)$")
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -214,8 +216,9 @@ class _Reader:
 def _read_attributes(attributes: str) -> tuple[int, int, bool]:
     """An element's cues, a hash of its classes, and whether it is hidden."""
     values = {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(attributes))}
-    names = _GENERATED_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")))
-    tokens = " ".join(_NAME_PART.findall(names)).lower()
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
+    telling = _GENERATED_NAME.sub("", " ".join(name for name in names if not _STATE_NAME.search(name)))
+    tokens = " ".join(_NAME_PART.findall(telling)).lower()
     cues = sum(bit for pattern, bit in _CUES if pattern.search(tokens)) if tokens else 0
     hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     return cues, zlib.crc32(values.get("class", "").encode()), hidden

@@ -46,6 +46,10 @@ class NodeStatistics:
     def _marked(self, *marks: str) -> np.ndarray:
         return self._forest["marks"] & sum(1 << MARKS.index(mark) for mark in marks) != 0
 
+    def _holds_all(self, values: np.ndarray) -> np.ndarray:
+        held = self.below(values)
+        return (held > 0) & (held == held[self._page])
+
     def _of_children(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self._parent, values * ~self._is_root, len(values))
 
@@ -74,8 +78,14 @@ class NodeStatistics:
         forest, parent, page = self._forest, self._parent, self._page
         unlinked = forest["chars"] - forest["link_chars"]
         is_title = self._marked("title") & (self.below(unlinked) > 0)
-        wraps_page = self.below(is_title | self._marked("main")) > 0
-        furniture = self._marked(*_FURNITURE, "header", "header cue") & ~wraps_page
+        # A form or a misleading name may surround the whole page, and a header may be the article's own.
+        wraps_page = self._holds_all(is_title) | self._holds_all(self._marked("main")) | self._holds_all(unlinked)
+        heads_site = self._marked("header", "header cue") & (
+            self.above(self._marked("article", "main", "content cue")) == 0
+        )
+        furniture = self._marked(*_FURNITURE) & ~wraps_page | self._marked("nav", "aside", "footer") | heads_site
+        yield self.below(is_title) > 0
+        is_title &= self.above(furniture) == 0
         prose = self.below(unlinked * (self.above(furniture) == 0))
         yield from (_ratio(prose, self.chars), _ratio(prose, prose[page]), _ratio(prose, prose[parent]))
         yield from (_ratio(self.chars, self.chars[page]), _ratio(self.chars, self.chars[parent]))

@@ -17,10 +17,12 @@ from dealsift.frames import task_count
 
 # For each part of a page: its semantic tags, if it has any, and class names that sites give it.
 _PARTS = {
-    "article": ("article article article main", "post entry-content story-body article content main-text"),
+    "article": (
+        "article article article main", "post entry-content story-body article content main-text content-sidebar"
+    ),
     "headline": ("header hgroup div", "entry-header post-title article-head headline"),
     "column": ("main div", "main content primary container col"),
-    "wrapper": ("", "page wrapper site container row layout has-sidebar with-nav no-ads comments-open"),
+    "wrapper": ("", "page wrapper site container row layout sidebar-left nav-fixed page-ads"),
     "header": ("header", "header site-header masthead topbar banner"),
     "menu": ("nav", "menu navbar main-nav breadcrumbs pagination"),
     "footer": ("footer", "footer site-footer copyright legal bottom"),
@@ -59,6 +61,7 @@ class _Page:
         self._paragraph_words, self._aside_words = generator.choice([4, 20, 50, 50, 150]), generator.choice([6, 15, 50])
         self._paragraph_tag = generator.choices(["p", "div", "br"], [8, 1, 1])[0]
         self._bare_names = generator.random() < 0.7
+        self._heading_tag = generator.choice(["h3", "h3", "h2", "h1"])
         self._blocks = 0
         self.main_blocks: list[str] = []
 
@@ -76,15 +79,20 @@ class _Page:
         centre = self._part("column", centre) if self._chance(0.5) else centre
         columns = [self._some((0.2, self._sidebar)), centre, self._some((0.4, self._sidebar))]
         bottom = self._some((0.85, self._footer), (0.2, self._notice), (0.1, self._menu))
-        if self._chance(0.08):
-            bottom = self._prose() if self._chance(0.5) else bottom
-            rows = ("".join(f"<td>{cell}</td>" for cell in row) for row in ([top], columns, [bottom]))
-            return f"<table><tr>{'</tr><tr>'.join(rows)}</tr></table>"
+        if self._chance(0.1):
+            return self._as_table(top, columns, bottom)
         page = top + (self._part("wrapper", "".join(columns)) if self._chance(0.4) else "".join(columns)) + bottom
         page = self._part("wrapper", page) if self._chance(0.3) else page
         page = f"<form><input type=hidden>{page}</form>" if self._chance(0.02) else page
         return f"<html><body>{page}</body></html>"
 
+    def _as_table(self, top: str, columns: list[str], bottom: str) -> str:
+        top, columns[0] = (self._links() if self._chance(0.5) else cell for cell in (top, columns[0]))
+        bottom = self._prose() if self._chance(0.5) else bottom
+        last_row, after = (bottom, "") if self._chance(0.6) else ("", bottom)
+        rows = ("".join(f"<td>{cell}</td>" for cell in row) for row in ([top], columns, [last_row]))
+        return f"<table><tr>{'</tr><tr>'.join(rows)}</tr></table>{after}"
+
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
 
@@ -100,7 +108,7 @@ class _Page:
         # Equal parts of one page are written alike.
         habit = random.Random(f"{part}/{self._paragraph_words}/{self._aside_words}/{len(self.main_blocks)}")
         pick = habit if part == "comment" else self._random
-        style = pick.choice(["semantic", "named"]) if self._style == "mixed" else self._style
+        style = pick.choices(["semantic", "named", "bare"], [3, 3, 1])[0] if self._style == "mixed" else self._style
         tag = pick.choice(tags) if style == "semantic" and tags else pick.choice(["div", "div", "div", "section"])
         if style == "bare":
             name = f"x{pick.randrange(999)}" if self._bare_names else ""
@@ -120,7 +128,8 @@ class _Page:
 
     def _links(self, typical_words: float = 1) -> str:
         if self._chance(0.3):
-            return self._several(1, 8, lambda: self._link(typical_words) + " ")
+            separator = self._random.choice([" ", " | "])
+            return self._several(1, 8, lambda: self._link(typical_words) + separator)
         return f"<ul>{self._several(1, 9, lambda: f'<li>{self._link(typical_words)}</li>')}</ul>"
 
     def _prose(self, most: int = 2) -> str:
@@ -129,7 +138,7 @@ class _Page:
         return self._several(1, most, lambda: f"<p>{self._text(self._aside_words)}</p>")
 
     def _heading(self) -> str:
-        return f"<h3>{self._text(2)}</h3>" if self._chance(0.5) else ""
+        return f"<{self._heading_tag}>{self._text(2)}</{self._heading_tag}>" if self._chance(0.5) else ""
 
     def _main(self, tag: str, typical_words: float) -> str:
         words = self._text(typical_words).split()
@@ -177,7 +186,9 @@ class _Page:
         return self._several(1, most, lambda: self._passage() + self._interruption())
 
     def _article(self) -> str:
-        headline = self._main(self._random.choice(["h1", "h1", "h1", "h2"]), 7) if self._chance(0.85) else ""
+        headline = self._main(
+            self._random.choice(["h1", "h1", "h1", "h1", "h2", "h2", "div"]), 7
+        ) if self._chance(0.85) else ""
         if headline and self._chance(0.25):
             headline = self._part("headline", headline + (self._main("p", 15) if self._chance(0.3) else ""))
         body = self._body()
@@ -199,7 +210,7 @@ class _Page:
         return self._part("social", self._some((0.4, lambda: self._text(2) + " ")) + self._links())
 
     def _header(self) -> str:
-        tag = self._random.choice(["div", "div", "p", "h1", "h2"])
+        tag = self._random.choice(["div", "div", "p", "h1", "h1", "h2"])
         name = f"<{tag}>{self._link(2) if self._chance(0.5) else self._text(2)}</{tag}>"
         return self._part(
             "header", name + self._some((0.3, lambda: f"<p>{self._text(8)}</p>"), (0.6, self._menu), (0.2, self._form))
@@ -209,13 +220,15 @@ class _Page:
         return self._part("footer", self._some((0.4, self._links), (0.9, self._prose), (0.1, self._menu)))
 
     def _sidebar(self) -> str:
+        box = self._random.choice(["div", "div", "section", "article"])
+
         def teaser() -> str:
-            return f"<div><h4>{self._link(6)}</h4><p>{self._text(self._aside_words)}</p></div>"
+            return f"<{box}><h4>{self._link(6)}</h4><p>{self._text(self._aside_words)}</p></{box}>"
 
         def widget() -> str:
             kinds = [lambda: self._links(self._random.choice([1, 7])), self._prose, lambda: self._several(2, 4, teaser)]
             content = self._heading() + self._random.choice(kinds)()
-            return f"<div>{content}</div>" if self._chance(0.5) else content
+            return f"<{box}>{content}</{box}>" if self._chance(0.5) else content
 
         return self._part("sidebar", self._several(1, 2, widget))
 
