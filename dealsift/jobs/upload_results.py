@@ -61,8 +61,9 @@ def read_upload_results(spark: SparkSession, output: str, label_count: int) -> D
     folder = Versions(spark, output).latest
     if folder is None:
         raise FileNotFoundError(f"Nothing is stored at {output}")
-    reader = spark.read.schema("value string, file_id bigint, part bigint")
-    parts = reader.text(f"{folder}/{RESULTS_FOLDER}", wholetext=True)
+    texts = spark.read.text(f"{folder}/{RESULTS_FOLDER}", wholetext=True, recursiveFileLookup=True)
+    number = "bigint(regexp_extract(_metadata.file_path, '/file_id=(-?[0-9]+)/part=([0-9]+)/[^/]+$', {}))"
+    parts = texts.selectExpr("value", f"{number.format(1)} AS file_id", f"{number.format(2)} AS part")
     parts = evaluate_once(parts, records=csv_text.records("value")).drop("value")
     sizes = aggregate(parts, ["file_id", "part"], size="sum(size(records) - 1)")
     earlier = sizes.selectExpr(
