@@ -14,15 +14,18 @@ import pyarrow as pa
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_VALUES_IN_CACHE = 1 << 13
 
 
 def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit integers, one to one."""
+    """Scramble a flat array of 64-bit integers, one to one."""
     mixed = values.view(np.uint64) + GOLDEN_GAMMA
-    for shift, multiplier in zip((30, 27), _MULTIPLIERS):
-        mixed ^= mixed >> np.uint64(shift)
-        mixed *= multiplier
-    mixed ^= mixed >> np.uint64(31)
+    for start in range(0, len(mixed), _VALUES_IN_CACHE):
+        part = mixed[start : start + _VALUES_IN_CACHE]
+        for shift, multiplier in zip((30, 27), _MULTIPLIERS):
+            part ^= part >> np.uint64(shift)
+            part *= multiplier
+        part ^= part >> np.uint64(31)
     return mixed
 
 
@@ -34,6 +37,25 @@ def hash_columns(columns: Sequence[np.ndarray]) -> np.ndarray:
     return hashes
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order, and where each came from.
+
+    Sorting values is several times as fast as sorting indices, so the index rides in the low bits. The few hashes that
+    differ only there are put right afterwards.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    packed = hashes & ~low_bits
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    order = (packed & low_bits).view(np.int64)
+    ordered = hashes[order]
+    for high_bits in np.unique(ordered[1:][ordered[1:] < ordered[:-1]] & ~low_bits):
+        tied = slice(packed.searchsorted(high_bits), packed.searchsorted(high_bits | low_bits, side="right"))
+        within = np.argsort(ordered[tied])
+        ordered[tied], order[tied] = ordered[tied][within], order[tied][within]
+    return ordered, order
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of rows with the given lengths."""
     bounds = np.zeros(len(lengths) + 1, np.int64)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from dealsift.frames import aggregate, with_expressions
 
-_SALTS = 1024
+_SALTS = 256
 _RANGE_BITS = 14
 
 

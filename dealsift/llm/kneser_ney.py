@@ -26,7 +26,7 @@ from dealsift.frames import aggregate, on_all_cores, task_count
 from dealsift.llm.arrays import bounds_of, hash_columns, mix, ranges, row_sums
 from dealsift.llm.hash_arrays import HashArrays
 from dealsift.llm.shared_files import full_address, mounted_path, new_folder
-from dealsift.llm.staging import releasing_shuffles
+from dealsift.llm.staging import frugal_settings
 from dealsift.llm.tallies import PARCELS, Sharding, Tally
 from dealsift.llm.texts import hash_strings, map_texts, select_as, split_words, text_chunks
 from dealsift.sources.storage import read_bytes, write_bytes
@@ -113,7 +113,7 @@ def train_ngram_model(
     arrays = f"arrays-{uuid.uuid4().hex}"
     folder = new_folder(spark, path)
     words_folder, grams_folder = (new_folder(spark, f"{folder}/{kind}-{arrays}") for kind in ("word", "gram"))
-    with releasing_shuffles(spark):
+    with frugal_settings(spark):
         vocabulary, train_tokens, distinct_tokens = _count_words(texts, words_folder, sharding)
         _distribute(spark, words_folder)
         tallies = [

@@ -8,13 +8,18 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dealsift.llm.texts import CHUNK_BYTES
 from dealsift.session import session_settings
 from dealsift.sources.storage import scratch_folder
 
 
-def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """During the block, Spark frees a query's shuffle files when it ends and not at some later garbage collection."""
-    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+def frugal_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """During the block, Spark sends Python small batches, and frees a query's shuffle files as soon as it ends."""
+    settings = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES),
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+    return session_settings(spark, settings)
 
 
 class Workspace:
@@ -27,7 +32,7 @@ class Workspace:
     def table(self, frame: DataFrame) -> DataFrame:
         """Compute the rows once and return them as stored, with a true size for the join planner to go by."""
         path = next(self._paths)
-        with releasing_shuffles(self._spark):
+        with frugal_settings(self._spark):
             frame.write.parquet(path, compression="zstd")
         return self._spark.read.schema(frame.schema).parquet(path)
 

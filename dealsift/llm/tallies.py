@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealsift.frames import task_count
-from dealsift.llm.arrays import hash_columns, key_runs, run_bounds
+from dealsift.llm.arrays import hash_columns, key_runs, run_bounds, sort_hashes
 
 PARCELS = "shard long, parcel binary"
 _SHARDS_PER_TASK = 4
@@ -59,7 +59,7 @@ class Tally:
 
     def parcels(self, rows: np.ndarray) -> pa.RecordBatch:
         """In a task: the partial sums of the rows, with the columns `PARCELS`."""
-        return self._cut(self._summed(rows), self._spans()[0])
+        return self._cut(rows, self._spans()[0])
 
     def total(
         self, parcels: DataFrame, finish: Callable[[int, np.ndarray], Iterable[pa.RecordBatch]], schema: str
@@ -74,7 +74,7 @@ class Tally:
 
         def forward(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, run in key_runs(batches, "shard"):
-                yield from (self._cut(self._summed(rows), span) for rows in self._unpacked(run))
+                yield from (self._cut(rows, span) for rows in self._unpacked(run))
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             nothing = np.empty((self.keys + self.values, 0), np.int64)
@@ -94,20 +94,22 @@ class Tally:
         return spans
 
     def _added(self, sums: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        return self._summed(np.hstack([sums, rows]) if sums.size else rows)
+        return self._summed(np.hstack([sums, rows]) if sums.size else rows)[1]
 
-    def _summed(self, rows: np.ndarray) -> np.ndarray:
-        hashes = hash_columns(rows[: self.keys])
-        order = np.argsort(hashes)
-        lasts = run_bounds(hashes[order])[1:] - 1
-        sums = np.empty((len(rows), len(lasts)), np.int64)
+    def _summed(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of the different keys in ascending order, and their sums."""
+        hashes, order = sort_hashes(hash_columns(rows[: self.keys]))
+        lasts = run_bounds(hashes)[1:] - 1
+        sums = np.zeros((len(rows), len(lasts)), np.int64)
         sums[: self.keys] = rows[: self.keys].take(order[lasts], axis=1)
-        for column in range(self.keys, len(rows)):
-            sums[column] = np.diff(np.cumsum(rows[column][order])[lasts], prepend=0)
-        return sums
-
-    def _cut(self, sums: np.ndarray, span: int) -> pa.RecordBatch:
-        shards = shard_of(hash_columns(sums[: self.keys]), self.shards) // span * span
+        for values, totals in zip(rows[self.keys :], sums[self.keys :]):
+            if values.any():
+                totals[:] = np.diff(np.cumsum(values[order])[lasts], prepend=0)
+        return hashes[lasts], sums
+
+    def _cut(self, rows: np.ndarray, span: int) -> pa.RecordBatch:
+        hashes, sums = self._summed(rows)
+        shards = shard_of(hashes, self.shards) // span * span
         bounds = run_bounds(shards)
         compressor = zstandard.ZstdCompressor(level=1)
         packed = [_pack(sums[:, start:end], compressor) for start, end in pairwise(bounds)]

@@ -32,7 +32,7 @@ from dealsift.llm.arrays import as_lists, bounds_of, from_lists, key_runs, mix,
 from dealsift.llm.groups import with_offsets
 from dealsift.llm.sentence_pieces import PieceCodec
 from dealsift.llm.shared_files import full_address, new_folder, open_file, publish_file
-from dealsift.llm.staging import releasing_shuffles, workspace
+from dealsift.llm.staging import frugal_settings, workspace
 from dealsift.llm.texts import as_strings, map_texts, select_as, utf8_bytes
 from dealsift.sources.storage import write_bytes
 
@@ -143,7 +143,7 @@ def write_training_shards(
         ids, bounds = from_lists(codec.encode(texts, check=False))
         return [np.diff(bounds), as_strings(ids.astype(f"<u{width}").view(np.uint8), width * bounds, pa.large_binary())]
 
-    with workspace(spark, "training-order") as space, releasing_shuffles(spark):
+    with workspace(spark, "training-order") as space, frugal_settings(spark):
         encoded = map_texts(rows, "text", ["doc_id"], encode, "n_tokens long, tokens binary")
         staged = space.table(encoded.withColumn("lot", F.xxhash64(F.lit(key), "doc_id", "tokens")))
         tokens = aggregate(staged, [], tokens="coalesce(sum(n_tokens), 0)").first().tokens

@@ -23,7 +23,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dealsift.frames import aggregate, on_all_cores, rows_with_keys, task_count, with_expressions
 from dealsift.functions.sql import literal
@@ -46,8 +45,10 @@ from dealsift.llm.texts import hash_strings, map_texts, select_as, split_words,
 
 _SETS = "doc long, shingles array<long>, weights array<double>, own_weight double, rarity double, buckets array<long>"
 _TILE = ("anchor", "low", "high")
+_CHUNK_BYTES = 3 << 20
+_PART_BITS = 12
 _SHINGLES_AT_ONCE = 128
-_SHINGLES_PER_TASK = 1 << 22
+_SHINGLES_PER_TASK = 1 << 19
 _ROUNDING = 1e-12
 
 
@@ -67,7 +68,7 @@ class MinHashSettings:
     band_samples: int = 5
     seed: int = 0
     tile_shingles: int = 1 << 19
-    sharding: Sharding = Sharding()
+    sharding: Sharding = Sharding(shard_rows=1 << 19)
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.idf_floor <= 1):
@@ -158,7 +159,7 @@ def _signed_sets(rows: DataFrame, copies: DataFrame, settings: MinHashSettings,
     suspects = space.table(copies.where("doc = original").join(own_counts, "doc", "left").where(possible))
 
     def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, 1 << 20):
+        for chunk in text_chunks(batches, _CHUNK_BYTES // 4):
             owners, shingles, counts = _shingle_counts(chunk["text"], settings.shingle_words)
             yield pa.record_batch({"doc": chunk["doc"].take(owners), "shingle": shingles, "uses": counts})
 
@@ -185,7 +186,7 @@ def _count_shingles(
     by_shingle, by_doc = settings.sharding.tally(1, 3, total_size), settings.sharding.tally(1, 1, total_size / 8)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, _CHUNK_BYTES):
             owners, shingles, counts = _shingle_counts(chunk["text"], settings.shingle_words)
             ids = chunk["doc"].to_numpy()[owners]
             yield by_shingle.parcels(np.stack([shingles, np.ones_like(counts), ids, counts]))
@@ -208,9 +209,9 @@ def _count_shingles(
 
 def _sign(settings: MinHashSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn weighted shingles, sorted by document, into `_SETS`."""
-    sets, held = [], 0
+    sampler, sets, held = WeightedSampler(settings.bands * settings.band_samples, settings.seed), [], 0
     for (doc,), parts in key_runs(batches, "doc"):
-        sets.append(_signed_set(doc, pa.Table.from_batches(parts), settings))
+        sets.append(_signed_set(doc, pa.Table.from_batches(parts), sampler, settings.bands))
         held += len(sets[-1]["shingles"]) + settings.bands
         if held >= settings.tile_shingles:
             yield pa.RecordBatch.from_pylist(sets)
@@ -219,40 +220,51 @@ def _sign(settings: MinHashSettings, batches: Iterator[pa.RecordBatch]) -> Itera
         yield pa.RecordBatch.from_pylist(sets)
 
 
-def _signed_set(doc: int, rows: pa.Table, settings: MinHashSettings) -> dict:
+def _signed_set(doc: int, rows: pa.Table, sampler: WeightedSampler, bands: int) -> dict:
     order = np.argsort(rows["shingle"].to_numpy())
     shingles, shared, uses, weights = (rows[name].to_numpy()[order] for name in ("shingle", "shared", "uses", "weight"))
-    samples = weighted_samples(shingles, weights, settings.bands * settings.band_samples, settings.seed)
+    samples = sampler.samples(shingles, weights)
     return {
         "doc": doc,
         "shingles": shingles[shared],
         "weights": weights[shared],
         "own_weight": weights[~shared].sum(),
         "rarity": weights.sum() / uses.sum(),
-        "buckets": hash_columns([np.arange(settings.bands), *samples.reshape(-1, settings.bands)]).view(np.int64),
+        "buckets": hash_columns([np.arange(bands), *samples.reshape(-1, bands)]).view(np.int64),
     }
 
 
-def weighted_samples(features: np.ndarray, weights: np.ndarray, count: int, seed: int = 0) -> np.ndarray:
-    """In a task: hashes of `count` consistent weighted samples of a set with positive weights.
+class WeightedSampler:
+    """Draws `count` consistent weighted samples of sets with positive weights, inside a task.
 
-    A feature's random numbers are hashes of the feature and the sample's number, so they are the same in every set.
+    A sample needs random numbers per feature that are the same in every set. They come by tabulation hashing: parts of
+    the feature's hash pick rows from tables of seeded draws. In a large set the winner has a rate far out in the tail,
+    so the rate is made of several rows, which resolves that tail.
     """
-    salts = hash_columns([np.full(3 * count, seed), np.arange(3 * count)]).reshape(3, 1, count)
-    columns, least, samples = np.arange(count), np.full(count, np.inf, np.float32), np.zeros(count, np.uint64)
-    for start in range(0, len(features), _SHINGLES_AT_ONCE):
-        part = slice(start, start + _SHINGLES_AT_ONCE)
-        halves = mix(features[part, None].view(np.uint64) ^ salts).view(np.uint32)
-        uniform = ((halves >> 9).view(np.int32).astype(np.float32) + np.float32(0.5)) * np.float32(2**-23)
-        rate, scale = -np.log(uniform[:2, :, 0::2] * uniform[:2, :, 1::2])
-        shift = uniform[2, :, :count]
-        steps = np.floor(np.log(weights[part, None]).astype(np.float32) / rate + shift)
-        keys = np.log(scale) - rate * (steps - shift + 1)
-        winners = keys.argmin(axis=0)
-        better = keys[winners, columns] < least
-        least[better] = keys[winners, columns][better]
-        samples[better] = hash_columns([features[part][winners], steps[winners, columns].astype(np.int64)])[better]
-    return samples
+
+    def __init__(self, count: int, seed: int = 0) -> None:
+        generator, shape = np.random.default_rng(seed), (1 << _PART_BITS, count)
+        self._rate_bits = generator.integers(0, 1 << 23, (4, *shape), np.int32)
+        self._log_scales = np.log(generator.standard_gamma(2, shape, np.float32))
+        self._shifts = generator.random(shape, np.float32)
+
+    def samples(self, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """A hash of each sample: the feature that wins it, and the step that its weight falls into."""
+        picks = (mix(features).view(np.int64) >> _PART_BITS * np.arange(5)[:, None]) % (1 << _PART_BITS)
+        log_weights, columns = np.log(weights).astype(np.float32)[:, None], np.arange(self._shifts.shape[1])
+        least, chosen = np.full(len(columns), np.inf, np.float32), np.zeros((2, len(columns)), np.int64)
+        for start in range(0, len(features), _SHINGLES_AT_ONCE):
+            part = slice(start, start + _SHINGLES_AT_ONCE)
+            bits = [table.take(rows, axis=0) for table, rows in zip(self._rate_bits, picks[:, part])]
+            one, other = ((bits[at] ^ bits[at + 1]).astype(np.float32) + 0.5 for at in (0, 2))
+            rate, shift = -np.log(one * other * 2.0**-46), self._shifts.take(picks[0, part] ^ picks[2, part], axis=0)
+            steps = np.floor(log_weights[part] / rate + shift)
+            keys = self._log_scales.take(picks[4, part], axis=0) - rate * (steps - shift + 1)
+            winners = keys.argmin(axis=0)
+            offered = [features[part][winners], steps[winners, columns].astype(np.int64)]
+            chosen = np.where(keys[winners, columns] < least, offered, chosen)
+            least = np.minimum(least, keys[winners, columns])
+        return hash_columns(chosen)
 
 
 def _link(sets: DataFrame, settings: MinHashSettings, space: Workspace) -> DataFrame:

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from dealsift.llm.arrays import sort_hashes
 from dealsift.llm.components import connected_components
 from dealsift.llm.groups import with_group_values, with_offsets
 from dealsift.llm.hash_arrays import HashArrays
@@ -34,6 +35,13 @@ def test_words_and_their_hashes(texts):
     assert len(pairs) == len({word for word, _ in pairs}) == len({value for _, value in pairs})
 
 
+@given(st.lists(st.integers(0, 300) | st.integers(0, (1 << 64) - 1)))
+def test_hashes_are_sorted_even_if_only_their_low_bits_differ(values):
+    ordered, order = sort_hashes(np.array(values, np.uint64))
+    assert ordered.tolist() == [values[place] for place in order] == sorted(values)
+    assert sorted(order) == list(range(len(values)))
+
+
 @pytest.mark.parametrize("sharding", [Sharding(), Sharding(shard_rows=100, fan_out=3)])
 def test_tallies_are_exact_in_one_step_or_several(spark, sharding):
     tally = sharding.tally(2, 1, 2000)

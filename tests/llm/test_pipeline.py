@@ -33,7 +33,7 @@ def test_each_stage_takes_effect_on_odd_rows(spark, library, tmp_path):
         (270, invented_text(random, 0, 4000) + "\ufffd", None, "a", None),
         (None, invented_text(random, 1, 150), None, "b", None),
     ]
-    copies = [clean[0], (300, *clean[1][1:]), (301, clean[2][1].upper() + " end", None, "b", 0)]
+    copies = [clean[0], (300, *clean[1][1:]), (301, clean[2][1].replace("a", "A") + " end", None, "b", 0)]
     letterless = [(400, None, "lang0", "a", None), (401, "", None, None, 0), (402, "12 + 34", "lang1", "a", 7)]
     documents = frame_of(spark, SCHEMA, clean + copies + letterless)
     not_utf8 = documents.withColumn("text", F.expr("replace(text, '\ufffd', string(X'FF'))"))

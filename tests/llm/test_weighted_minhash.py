@@ -12,7 +12,7 @@ import pytest
 from dealsift.llm.queries import document_near_duplicates
 from dealsift.llm.tallies import Sharding
 from dealsift.llm.texts import WORD_PATTERN
-from dealsift.llm.weighted_minhash import MinHashSettings, drop_near_duplicates, near_duplicate_groups, weighted_samples
+from dealsift.llm.weighted_minhash import MinHashSettings, WeightedSampler, drop_near_duplicates, near_duplicate_groups
 from dealsift.sources.tables import load_as_stored
 from tests.comparing import assert_same_rows
 from tests.helpers import frame_of
@@ -52,13 +52,14 @@ def families(random):
     return [" ".join(words) for words in texts]
 
 
-def test_samples_agree_as_often_as_the_weighted_similarity_says():
-    generator, features = np.random.default_rng(0), np.arange(300)
-    one = generator.lognormal(0, 1, 300)
+@pytest.mark.parametrize("size", [30, 20_000])
+def test_samples_agree_as_often_as_the_weighted_similarity_says(size):
+    generator, features = np.random.default_rng(0), np.arange(size)
+    one, samplers = generator.lognormal(0, 1, size), [WeightedSampler(1000, seed) for seed in range(5)]
     for spread in (0.1, 0.5, 2):
-        other = one * generator.lognormal(0, spread, 300)
-        agreement = np.mean(weighted_samples(features, one, 8000) == weighted_samples(features[20:], other[20:], 8000))
-        other[:20] = 0
+        other = one * generator.lognormal(0, spread, size)
+        agreement = np.mean([draw.samples(features, one) == draw.samples(features[2:], other[2:]) for draw in samplers])
+        other[:2] = 0
         assert agreement == pytest.approx(np.minimum(one, other).sum() / np.maximum(one, other).sum(), abs=0.02)
 
 
