@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealsift.frames import aggregate, task_count
+from dealsift.frames import aggregate, broadcast_if_few, task_count
 from dealsift.llm.arrays import as_lists, bounds_of, from_lists, key_runs, ranges, row_numbers, run_bounds
 from dealsift.llm.pruned_graph import NO_NODE, GraphSettings, build_graph, search_graph
 from dealsift.llm.vectors import as_matrix, clean_vectors
@@ -101,11 +101,11 @@ def measure_recall(
 
 
 def _usable(embeddings: DataFrame, vec_id: str, embedding: str) -> tuple[DataFrame, DataFrame]:
-    """The usable vectors with their `length`, and the `rows` of each length, which is a short list by nature."""
+    """The usable vectors with their `length`, and the `rows` of each length."""
     shared_folder(embeddings.sparkSession)
     vectors = clean_vectors(embeddings, vec_id, embedding).where("vector IS NOT NULL")
     vectors = vectors.selectExpr("*", "size(vector) AS length").checkpoint()
-    return vectors, F.broadcast(aggregate(vectors, ["length"], rows="count(*)").checkpoint())
+    return vectors, broadcast_if_few(aggregate(vectors, ["length"], rows="count(*)").checkpoint())
 
 
 def _build_shards(settings: GraphSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,7 +132,7 @@ def _nearest(
         raise ValueError("At least one neighbour must be asked for")
     layout = aggregate(index, ["length"], shards="max(shard) + 1").join(sizes, "length")
     layout = layout.selectExpr("length", "shards", f"ceil(rows / {_QUERY_BLOCK_ROWS}) AS blocks")
-    layout = F.broadcast(layout.checkpoint())
+    layout = broadcast_if_few(layout.checkpoint())
     meetings = aggregate(layout, [], meetings="greatest(sum(shards * blocks), 1)").first().meetings
     nodes = index.join(layout, "length").selectExpr("*", "0 AS asking", "explode(sequence(0, blocks - 1)) AS block")
     asked = queries.join(layout, "length").selectExpr(

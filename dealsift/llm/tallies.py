@@ -18,13 +18,14 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from dealsift.frames import task_count
 from dealsift.llm.arrays import hash_columns, key_runs, run_bounds, sort_hashes
 
 PARCELS = "shard long, parcel binary"
 _SHARDS_PER_TASK = 4
+# Beyond this many tasks in a stage, each works through more shards, one after another.
+MAX_TASKS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -66,11 +67,12 @@ class Tally:
     ) -> DataFrame:
         """What `finish(shard, sums)` yields for every shard, even an empty one. The sums are sorted by key hash."""
         spark = parcels.sparkSession
-        tasks = task_count(spark, self.shards, 1, _SHARDS_PER_TASK)
+        tasks = min(task_count(spark, self.shards, 1, _SHARDS_PER_TASK), MAX_TASKS)
 
         def gathered(frame: DataFrame, span: int) -> DataFrame:
-            task = F.expr(f"int((shard + pmod(xxhash64(parcel), least({span}, {self.shards} - shard))) % {tasks})")
-            return frame.repartitionById(tasks, task).sortWithinPartitions("shard")
+            # A task that is run again may cut its parcels differently, so only its number may decide where they go.
+            task = f"int((shard + spark_partition_id() % least({span}, {self.shards} - shard)) % {tasks}) AS task"
+            return frame.selectExpr("*", task).repartitionById(tasks, "task").sortWithinPartitions("shard")
 
         def forward(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for _, run in key_runs(batches, "shard"):

@@ -40,7 +40,7 @@ from dealsift.llm.arrays import (
 from dealsift.llm.components import LINKS, connected_components
 from dealsift.llm.groups import with_group_values
 from dealsift.llm.staging import Workspace, workspace
-from dealsift.llm.tallies import PARCELS, Sharding
+from dealsift.llm.tallies import MAX_TASKS, PARCELS, Sharding
 from dealsift.llm.texts import hash_strings, map_texts, select_as, split_words, text_chunks, typed
 
 _SETS = "doc long, shingles array<long>, weights array<double>, own_weight double, rarity double, buckets array<long>"
@@ -172,7 +172,7 @@ def _signed_sets(rows: DataFrame, copies: DataFrame, settings: MinHashSettings,
     corpus = literal(float(max(total_rows, 2)))
     idf = f"1 - {literal(1.0 - settings.idf_floor)} * ln(frequency) / ln({corpus})"
     size = aggregate(suspects, [], size="coalesce(sum(size), 0)").first().size
-    tasks = task_count(rows.sparkSession, size, _SHINGLES_PER_TASK // 64, _SHINGLES_PER_TASK)
+    tasks = min(task_count(rows.sparkSession, size, _SHINGLES_PER_TASK // 16, _SHINGLES_PER_TASK), MAX_TASKS)
     weighted = listed.join(frequencies, "shingle", "left").selectExpr(
         "doc", "shingle", "frequency IS NOT NULL AS shared", "uses", f"uses * coalesce({idf}, 1) AS weight"
     )
@@ -285,7 +285,8 @@ def _link(sets: DataFrame, settings: MinHashSettings, space: Workspace) -> DataF
     tiles = space.table(_tiles(unsettled, settings.tile_shingles))
     load = aggregate(tiles, [], size="sum(size)").first().size
     tasks = task_count(sets.sparkSession, load, settings.tile_shingles // 4 + 1, _SHINGLES_PER_TASK)
-    filled = tiles.join(sets, "doc").repartition(tasks, *_TILE).sortWithinPartitions(*_TILE)
+    # The order within a tile decides which links are reported, and must be the same when a task is run again.
+    filled = tiles.join(sets, "doc").repartition(min(tasks, MAX_TASKS), *_TILE).sortWithinPartitions(*_TILE, "doc")
     bridges = filled.mapInArrow(partial(_verify_tiles, settings.threshold), LINKS)
     return connected_components(groups.union(bridges), space)
 
