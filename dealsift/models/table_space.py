@@ -1,19 +1,21 @@
 """The exact log loss and gradient of a token model whose vocabulary is too large to broadcast.
 
-The vocabulary is cut into slices by token hash. Only the starting vector and each pass's gradient are ever stored, as
-a dense matrix per slice. Every other vector is a combination of those, held as a few coefficients per label. So adding
-vectors costs no Spark job, and a pass computes inner products only for its one new gradient.
+The vocabulary is cut into slices by token hash. Only the starting vector and each pass's gradient are ever stored, in
+one history table with a row per slice. Every other vector is a combination of those, held as a few coefficients per
+label. So adding vectors costs no Spark job, and a pass is a single query that computes inner products only for its new
+gradient.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -21,72 +23,67 @@ from dealsift.frames import aggregate, task_count
 from dealsift.functions.arrow import to_lists
 from dealsift.models.token_loss import LossAndGradient, Scales, loss_sums, vocabulary_rows
 from dealsift.models.token_model import WEIGHTS_SCHEMA
+from dealsift.sources.storage import write_table
+from dealsift.sources.versions import Versions
 
-_BLOCK_ROWS = (1_000, 250_000)
-_SLICE_TOKENS = (1_000, 4_096)
+_BLOCK_ROWS = (2_000, 50_000)
+_SLICE_TOKENS = 4_096
 _SLICES_PER_TASK = 32
 
-# A piece is some rows of a slice: of a stored `vector`, or those at the `places` that a `block` of examples needs.
-_PIECES = pa.schema(
+_BLOCKS = pa.schema(
     {
-        "slice": pa.int64(),
-        "vector": pa.int64(),
         "block": pa.int64(),
-        "tokens": pa.list_(pa.string()),
-        "places": pa.list_(pa.int32()),
-        "values": pa.list_(pa.float64()),
+        "needs": pa.list_(pa.struct({"slice": pa.int64(), "places": pa.binary()})),
+        "rows": pa.list_(pa.list_(pa.int32())),
+        "truth": pa.list_(pa.list_(pa.int32())),
     }
 )
-# Under these slice numbers, partial sums of the bias gradient with the loss, and of the new inner products, go along.
-_LOSS_SLICE, _PRODUCTS_SLICE = -1, -2
+# A piece is a slice's whole history or, with a `block`, its rows at the `places` that this block of examples needs.
+_PIECES = pa.schema({"slice": pa.int64(), "block": pa.int64(), "places": pa.binary(), "values": pa.binary()})
+_PIECES_SCHEMA = from_arrow_schema(_PIECES)
+# Under this slice number go partial sums: a row each for the bias gradient and the loss, then the new inner products.
+_SUMS = -1
 
 
 class TableSpace:
     """A vector is a matrix of coefficients, with a row per stored vector and a column per label.
 
-    The stored vectors lie in `folder`, so plans stay short and a lost executor costs one pass at most.
+    The history lies in `folder`, so plans stay short and a lost executor costs one pass at most.
     """
 
     def __init__(
         self, examples: DataFrame, example_count: int, label_count: int, weights: DataFrame, folder: str
     ) -> None:
         self._spark, self._count, self._labels = examples.sparkSession, example_count, label_count
-        self._folder, self._stored = folder, []
-        self._products = np.zeros((0, 0, label_count))
-        slices = task_count(self._spark, weights.count(), *_SLICE_TOKENS)
+        self._versions, self._products = Versions(self._spark, f"{folder}/history"), np.zeros((0, 0, label_count))
+        slices = weights.count() // _SLICE_TOKENS + 1
         self._slice_tasks = task_count(self._spark, slices, 1, _SLICES_PER_TASK)
         self._blocks = task_count(self._spark, example_count, *_BLOCK_ROWS)
-        dealt = examples.selectExpr(f"pmod(xxhash64(entry_id), {self._blocks}) AS example_block", "tokens", "truth")
-        dealt = dealt.withColumnRenamed("tokens", "words").repartition(self._blocks, "example_block")
-        self.cached = dealt.sortWithinPartitions("example_block").persist()
 
         sliced = weights.selectExpr("*", f"pmod(xxhash64(token), {slices}) AS slice")
         whole = aggregate(sliced, ["slice"], rows="sort_array(collect_list(struct(token, weights)))")
-        whole = whole.selectExpr("slice", "rows.token AS tokens", "flatten(rows.weights) AS values")
-        self._vocabulary = self._write(whole.selectExpr("*", "sequence(0, size(tokens) - 1) AS places"), "vocabulary")
-        used = self.cached.selectExpr("example_block AS block", "explode(words) AS token").distinct()
-        located = used.join(self._vocabulary.selectExpr("slice", "posexplode(tokens) AS (place, token)"), "token")
-        needs = aggregate(located, ["slice", "block"], rows="collect_list(struct(token, place))")
-        needs = needs.selectExpr("slice", "block", "rows.token AS tokens", "rows.place AS places")
-        self._needs = self._write(needs, "needs")
-        self.start, _ = self._store(self._vocabulary)
+        whole = whole.selectExpr("slice", "rows.token AS tokens", "flatten(rows.weights) AS weights")
+        self._vocabulary = write_table(whole, f"{folder}/vocabulary")
+        blocks = write_table(self._numbered_blocks(examples), f"{folder}/blocks")
+        self._needs = blocks.selectExpr("block", "inline(needs)")
+        kept = blocks.selectExpr("block AS number", "rows", "truth").repartition(self._blocks, "number")
+        self.cached = kept.sortWithinPartitions("number").persist()
+        self.start, _ = self._store(self._vocabulary.mapInArrow(_first_pieces, _PIECES_SCHEMA))
 
     def loss_and_gradient(self, weights: np.ndarray, biases: np.ndarray) -> LossAndGradient:
         """One pass over all examples. Each block of them is sent just the weights of its own tokens."""
 
-        def block_sums(examples: pa.Table, pieces: pa.Table) -> pa.Table:
-            tokens, values = (pieces[name].combine_chunks() for name in ("tokens", "values"))
-            rows = vocabulary_rows(examples["words"].combine_chunks(), tokens.flatten())
-            own_weights = values.flatten().to_numpy().reshape(-1, len(biases))
-            sums = loss_sums(rows, examples["truth"].combine_chunks(), own_weights, biases)
-            gradient = pa.ListArray.from_arrays(values.offsets, sums[:-2].ravel())
-            parts = pieces.select(["slice", "places"]).append_column("values", gradient)
-            loss = _piece(slice=_LOSS_SLICE, block=examples["example_block"][0], values=sums[-2:].ravel())
-            return pa.concat_tables([pa.table(loss), parts], promote_options="permissive")
-
-        sent = self._by_slice(self._needs, partial(_send, self._padded(weights))).repartition(self._blocks, "block")
-        met = self.cached.groupBy("example_block").cogroup(sent.groupBy("block"))
-        gradient, sums = self._store(met.applyInArrow(block_sums, from_arrow_schema(_PIECES)))
+        def block_sums(examples: pa.Table, sent: pa.Table) -> pa.Table:
+            pieces = sent.sort_by("slice").to_pylist()
+            own = [_matrix(piece, len(biases)) for piece in pieces]
+            sums = loss_sums(examples["rows"][0].values, examples["truth"][0].values, np.vstack(own), biases)
+            parts = np.split(sums, np.cumsum([len(matrix) for matrix in own]))
+            pieces.append({"slice": _SUMS, "block": pieces[0]["block"]})
+            return pa.table(_batch(*({**piece, "values": part.tobytes()} for piece, part in zip(pieces, parts))))
+
+        sent = self._with_history(self._needs).mapInArrow(partial(_send, self._padded(weights)), _PIECES_SCHEMA)
+        met = self.cached.groupBy("number").cogroup(sent.repartition(self._blocks, "block").groupBy("block"))
+        gradient, sums = self._store(self._with_history(met.applyInArrow(block_sums, _PIECES_SCHEMA)))
         return LossAndGradient(loss=sums[1] / self._count, weights=gradient / self._count, biases=sums[0] / self._count)
 
     def combine(self, vectors: Sequence[np.ndarray], scales: Scales) -> np.ndarray:
@@ -100,83 +97,114 @@ class TableSpace:
 
     def table(self, vector: np.ndarray) -> DataFrame:
         """The vector as rows of token and weights, which outlive the space."""
-        labels = self._labels
+        coefficients = self._padded(vector)
 
         def token_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                weights = batch["values"].flatten().to_numpy().reshape(-1, labels)
-                yield pa.record_batch({"token": batch["tokens"].flatten(), "weights": to_lists(weights)})
-
-        pieces = self._by_slice(self._vocabulary.drop("values"), partial(_send, self._padded(vector)))
-        return pieces.mapInArrow(token_rows, WEIGHTS_SCHEMA).checkpoint()
+            for row in _rows(batches):
+                yield pa.record_batch({"token": row["tokens"], "weights": to_lists(_combined(row, coefficients))})
+
+        named = self._history().join(self._vocabulary, "slice").select("tokens", "values")
+        return named.mapInArrow(token_rows, WEIGHTS_SCHEMA).checkpoint()
+
+    def _numbered_blocks(self, examples: DataFrame) -> DataFrame:
+        """Per block, the places that it `needs` of each slice, and its examples as `rows` among those and `truth`."""
+
+        def number(own: pa.Table, located: pa.Table) -> pa.Table:
+            located = located.sort_by([("slice", "ascending"), ("place", "ascending")])
+            slices, starts = np.unique(located["slice"].to_numpy(), return_index=True)
+            places = np.split(located["place"].to_numpy(), starts[1:])
+            # A block without any known token asks for nothing, so that it still takes part in every pass.
+            needs = [{"slice": at, "places": part.tobytes()} for at, part in zip(slices.tolist() or [_SUMS], places)]
+            rows = vocabulary_rows(own["tokens"].combine_chunks(), located["token"].combine_chunks())
+            nested = (pa.ListArray.from_arrays([0, len(own)], lists) for lists in (rows, own["truth"].combine_chunks()))
+            return pa.table([own["block"][:1], [needs], *nested], schema=_BLOCKS)
+
+        dealt = examples.selectExpr(f"pmod(xxhash64(entry_id), {self._blocks}) AS block", "tokens", "truth")
+        used = dealt.selectExpr("block AS needed_by", "explode(tokens) AS token").distinct()
+        located = used.join(self._vocabulary.selectExpr("slice", "posexplode(tokens) AS (place, token)"), "token")
+        met = dealt.groupBy("block").cogroup(located.groupBy("needed_by"))
+        return met.applyInArrow(number, from_arrow_schema(_BLOCKS))
 
     def _padded(self, vector: np.ndarray) -> np.ndarray:
-        return np.pad(vector, [(0, len(self._stored) - len(vector)), (0, 0)])
-
-    def _store(self, parts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """Add up pieces as a new stored vector. Returns it, and the sums that went along under `_LOSS_SLICE`."""
-        number = len(self._stored)
-        written = self._write(self._by_slice(parts, partial(_add_up, number, self._labels)), f"vector-{number}")
-        self._stored.append(f"{self._folder}/vector-{number}")
-        cells = written.where("slice < 0").selectExpr("slice", "posexplode(values)")
-        totals = aggregate(cells, ["slice", "pos"], total="sum(col)").toArrow()
-        totals = totals.sort_by([("slice", "ascending"), ("pos", "ascending")])
-        sums = totals["total"].to_numpy().reshape(-1, self._labels)
+        return np.pad(vector, [(0, len(self._products) - len(vector)), (0, 0)])
+
+    def _history(self) -> DataFrame:
+        return self._spark.read.schema(_PIECES_SCHEMA).parquet(self._versions.latest)
+
+    def _with_history(self, pieces: DataFrame) -> DataFrame:
+        """The pieces by slice, each slice's after its history."""
+        both = self._history().unionByName(pieces, allowMissingColumns=True)
+        task = F.expr(f"int(if(slice = {_SUMS}, block, slice) % {self._slice_tasks})")
+        return both.repartitionById(self._slice_tasks, task).sortWithinPartitions("slice", "block")
+
+    def _store(self, pieces: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """Add up the blocks' pieces as a new stored vector. Returns it, and the sums of bias gradient and loss."""
+        size, seen = len(self._products) + 1, Observation()
+        extended = pieces.mapInArrow(partial(_extend, size, self._labels), _PIECES_SCHEMA)
+        per_task = F.expr(f"collect_list(if(slice = {_SUMS}, values, NULL)) AS sums")
+        with self._versions.new() as folder:
+            extended.observe(seen, per_task).where(f"slice != {_SUMS}").write.parquet(folder, compression="none")
+        self._versions.keep_only(size)
+        sums = sum(np.frombuffer(part) for part in sorted(seen.get["sums"])).reshape(-1, self._labels)
         self._products = np.pad(self._products, [(0, 1), (0, 1), (0, 0)])
-        self._products[-1] = self._products[:, -1] = sums[: number + 1]
-        return np.eye(number + 1)[:, [-1] * self._labels], sums[number + 1 :]
+        self._products[-1] = self._products[:, -1] = sums[2:]
+        return np.eye(size)[:, [-1] * self._labels], sums[:2]
 
-    def _by_slice(
-        self, pieces: DataFrame, step: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
-    ) -> DataFrame:
-        """Apply a step to each slice's pieces, which come after those of the stored vectors."""
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (batch[row : row + 1] for batch in batches for row in range(len(batch)))
-            for number, group in groupby(rows, lambda row: row["slice"][0].as_py()):
-                yield from step(group) if number >= 0 else group
+def _batch(*pieces: dict) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(list(pieces), _PIECES)
 
-        both = self._read(*self._stored).where("slice >= 0").unionByName(pieces, allowMissingColumns=True)
-        spread = F.expr("if(slice < 0, block, slice)")
-        gathered = both.repartition(self._slice_tasks, spread).sortWithinPartitions("slice", F.asc_nulls_last("vector"))
-        return gathered.mapInArrow(run, from_arrow_schema(_PIECES))
 
-    def _write(self, pieces: DataFrame, name: str) -> DataFrame:
-        pieces.write.option("parquet.enable.dictionary", "false").parquet(f"{self._folder}/{name}")
-        return self._read(f"{self._folder}/{name}")
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
 
-    def _read(self, *paths: str) -> DataFrame:
-        return self._spark.read.schema(from_arrow_schema(_PIECES)).parquet(*paths)
 
+def _matrix(piece: dict, labels: int) -> np.ndarray:
+    return np.frombuffer(piece["values"]).reshape(-1, labels)
 
-def _piece(**columns: object) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pylist([columns], _PIECES)
 
+def _places(piece: dict) -> np.ndarray:
+    return np.frombuffer(piece["places"], np.int32)
 
-def _array(piece: pa.RecordBatch, column: str) -> np.ndarray:
-    return piece[column].flatten().to_numpy()
 
+def _combined(history: dict, coefficients: np.ndarray) -> np.ndarray:
+    size, labels = coefficients.shape
+    return np.einsum("vtl,vl->tl", _matrix(history, labels).reshape(size, -1, labels), coefficients)
 
-def _send(coefficients: np.ndarray, pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Combine a slice's stored vectors, and fill in the values of the other pieces."""
-    weights = 0.0
-    for piece in pieces:
-        if (vector := piece["vector"][0].as_py()) is not None:
-            weights = weights + _array(piece, "values").reshape(-1, coefficients.shape[1]) * coefficients[vector]
-        else:
-            values = to_lists(weights[_array(piece, "places")].reshape(1, -1))
-            yield pa.record_batch([*piece.columns[:-1], values], _PIECES)
-
-
-def _add_up(number: int, labels: int, pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The slice of a new vector from its parts, and the slice's share of its products with all stored vectors."""
-    stored, total = [], None
-    for piece in pieces:
-        values = _array(piece, "values").reshape(-1, labels)
-        total = np.zeros_like(values) if total is None else total
-        if piece["vector"][0].is_valid:
-            stored.append(values)
+
+def _first_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each slice of the vocabulary, an empty history and a piece with the starting weights."""
+    for row in _rows(batches):
+        empty = {
+            "slice": row["slice"],
+            "places": np.arange(len(row["tokens"]), dtype=np.int32).tobytes(),
+            "values": b"",
+        }
+        yield _batch(empty, {**empty, "block": 0, "values": np.array(row["weights"], float).tobytes()})
+
+
+def _send(coefficients: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fill in the weights that the blocks need."""
+    weights = np.empty(0)
+    for piece in _rows(batches):
+        if piece["block"] is None:
+            weights = _combined(piece, coefficients)
         else:
-            total[_array(piece, "places")] += values
-    yield _piece(slice=piece["slice"][0], vector=number, values=total.ravel())
-    yield _piece(slice=_PRODUCTS_SLICE, values=np.ravel([(vector * total).sum(axis=0) for vector in [*stored, total]]))
+            yield _batch({**piece, "values": weights[_places(piece)].tobytes()})
+
+
+def _extend(size: int, labels: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each slice's history with the sum of its other pieces as vector number `size`; last, the task's `_SUMS`."""
+    sums = np.zeros((2 + size, labels))
+    for number, pieces in groupby(_rows(batches), itemgetter("slice")):
+        if number == _SUMS:
+            sums[:2] = sum(_matrix(piece, labels) for piece in pieces)
+            continue
+        history = next(pieces)
+        vector = np.zeros((len(_places(history)), labels))
+        for piece in pieces:
+            vector[_places(piece)] += _matrix(piece, labels)
+        history["values"] += vector.tobytes()
+        sums[2:] += np.einsum("vtl,tl->vl", _matrix(history, labels).reshape(size, -1, labels), vector)
+        yield _batch(history)
+    yield _batch({"slice": _SUMS, "values": sums.tobytes()})
