@@ -11,7 +11,7 @@ from dealsift.llm.mixing import mix_sources, repeating_weights
 from dealsift.llm.nearest_neighbours import build_index, search_index
 from dealsift.llm.page_layouts import layout_examples
 from dealsift.llm.pigeonhole_join import near_duplicate_vectors
-from dealsift.llm.sentence_pieces import DEFAULT_MODEL, PieceCodec, round_trip, tokenizer_file
+from dealsift.llm.sentence_pieces import DEFAULT_MODEL, PieceCodec, encode_texts, tokenizer_file
 from dealsift.llm.training_order import write_training_shards
 from dealsift.llm.weighted_minhash import near_duplicate_groups
 from dealsift.llm.word_pieces import WordPieceAutomaton, count_tokens
@@ -78,7 +78,8 @@ def kneser_ney_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of the ids and of the text that comes back."""
-    return round_trip(load_as_stored(spark, data_dir, "documents"), PieceCodec()).selectExpr(
+    documents = load_as_stored(spark, data_dir, "documents")
+    return encode_texts(documents, PieceCodec(), outputs=["n_tokens", "id_bytes", "decoded"]).selectExpr(
         "doc_id", "n_tokens", "sha2(id_bytes, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
 

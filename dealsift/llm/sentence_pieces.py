@@ -30,6 +30,7 @@ from dealsift.llm.texts import as_strings, code_points, distinct_strings, map_te
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
+OUTPUT_TYPES = {"n_tokens": "long", "ids": "array<int>", "id_bytes": "binary", "decoded": "string"}
 # Appended to a model file, these protocol buffer fields turn off add_dummy_prefix and remove_extra_whitespaces and
 # empty precompiled_charsmap, so that the library encodes a segment just as it stands.
 _VERBATIM_NORMALISER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
@@ -248,14 +249,37 @@ def _require_same(ours: pa.Array, theirs: list[list[int]]) -> None:
 
 
 def encode_texts(
-    documents: DataFrame, codec: PieceCodec, text: str = "text", keep: Sequence[str] = ("doc_id",), check: bool = True
+    documents: DataFrame,
+    codec: PieceCodec,
+    text: str = "text",
+    keep: Sequence[str] = ("doc_id",),
+    outputs: Sequence[str] = ("ids",),
+    check: bool = True,
 ) -> DataFrame:
-    """One row per input row, repeated or not: the `keep` columns as they are, and the `ids` of the whole text.
+    """One row per input row, repeated or not: the `keep` columns as they are, and the `outputs` for the whole text.
 
-    Null is the empty text, which has just the begin and the end id. An empty table gives an empty result. With
-    `check`, the job fails on any difference from the library.
+    The outputs are any of `n_tokens`, `ids`, `id_bytes` (little-endian unsigned 32-bit integers) and `decoded`, the
+    text that the ids give back. Null is the empty text, which has just the begin and the end id. An empty table gives
+    an empty result. With `check`, the job fails on any difference from the library.
     """
-    return map_texts(documents, text, keep, lambda texts: [codec.encode(texts, check)], "ids array<int>")
+
+    def encode(texts: pa.Array) -> list[np.ndarray | pa.Array]:
+        sequences = codec.encode(texts, check)
+        forms = {
+            "n_tokens": sequences.value_lengths,
+            "ids": lambda: sequences,
+            "id_bytes": lambda: packed_ids(sequences, 4),
+            "decoded": lambda: codec.decode(sequences, check),
+        }
+        return [forms[name]() for name in outputs]
+
+    return map_texts(documents, text, keep, encode, ", ".join(f"{name} {OUTPUT_TYPES[name]}" for name in outputs))
+
+
+def packed_ids(sequences: pa.Array, width: int) -> pa.Array:
+    """In a task: lists of ids as little-endian unsigned integers of `width` bytes."""
+    ids, bounds = from_lists(sequences)
+    return as_strings(ids.astype(f"<u{width}").view(np.uint8), width * bounds, pa.large_binary())
 
 
 def decode_ids(ids: Column | str, codec: PieceCodec) -> Column:
@@ -266,20 +290,3 @@ def decode_ids(ids: Column | str, codec: PieceCodec) -> Column:
         return pa.chunked_array([codec.decode(sequences[rows]) for rows in parts], pa.string()).combine_chunks()
 
     return F.arrow_udf(decode, "string")(ids)
-
-
-def round_trip(
-    documents: DataFrame, codec: PieceCodec, text: str = "text", keep: Sequence[str] = ("doc_id",)
-) -> DataFrame:
-    """Like `encode_texts`, and decode again in the same pass.
-
-    Returns the `keep` columns, `n_tokens`, `id_bytes` (little-endian unsigned 32-bit integers) and `decoded`.
-    """
-
-    def there_and_back(texts: pa.Array) -> list[np.ndarray | pa.Array]:
-        sequences = codec.encode(texts)
-        ids, bounds = from_lists(sequences)
-        id_bytes = as_strings(ids.astype("<u4").view(np.uint8), 4 * bounds, pa.large_binary())
-        return [np.diff(bounds), id_bytes, codec.decode(sequences)]
-
-    return map_texts(documents, text, keep, there_and_back, "n_tokens long, id_bytes binary, decoded string")

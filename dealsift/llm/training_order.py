@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 
 from dealsift.frames import aggregate, file_count, task_count
 from dealsift.functions.arrow import to_lists
-from dealsift.llm.arrays import as_lists, bounds_of, from_lists, key_runs, mix, ranges, row_numbers, run_bounds
+from dealsift.llm.arrays import as_lists, bounds_of, key_runs, mix, ranges, row_numbers, run_bounds
 from dealsift.llm.groups import with_offsets
-from dealsift.llm.sentence_pieces import PieceCodec
+from dealsift.llm.sentence_pieces import PieceCodec, packed_ids
 from dealsift.llm.shared_files import full_address, new_folder, open_file, publish_file
 from dealsift.llm.staging import frugal_settings, workspace
 from dealsift.llm.texts import as_strings, map_texts, select_as, utf8_bytes
@@ -139,9 +139,9 @@ def write_training_shards(
     folder = new_folder(spark, path)
     width = 2 if codec.size <= 1 << 16 else 4
 
-    def encode(texts: pa.Array) -> list[np.ndarray | pa.Array]:
-        ids, bounds = from_lists(codec.encode(texts, check=False))
-        return [np.diff(bounds), as_strings(ids.astype(f"<u{width}").view(np.uint8), width * bounds, pa.large_binary())]
+    def encode(texts: pa.Array) -> list[pa.Array]:
+        sequences = codec.encode(texts, check=False)
+        return [sequences.value_lengths(), packed_ids(sequences, width)]
 
     with workspace(spark, "training-order") as space, frugal_settings(spark):
         encoded = map_texts(rows, "text", ["doc_id"], encode, "n_tokens long, tokens binary")
