@@ -34,9 +34,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of every row, between begin and end ids. A null text counts as empty."""
-    encoded = encode_texts(docs, PieceCodec(), keep=["doc_id", "lang", "source"])
-    return encoded.selectExpr("*", "bigint(size(ids)) AS n_tokens")
+    """The SentencePiece ids of every row and a digest of the text that they decode to. Null counts as empty."""
+    outputs = ["n_tokens", "ids", "decoded"]
+    encoded = encode_texts(docs, PieceCodec(), keep=["doc_id", "lang", "source"], outputs=outputs)
+    return encoded.selectExpr("* EXCEPT (decoded)", "sha2(decoded, 256) AS decoded_sha256")
 
 
 STAGES = [
