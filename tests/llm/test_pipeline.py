@@ -1,6 +1,7 @@
 """The stages one after another. The languages, texts and damaged copies are made up."""
 
 from collections import Counter
+from hashlib import sha256
 from random import Random
 
 import pytest
@@ -60,4 +61,5 @@ def test_a_whole_table(spark, library, small_dir):
     rows = corpus_pipeline.run(spark, small_dir).collect()
     assert len(rows) > len(texts) / 2
     assert all(library.decode(row.ids) == texts[row.doc_id] and row.n_tokens == len(row.ids) for row in rows)
+    assert all(row.decoded_sha256 == sha256(texts[row.doc_id].encode()).hexdigest() for row in rows)
     assert len({row.doc_id for row in rows}) == len({texts[row.doc_id] for row in rows})
