@@ -122,7 +122,7 @@ def test_resuming_skips_stored_results_but_not_half_written_ones(spark, tmp_path
 
 @pytest.mark.parametrize("max_broadcast_ids", [100, 0])
 def test_retrying_replaces_only_failures_and_can_be_repeated(spark, tmp_path, monkeypatch, max_broadcast_ids):
-    monkeypatch.setattr(jobs, "MAX_BROADCAST_IDS", max_broadcast_ids)
+    monkeypatch.setattr(jobs, "MAX_BROADCAST_KEYS", max_broadcast_ids)
     articles = texts_frame(spark, ["a long enough story"] * 3)
     jobs.store_first_pass(articles, answers_of(spark, [(0, "evaluation", "Relevance: N", None)]), RULES, str(tmp_path))
     later = answers_of(spark, [(at, stage, YES, None) for at in (0, 1) for stage in model_calls.STAGES])
