@@ -104,6 +104,12 @@ def test_upload_results_can_be_exported_as_csv(spark, run, small_dir, tmp_path):
         ).count() == read_output(spark, f"{tmp_path}/out", table).count()
 
 
+def test_a_file_with_only_a_header_gives_empty_predictions(spark, run, small_dir, tmp_path):
+    (tmp_path / "new.csv").write_text("Ref,Description\n")
+    assert run("predict", tmp_path / "new.csv", tmp_path / "out", "--model", small_dir) == 0
+    assert read_output(spark, f"{tmp_path}/out", "Predictions").collect() == []
+
+
 def test_failures_give_a_status_and_a_reason(run, small_dir, tmp_path, caplog):
     (tmp_path / "new.csv").write_text("Ref,Text\n1,a\n")
     no_ticks = write_workbook(tmp_path / "tracker.xlsx", {"Data": {5: [None, None, None, "Description"]}})
