@@ -17,9 +17,20 @@ from dealsift.llm.weighted_minhash import drop_near_duplicates
 from dealsift.sources.storage import work_folder, write_table
 from dealsift.sources.tables import load_as_stored
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """The stages fill the executors' heaps, so leave the Python workers beside them only a little text at a time.
+
+    A stage's result is computed after it returns, so the setting stays. One that the session has already is respected.
+    """
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, "2m"))
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents; drop those without a letter or with an ambiguous language."""
+    _use_small_batches(spark)
     return keep_identified(docs, train_language_model(docs))
 
 
@@ -35,6 +46,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The SentencePiece ids of every row and a digest of the text that they decode to. Null counts as empty."""
+    _use_small_batches(spark)
     outputs = ["n_tokens", "ids", "decoded"]
     encoded = encode_texts(docs, PieceCodec(), keep=["doc_id", "lang", "source"], outputs=outputs)
     return encoded.selectExpr("* EXCEPT (decoded)", "sha2(decoded, 256) AS decoded_sha256")
