@@ -13,7 +13,7 @@ from __future__ import annotations
 import io
 import mmap
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -21,12 +21,14 @@ import numpy as np
 import pandas as pd
 from pyspark import SparkFiles
 
-from dealsift.llm.arrays import bounds_of, hash_columns, run_bounds
+from dealsift.llm.arrays import bounds_of, hash_columns, row_numbers, run_bounds, sort_hashes
 from dealsift.llm.shared_files import mounted_path, publish_file
 from dealsift.llm.tallies import shard_of
 
 _ENTRIES_PER_SLOT = 4
 _ALIGNMENT = 64
+# Every mapping holds a file descriptor, so only this many per table are kept for the rest of a task.
+_KEPT_OPEN = 128
 
 
 class Shard(NamedTuple):
@@ -46,6 +48,7 @@ class HashArrays:
     name: str
     shards: int
     width: int
+    _mapped: dict[int, Shard] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def write(self, shard: int, hashes: np.ndarray, values: np.ndarray, key_type: type = np.uint32) -> None:
         """In a task: store one shard, given its hashes in ascending order and a line of values per column."""
@@ -59,14 +62,21 @@ class HashArrays:
 
     def open(self, shard: int) -> Shard:
         """In a task: map one shard. The operating system shares its pages among all workers of the machine."""
+        if shard in self._mapped:
+            return self._mapped[shard]
         folder = mounted_path(self.folder) or SparkFiles.get(self.folder.rpartition("/")[2])
         with open(f"{folder}/{self._file_name(shard)}", "rb") as file:
             mapped = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        return Shard(*(_next_array(mapped) for _ in Shard._fields))
+        arrays = Shard(*(_next_array(mapped) for _ in Shard._fields))
+        if len(self._mapped) < _KEPT_OPEN:
+            self._mapped[shard] = arrays
+        return arrays
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """In a task: the values of the hashes, a line per column; zeros for absent ones."""
-        wanted, places = np.unique(hashes, return_inverse=True)
+        ordered, order = sort_hashes(hashes)
+        runs, places = run_bounds(ordered), np.empty_like(order)
+        wanted, places[order] = ordered[runs[:-1]], row_numbers(runs)
         values = np.zeros((self.width, len(wanted)), np.int64)
         shards = shard_of(wanted, self.shards)
         for start, end in pairwise(run_bounds(shards)):
@@ -89,7 +99,8 @@ class HashArrays:
         return found, entries[found]
 
     def _slots(self, hashes: np.ndarray, slots: int) -> np.ndarray:
-        return shard_of((hashes >> np.uint64(32)) * np.uint64(self.shards) << np.uint64(32), slots)
+        """The product wraps around, which stretches a shard's range of hashes over all 64 bits again."""
+        return shard_of(hashes * self.shards, slots)
 
     def _file_name(self, shard: int) -> str:
         return f"{self.name}-{shard:06d}.arrays"

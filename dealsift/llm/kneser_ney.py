@@ -39,7 +39,7 @@ _END_HASH = np.uint64(0)
 # Id 0 is what a lookup gives for an unknown word.
 _BEGIN_ID, _FIRST_WORD_ID = 1, 2
 _BYTES_PER_NEW_WORD = 64
-_CHUNK_BYTES = 4 << 20
+_SCORED_AT_ONCE = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -158,7 +158,7 @@ def score_texts(
     `n_known` counts the tokens seen in training. `score` is the log10 probability under the model, and `base_score`
     that under add-one word frequencies, for comparison. An empty table gives an empty result.
     """
-    return map_texts(documents, text, keep, model.score_chunk, SCORES, _CHUNK_BYTES)
+    return map_texts(documents, text, keep, model.score_chunk, SCORES, _SCORED_AT_ONCE)
 
 
 def _distribute(spark: SparkSession, folder: str) -> None:
@@ -216,7 +216,7 @@ def _count_grams(
     order = len(tallies)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
+        for chunk in text_chunks(batches):
             hashes, bounds = _token_hashes(chunk["text"])
             padded, places = _with_begins(vocabulary.lookup(mix(hashes))[1], bounds, order)
             words = [padded[places - back] for back in reversed(range(order))]

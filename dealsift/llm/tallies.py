@@ -46,7 +46,8 @@ class Sharding:
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Shards are equal ranges of hashes, so sorting by hash also sorts by shard."""
-    return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
+    high, low = hashes >> 32, hashes & 0xFFFFFFFF
+    return ((high * shards + (low * shards >> 32)) >> 32).view(np.int64)
 
 
 @dataclass(frozen=True)
