@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +32,15 @@ from dealsift.llm.groups import with_group_values
 from dealsift.llm.staging import workspace
 from dealsift.llm.vectors import as_matrix, clean_vectors, rescaled
 
+_Rows = TypeVar("_Rows", pa.RecordBatch, np.ndarray)
 _FINDINGS = "node long, root long, links long"
 _CELL = ("block", "cell", "slice")
 # Rotated coordinates are whole numbers on this scale, for which squared distances are exact in single precision. So
 # all tasks agree on which block finds a pair first.
 _GRID = 1 << 10
 _EXACT = 1 << 24
-_SAMPLE_VALUES = 1 << 21
+# Neither the sample nor a cell is meant to hold more numbers than this, however long the vectors are.
+_MAX_VALUES = 1 << 21
 _SAMPLE_ROWS_PER_CELL = 8
 _LEAF_ROWS = 256
 _VISITORS_AT_ONCE = 4096
@@ -49,7 +52,7 @@ class JoinSettings:
 
     threshold: float = 0.9
     block_dimensions: int = 8
-    cell_rows: int = 8192
+    cell_rows: int = 32_768
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -146,11 +149,12 @@ class KdTree:
 def _join(points: DataFrame, length: int, count: int, settings: JoinSettings) -> DataFrame:
     """The `_FINDINGS` among the `count` different vectors of one length. The trees are fitted to a bounded sample."""
     points, spaces = points.where(F.size("vector") == length), Subspaces(length, settings)
-    wanted = max(_SAMPLE_VALUES // length, 1)
+    wanted = max(_MAX_VALUES // length, 1)
+    cell_rows = min(settings.cell_rows, wanted)
     sample = points.where(f"xxhash64(id) / pow(2, 64) + 0.5 <= {wanted / count}").select("vector").limit(2 * wanted)
     sample = as_matrix(sample.union(points.select("vector").limit(1)).toArrow()["vector"])
     deepest = (len(sample) // (2 * _SAMPLE_ROWS_PER_CELL)).bit_length()
-    depth = min(((count - 1) // settings.cell_rows).bit_length(), deepest)
+    depth = min(((count - 1) // cell_rows).bit_length(), deepest)
     trees = [KdTree(block, depth) for block in spaces.project(sample)]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,25 +169,26 @@ def _join(points: DataFrame, length: int, count: int, settings: JoinSettings) ->
     routed_schema = StructType([*StructType.fromDDL("block long, cell long, away boolean"), *points.schema])
     routed = on_all_cores(points).mapInArrow(route, routed_schema)
     # A cell that is still too full is cut into slices by hash. There are no more cells than rows in the sample.
-    sizes = aggregate(routed, _CELL[:2], slices=f"ceil(count_if(NOT away) / {2 * settings.cell_rows})", rows="count(*)")
+    sizes = aggregate(routed, _CELL[:2], slices=f"ceil(count_if(NOT away) / {2 * cell_rows})", rows="count(*)")
     sizes = sizes.where("slices > 0").checkpoint()
     sliced = routed.join(F.broadcast(sizes), list(_CELL[:2])).selectExpr("*", "pmod(xxhash64(1, id), slices) AS own")
     sliced = sliced.selectExpr("*", "explode(sequence(if(away, 0, own), slices - 1)) AS slice")
     sliced = sliced.selectExpr(*_CELL, "int(away OR slice != own) AS visiting", *points.columns)
     load = aggregate(sizes, [], rows="sum(rows * slices)").first().rows
-    tasks = task_count(points.sparkSession, load, settings.cell_rows, 16 * max(settings.cell_rows, _VISITORS_AT_ONCE))
-    gathered = sliced.repartition(tasks, *_CELL).sortWithinPartitions(*_CELL, "visiting")
+    tasks = task_count(points.sparkSession, load, _VISITORS_AT_ONCE, 2 * wanted)
+    task = F.expr(f"int(((slice * {1 << depth} + cell) * {len(trees)} + block) % {tasks})")
+    gathered = sliced.repartitionById(tasks, task).sortWithinPartitions(*_CELL, "visiting")
     return gathered.mapInArrow(partial(_join_cells, spaces, settings.threshold), _FINDINGS)
 
 
-def _in_parts(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+def _in_parts(batches: Iterable[_Rows], rows: int) -> Iterator[_Rows]:
     return (batch[start : start + rows] for batch in batches for start in range(0, len(batch), rows))
 
 
 class _Points:
     """Vectors with what the join needs of them."""
 
-    def __init__(self, rows: pa.RecordBatch | pa.Table, spaces: Subspaces) -> None:
+    def __init__(self, rows: pa.RecordBatch, spaces: Subspaces) -> None:
         self.ids, self.copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
         self.vectors = rescaled(as_matrix(rows["vector"]))
         self.norms = np.linalg.norm(self.vectors, axis=1)
@@ -193,9 +198,12 @@ class _Points:
 def _join_cells(spaces: Subspaces, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (block, *_), run in key_runs(batches, *_CELL):
         sides = key_runs(run, "visiting")
-        at_home = pa.Table.from_batches(next(sides)[1])
+        (only_visitors,), first_side = next(sides)
+        if only_visitors:
+            continue
+        at_home = pa.concat_batches(first_side)
         cell = _Cell(_Points(at_home, spaces), block, spaces, threshold)
-        for batch in at_home.combine_chunks().to_batches(_VISITORS_AT_ONCE):
+        for batch in _in_parts([at_home], _VISITORS_AT_ONCE):
             yield cell.meet(_Points(batch, spaces), among_themselves=True)
         for batch in _in_parts(chain.from_iterable(side for _, side in sides), _VISITORS_AT_ONCE):
             yield cell.meet(_Points(batch, spaces), among_themselves=False)
@@ -209,7 +217,12 @@ class _Cell:
         self._home, self._block, self._budgets, self._threshold = home, block, spaces.budgets, threshold
         self._tree = KdTree(home.grids[block], ((len(home.ids) - 1) // _LEAF_ROWS).bit_length())
         leaves = self._tree.cell_of(home.grids[block])
-        self._leaves = [np.flatnonzero(leaves == leaf) for leaf in range(self._tree.cells)]
+        # The tree cannot part vectors that share a grid point, so a leaf may have to be met in several parts.
+        self._leaves = [
+            (leaf, part)
+            for leaf in range(self._tree.cells)
+            for part in _in_parts([np.flatnonzero(leaves == leaf)], _LEAF_ROWS * 3 // 2)
+        ]
         self._links, self._roots = np.zeros(len(home.ids), np.int64), np.arange(len(home.ids))
 
     def meet(self, visitors: _Points, among_themselves: bool) -> pa.RecordBatch:
@@ -217,7 +230,7 @@ class _Cell:
         home = self._home
         links, hosts = np.zeros(len(visitors.ids), np.int64), np.full(len(visitors.ids), -1)
         near, leaves = self._tree.cells_within(visitors.grids[self._block], self._budgets[self._block])
-        for leaf, residents in enumerate(self._leaves):
+        for leaf, residents in self._leaves:
             guests = near[leaves == leaf]
             candidates = self._in_range(self._block, visitors, guests, residents)
             if among_themselves:

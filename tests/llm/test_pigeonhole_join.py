@@ -17,7 +17,7 @@ def clustered(length):
     """Loose points, clusters whose pairs straddle the threshold, a tight crowd, a long chain, and exact copies."""
     generator = np.random.default_rng(length)
     groups = [generator.normal(size=(400, length))]
-    for size, spread in [(300, 0.33), (300, 0.02), *[(4, 0.33)] * 60]:
+    for size, spread in [(300, 0.33), (300, 0.02), (500, 1e-5), *[(4, 0.33)] * 60]:
         groups.append(generator.normal(size=length) + generator.normal(0, spread, (size, length)))
     angles = np.arange(0, 3, 0.4)[:, None]
     groups.append(np.cos(angles) * np.eye(length)[0] + np.sin(angles) * np.eye(length)[1])
