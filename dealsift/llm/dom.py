@@ -62,9 +62,11 @@ _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split
 _UNSHOWN = frozenset("audio button canvas datalist object select svg template video".split())
 _CONTROLS = frozenset("button input select textarea".split())
 _NEVER_OPEN = frozenset([*_VOID, *_RAW_TEXT, "html", "head"])
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # For a start tag, the open elements whose end it implies, innermost first.
 _IMPLIED_ENDS = {
     "li": ("li",),
+    **dict.fromkeys(_HEADINGS, _HEADINGS),
     **dict.fromkeys(("dt", "dd"), ("dt", "dd")),
     **dict.fromkeys(("td", "th"), ("td", "th")),
     "tr": ("td", "th", "tr"),
@@ -73,6 +75,7 @@ _IMPLIED_ENDS = {
 _BLOCKS = {tag: 1 << MARKS.index(kind) for kind, tags in TAG_KINDS.items() for tag in tags.split()}
 _CUES = [(re.compile(rf"\b(?:{words})\b"), 1 << MARKS.index(cue)) for cue, words in ATTRIBUTE_CUES.items()]
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.I) for tag in _RAW_TEXT}
+_SCRIPT_MARK = re.compile(r"<!(?=--)|-->|</?script(?=[\s/>])", re.I)
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*>?)""",
     re.S,
@@ -138,7 +141,8 @@ class _Reader:
                 self._end_tag(tag.lower())
             elif tag:
                 self._start_tag(tag := tag.lower(), attributes)
-                if tag in _RAW_TEXT_END and not attributes.endswith("/"):
+                if tag in _RAW_TEXT_END and not _closes_itself(attributes):
+                    position = _script_end(page, position) if tag == "script" else position
                     position = _RAW_TEXT_END[tag].search(page, position).end()
         self._text(page[position:])
         self._close_from(0)
@@ -170,13 +174,14 @@ class _Reader:
             for ended in ("p", *_IMPLIED_ENDS.get(tag, ())):
                 if (depths := self._depths[ended]) and self._stack[depths[-1]].node == self._stack[-1].node:
                     self._close_from(depths[-1])
-        elif tag == "a" and self._stack[-1].tag == "a":
-            self._end_tag("a")
+        elif tag in ("a", "button") and self._stack[-1].tag == tag:
+            self._end_tag(tag)
         if attributes not in self._known_attributes:
             self._known_attributes[attributes] = _read_attributes(attributes)
         cues, signature, hidden = self._known_attributes[attributes]
         inside = self._stack[-1]
-        hidden = hidden or inside.hidden or tag in _UNSHOWN
+        # A page hides its whole body only until its scripts have run.
+        hidden = (hidden and tag != "body") or inside.hidden or tag in _UNSHOWN
         if not hidden and (tag in _BLOCKS or tag in ("br", "hr")):
             self._end_run()
         if tag in _BLOCKS:
@@ -184,7 +189,7 @@ class _Reader:
             opened = _Open(tag, node, True, hidden, inside.linked, inside.inline_cues)
         else:
             self.nodes[inside.node][_CONTROL_COUNT if tag in _CONTROLS else _INLINE_COUNT] += 1
-            if tag in _NEVER_OPEN or (attributes.endswith("/") and tag != "a"):
+            if tag in _NEVER_OPEN or (tag != "a" and _closes_itself(attributes)):
                 return
             linked = inside.linked or (tag == "a" and "href" in attributes.lower())
             opened = _Open(tag, inside.node, False, hidden, linked, inside.inline_cues | cues)
@@ -192,6 +197,9 @@ class _Reader:
         self._stack.append(opened)
 
     def _end_tag(self, tag: str) -> None:
+        if tag in _HEADINGS:
+            # The end tag of any heading ends the one that is open.
+            tag = max(_HEADINGS, key=lambda heading: self._depths[heading][-1:])
         depths = self._depths[tag]
         if not depths:
             if tag in ("p", "br"):
@@ -213,6 +221,29 @@ class _Reader:
             self._depths[self._stack.pop().tag].pop()
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a start tag ends in a slash that does not belong to an unquoted value, as it does in src=/ads/."""
+    return attributes.endswith("/") and (attributes.endswith(('"/', "'/")) or "=" not in attributes.split()[-1])
+
+
+def _script_end(page: str, position: int) -> int:
+    """Where a script's own end tag begins. After `<!--`, a script may write out another one, end tag and all."""
+    commented = nested = False
+    for mark in _SCRIPT_MARK.finditer(page, position):
+        match mark[0].lower():
+            case "<!":
+                commented = True
+            case "-->":
+                commented = nested = False
+            case "<script":
+                nested = commented
+            case _ if nested:
+                nested = False
+            case _:
+                return mark.start()
+    return len(page)
+
+
 def _read_attributes(attributes: str) -> tuple[int, int, bool]:
     """An element's cues, a hash of its classes, and whether it is hidden."""
     values = {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(attributes))}
@@ -220,5 +251,6 @@ def _read_attributes(attributes: str) -> tuple[int, int, bool]:
     telling = _GENERATED_NAME.sub("", " ".join(name for name in names if not _STATE_NAME.search(name)))
     tokens = " ".join(_NAME_PART.findall(telling)).lower()
     cues = sum(bit for pattern, bit in _CUES if pattern.search(tokens)) if tokens else 0
-    hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+    # What is hidden "until-found" is a folded section, which readers open.
+    hidden = values.get("hidden") not in (None, "until-found") or bool(_HIDING_STYLE.search(values.get("style", "")))
     return cues, zlib.crc32(values.get("class", "").encode()), hidden

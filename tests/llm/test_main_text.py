@@ -67,6 +67,13 @@ def main_blocks(page, model):
         ('a<span hidden>no</span><svg><text>no</text></svg><div style="display: none"><p>no</div>b', ["ab"]),
         ("<select><option>no<option>no</select><button>no</button><textarea><p>no</textarea>yes", ["yes"]),
         ("</div></p><font><div>one</font> two</div><a href=x", ["one two"]),
+        ("<script src=/js/>no()</script><iframe src=/ads/>no</iframe><b hidden title=/>no</b>yes", ["yes"]),
+        ("<script src='a'/>a<svg/>b<style />c", ["abc"]),
+        ("a<script><!-- write('<script src=x></SCRIPT>no') //--></script>b<script><!-- </script>c", ["abc"]),
+        ("<script><!--> '<script>' </script>yes<script><!-- <script></script>no", ["yes"]),
+        ("<h1>one</h2>two<h2 hidden>no<h3>three</h3>four</h4>", ["one", "two", "three", "four"]),
+        ("<button>no<button>no</button>yes", ["yes"]),
+        ('<body style="display:none"><p>one<div hidden=until-found>two</div><p hidden="">no', ["one", "two"]),
         (f"&#{'9' * 5000};&#{'0' * 5000}65;&#xD800;", ["�A�"]),
     ],
 )
