@@ -14,18 +14,21 @@ from dealsift.llm.queries import SOURCE_WEIGHTS
 from dealsift.llm.sentence_pieces import PieceCodec, encode_texts
 from dealsift.llm.staging import workspace
 from dealsift.llm.weighted_minhash import drop_near_duplicates
+from dealsift.session import session_settings
 from dealsift.sources.storage import work_folder, write_table
 from dealsift.sources.tables import load_as_stored
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def _use_small_batches(spark: SparkSession) -> None:
-    """The stages fill the executors' heaps, so leave the Python workers beside them only a little text at a time.
+def _batch_bytes(spark: SparkSession) -> str:
+    """The stages fill the executors' heaps, so unless the session says otherwise, Python gets little text at a time."""
+    return spark.conf.get(_BATCH_BYTES_SETTING, "2m")
 
-    A stage's result is computed after it returns, so the setting stays. One that the session has already is respected.
-    """
-    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, "2m"))
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """A stage's result is computed after it returns, so the setting has to stay. Only `run` can take it back."""
+    spark.conf.set(_BATCH_BYTES_SETTING, _batch_bytes(spark))
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,11 +66,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` of a data folder.
 
-    Each result is written as Parquet in the shared folder and read back. Only the last is left there.
+    Each result is written as Parquet in the shared folder and read back. Only the last is left there, and the
+    session's settings are afterwards as they were.
     """
     docs = load_as_stored(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
-    with workspace(spark, "corpus-stages") as space:
+    small_batches = session_settings(spark, {_BATCH_BYTES_SETTING: _batch_bytes(spark)})
+    with small_batches, workspace(spark, "corpus-stages") as space:
         for _, stage in earlier:
             docs = space.table(stage(spark, docs, sf_dir))
         return write_table(last(spark, docs, sf_dir), work_folder(spark, "corpus"))
