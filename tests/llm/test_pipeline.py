@@ -58,7 +58,10 @@ def test_an_empty_table_stays_empty(spark, tmp_path):
 
 def test_a_whole_table(spark, library, small_dir):
     texts = dict(load_as_stored(spark, small_dir, "documents").select("doc_id", "text").collect())
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    settings = spark.conf.getAll
     rows = corpus_pipeline.run(spark, small_dir).collect()
+    assert spark.conf.getAll == settings
     assert len(rows) > len(texts) / 2
     assert all(library.decode(row.ids) == texts[row.doc_id] and row.n_tokens == len(row.ids) for row in rows)
     assert all(row.decoded_sha256 == sha256(texts[row.doc_id].encode()).hexdigest() for row in rows)
