@@ -3,23 +3,31 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 import math
 from collections.abc import Iterator, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from dealsift.frames import latest_per_key
 from dealsift.functions.keywords import KeywordRules
 from dealsift.functions.sql import quoted
 from dealsift.functions.verdicts import says_relevant
 from dealsift.jobs.triage import write_sheet, write_triage
 from dealsift.operators import model_calls, triage
+from dealsift.operators.model_calls import CALLS_PER_INSTALMENT
 from dealsift.operators.summaries import MAX_SUMMARY_WORDS
-from dealsift.sources.storage import exists, scratch_folder, write_counted_table
+from dealsift.sources.journal import Journal
+from dealsift.sources.storage import scratch_folder, write_counted_table
 from dealsift.sources.versions import UpsertTable
 from dealsift.taxonomy import NEWS_CATEGORIES, TOPICS
 
-CALLS_PER_INSTALMENT = 200
+log = logging.getLogger(__name__)
+
+# About so many prompts go to a task that saves its own instalments; more are sent in further Spark jobs.
+CALLS_PER_TASK = 250_000
 
 DEFAULT_TEMPLATES = {
     "evaluation": f"""You screen trade news for a desk that follows wireless networks for businesses.
@@ -70,19 +78,30 @@ def ask_once(prompts: DataFrame, model: HostedModel, output: str) -> DataFrame:
     """Send the prompts (one per article_id) that have no stored reply yet, store the replies and return them all.
 
     Nothing that is done with the result calls the model again, and neither does a second run, unless an article's
-    prompt has changed. The prompts are read once; those to be sent are staged by instalment.
+    prompt has changed. The prompts are read once. The calling tasks save their instalments to a journal themselves,
+    so one Spark job covers many of them. On a store that tasks cannot write to, each instalment is a job of its own.
     """
-    spark = prompts.sparkSession
-    callers = model.callers or spark.sparkContext.defaultParallelism
-    replies = UpsertTable(spark, output, "article_id", schema=model_calls.replies_schema(prompts))
+    spark, schema = prompts.sparkSession, model_calls.replies_schema(prompts)
+    callers, instalment = model.callers or spark.sparkContext.defaultParallelism, model.calls_per_instalment
+    replies, journal = UpsertTable(spark, output, "article_id", schema=schema), Journal(spark, f"{output}/journal")
+    if (saved := journal.left_over(replies.parts.last_number + 1, schema)) is not None:
+        replies.upsert(latest_per_key(saved, "article_id", ["reply_text"]))
+
     pending = prompts.selectExpr("article_id", "prompt", "sha2(prompt, 256) AS prompt_hash")
     if replies.parts.folders:
         settled = replies.read().where("error_text IS NULL") if model.retry_failures else replies.read()
         pending = pending.join(settled, ["article_id", "prompt_hash"], "left_anti")
-    with scratch_folder(spark, "prompts") as folder:
-        for instalment in _instalments(pending, callers * model.calls_per_instalment, folder):
-            answered = model_calls.call_model(instalment.repartition(callers), model.responder, model.pause_seconds)
-            replies.upsert(answered)
+
+    journalled = journal.is_writable()
+    if not journalled:
+        log.warning("Tasks cannot write to %s themselves, so every instalment of replies takes a Spark job", output)
+    calls_each = max(CALLS_PER_TASK, instalment) if journalled else instalment
+    with scratch_folder(spark, "prompts") as staging:
+        for part in _in_parts(pending.drop("prompt_hash"), callers, calls_each, staging):
+            # A fixed order lets a repeated task find the instalments that its first attempt saved.
+            dealt = part.repartition(callers).sortWithinPartitions("article_id")
+            with journal.folder_for(replies.parts.last_number + 1) if journalled else nullcontext() as folder:
+                replies.upsert(model_calls.call_model(dealt, model.responder, model.pause_seconds, folder, instalment))
     return replies.read().drop("prompt_hash")
 
 
@@ -122,15 +141,10 @@ def triage_with_model(
     return write_triage(results.selectExpr(first, f"* EXCEPT (_text_key, {first})"), output)
 
 
-def _instalments(prompts: DataFrame, size: int, folder: str) -> Iterator[DataFrame]:
-    """All prompts in parts of about `size`, each of which is read from files of its own."""
-    prompts, total = write_counted_table(prompts, f"{folder}/all")
-    count = math.ceil(total / size)
-    if count <= 1:
-        yield from [prompts] * count
-        return
-    dealt = prompts.selectExpr("*", f"pmod(xxhash64(article_id), {count}) AS part").repartition("part")
-    dealt.write.partitionBy("part").parquet(f"{folder}/dealt")
-    for path in (f"{folder}/dealt/part={part}" for part in range(count)):
-        if exists(prompts.sparkSession, path):
-            yield prompts.sparkSession.read.schema(prompts.schema).parquet(path)
+def _in_parts(prompts: DataFrame, callers: int, calls_each: int, folder: str) -> Iterator[DataFrame]:
+    """All prompts in parts of about `calls_each` per caller, each of which is read from files of its own."""
+    prompts, total = write_counted_table(prompts, folder, maxRecordsPerFile=calls_each)
+    files, count = sorted(prompts.inputFiles()), math.ceil(total / (callers * calls_each))
+    for part in range(count):
+        paths = (f"{folder}/{file.rpartition('/')[2]}" for file in files[part::count])
+        yield prompts.sparkSession.read.schema(prompts.schema).parquet(*paths)

@@ -22,8 +22,8 @@ import pandas as pd
 from pyspark import SparkFiles
 
 from dealsift.llm.arrays import bounds_of, hash_columns, row_numbers, run_bounds, sort_hashes
-from dealsift.llm.shared_files import mounted_path, publish_file
 from dealsift.llm.tallies import shard_of
+from dealsift.sources.shared_files import mounted_path, publish_file
 
 _ENTRIES_PER_SLOT = 4
 _ALIGNMENT = 64

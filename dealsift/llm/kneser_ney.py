@@ -25,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from dealsift.frames import aggregate, on_all_cores, task_count
 from dealsift.llm.arrays import bounds_of, hash_columns, mix, ranges, row_sums
 from dealsift.llm.hash_arrays import HashArrays
-from dealsift.llm.shared_files import full_address, mounted_path, new_folder
 from dealsift.llm.staging import frugal_settings
 from dealsift.llm.tallies import PARCELS, Sharding, Tally
 from dealsift.llm.texts import hash_strings, map_texts, select_as, split_words, text_chunks
+from dealsift.sources.shared_files import full_address, mounted_path, new_folder
 from dealsift.sources.storage import read_bytes, write_bytes
 
 SCORES = "n_tokens long, n_known long, base_score double, score double, perplexity double"

@@ -31,9 +31,9 @@ from dealsift.functions.arrow import to_lists
 from dealsift.llm.arrays import as_lists, bounds_of, key_runs, mix, ranges, row_numbers, run_bounds
 from dealsift.llm.groups import with_offsets
 from dealsift.llm.sentence_pieces import PieceCodec, packed_ids
-from dealsift.llm.shared_files import full_address, new_folder, open_file, publish_file
 from dealsift.llm.staging import frugal_settings, workspace
 from dealsift.llm.texts import as_strings, map_texts, select_as, utf8_bytes
+from dealsift.sources.shared_files import full_address, new_folder, open_file, publish_file
 from dealsift.sources.storage import write_bytes
 
 INDEX = "slot long, sequence long, shard long, byte_offset long, n_tokens long, doc_ids array<long>, sha256 string"

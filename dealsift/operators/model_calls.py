@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,12 +12,14 @@ from pyspark.sql.types import StructType
 
 from dealsift.functions.sql import literal
 from dealsift.operators.triage import judged_texts
+from dealsift.sources.journal import compute_once
 
 Responder = Callable[[str], str]
 
 STAGES = ("evaluation", "summary")
 CONTENT_SLOT = "{content}"
 DEFAULT_PAUSE_SECONDS = 1.0
+CALLS_PER_INSTALMENT = 200
 
 
 def templates_by_stage(table: DataFrame) -> dict[str, str]:
@@ -46,11 +49,19 @@ def replies_schema(prompts: DataFrame) -> StructType:
     return StructType.fromDDL(f"article_id {key_type}, reply_text string, error_text string, prompt_hash string")
 
 
-def call_model(prompts: DataFrame, responder: Responder, pause_seconds: float = DEFAULT_PAUSE_SECONDS) -> DataFrame:
+def call_model(
+    prompts: DataFrame,
+    responder: Responder,
+    pause_seconds: float = DEFAULT_PAUSE_SECONDS,
+    journal: str | None = None,
+    calls_per_instalment: int = CALLS_PER_INSTALMENT,
+) -> DataFrame:
     """Answer rows of article_id and prompt with article_id, reply_text, error_text and the SHA-256 prompt_hash.
 
     A responder that raises fails only its own row. Each partition calls in sequence and pauses after a success.
     Every action on the result calls the model anew; `dealsift.jobs.hosted_model.ask_once` stores the replies.
+    Given a `journal` folder, tasks save each instalment of replies there, and one that is run again over the same
+    rows in the same order reads them back in place of calling.
     """
 
     def answer(text: str) -> tuple[str | None, str | None]:
@@ -62,11 +73,17 @@ def call_model(prompts: DataFrame, responder: Responder, pause_seconds: float =
             time.sleep(pause_seconds)
         return (None if reply is None else _storable(reply)), None
 
+    def answer_all(rows: pa.RecordBatch) -> pa.Table:
+        outcomes = [answer(text) for text in rows["prompt"].to_pylist()]
+        replies, errors = (pa.array([pair[side] for pair in outcomes], pa.string()) for side in (0, 1))
+        return pa.table([rows["article_id"], replies, errors, rows["prompt_hash"]], schema.names)
+
     def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            outcomes = [answer(text) for text in batch["prompt"].to_pylist()]
-            replies, errors = (pa.array([pair[side] for pair in outcomes], pa.string()) for side in (0, 1))
-            yield pa.record_batch([batch["article_id"], replies, errors, batch["prompt_hash"]], schema.names)
+            for start in range(0, len(batch), calls_per_instalment):
+                rows = batch.slice(start, calls_per_instalment)
+                keys, ask = rows.select(["article_id", "prompt_hash"]), partial(answer_all, rows)
+                yield from (compute_once(journal, keys, ask) if journal else ask()).to_batches()
 
     schema = replies_schema(prompts)
     hashed = prompts.selectExpr("article_id", "prompt", "sha2(prompt, 256) AS prompt_hash")

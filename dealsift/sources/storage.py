@@ -96,9 +96,9 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         return bytes(stream.readAllBytes())
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
+def write_table(frame: DataFrame, path: str, **options: str | int) -> DataFrame:
     """Write a new Parquet table and return it as stored, so that further uses repeat none of the work."""
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -110,8 +110,8 @@ def staged(spark: SparkSession, frame: DataFrame, purpose: str) -> Iterator[Data
         yield spark.read.schema(frame.schema).parquet(folder)
 
 
-def write_counted_table(frame: DataFrame, path: str) -> tuple[DataFrame, int]:
+def write_counted_table(frame: DataFrame, path: str, **options: str | int) -> tuple[DataFrame, int]:
     """Like `write_table`, and count the rows on their way out."""
     observation = Observation()
-    stored = write_table(frame.observe(observation, F.expr("count(*) AS written")), path)
+    stored = write_table(frame.observe(observation, F.expr("count(*) AS written")), path, **options)
     return stored, observation.get["written"]

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import itertools
 import unicodedata
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -64,6 +65,18 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
         moved.update(read=stage.inputRecords(), written=stage.outputRecords())
 
 
+def job_count(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs the action runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def counting_reads(frame: DataFrame, reads: Accumulator) -> DataFrame:
     """The same rows, each of which adds one to the accumulator whenever it is read."""
 

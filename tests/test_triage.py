@@ -10,6 +10,7 @@ from pyspark import TaskContext
 
 from dealsift.frames import MissingColumnsError
 from dealsift.functions.keywords import KeywordRules
+from dealsift.jobs import hosted_model
 from dealsift.jobs import triage as jobs
 from dealsift.jobs.hosted_model import CALLS_PER_INSTALMENT, HostedModel, ask_once, triage_with_model
 from dealsift.operators import model_calls, triage
@@ -18,7 +19,7 @@ from dealsift.plans.inputs import load_answers
 from dealsift.sources.tables import SCHEMAS, load_table
 from dealsift.sources.versions import Versions, read_output
 from tests.comparing import assert_same_rows
-from tests.helpers import counting_reads, frame_of, in_order, texts_frame
+from tests.helpers import counting_reads, frame_of, in_order, job_count, texts_frame
 
 RULES = KeywordRules.technology_defaults()
 YES = "Relevance: Y\nTopic Category: Fixed Wireless\nNews Category: R&D\nReason: fits"
@@ -228,3 +229,62 @@ def test_only_a_changed_prompt_is_asked_again(spark, tmp_path):
     ask_once(first, HostedModel(str, pause_seconds=0), str(tmp_path))
     replies = ask_once(second, HostedModel(str.upper, pause_seconds=0), str(tmp_path))
     assert_same_rows(replies.collect(), [(0, "a", None), (1, "C", None)])
+
+
+def test_hosted_triage_takes_no_more_spark_jobs_for_more_instalments(spark, tmp_path):
+    articles = texts_frame(spark, [f"story number {number}" for number in range(40)])
+
+    def jobs_with(instalment):
+        model, output = HostedModel(lambda _: YES, 0, 2, instalment), f"{tmp_path}/{instalment}"
+        count = job_count(spark, lambda: triage_with_model(articles, model, RULES, output))
+        results = read_output(spark, output, "results").select("id", *triage.RESULT_COLUMNS)
+        assert_same_rows(results.collect(), [(number, *accepted(YES)) for number in range(40)])
+        return count
+
+    # Adaptive execution may vary the count by a job or two; a job for each instalment would add 36.
+    assert jobs_with(2) <= jobs_with(20) + 2
+
+
+@pytest.mark.parametrize("calls_per_task", [1000, 10])
+def test_saved_instalments_outlive_two_crashes(spark, tmp_path, monkeypatch, calls_per_task):
+    monkeypatch.setattr(hosted_model, "CALLS_PER_TASK", calls_per_task)
+    calls, output = tmp_path / "calls", f"{tmp_path}/all replies"
+    prompts = spark.range(30, numPartitions=1).selectExpr("id AS article_id", "string(id) AS prompt")
+
+    def responder(prompt):
+        with calls.open("a") as log:
+            log.write(".")
+        if calls.stat().st_size in (8, 20):
+            os._exit(1)
+        return prompt
+
+    model = HostedModel(responder, pause_seconds=0, callers=1, calls_per_instalment=5)
+    for _ in range(2):
+        with pytest.raises(Py4JJavaError):
+            ask_once(prompts, model, output)
+    for _ in range(2):
+        replies = ask_once(prompts, model, output)
+        assert_same_rows(replies.collect(), [(number, str(number), None) for number in range(30)])
+        assert calls.stat().st_size == 30 + 3 + 2
+
+
+def test_a_repeated_task_reads_its_saved_instalments(spark, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+
+    def responder(prompt):
+        calls.add(1)
+        return str(1 / int(prompt))
+
+    prompts = spark.range(25, numPartitions=2).selectExpr("id AS article_id", "string(id % 2) AS prompt")
+    replies = model_calls.call_model(prompts, responder, 0, str(tmp_path), calls_per_instalment=4)
+    first, second = replies.collect(), replies.collect()
+    assert first == second and [row.article_id for row in second] == list(range(25))
+    assert calls.value == 25
+
+
+def test_instalments_are_saved_on_a_store_that_only_spark_can_open(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.replies.link./out", tmp_path.as_uri())
+    prompts = spark.range(12, numPartitions=1).selectExpr("id AS article_id", "string(id) AS prompt")
+    replies = ask_once(prompts, HostedModel(str, 0, callers=2, calls_per_instalment=2), "viewfs://replies/out/table")
+    assert_same_rows(replies.collect(), [(number, str(number), None) for number in range(12)])
+    assert Versions(spark, f"{tmp_path}/table/changes").last_number == 3
