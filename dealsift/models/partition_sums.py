@@ -8,11 +8,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Up to this many numbers from all partitions together are fetched directly; more are first added up by executors.
-MAX_FETCHED_NUMBERS = 16_000_000
+# Up to this many numbers (16 MB) from all partitions together are fetched directly; more are first added up by
+# executors. Training fetches a sum in every pass, so this is paid dozens of times.
+MAX_FETCHED_NUMBERS = 2_000_000
 
 _SLICE_SIZE = 8192
-_SLICES_SCHEMA = "slice_no int, places binary, amounts binary"
+_SLICES_SCHEMA = "slice_no int, filled binary, amounts binary"
 
 
 def sum_over_partitions(
@@ -25,23 +26,27 @@ def sum_over_partitions(
     """The sum of `contribution`, a vector of `size` numbers, over the frame's `partitions` partitions.
 
     Vectors travel as slices of their non-zero entries. With many partitions the slices are shuffled by their number
-    and added there, so that only one vector's worth comes back.
+    and added there, so that only one vector's worth comes back. Either way they are added in the order of their
+    partitions, and so give the same sum to the last bit.
     """
     slices = frame.mapInArrow(lambda batches: _to_slices(contribution(batches)), _SLICES_SCHEMA)
-    if partitions * size > max_fetched:
-        grouped = slices.repartition(min(partitions, size // _SLICE_SIZE + 1), "slice_no")
+    if partitions > 1 and partitions * size > max_fetched:
+        numbered = slices.selectExpr("*", "spark_partition_id() AS origin")
+        tasks = min(partitions, size // _SLICE_SIZE + 1)
+        grouped = numbered.repartition(tasks, "slice_no").sortWithinPartitions("origin")
         slices = grouped.mapInArrow(lambda batches: _to_slices(_add_slices(batches, size)), _SLICES_SCHEMA)
     return _add_slices(slices.toArrow().to_batches(), size)
 
 
 def _to_slices(vector: np.ndarray) -> Iterator[pa.RecordBatch]:
-    filled = np.flatnonzero(vector).astype(np.int32)
-    pieces = np.split(filled, np.searchsorted(filled, np.arange(_SLICE_SIZE, len(vector), _SLICE_SIZE)))
+    """Per slice that is not all zero, one bit for each entry that says whether it is `filled`, and those `amounts`."""
+    pieces = np.split(vector.astype(np.float64, copy=False), np.arange(_SLICE_SIZE, len(vector), _SLICE_SIZE))
+    used = {number: piece for number, piece in enumerate(pieces) if piece.any()}
     yield pa.record_batch(
         {
-            "slice_no": pa.array(range(len(pieces)), pa.int32()),
-            "places": pa.array([places.tobytes() for places in pieces], pa.binary()),
-            "amounts": pa.array([vector[places].astype(np.float64).tobytes() for places in pieces], pa.binary()),
+            "slice_no": pa.array(list(used), pa.int32()),
+            "filled": pa.array([np.packbits(piece != 0).tobytes() for piece in used.values()], pa.binary()),
+            "amounts": pa.array([piece[piece != 0].tobytes() for piece in used.values()], pa.binary()),
         }
     )
 
@@ -49,6 +54,7 @@ def _to_slices(vector: np.ndarray) -> Iterator[pa.RecordBatch]:
 def _add_slices(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
     total = np.zeros(size)
     for batch in batches:
-        for places, amounts in zip(batch["places"].to_pylist(), batch["amounts"].to_pylist(), strict=True):
-            total[np.frombuffer(places, np.int32)] += np.frombuffer(amounts, np.float64)
+        for row in batch.to_pylist():
+            places = np.flatnonzero(np.unpackbits(np.frombuffer(row["filled"], np.uint8)))
+            total[row["slice_no"] * _SLICE_SIZE + places] += np.frombuffer(row["amounts"], np.float64)
     return total

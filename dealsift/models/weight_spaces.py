@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from dealsift.frames import fetch_if_small, task_count
 from dealsift.functions.arrow import batch_function, to_lists, to_matrix
-from dealsift.models.partition_sums import sum_over_partitions
+from dealsift.models.partition_sums import MAX_FETCHED_NUMBERS, sum_over_partitions
 from dealsift.models.table_space import TableSpace
 from dealsift.models.token_loss import LossAndGradient, Scales, loss_sums, vocabulary_rows
 from dealsift.models.token_model import WEIGHTS_SCHEMA
@@ -74,8 +74,11 @@ WeightSpace = MatrixSpace | TableSpace
 def weight_space(
     examples: DataFrame, example_count: int, label_count: int, weights: DataFrame, max_broadcast_weights: int
 ) -> Iterator[tuple[WeightSpace, np.ndarray]]:
-    """The space that suits the vocabulary of a table of token and weights, and that table as a vector in it."""
-    table = fetch_if_small(weights, max_broadcast_weights // label_count)
+    """The space that suits the vocabulary of a table of token and weights, and that table as a vector in it.
+
+    Matrices must be small enough both to broadcast and to fetch as a gradient in every pass.
+    """
+    table = fetch_if_small(weights, min(max_broadcast_weights, MAX_FETCHED_NUMBERS) // label_count)
     with ExitStack() as cleanup:
         if table is not None:
             vector = np.asfortranarray(to_matrix(table["weights"].combine_chunks(), label_count))

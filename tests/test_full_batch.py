@@ -9,6 +9,7 @@ from dealsift.jobs import training
 from dealsift.models import lbfgs, store
 from dealsift.models.full_batch import descend, fit_logistic
 from dealsift.models.partition_sums import sum_over_partitions
+from dealsift.models.weight_spaces import weight_space
 from dealsift.plans.inputs import load_examples
 from dealsift.plans.training.queries import continue_training_epochs, fit_label_models
 from dealsift.sources.versions import Versions
@@ -25,6 +26,21 @@ def tiny(spark):
     return frame_of(spark, "entry_id bigint, description string, truth array<int>", TINY)
 
 
+@pytest.fixture
+def fetched_bytes(spark, monkeypatch):
+    """The sizes of the Arrow tables that have been fetched from Spark."""
+    frame_type, sizes = type(spark.range(0)), []
+    to_arrow = frame_type.toArrow
+
+    def measured(frame):
+        table = to_arrow(frame)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(frame_type, "toArrow", measured)
+    return sizes
+
+
 def dense(examples, vocabulary=None):
     rows = examples.collect()
     texts = [plain_tokens(row.description) for row in rows]
@@ -134,3 +150,34 @@ def test_partition_sums_with_and_without_a_second_level(spark, max_fetched):
     numbers = spark.range(0, 20_000, 2).union(spark.range(0, 20_000, 3)).repartition(5)
     expected = [(number % 2 == 0) + (number % 3 == 0) for number in range(20_000)]
     assert sum_over_partitions(numbers, 5, 20_000, occurrences, max_fetched).tolist() == expected
+
+
+def test_one_vector_is_fetched_for_many_partitions_and_the_sum_is_the_same(spark, fetched_bytes):
+    partitions, size = 8, 400_000
+
+    def vector(seed):
+        return np.random.default_rng(seed).normal(size=size).clip(0)
+
+    def contribution(batches):
+        return sum(vector(seed) for batch in batches for seed in batch["id"].to_pylist())
+
+    total = sum_over_partitions(spark.range(partitions, numPartitions=partitions), partitions, size, contribution)
+    assert np.array_equal(total, sum(map(vector, range(partitions))))
+    assert 0 < sum(fetched_bytes) < 1.05 * total.nbytes
+
+
+def test_the_gradient_of_a_large_vocabulary_stays_on_the_executors(spark, fetched_bytes):
+    weights = spark.range(120_000).selectExpr("string(id) AS token", "array_repeat(0D, 18) AS weights")
+    examples = spark.range(4).selectExpr("id entry_id", "array(string(id)) tokens", "array_repeat(1, 18) truth")
+    with weight_space(examples, 4, 18, weights, max_broadcast_weights=10**9) as (space, start):
+        fetched_bytes.clear()
+        gradient = space.loss_and_gradient(start, np.zeros(18))
+        assert gradient.loss == pytest.approx([np.log(2)] * 18)
+        assert space.inner_products([gradient.weights])[0, 0] == pytest.approx([4 * (0.5 / 4) ** 2] * 18)
+        assert not fetched_bytes and gradient.weights.nbytes < 1000
+
+
+@pytest.mark.parametrize("max_fetched", [10**9, 0])
+def test_partitions_that_contribute_nothing_add_up_to_zero(spark, max_fetched):
+    total = sum_over_partitions(spark.range(3, numPartitions=3), 3, 20_000, lambda _: np.zeros(20_000), max_fetched)
+    assert total.tolist() == [0] * 20_000
