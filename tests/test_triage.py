@@ -288,3 +288,16 @@ def test_instalments_are_saved_on_a_store_that_only_spark_can_open(spark, tmp_pa
     replies = ask_once(prompts, HostedModel(str, 0, callers=2, calls_per_instalment=2), "viewfs://replies/out/table")
     assert_same_rows(replies.collect(), [(number, str(number), None) for number in range(12)])
     assert Versions(spark, f"{tmp_path}/table/changes").last_number == 3
+
+
+def test_ten_times_the_prompts_take_no_more_spark_jobs_and_leave_no_journal(spark, tmp_path):
+    def jobs_for(total):
+        prompts = spark.range(total).selectExpr("id AS article_id", "string(id) AS prompt")
+        model, output = HostedModel(str, pause_seconds=0, callers=2), tmp_path / str(total)
+        count = job_count(spark, lambda: ask_once(prompts, model, str(output)))
+        stored = ask_once(prompts, HostedModel(lambda _: "asked again", pause_seconds=0), str(output))
+        assert_same_rows(stored.collect(), [(number, str(number), None) for number in range(total)])
+        assert not list(output.glob("journal/*"))
+        return count
+
+    assert jobs_for(20 * CALLS_PER_INSTALMENT) == jobs_for(2 * CALLS_PER_INSTALMENT)
