@@ -96,12 +96,14 @@ def ask_once(prompts: DataFrame, model: HostedModel, output: str) -> DataFrame:
     if not journalled:
         log.warning("Tasks cannot write to %s themselves, so every instalment of replies takes a Spark job", output)
     calls_each = max(CALLS_PER_TASK, instalment) if journalled else instalment
+    # The parts of one run share no article, so only the replies of an earlier run can be replaced.
+    store = replies.upsert if replies.parts.folders else replies.insert
     with scratch_folder(spark, "prompts") as staging:
         for part in _in_parts(pending.drop("prompt_hash"), callers, calls_each, staging):
             # A fixed order lets a repeated task find the instalments that its first attempt saved.
             dealt = part.repartition(callers).sortWithinPartitions("article_id")
             with journal.folder_for(replies.parts.last_number + 1) if journalled else nullcontext() as folder:
-                replies.upsert(model_calls.call_model(dealt, model.responder, model.pause_seconds, folder, instalment))
+                store(model_calls.call_model(dealt, model.responder, model.pause_seconds, folder, instalment))
     return replies.read().drop("prompt_hash")
 
 

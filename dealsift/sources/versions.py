@@ -172,7 +172,7 @@ class UpsertTable(AppendTable):
     Without `order`, a batch may hold each key only once.
 
     An upsert appends only its own rows, so its cost does not grow with the table. Reading picks the winners, and
-    merging keeps only them.
+    merging keeps only them. Neither needs a shuffle while all rows have come through this object's `insert`.
     """
 
     def __init__(
@@ -180,16 +180,22 @@ class UpsertTable(AppendTable):
     ) -> None:
         super().__init__(spark, f"{root}/changes", schema and StructType([*schema]).add("_part_no", "integer"))
         self._row_key, self._order = key, order
+        self._keys_may_repeat = bool(self.parts.folders)
+
+    def insert(self, frame: DataFrame) -> None:
+        """Add a batch of rows whose keys differ from each other and from all stored ones."""
+        self.append(frame.selectExpr("*", f"{self.parts.last_number + 1} AS _part_no"))
 
     def upsert(self, frame: DataFrame) -> None:
         """Apply a batch of rows. Applying the same batch again changes nothing."""
-        self.append(frame.selectExpr("*", f"{self.parts.last_number + 1} AS _part_no"))
+        self._keys_may_repeat = True
+        self.insert(frame)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
         folders = self._folders_after(0)
         later, oldest = folders[:-1], folders[-1:]
-        if self._order:
+        if self._order or not self._keys_may_repeat:
             return self._merge(self._read(folders)).drop("_part_no")
         if not later:
             return self._read(oldest).drop("_part_no")
@@ -197,4 +203,4 @@ class UpsertTable(AppendTable):
         return unchanged.unionByName(self._merge(self._read(later))).drop("_part_no")
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self._row_key, [*self._order, "_part_no"])
+        return latest_per_key(rows, self._row_key, [*self._order, "_part_no"]) if self._keys_may_repeat else rows

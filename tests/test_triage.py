@@ -19,7 +19,7 @@ from dealsift.plans.inputs import load_answers
 from dealsift.sources.tables import SCHEMAS, load_table
 from dealsift.sources.versions import Versions, read_output
 from tests.comparing import assert_same_rows
-from tests.helpers import counting_reads, frame_of, in_order, job_count, texts_frame
+from tests.helpers import counting_reads, frame_of, in_order, job_count, physical_plan, texts_frame
 
 RULES = KeywordRules.technology_defaults()
 YES = "Relevance: Y\nTopic Category: Fixed Wireless\nNews Category: R&D\nReason: fits"
@@ -301,3 +301,19 @@ def test_ten_times_the_prompts_take_no_more_spark_jobs_and_leave_no_journal(spar
         return count
 
     assert jobs_for(20 * CALLS_PER_INSTALMENT) == jobs_for(2 * CALLS_PER_INSTALMENT)
+
+
+@pytest.mark.parametrize("parts", [3, 9])
+def test_replies_of_a_run_in_several_parts_are_read_without_a_shuffle(spark, tmp_path, monkeypatch, parts):
+    monkeypatch.setattr(hosted_model, "CALLS_PER_TASK", 2)
+    keys = [None, *range(1, 2 * parts)]
+    prompts = frame_of(spark, "article_id bigint, prompt string", [(key, f"story {key}") for key in keys]).coalesce(1)
+    model = HostedModel(str, pause_seconds=0, callers=1, calls_per_instalment=2)
+    replies = ask_once(prompts, model, str(tmp_path))
+    assert_same_rows(replies.collect(), [(key, f"story {key}", None) for key in keys])
+    assert Versions(spark, f"{tmp_path}/changes").last_number == parts
+    assert "Exchange" not in physical_plan(replies)
+
+    edited = prompts.where("article_id IN (1, 4)").selectExpr("article_id", "'edited' AS prompt")
+    expected = [(key, "edited" if key in (1, 4) else f"story {key}", None) for key in keys]
+    assert_same_rows(ask_once(edited, model, str(tmp_path)).collect(), expected)
