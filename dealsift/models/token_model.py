Shortlist tokens before sorting them in explain_predictions

Symptom: explain_predictions filled its tasks' memory and spilled to disk on 8 MB of descriptions.
Evidence: Every token that adds to a predicted label was sorted ahead of the shuffle, a whole split at a time; on 100,000 descriptions that stage held 537 MB in a task and spilled 149 MB.
Fix: Pick the leading tokens per id and label within each Arrow batch, with the weights already broadcast for scoring, and sort only those, once, after the shuffle. Models too large to broadcast are ranked as before.
Effect: at 1 GB of input CPU 702 -> 372 s, shuffle 0.55 -> 0.48 GB, spill 2.56 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 49 -> 18 s, peak JVM execution memory of a task 1040 -> 235 MB; at 6 GB of input CPU 3176 -> 1226 s, shuffle 3.35 -> 2.89 GB, spill 21.62 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 161 -> 52 s, peak JVM execution memory of a task 1074 -> 369 MB; with hot keys, at 1 GB of input CPU 657 -> 370 s, shuffle 0.55 -> 0.48 GB, spill 2.76 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 47 -> 18 s, peak JVM execution memory of a task 1074 -> 235 MB.

@@ -10,6 +10,7 @@ from typing import Any, ClassVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,13 +82,20 @@ class TokenModel:
         return cls(name, labels, biases, weights, folder, settings["count_repeats"], settings["max_tokens"])
 
     @cached_property
-    def _broadcast_scorer(self) -> Callable[..., Column] | None:
+    def shared_weights(self) -> Broadcast[tuple[pa.Array, np.ndarray]] | None:
+        """The known tokens and their weight matrix, whose last row is for unknown ones; None beyond the bound."""
         table = fetch_if_small(self.weights, self.max_broadcast_weights // len(self.labels))
         if table is None:
             return None
         known = to_matrix(table["weights"].combine_chunks(), len(self.labels))
         with_unknown = np.asfortranarray(np.vstack([known, np.zeros(len(self.labels))]))
-        shared = self.weights.sparkSession.sparkContext.broadcast((table["token"].combine_chunks(), with_unknown))
+        return self.weights.sparkSession.sparkContext.broadcast((table["token"].combine_chunks(), with_unknown))
+
+    @cached_property
+    def _broadcast_scorer(self) -> Callable[..., Column] | None:
+        shared = self.shared_weights
+        if shared is None:
+            return None
         biases, count_repeats, max_tokens = np.array(self.biases), self.count_repeats, self.max_tokens
 
         def token_logits(texts: pa.Array) -> pa.Array:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dealsift.frames import aggregate, evaluate_once
+from dealsift.functions.arrow import batch_function, to_matrix
 from dealsift.functions.cells import is_missing
 from dealsift.functions.sql import array, literal, struct
 from dealsift.functions.text import strip
@@ -22,15 +27,19 @@ def supporting_tokens(descriptions: DataFrame, model: TokenModel, key: str = "ro
     A token is decisive if the label would not be predicted without it. Only the top tokens are shuffled.
     """
     scored = evaluate_once(predict(descriptions, model), found=model.counted_tokens("description"))
-    counted = "struct(token, size(found) - size(array_remove(found, token)) AS occurrences)"
-    uses = scored.selectExpr(key, "logits", f"inline(transform(array_distinct(found), token -> {counted}))")
-    uses = uses.toDF(key, "logits", "token", "occurrences")
-    cells = model.with_weights(uses, key).selectExpr("*", "posexplode(weights) AS (place, weight)")
-    support = cells.selectExpr(
-        key, "place", "token", "occurrences", "occurrences * weight AS contribution", "logits[place] AS logit"
-    )
+    if model.shared_weights is None:
+        counted = "struct(token, size(found) - size(array_remove(found, token)) AS occurrences)"
+        uses = scored.selectExpr(key, "logits", f"inline(transform(array_distinct(found), token -> {counted}))")
+        uses = uses.toDF(key, "logits", "token", "occurrences")
+        cells = model.with_weights(uses, key).selectExpr("*", "posexplode(weights) AS (place, weight)")
+        support = _support(cells, key)
+    else:
+        uses = scored.select(key, "logits", F.inline(_shortlister(model, top)(key, "found", "logits")))
+        cells = model.with_weights(uses, key).selectExpr("*", "weights[place] AS weight")
+        # These rows are cut already, so they go to the shuffle without being sorted first.
+        support = _support(cells, key).repartition(key, "place")
     rank = f"row_number() OVER (PARTITION BY {key}, place ORDER BY contribution DESC, token) AS token_rank"
-    ranked = support.where("logit > 0 AND contribution > 0").selectExpr("*", rank).where(f"token_rank <= {top}")
+    ranked = support.selectExpr("*", rank).where(f"token_rank <= {top}")
     return ranked.selectExpr(
         key,
         f"{literal(model.labels)}[place] AS label",
@@ -38,7 +47,7 @@ def supporting_tokens(descriptions: DataFrame, model: TokenModel, key: str = "ro
         "token",
         "occurrences",
         "contribution",
-        "logit <= contribution AS is_decisive",
+        "is_decisive",
     )
 
 
@@ -65,3 +74,53 @@ def phrases(texts: DataFrame, text: str, lengths: Sequence[int], *carried: str)
     sized = found.selectExpr(*carried, "found", f"explode(CAST({literal(lengths)} AS array<int>)) AS size")
     runs = "transform(sequence(1, size(found) - size + 1), start -> array_join(slice(found, start, size), ' '))"
     return sized.where("size <= size(found)").selectExpr(*carried, f"posexplode({runs}) AS (start, name)")
+
+
+def _support(cells: DataFrame, key: str) -> DataFrame:
+    """Of the weighted tokens per label (its `place`), those that add to a predicted label, and what they add."""
+    added = cells.selectExpr("*", "occurrences * weight AS contribution", "logits[place] AS logit")
+    return added.where("logit > 0 AND contribution > 0").selectExpr(
+        key, "place", "token", "occurrences", "contribution", "logit <= contribution AS is_decisive"
+    )
+
+
+def _shortlister(model: TokenModel, top: int) -> Callable[..., Column]:
+    """A function of a text's key, tokens and logits: the tokens that may be among the `top` of a predicted label.
+
+    Texts of one Arrow batch compete if they have the same key, null included. A token that is beaten there is beaten
+    overall, so batches may be cut anywhere. Whatever is NaN is passed on for Spark to judge.
+    """
+    shared = model.shared_weights
+
+    def shortlists(keys: pa.Array, found: pa.Array, logits: pa.Array) -> pa.Array:
+        vocabulary, weights = shared.value
+        uses = pa.table({"row": pc.list_parent_indices(found), "token": found.flatten()})
+        uses = uses.group_by(["row", "token"], use_threads=False).aggregate([([], "count_all")])
+        uses = uses.rename_columns({"count_all": "occurrences"}).sort_by("token")
+        rows, occurrences = uses["row"].to_numpy(), uses["occurrences"].to_numpy()
+        numbers = pc.index_in(uses["token"], vocabulary).fill_null(len(vocabulary)).to_numpy()
+        groups = keys.dictionary_encode(null_encoding="encode").indices.to_numpy()[rows]
+
+        per_label = []
+        for place, label_logits in enumerate(to_matrix(logits, weights.shape[1]).T):
+            contributions = np.where(label_logits[rows] <= 0, 0, occurrences * weights[numbers, place])
+            leading = uses.filter(_is_leading(contributions, groups, top) | np.isnan(contributions))
+            per_label.append(leading.append_column("place", pa.repeat(place, len(leading))))
+
+        cells = pa.concat_tables(per_label).sort_by("row")
+        offsets = cells["row"].to_numpy().searchsorted(np.arange(len(found) + 1))
+        names = ["token", "occurrences", "place"]
+        fields = [cells[name].combine_chunks() for name in names]
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, names))
+
+    return batch_function(shortlists, "array<struct<token: string, occurrences: int, place: int>>")
+
+
+def _is_leading(values: np.ndarray, groups: np.ndarray, top: int) -> np.ndarray:
+    """Which values are above 0 and among the `top` greatest of their group. Of equal ones, the earlier wins."""
+    positive = np.flatnonzero(values > 0)
+    order = positive[np.lexsort((-values[positive], groups[positive]))]
+    ordered_groups = groups[order]
+    leading = np.zeros(len(values), bool)
+    leading[order] = np.arange(len(order)) - ordered_groups.searchsorted(ordered_groups) < top
+    return leading

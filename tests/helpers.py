@@ -48,7 +48,7 @@ def physical_plan(frame: DataFrame) -> str:
 
 @contextmanager
 def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, how many rows its stages have `read` from files and `written` to them."""
+    """After the block, how many rows its stages have `read` from files, `written` to them and `shuffled`."""
     context, moved = spark.sparkContext._jsc.sc(), Counter()
 
     def stages():
@@ -62,7 +62,7 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
     after = stages()
     assert min(stage.stageId() for stage in after) <= last_before + 1, "The session has forgotten some of the stages"
     for stage in (stage for stage in after if stage.stageId() > last_before):
-        moved.update(read=stage.inputRecords(), written=stage.outputRecords())
+        moved.update(read=stage.inputRecords(), written=stage.outputRecords(), shuffled=stage.shuffleWriteRecords())
 
 
 def job_count(spark: SparkSession, action: Callable[[], object]) -> int:

@@ -15,7 +15,7 @@ from dealsift.jobs.drafting import draft_cells
 from dealsift.jobs.upload_results import export_upload_results, read_upload_results
 from dealsift.models import store
 from dealsift.models.base import ModelNotFoundError
-from dealsift.models.token_model import WEIGHTS_SCHEMA
+from dealsift.models.token_model import WEIGHTS_SCHEMA, TokenModel
 from dealsift.operators.explanations import supporting_tokens
 from dealsift.operators.predictions import predict, predict_wide
 from dealsift.operators.tracker_reports import model_tokens
@@ -23,11 +23,12 @@ from dealsift.plans.definitions import definition, with_definitions
 from dealsift.plans.evaluation.queries import saved_model_evaluation
 from dealsift.plans.prediction import queries
 from dealsift.plans.streams.queries import stream_predictions
+from dealsift.session import session_settings
 from dealsift.sources.tables import load_table
 from dealsift.sources.versions import Versions, read_output
 from tests import awkward_tables
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.helpers import counting_reads, frame_of, physical_plan, plain_tokens
+from tests.helpers import counting_reads, frame_of, physical_plan, plain_tokens, rows_moved
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +76,54 @@ def test_explanations_and_drafts_are_the_same_beyond_the_broadcast_bounds(
     assert_matches_sql(drafts.drop("description"), definition("draft_tracker_cells_job"), awkward_dir)
 
 
+def two_label_model(spark, weights, **settings):
+    return TokenModel("small", ("a", "b"), (0.0, -1.0), frame_of(spark, WEIGHTS_SCHEMA, weights.items()), **settings)
+
+
+@pytest.mark.parametrize(("batch_rows", "max_broadcast_weights"), [(2, 100), (1000, 100), (1000, 0)])
+def test_repeated_and_null_ids_are_explained_together_however_batches_are_cut(spark, batch_rows, max_broadcast_weights):
+    weights = {"port": [2.0, -1.0], "mast": [1.0, 1.0], "zone": [1.0, 0.0], "éole": [1.0, 0.5], "no": [-9.0, -9.0]}
+    model = two_label_model(spark, weights, max_broadcast_weights=max_broadcast_weights)
+    rows = [
+        *[(1, "Éole zone PORT mast"), (2, "mast zone"), (2, "mast zone"), (None, "port"), (None, "mast mast MAST")],
+        *[(3, None), (4, ""), (5, " \n"), (6, "?!"), (7, "unknown words"), (8, "no port")],
+    ]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        described = frame_of(spark, "row_id long, description string", rows).coalesce(1)
+        explained = supporting_tokens(described, model).collect()
+    assert_same_rows(
+        explained,
+        [
+            (1, "a", 1, "port", 1, 2.0, False),
+            (1, "a", 2, "mast", 1, 1.0, False),
+            (1, "a", 3, "zone", 1, 1.0, False),
+            (2, "a", 1, "mast", 1, 1.0, False),
+            (2, "a", 2, "mast", 1, 1.0, False),
+            (2, "a", 3, "zone", 1, 1.0, False),
+            (None, "a", 1, "mast", 3, 3.0, True),
+            (None, "a", 2, "port", 1, 2.0, True),
+            (None, "b", 1, "mast", 3, 3.0, True),
+        ],
+    )
+
+
+def test_explanations_skip_absent_weights_and_rank_nan_first(spark):
+    model = two_label_model(spark, {"port": [2.0, None], "zone": [np.nan, 3.0]})
+    described = frame_of(spark, "ref string, description string", [("x", "port zone"), ("y", "?!")])
+    explained = supporting_tokens(described, model, "ref", top=1)
+    assert sorted(explained.select("ref", "label", "token").collect()) == [("x", "a", "zone"), ("x", "b", "zone")]
+
+
+@pytest.mark.parametrize("row_id", [7, None])
+def test_the_tokens_of_a_hot_id_are_cut_before_the_shuffle(spark, row_id):
+    model = two_label_model(spark, {"port": [2.0, 2.0], "mast": [1.0, 1.0]})
+    rows = frame_of(spark, "row_id long, description string", [(row_id, "port mast")] * 4000).coalesce(2)
+    explained = supporting_tokens(rows, model)
+    with rows_moved(spark) as moved:
+        assert [row.token for row in explained.collect()] == ["port"] * 6
+    assert moved["shuffled"] <= 12
+
+
 def test_hundreds_of_saved_models_are_compared(spark, tmp_path):
     tables = awkward_tables.build()
     first = tables["saved_models"][0]

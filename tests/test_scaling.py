@@ -98,6 +98,11 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_dir):
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(QUERIES["tracker_gap_candidates"](spark, small_dir)))
 
 
+def test_explanations_are_sorted_only_after_their_one_shuffle(spark, small_dir):
+    plan = physical_plan(QUERIES["explain_predictions"](spark, small_dir))
+    assert re.findall(r"\b(Sort|Exchange) ", plan) == ["Sort", "Exchange"]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_salted_join_equals_a_plain_one_and_spreads_hot_and_null_keys(spark, how):
     rows = spark.range(0, 60_000, numPartitions=40).selectExpr("CASE id % 3 WHEN 0 THEN 8 WHEN 1 THEN id END AS key")
