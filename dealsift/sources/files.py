@@ -8,9 +8,10 @@ from contextlib import contextmanager
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dealsift.frames import aggregate, with_expressions
+from dealsift.frames import aggregate, file_count, with_expressions
 from dealsift.functions.cells import missing_as_null
 from dealsift.functions.sql import quoted
 from dealsift.sources.excel import read_first_sheet
@@ -31,6 +32,8 @@ _NEVER_A_VALUE = uuid.uuid4().hex
 # A CSV file with quoted line breaks is read by a single task, so no file may grow large.
 _RECORDS_PER_CSV_FILE = 200_000
 _READABLE = (".csv", ".parquet", ".xlsx")
+# Up to this many input files, the starting numbers of their splits are broadcast, so that no record is shuffled.
+_MAX_BROADCAST_FILES = 100_000
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -78,7 +81,11 @@ def numbered_records(spark: SparkSession, path: str) -> Iterator[DataFrame]:
         order = "coalesce(try_url_decode(replace(name, '+', '%2B')), name), name, start"
         shifts = splits.select("*", "_split.*").toDF(*splits.columns, "name", "start")
         shifts = shifts.selectExpr("_split", f"sum(size) OVER (ORDER BY {order}) - size - first + 1 AS _shift")
-        yield placed.join(shifts, "_split").selectExpr(*map(quoted, rows.columns[:-1]), "_place + _shift AS row_no")
+        if file_count(rows) <= _MAX_BROADCAST_FILES:
+            shifts = F.broadcast(shifts)
+        # Every split has its shift. As a left join, this step is skipped by passes that do not use row_no.
+        numbered = placed.join(shifts, "_split", "left")
+        yield numbered.selectExpr(*map(quoted, rows.columns[:-1]), "_place + _shift AS row_no")
 
 
 def write_file(frame: DataFrame, path: str) -> None:

@@ -8,6 +8,7 @@ from zipfile import ZipFile
 
 import pytest
 
+from dealsift.session import session_settings
 from dealsift.sources import files, storage, versions
 from dealsift.sources.excel import read_sheet_rows
 from dealsift.sources.feeds import replayed
@@ -16,7 +17,7 @@ from dealsift.sources.tables import load_table, table_path
 from dealsift.sources.versions import AppendTable, SnapshotTable, UpsertTable, Versions
 from tests.comparing import assert_same_rows
 from tests.excel_files import write_workbook
-from tests.helpers import frame_of, rows_moved
+from tests.helpers import frame_of, physical_plan, rows_moved
 
 
 def test_csv_gives_every_text_back(spark, tmp_path):
@@ -130,6 +131,29 @@ def test_records_are_numbered_through_the_files_in_name_order(spark, tmp_path):
         assert sorted(rows.select("row_no", "key").collect()) == list(enumerate("zz" + "y" * 3000 + "x", 1))
 
 
+def test_numbering_shuffles_no_records_and_is_skipped_where_row_no_is_not_used(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / f"{name}.csv").write_text("key,text\n" + f"{name},some text\n" * 500)
+    no_broadcasts = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, files.numbered_records(spark, f"{tmp_path}/*.csv") as rows:
+        with rows_moved(spark) as numbered:
+            rows.collect()
+        with rows_moved(spark) as keys_only:
+            rows.select("key").collect()
+    assert keys_only["read"] == 1000
+    assert numbered["shuffled"] < 10
+
+
+def test_records_of_very_many_files_are_numbered_without_a_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_MAX_BROADCAST_FILES", 1)
+    for name in "ab":
+        (tmp_path / f"{name}.csv").write_text(f"key,text\n{name},x\n,\n")
+    no_broadcasts = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with no_broadcasts, files.numbered_records(spark, f"{tmp_path}/*.csv") as rows:
+        assert_same_rows(rows.collect(), [("a", "x", 1), (None, None, 2), ("b", "x", 3), (None, None, 4)])
+        assert "Broadcast" not in physical_plan(rows)
+
+
 def test_a_damaged_workbook_is_reported_and_stops_no_other(spark, tmp_path, caplog):
     good = write_workbook(tmp_path / "good.xlsx", {"First": {1: ["Text"], 2: ["kept"]}})
     with ZipFile(tmp_path / "other.xlsx", "w") as archive:

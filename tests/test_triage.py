@@ -1,5 +1,6 @@
 """Verdicts, the triage decision and the stored triage jobs. Stories and model replies are made up for the tests."""
 
+import csv
 import os
 import time
 from datetime import datetime, timezone
@@ -110,6 +111,37 @@ def test_stored_results_keep_the_input_columns_and_come_with_counts(spark, tmp_p
     )
 
 
+def triage_of_files(spark, folder, **records):
+    """Triage CSV files of articles against a log in which only article 1 has an answer."""
+    for name, lines in records.items():
+        (folder / f"in-{name}.csv").write_text(f"id,story\n{lines}")
+    (folder / "log.csv").write_text(
+        "call_id,article_id,stage,called_at,reply_text,error_text\n"
+        "1,1,evaluation,2024-01-01T00:00:00Z,Reason: one,\n"
+        "2,,evaluation,2024-01-01T00:00:00Z,Reason: nobody's,\n"
+    )
+    return jobs.triage_sheet(spark, f"{folder}/in-*.csv", f"{folder}/log.csv", RULES, f"{folder}/out")
+
+
+def written_sheets(folder):
+    parts = sorted(folder.glob("out/*/results.csv/*.csv"))
+    return [list(csv.DictReader(part.read_text().splitlines(keepends=True))) for part in parts]
+
+
+def test_a_sheet_keeps_its_repeated_keyless_and_empty_records_in_order(spark, tmp_path):
+    story = "a long enough story"
+    stored = triage_of_files(spark, tmp_path, a=f"1,{story}\n,{story}\n,\n", b="", c=f'1,\n1,""\n1,{story}\n')
+    reasons = list(enumerate(["one", "Error: no reply", *[triage.TOO_SHORT] * 3, "one"], 1))
+    assert sorted(stored.select("row_no", "reason").collect()) == reasons
+    assert [(int(row["row_no"]), row["reason"]) for sheet in written_sheets(tmp_path) for row in sheet] == reasons
+
+
+def test_a_sheet_without_records_gives_a_file_with_only_the_header(spark, tmp_path):
+    stored = triage_of_files(spark, tmp_path, a="")
+    assert stored.collect() == []
+    assert [part.read_text() for part in tmp_path.glob("out/*/results.csv/*.csv")] == [",".join(stored.columns) + "\n"]
+
+
 def test_resuming_skips_stored_results_but_not_half_written_ones(spark, tmp_path):
     articles, output = texts_frame(spark, ["a first story", "a second story"]), str(tmp_path)
     first = jobs.resume_triage(articles.where("id = 0"), answers_of(spark, []), RULES, output)
