@@ -17,7 +17,7 @@ from dealsift.operators import tracker, triage
 from dealsift.operators.call_log import standing_answers
 from dealsift.operators.triage_reports import result_counts
 from dealsift.sources import files
-from dealsift.sources.storage import scratch_folder, staged, write_counted_table, write_table
+from dealsift.sources.storage import scratch_folder, size_in_bytes, staged, write_counted_table, write_table
 from dealsift.sources.tables import SCHEMAS
 from dealsift.sources.versions import AppendTable, UpsertTable, Versions
 
@@ -29,13 +29,17 @@ def write_triage(results: DataFrame, output: str, sheet_order: str | None = None
 
     With `sheet_order`, the results are also written as results.csv, whose files hold them in the order of that column.
     """
-    outcomes = Observation()
+    outcomes, numbers = Observation(), Observation()
     counters = (F.expr(f"count_if(relevant = '{value}') AS {value}") for value in ("Y", "N", "Error"))
+    if sheet_order:
+        span = F.min(sheet_order).alias("first"), F.max(sheet_order).alias("last"), F.count("*").alias("total")
+        results = results.observe(numbers, *span)
     with Versions(results.sparkSession, output).new() as folder:
         stored = write_table(results.observe(outcomes, *counters), f"{folder}/results.parquet")
         write_table(result_counts(stored), f"{folder}/counts.parquet")
         if sheet_order:
-            files.write_file(stored.orderBy(sheet_order), f"{folder}/results.csv")
+            size = size_in_bytes(results.sparkSession, f"{folder}/results.parquet")
+            files.write_file(_in_order(stored, sheet_order, size, **numbers.get), f"{folder}/results.csv")
     log.info("Triage results are in %s; relevant: %s", folder, outcomes.get)
     return stored
 
@@ -121,6 +125,13 @@ def merge_into_tracker(entries: DataFrame, articles: DataFrame, answers: DataFra
         return write_table(tracker.merge_summaries(entries, stories), f"{folder}/tracker.parquet")
 
 
+def _in_order(stored: DataFrame, column: str, size: int, first: object, last: object, total: int) -> DataFrame:
+    """The rows in the order of a column. It is sampled for ranges only if it does not run from 1 to `total`."""
+    if (column, "bigint") in stored.dtypes and (first, last) == (1, total):
+        return files.in_numbered_order(stored, column, total, size)
+    return stored.orderBy(column)
+
+
 def _triage_selected(
     ids: DataFrame, articles: DataFrame, answers: DataFrame, rules: KeywordRules, store: Callable[[DataFrame], None]
 ) -> None:

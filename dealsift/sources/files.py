@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -31,6 +32,7 @@ _NEVER_A_VALUE = uuid.uuid4().hex
 
 # A CSV file with quoted line breaks is read by a single task, so no file may grow large.
 _RECORDS_PER_CSV_FILE = 200_000
+_MIN_PART_BYTES = 1 << 20
 _READABLE = (".csv", ".parquet", ".xlsx")
 # Up to this many input files, the starting numbers of their splits are broadcast, so that no record is shuffled.
 _MAX_BROADCAST_FILES = 100_000
@@ -88,6 +90,17 @@ def numbered_records(spark: SparkSession, path: str) -> Iterator[DataFrame]:
         yield numbered.selectExpr(*map(quoted, rows.columns[:-1]), "_place + _shift AS row_no")
 
 
+def in_numbered_order(rows: DataFrame, column: str, total: int, size: int) -> DataFrame:
+    """Sort `total` rows of `size` bytes by a column that numbers them from 1, without the sampling pass of `orderBy`.
+
+    There is one range per shuffle partition: fewer if they would be tiny, and more if they would outgrow a CSV file.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(min(partitions, math.ceil(size / _MIN_PART_BYTES)), math.ceil(total / _RECORDS_PER_CSV_FILE))
+    part = F.expr(f"int(({quoted(column)} - 1) DIV {math.ceil(total / parts)})")
+    return rows.repartitionById(parts, part).sortWithinPartitions(quoted(column))
+
+
 def write_file(frame: DataFrame, path: str) -> None:
     """Write a new folder named *.csv or *.parquet. In CSV, arrays, maps and structs become JSON."""
     if _ending(path, (".csv", ".parquet")) == ".csv":

@@ -17,10 +17,11 @@ from dealsift.jobs.hosted_model import CALLS_PER_INSTALMENT, HostedModel, ask_on
 from dealsift.operators import model_calls, triage
 from dealsift.operators.call_log import standing_answers, with_verdict
 from dealsift.plans.inputs import load_answers
+from dealsift.sources import files
 from dealsift.sources.tables import SCHEMAS, load_table
 from dealsift.sources.versions import Versions, read_output
 from tests.comparing import assert_same_rows
-from tests.helpers import counting_reads, frame_of, in_order, job_count, physical_plan, texts_frame
+from tests.helpers import counting_reads, frame_of, in_order, job_count, physical_plan, rows_moved, texts_frame
 
 RULES = KeywordRules.technology_defaults()
 YES = "Relevance: Y\nTopic Category: Fixed Wireless\nNews Category: R&D\nReason: fits"
@@ -142,6 +143,27 @@ def test_a_sheet_without_records_gives_a_file_with_only_the_header(spark, tmp_pa
     assert [part.read_text() for part in tmp_path.glob("out/*/results.csv/*.csv")] == [",".join(stored.columns) + "\n"]
 
 
+def test_a_long_sheet_is_written_in_even_parts_without_a_sampling_pass(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_RECORDS_PER_CSV_FILE", 100)
+    with rows_moved(spark) as moved:
+        triage_of_files(spark, tmp_path, a="1,a long enough story\n" * 1500, b="2,another story\n" * 499)
+    # The files, the sizes of their splits, the hot keys, the triage, its counts and the sheet.
+    assert moved["read"] // 1999 == 6
+    sheets = written_sheets(tmp_path)
+    assert list(map(len, sheets)) == [100] * 19 + [99]
+    assert [int(row["row_no"]) for sheet in sheets for row in sheet] == list(range(1, 2000))
+
+
+@pytest.mark.parametrize(
+    ("kind", "numbers"), [("bigint", [-5, 1, 10**15]), ("bigint", [None, 1, 1, 4]), ("string", ["1", "10", "3"])]
+)
+def test_a_sheet_follows_row_numbers_with_gaps_repeats_or_another_type(spark, tmp_path, monkeypatch, kind, numbers):
+    monkeypatch.setattr(files, "_RECORDS_PER_CSV_FILE", 2)
+    sheet = frame_of(spark, f"id bigint, story string, row_no {kind}", [(1, "", number) for number in numbers[::-1]])
+    jobs.write_sheet(triage.triage_rows(sheet, answers_of(spark, []), RULES), sheet, f"{tmp_path}/out")
+    assert [row["row_no"] for part in written_sheets(tmp_path) for row in part] == [str(n or "") for n in numbers]
+
+
 def test_resuming_skips_stored_results_but_not_half_written_ones(spark, tmp_path):
     articles, output = texts_frame(spark, ["a first story", "a second story"]), str(tmp_path)
     first = jobs.resume_triage(articles.where("id = 0"), answers_of(spark, []), RULES, output)
